@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from mapseam.functions.planar import norm
 from mapseam.model import GEOMETRY_TYPE, MM_PER_METRE
 
 
@@ -64,7 +65,7 @@ def bounds(geometry: str) -> list[str]:
 
 def segment_lengths(path: str) -> str:
     """The XY length of each segment of a path."""
-    step = f"hypot(_to.x - {path}[_step].x, _to.y - {path}[_step].y)"
+    step = norm(f"_to.x - {path}[_step].x", f"_to.y - {path}[_step].y")
     return f"transform(slice({path}, 2, size({path})), (_to, _step) -> {step})"
 
 

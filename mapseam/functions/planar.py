@@ -37,7 +37,7 @@ class Segment(NamedTuple):
 
     @property
     def length(self) -> str:
-        return f"hypot({self.dx}, {self.dy})"
+        return norm(self.dx, self.dy)
 
     def low(self, axis: str) -> str:
         """The lesser of the two coordinates on axis 'x' or 'y'."""
@@ -47,17 +47,26 @@ class Segment(NamedTuple):
         """The greater of the two coordinates on axis 'x' or 'y'."""
         return f"greatest({getattr(self, axis + '1')}, {getattr(self, axis + '2')})"
 
-    def ascending(self) -> Segment:
-        """The same segment with its lesser end, by x and then y, first."""
-        x1, y1, x2, y2 = self
-        in_order = f"{x1} < {x2} OR ({x1} = {x2} AND {y1} <= {y2})"
-        return Segment(*(f"IF({in_order}, {a}, {b})" for a, b in zip(self, (x2, y2, x1, y1))))
-
     def columns(self, prefix: str = "") -> list[str]:
         """The four expressions, named ``x1, y1, x2, y2`` with this prefix."""
         return [f"{value} AS {prefix}{name}" for name, value in zip(self._fields, self)]
 
 
+class AscendingSegment(Segment):
+    """A segment that is known to have its lesser end first."""
+
+    def low(self, axis: str) -> str:
+        return self.x1 if axis == "x" else super().low(axis)
+
+    def high(self, axis: str) -> str:
+        return self.x2 if axis == "x" else super().high(axis)
+
+
+def norm(dx: str, dy: str) -> str:
+    """The length of a vector. Map coordinates need none of the slow safeguards of ``hypot``."""
+    return f"sqrt(pow({dx}, 2D) + pow({dy}, 2D))"
+
+
 def boxes_meet(a: Segment, b: Segment, reach: float = 0) -> str:
     """Whether the boxes of two segments come within ``reach`` of each other on both axes."""
     margin = f" + {reach}D" if reach else ""
@@ -88,11 +97,12 @@ def distance_to_segment(x: str, y: str, segment: Segment) -> str:
     bit of it, so ties between a stretch and its retrace are real ties.
     """
     x1, y1, x2, y2 = segment
+    to_start, to_end = Segment(x, y, x1, y1).length, Segment(x, y, x2, y2).length
     if segment.is_point:
-        return f"hypot({x} - {x1}, {y} - {y1})"
+        return to_start
     return f"""CASE
-        WHEN {along(x, y, segment)} <= 0 THEN hypot({x} - {x1}, {y} - {y1})
-        WHEN {along(x, y, Segment(x2, y2, x1, y1))} <= 0 THEN hypot({x} - {x2}, {y} - {y2})
+        WHEN {along(x, y, segment)} <= 0 THEN {to_start}
+        WHEN {along(x, y, Segment(x2, y2, x1, y1))} <= 0 THEN {to_end}
         ELSE abs({_side(x, y, segment)}) / {segment.length} END"""
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mapseam.frames import all_but, union_all, with_prefix
-from mapseam.operators.grid import balanced_join
+from mapseam.operators.skew import balanced_join
 
 BOX_CELL_SIZE = 128.0
 # Each level of the grid is 2 ** _LEVEL_BITS times coarser than the one below. A box

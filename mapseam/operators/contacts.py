@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 
 from mapseam.frames import all_but, with_prefix
 from mapseam.functions import planar
-from mapseam.functions.planar import Segment
-from mapseam.operators.grid import CELL_SIZE, Shapes, cell_join, plain_cell_join
+from mapseam.functions.planar import AscendingSegment, Segment
+from mapseam.operators.grid import CELL_SIZE, Region, Shapes, cell_join, plain_cell_join
+from mapseam.operators.shapes import ascending
 
-A, B = Segment.named("a_"), Segment.named("b_")
+A, B = AscendingSegment.named("a_"), AscendingSegment.named("b_")
 
 
 def segment_contacts(
@@ -26,67 +27,76 @@ def segment_contacts(
     where: str = "true",
     cell_size: float = CELL_SIZE,
     even: bool = False,
+    within: Region | None = None,
 ) -> DataFrame:
     """The points at which a left and a right segment meet, for pairs that satisfy ``where``.
 
-    Both rows' columns are kept, prefixed ``a_`` and ``b_``, and these are added:
+    Both rows' columns are kept, as ``join_side`` gives them, and these are added:
 
     * ``x, y``: the crossing, or else an end of one segment that lies on the other
     * ``crosses``: the point is inside both segments, and so was computed and rounded
     * ``runs_along``: the segments share a stretch, of which the point is one end
 
     A contact may be repeated, so callers aggregate. ``even`` says that the caller has
-    already looked for crowded cells and found none.
+    already looked for crowded cells and found none. Only pairs that share a cell
+    ``within`` the given region are tested.
     """
-    sides = Shapes(with_prefix(left, "a_"), A), Shapes(with_prefix(right, "b_"), B)
-    condition = f"({where}) AND {planar.boxes_meet(A, B)}"
+    sides = join_side(left, "a_"), join_side(right, "b_")
+    condition = f"{planar.boxes_meet(A, B)} AND ({where})"
     join = plain_cell_join if even else cell_join
-    return contact_points(join(*sides, condition, cell_size=cell_size))
+    confined = (side._replace(within=within) for side in sides)
+    return contact_points(join(*confined, condition, cell_size=cell_size))
 
 
 def own_contacts(segments: DataFrame, keys: Sequence[str], where: str = "true") -> DataFrame:
     """``segment_contacts`` among the segments of each feature. The keys get no prefix."""
-    sides = Shapes(with_prefix(segments, "a_", keys), A), Shapes(with_prefix(segments, "b_", keys), B)
-    return contact_points(plain_cell_join(*sides, f"({where}) AND {planar.boxes_meet(A, B)}", keys))
+    sides = join_side(segments, "a_", keys), join_side(segments, "b_", keys)
+    return contact_points(plain_cell_join(*sides, f"{planar.boxes_meet(A, B)} AND ({where})", keys))
+
+
+def join_side(segments: DataFrame, prefix: str, keys: Sequence[str] = ()) -> Shapes:
+    """Segments with the lesser end first and a prefix on all columns but the ``keys``.
+
+    In that order, a reversed copy of a segment gives the very same contacts.
+    """
+    return Shapes(with_prefix(ascending(segments), prefix, keys), AscendingSegment.named(prefix))
 
 
 def contact_points(pairs: DataFrame) -> DataFrame:
     """Turn candidate pairs of ``a_`` and ``b_`` segments into their contacts."""
-    # With both segments in ascending order, a reversed copy gives the very same doubles.
-    p, q = Segment.named("_p"), Segment.named("_q")
-    ordered = pairs.selectExpr("*", *A.ascending().columns("_p"), *B.ascending().columns("_q"))
-    starts, ends = Segment(p.x1, p.y1, q.x1, q.y1), Segment(p.x2, p.y2, q.x2, q.y2)
-    sides = {"_q1": (p, starts), "_q2": (p, ends), "_p1": (starts, q), "_p2": (ends, q)}
+    starts, ends = Segment(A.x1, A.y1, B.x1, B.y1), Segment(A.x2, A.y2, B.x2, B.y2)
+    # On which side of the other segment each end lies.
+    sides = {"_b1": (A, starts), "_b2": (A, ends), "_a1": (starts, B), "_a2": (ends, B)}
     extends = " OR ".join(
-        f"greatest({p.low(axis)}, {q.low(axis)}) < least({p.high(axis)}, {q.high(axis)})"
+        f"greatest({A.low(axis)}, {B.low(axis)}) < least({A.high(axis)}, {B.high(axis)})"
         for axis in "xy"
     )
-    classified = with_cross_products(ordered, **sides).selectExpr(
+    classified = with_cross_products(pairs, **sides).selectExpr(
         "*",
-        "_q1 * _q2 < 0 AND _p1 * _p2 < 0 AS _crosses",
-        f"_q1 = 0 AND _q2 = 0 AND ({extends}) AS _runs_along",
+        "_b1 * _b2 < 0 AND _a1 * _a2 < 0 AS _crosses",
+        f"_b1 = 0 AND _b2 = 0 AND ({extends}) AS _runs_along",
     )
 
     def contact(x: str, y: str) -> str:
         return f"named_struct('x', {x}, 'y', {y}, 'crosses', _crosses, 'runs_along', _runs_along)"
 
     def crossing(axis: str, start: str, step: str) -> str:
-        place = f"{start} + {step} * _q1 / (_q1 - _q2)"
-        return f"least(greatest({place}, {p.low(axis)}), {p.high(axis)})"
+        place = f"{start} + {step} * _b1 / (_b1 - _b2)"
+        return f"least(greatest({place}, {A.low(axis)}), {A.high(axis)})"
 
     touches = ", ".join(
         f"IF({side} = 0 AND {planar.in_box(x, y, other)}, {contact(x, y)}, NULL)"
         for side, (x, y), other in (
-            ("_q1", q[:2], p),
-            ("_q2", q[2:], p),
-            ("_p1", p[:2], q),
-            ("_p2", p[2:], q),
+            ("_b1", B[:2], A),
+            ("_b2", B[2:], A),
+            ("_a1", A[:2], B),
+            ("_a2", A[2:], B),
         )
     )
-    inside = contact(crossing("x", q.x1, q.dx), crossing("y", q.y1, q.dy))
+    inside = contact(crossing("x", B.x1, B.dx), crossing("y", B.y1, B.dy))
     found = f"""CASE WHEN _crosses THEN array({inside})
-        WHEN _q1 = 0 OR _q2 = 0 OR _p1 = 0 OR _p2 = 0 THEN array({touches}) END"""
-    working = [*p, *q, *sides, "_crosses", "_runs_along"]
+        WHEN _b1 = 0 OR _b2 = 0 OR _a1 = 0 OR _a2 = 0 THEN array({touches}) END"""
+    working = [*sides, "_crosses", "_runs_along"]
     return classified.selectExpr(all_but(*working), f"inline({found})").where("x IS NOT NULL")
 
 
@@ -116,18 +126,19 @@ def with_cross_products(rows: DataFrame, **products: tuple[Segment, Segment]) ->
     )
 
 
-def split_segments(segments: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Divide segments at points on them. ``cuts`` has a segment's columns and ``x, y``.
+def split_segments(
+    segments: DataFrame, cuts: DataFrame, ends: Segment = Segment.named()
+) -> DataFrame:
+    """Divide ascending segments at points on them. ``cuts`` has a segment's columns and ``x, y``.
 
-    Each piece keeps its segment's columns and direction, and runs between the points
-    ``piece_x1, piece_y1`` and ``piece_x2, piece_y2``. Pieces of no length are left out.
+    A piece keeps its segment's columns, and runs from ``piece_x1, piece_y1`` to
+    ``piece_x2, piece_y2``. ``ends`` gives the segment in the unit of the cuts.
     """
-    stops = segments.selectExpr("*", "x1 AS x", "y1 AS y").unionByName(cuts)
-    onward = (
-        f"OVER (PARTITION BY {', '.join(segments.columns)}"
-        " ORDER BY IF(x2 < x1, -x, x), IF(y2 < y1, -y, y))"
+    stops = segments.selectExpr("*", f"{ends.x1} AS x", f"{ends.y1} AS y").unionByName(cuts)
+    onward = f"OVER (PARTITION BY {', '.join(segments.columns)} ORDER BY x, IF(y2 < y1, -y, y))"
+    piece = Segment(
+        "x", "y", f"coalesce(lead(x) {onward}, {ends.x2})", f"coalesce(lead(y) {onward}, {ends.y2})"
     )
-    piece = Segment("x", "y", f"coalesce(lead(x) {onward}, x2)", f"coalesce(lead(y) {onward}, y2)")
     return stops.selectExpr(all_but("x", "y"), *piece.columns("piece_")).where(
         "piece_x1 != piece_x2 OR piece_y1 != piece_y2"
     )

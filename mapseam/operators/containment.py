@@ -20,6 +20,7 @@ from mapseam.functions.planar import Segment
 from mapseam.operators import grid
 from mapseam.operators.contacts import with_cross_products
 from mapseam.operators.shapes import explode_segments
+from mapseam.operators.skew import balanced_join
 
 POLYGON_CELL_SIZE = 64.0
 _EDGE = Segment.named()
@@ -40,7 +41,7 @@ def points_in_rings(
     """
     polygon = [name for name in rings.columns if name not in _EDGE]
     placed = points.selectExpr("*", f"{grid.cell_of('x', 'y', cell_size)} AS cell")
-    pairs = grid.balanced_join(placed, _ring_cells(rings, polygon, cell_size), ["cell", *on])
+    pairs = balanced_join(placed, _ring_cells(rings, polygon, cell_size), ["cell", *on])
     sided = with_cross_products(pairs, _side=(_EDGE, Segment("x1", "y1", "x", "y")))
     slack = f"IF({computed}, {planar.rounding_slack('x', 'y')} * {_EDGE.length}, 0D)"
     hit = "((y1 > y) != (y2 > y) AND (_side > 0) = (y2 > y1))"

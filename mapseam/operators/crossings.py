@@ -11,7 +11,7 @@ from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
 from mapseam.operators.contacts import segment_contacts
-from mapseam.operators.grid import CELL_SIZE, Shapes, in_vicinity, plain_cell_join
+from mapseam.operators.grid import CELL_SIZE, Region, Shapes, plain_cell_join
 from mapseam.operators.shapes import explode_segments, explode_vertices, plain_segments
 
 _SEGMENT = Segment.named()
@@ -35,19 +35,17 @@ def crossing_points(
     contours: DataFrame,
     keys: Sequence[str] = ("identificador",),
     cell_size: float = CELL_SIZE,
-    few_features: bool = False,
+    within: Region | None = None,
 ) -> DataFrame:
     """The distinct points at which each feature crosses or touches each contour.
 
     A shared stretch gives both lines' vertices on it, and a polygon counts by its
     rings. Returns the feature's ``keys``, ``cdn_identificador``, ``x, y``, the contour's
     height ``z``, and ``computed``, which is false where the point is a stored vertex.
-    With ``few_features``, contours are narrowed to their vicinity before the join.
+    The search can be confined ``within`` a region, and then shuffles nothing from outside.
     """
     segments, levels = plain_segments(features, *keys), contour_segments(contours)
-    if few_features:
-        levels = in_vicinity(levels, segments)
-    contacts = segment_contacts(segments, levels, cell_size=cell_size)
+    contacts = segment_contacts(segments, levels, cell_size=cell_size, within=within)
     named = contacts.selectExpr(
         *(f"a_{key} AS {key}" for key in keys),
         "b_identificador AS cdn_identificador",
@@ -56,7 +54,8 @@ def crossing_points(
         "b_height AS z",
         "crosses",
     )
-    return summarise(named, named.columns[:-1], "bool_and(crosses) AS computed")
+    points = summarise(named, named.columns[:-1], "bool_and(crosses) AS computed")
+    return within.points(points) if within else points
 
 
 def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +65,7 @@ def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str])
     """
     passes = f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {planar.rounding_slack('x', 'y')}"
     pairs = plain_cell_join(Shapes(points, Segment.point()), Shapes(segments, _SEGMENT), passes, keys)
-    return pairs.selectExpr("*", "hypot(x - x1, y - y1) AS offset")
+    return pairs.selectExpr("*", f"{planar.norm('x - x1', 'y - y1')} AS offset")
 
 
 def height_errors(
@@ -74,14 +73,14 @@ def height_errors(
     contours: DataFrame,
     keys: Sequence[str],
     carry: Sequence[str] = (),
-    few_features: bool = False,
+    within: Region | None = None,
 ) -> DataFrame:
     """The crossings of 3D lines, with the ``error`` by which the line is above the contour.
 
     The line's height is interpolated on its earliest segment through the point.
     """
     lines = lines.where(f"{geo.height('geometria')} IS NOT NULL")
-    crossings = crossing_points(lines, contours, [*keys, *carry], few_features=few_features)
+    crossings = crossing_points(lines, contours, [*keys, *carry], within=within)
     segments = explode_segments(lines.select(*keys, "geometria")).where("x1 != x2 OR y1 != y2")
     own_height = f"IF(x = x2 AND y = y2, z2, z1 + (z2 - z1) * offset / {_SEGMENT.length})"
     return summarise(
@@ -105,7 +104,7 @@ def path_profiles(lines: DataFrame, contours: DataFrame, keys: Sequence[str]) ->
         on_own_segments(places, segments, keys),
         [*path, "x", "y", "z"],
         "min(pos) AS pos",
-        "min_by(hypot(x - x1, y - y1), pos) AS offset",
+        "min_by(offset, pos) AS offset",
     ).selectExpr(*path, "pos", "0D AS step", "offset", "z AS height")
     # A vertex adds the segment that ends at it, and sorts before the crossings that follow it.
     ends = f"array(struct(pos, 0D AS step), struct(pos + 1 AS pos, {_SEGMENT.length} AS step))"
@@ -143,7 +142,7 @@ def with_nearest_vertices(
         "owner", "owner_id", "x AS vertex_x", "y AS vertex_y", "z AS vertex_z"
     )
     owners = "stack(2, layer, identificador, 'contours', cdn_identificador) AS (owner, owner_id)"
-    gap = "hypot(x - vertex_x, y - vertex_y)"
+    gap = planar.norm("x - vertex_x", "y - vertex_y")
     near = plain_cell_join(
         Shapes(crossings.selectExpr("*", owners), Segment.point()),
         Shapes(vertices, Segment.point("vertex_"), reach),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from mapseam.frames import summarise, union_all
 from mapseam.functions import kernels
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import stage, stage_counted
 
 # A graph is finished in memory once it has been contracted to this many edges.
 TASK_EDGES = 1_000_000
@@ -28,16 +28,17 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     nodes per step whatever the diameter (Bögeholz, Brand and Todor, 2020). The choice
     is an aggregate, so a hub is reduced before it is shuffled.
     """
-    edges = stage(edges.where("a != b"))
+    edges, count = stage_counted(edges.where("a != b"))
     merges = []
-    while edges.count() > task_edges:
+    while count > task_edges:
         seed = len(merges)
         lesser = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lesser"
         choices = edges.selectExpr(lesser, "explode(array(a, b)) AS node")
         best = f"min_by(lesser, xxhash64({seed}, lesser)) AS component"
         merges.append(stage(summarise(choices, ["node"], best)))
         merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        edges = stage(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        undirected = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, count = stage_counted(undirected.distinct())
     schema = edges.toDF("node", "component").schema
     labels = stage(edges.coalesce(1).mapInArrow(kernels.label_components, schema))
     for merge in reversed(merges):

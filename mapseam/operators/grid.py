@@ -3,8 +3,7 @@
 A segment is sent only to the cells that it passes through, so a long diagonal costs
 its length and not its box. Before a join, a sample of both sides finds the crowded
 cells. Where the crowd is fine detail, the cell is divided; where it is a pile of
-shapes that no finer grid can separate, the join is salted. Both only move work
-between tasks: the pairs are the same whatever the sample says.
+shapes that no finer grid can separate, the join is salted.
 """
 
 from __future__ import annotations
@@ -15,30 +14,56 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapseam.frames import all_but, identifier, summarise, union_all
+from mapseam.frames import all_but
 from mapseam.functions.planar import Segment
+from mapseam.operators.skew import balanced_join, find_crowds
 from mapseam.sources.scratch import stage
 
 # About two segments long in topographic data, in metres.
 CELL_SIZE = 32.0
-# Rows of one side that a single join key may hold before it is divided or salted.
-KEY_CAPACITY = 2048
-SAMPLE_RATE = 1 / 32
-# The list of crowded keys is broadcast, so it is cut off here, at a few megabytes.
-# Keys beyond the most crowded ones are joined unsplit.
-MAX_CROWDED_KEYS = 200_000
+# A block of a region is 2 ** 3 cells across.
+_BLOCK_BITS = 3
 _MAX_DIVISIONS = 256
-_MAX_SALTS = 4096
 # Share of a cell by which every cover is widened, far above any rounding error.
 _SAFETY_MARGIN = 1e-6
 
 
+class Region(NamedTuple):
+    """Part of the map, as a table of blocks of grid cells of the default size.
+
+    The table is staged, so Spark knows its size. If it is small it is broadcast, and
+    what lies elsewhere in a large layer is dropped as it is scanned.
+    """
+
+    blocks: DataFrame
+
+    @classmethod
+    def around(cls, segments: DataFrame, reach: float = 0.0) -> Region:
+        """A region that holds everything within reach of some segments."""
+        cells = _cover(Shapes(segments, reach=reach), CELL_SIZE)
+        return cls(stage(cells.selectExpr(_block("_column", "_row")).distinct()))
+
+    def points(self, points: DataFrame) -> DataFrame:
+        """The points in the region."""
+        return self.keep(points, f"floor(x / {CELL_SIZE}D)", f"floor(y / {CELL_SIZE}D)")
+
+    def keep(self, rows: DataFrame, column: str, row: str) -> DataFrame:
+        """The rows for which the cell at these grid indexes is in the region."""
+        placed = rows.selectExpr("*", _block(column, row))
+        return placed.join(self.blocks, "_block", "left_semi").drop("_block")
+
+
 class Shapes(NamedTuple):
-    """One side of a spatial join: rows, the segment or point in each, and its reach."""
+    """One side of a spatial join: rows, the segment or point in each, its reach and region."""
 
     rows: DataFrame
-    segment: Segment
+    segment: Segment = Segment.named()
     reach: float = 0.0
+    within: Region | None = None
+
+    @property
+    def has_one_cell(self) -> bool:
+        return self.segment.is_point and not self.reach
 
 
 def cell_join(
@@ -50,19 +75,17 @@ def cell_join(
 ) -> DataFrame:
     """The pairs that share a cell, agree in the ``on`` columns and meet the condition.
 
-    Every pair within reach appears: exactly once if the left side is points without a
+    Every pair within reach appears: exactly once if one side is points without a
     reach, and otherwise once per shared cell.
     """
-    sides = [_cover(left, cell_size, exact_point=True), _cover(right, cell_size)]
-    extents = [_extent(side) for side in (left, right)]
-    crowded = find_crowds(sides, ["cell", *on], extents)
+    crowded = crowded_cells([left, right], cell_size)
     if crowded is None:
-        return _join_cells(*sides, on, condition, "inner")
-    divisions = _divisions(crowded, cell_size, 2 * max(left.reach, right.reach))
-    sides = [
-        _subdivide(rows.join(F.broadcast(divisions), "cell", "left"), side, cell_size, side is left)
-        for rows, side in zip(sides, (left, right))
-    ]
+        return plain_cell_join(left, right, condition, on, cell_size=cell_size)
+    # A power of two that leaves room in each part for a typical shape of either side.
+    least_size = max(2 * left.reach, 2 * right.reach, cell_size / _MAX_DIVISIONS)
+    halvings = f"floor(log2({cell_size}D / greatest(extent_0, extent_1, {least_size}D)))"
+    divisions = crowded.selectExpr("cell", f"shiftleft(1, int(greatest({halvings}, 0))) AS _ways")
+    sides = (_divided_cover(side, divisions, cell_size) for side in (left, right))
     return balanced_join(*sides, ["cell", *on]).where(condition).drop("cell")
 
 
@@ -74,90 +97,41 @@ def plain_cell_join(
     how: str = "inner",
     cell_size: float = CELL_SIZE,
 ) -> DataFrame:
-    """``cell_join`` where nothing can pile up, as when ``on`` names a single feature."""
-    sides = _cover(left, cell_size, exact_point=True), _cover(right, cell_size)
-    return _join_cells(*sides, on, condition, how)
-
+    """``cell_join`` where nothing can pile up, as when ``on`` names a single feature.
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which a key that is crowded on either side spans many tasks.
-
-    The rows of such a key are dealt into blocks, and each block of one side meets each
-    block of the other under a key of its own.
+    It is a sort-merge join: that spills, and exploded rows are far more numerous than
+    the estimate by which Spark would broadcast them.
     """
-    crowded = find_crowds([left, right], keys)
-    if crowded is None:
-        return left.join(right.hint("merge"), list(keys))
-    blocks = crowded.selectExpr(
-        *keys,
-        *(
-            f"CAST(least(greatest(ceil(rows_{n} / {KEY_CAPACITY}), 1), {_MAX_SALTS}) AS int)"
-            f" AS _blocks_{n}"
-            for n in (0, 1)
-        ),
-    )
-
-    def deal(rows: DataFrame, own: int) -> DataFrame:
-        row_hash = f"xxhash64({', '.join(map(identifier, rows.columns))})"
-        return rows.join(F.broadcast(blocks), list(keys), "left").selectExpr(
-            all_but("_blocks_0", "_blocks_1"),
-            f"CAST(pmod({row_hash}, coalesce(_blocks_{own}, 1)) AS int) AS _block_{own}",
-            f"explode(sequence(0, coalesce(_blocks_{1 - own}, 1) - 1)) AS _block_{1 - own}",
-        )
-
-    joined = deal(left, 0).join(deal(right, 1).hint("merge"), [*keys, "_block_0", "_block_1"])
-    return joined.drop("_block_0", "_block_1")
-
+    a, b = (_cover(side, cell_size).drop("_column", "_row") for side in (left, right))
+    renamed = {key: f"_right_{key}" for key in ("cell", *on)}
+    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    b = b.withColumnsRenamed(renamed).hint("merge")
+    return a.join(b, F.expr(f"{same_key} AND ({condition})"), how).drop("cell", *renamed.values())
 
-def find_crowds(
-    sides: Sequence[DataFrame], keys: Sequence[str], extents: Sequence[str] | None = None
-) -> DataFrame | None:
-    """The keys with too many rows on some side, estimated from a sample; None if there are none.
 
-    Side n gives the columns ``rows_n`` and ``extent_n``, the mean of its ``extents`` entry.
-    """
-    numbers = range(len(sides))
-    sample = union_all(
-        rows.sample(SAMPLE_RATE, seed=n).selectExpr(*keys, f"{n} AS _side", f"{extent} AS _extent")
-        for n, rows, extent in zip(numbers, sides, extents or ["0D"] * len(sides))
-    )
-    loads = summarise(
-        sample,
-        keys,
-        *(f"count_if(_side = {n}) / {SAMPLE_RATE}D AS rows_{n}" for n in numbers),
-        *(f"avg(IF(_side = {n}, _extent, NULL)) AS extent_{n}" for n in numbers),
-    )
-    load = f"greatest(0D, {', '.join(f'rows_{n}' for n in numbers)})"
-    worst = loads.where(f"{load} > {KEY_CAPACITY}").orderBy(F.expr(f"-{load}"))
-    found = worst.limit(MAX_CROWDED_KEYS).collect()
-    return sample.sparkSession.createDataFrame(found, loads.schema) if found else None
+def crowded_cells(sides: Sequence[Shapes], cell_size: float = CELL_SIZE) -> DataFrame | None:
+    """``find_crowds`` for the cells in which shapes start, with the shapes' mean extents."""
+    starts = [
+        rows.selectExpr("*", f"{cell_of(segment.x1, segment.y1, cell_size)} AS cell")
+        for rows, segment, *_ in sides
+    ]
+    extents = [f"greatest(abs({side.segment.dx}), abs({side.segment.dy}))" for side in sides]
+    return find_crowds(starts, ["cell"], extents)
 
 
 def is_even(segment_tables: Sequence[DataFrame], cell_size: float = CELL_SIZE) -> bool:
     """Whether no cell is crowded with the segments of any of these tables."""
-    covers = [cover(segments, cell_size) for segments in segment_tables]
-    return find_crowds(covers, ["cell"]) is None
-
-
-def in_vicinity(segments: DataFrame, few: DataFrame, cell_size: float = 8 * CELL_SIZE) -> DataFrame:
-    """The segments that share a coarse cell with one of ``few``; some come more than once.
-
-    The cells are staged, so Spark knows their size. If it is small, they are broadcast
-    and the rest of a large layer is dropped as it is scanned.
-    """
-    wanted = stage(cover(few, cell_size).select("cell").distinct())
-    placed = cover(segments, cell_size)
-    return placed.join(wanted, "cell", "left_semi").drop("cell")
+    return crowded_cells([Shapes(segments) for segments in segment_tables], cell_size) is None
 
 
 def cover(segments: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """One row for each ``cell`` that each segment passes through."""
-    return _cover(Shapes(segments, Segment.named()), cell_size).drop("_column", "_row")
+    return _cover(Shapes(segments), cell_size).drop("_column", "_row")
 
 
 def cell_key(column: str, row: str) -> str:
-    """The join key of a cell. Two cells sharing a key would only add candidate pairs."""
-    return f"xxhash64({column}, {row})"
+    """The join key of a cell, unique on a map of up to 2 ** 32 cells each way."""
+    return f"(shiftleft({column}, 32) + {row})"
 
 
 def cell_of(x: str, y: str, cell_size: float = CELL_SIZE) -> str:
@@ -190,42 +164,34 @@ def row_range(segment: Segment, column: str, size: str, reach: float = 0.0) -> t
     return f"floor(({low} - {pad}) / {size})", f"floor(({high} + {pad}) / {size})"
 
 
-def _padding(size: str, reach: float) -> str:
-    return f"({reach}D + {size} * {_SAFETY_MARGIN}D)"
+def _block(column: str, row: str) -> str:
+    return f"{cell_key(*(f'shiftright({n}, {_BLOCK_BITS})' for n in (column, row)))} AS _block"
 
 
-def _extent(shapes: Shapes) -> str:
-    segment = shapes.segment
-    return f"greatest(abs({segment.dx}), abs({segment.dy})) + {2 * shapes.reach}D"
+def _padding(size: str, reach: float) -> str:
+    return f"({reach}D + {size} * {_SAFETY_MARGIN}D)"
 
 
-def _cover(shapes: Shapes, cell_size: float, exact_point: bool = False) -> DataFrame:
-    rows, segment, reach = shapes
+def _cover(shapes: Shapes, cell_size: float) -> DataFrame:
+    rows, segment, reach, region = shapes
     size = f"{cell_size}D"
-    if exact_point and segment.is_point and not reach:
-        placed = rows.selectExpr(
-            "*", f"floor({segment.x1} / {size}) AS _column", f"floor({segment.y1} / {size}) AS _row"
-        )
+    if shapes.has_one_cell:
+        column, row = f"floor({segment.x1} / {size})", f"floor({segment.y1} / {size})"
     else:
-        columns = ", ".join(column_range(segment, size, reach))
-        cells = ", ".join(row_range(segment, "_column", size, reach))
-        placed = rows.selectExpr("*", f"explode(sequence({columns})) AS _column").selectExpr(
-            "*", f"explode(sequence({cells})) AS _row"
-        )
-    return placed.selectExpr("*", f"{cell_key('_column', '_row')} AS cell")
-
-
-def _divisions(crowded: DataFrame, cell_size: float, least_size: float) -> DataFrame:
-    """How many ways to divide each crowded cell: a power of two that leaves room for a shape."""
-    finest = f"greatest(extent_0, extent_1, {max(least_size, cell_size / _MAX_DIVISIONS)}D)"
-    halvings = f"CAST(greatest(floor(log2({cell_size}D / {finest})), 0) AS int)"
-    return summarise(crowded, ["cell"], f"min(shiftleft(1, {halvings})) AS _divisions")
-
-
-def _subdivide(covered: DataFrame, shapes: Shapes, cell_size: float, exact_point: bool) -> DataFrame:
-    """Replace each cell of a cover by those of its ``_divisions`` squared parts in reach."""
-    _, segment, reach = shapes
-    ways = "coalesce(_divisions, 1)"
+        column = f"explode(sequence({', '.join(column_range(segment, size, reach))}))"
+        row = f"explode(sequence({', '.join(row_range(segment, '_column', size, reach))}))"
+    cells = rows.selectExpr("*", f"{column} AS _column").selectExpr("*", f"{row} AS _row")
+    if region:
+        if cell_size != CELL_SIZE:
+            raise ValueError("a join within a region must use the default cell size")
+        cells = region.keep(cells, "_column", "_row")
+    return cells.selectExpr("*", f"{cell_key('_column', '_row')} AS cell")
+
+
+def _divided_cover(shapes: Shapes, divisions: DataFrame, cell_size: float) -> DataFrame:
+    """The cover on a grid in which each listed cell is divided ``_ways`` ways on both axes."""
+    segment, reach = shapes.segment, shapes.reach
+    ways = "coalesce(_ways, 1)"
     size = f"({cell_size}D / {ways})"
 
     def within(parent: str, indexes: tuple[str, str]) -> str:
@@ -233,28 +199,18 @@ def _subdivide(covered: DataFrame, shapes: Shapes, cell_size: float, exact_point
         clipped = ", ".join(f"least(greatest({index}, {first}), {last})" for index in indexes)
         return f"explode(sequence({clipped}))"
 
-    if exact_point and segment.is_point and not reach:
+    if shapes.has_one_cell:
         column, row = f"floor({segment.x1} / {size})", f"floor({segment.y1} / {size})"
     else:
         column = within("_column", column_range(segment, size, reach))
         row = within("_row", row_range(segment, "_subcolumn", size, reach))
     return (
-        covered.selectExpr("*", f"{column} AS _subcolumn")
+        _cover(shapes, cell_size)
+        .join(F.broadcast(divisions), "cell", "left")
+        .selectExpr("*", f"{column} AS _subcolumn")
         .selectExpr("*", f"{row} AS _subrow")
         .selectExpr(
-            all_but("cell", "_column", "_row", "_divisions", "_subcolumn", "_subrow"),
+            all_but("cell", "_column", "_row", "_ways", "_subcolumn", "_subrow"),
             "xxhash64(cell, _subcolumn, _subrow) AS cell",
         )
     )
-
-
-def _join_cells(
-    left: DataFrame, right: DataFrame, on: Sequence[str], condition: str, how: str
-) -> DataFrame:
-    """Sort-merge join: it spills, and size estimates of exploded rows are too low to broadcast by."""
-    keys = ["cell", *on]
-    renamed = {key: f"_right_{key}" for key in keys}
-    right = right.drop("_column", "_row").withColumnsRenamed(renamed).hint("merge")
-    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    joined = left.drop("_column", "_row").join(right, F.expr(f"{same_key} AND ({condition})"), how)
-    return joined.drop("cell", *renamed.values())

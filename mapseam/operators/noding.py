@@ -2,7 +2,7 @@
 
 Vertices are whole grid steps. A crossing is worked out in integers and stored in
 hundred-millionths of a step, so three lines through one point agree on its node,
-which doubles would not guarantee.
+which doubles would not guarantee. The integers suffice for segments of up to 2,000 km.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from mapseam.functions.text import quoted
 from mapseam.model import MM_PER_METRE, TABLES, TableSpec
 from mapseam.operators import grid
 from mapseam.operators.contacts import A, B, segment_contacts, split_segments
-from mapseam.operators.shapes import explode_paths, explode_segments
+from mapseam.operators.shapes import ascending, explode_paths, explode_segments
 from mapseam.sources.scratch import stage
 
 UNITS_PER_STEP = 10**8
@@ -40,9 +40,14 @@ class Network:
     owners: DataFrame | None
     units_per_metre: int
 
+    @property
+    def is_even(self) -> bool:
+        """Whether no place was found to be crowded."""
+        return self.owners is None
+
     def with_owners(self, pieces: DataFrame) -> DataFrame:
         """Rows that stem from ``self.pieces``, once for each line that covers them."""
-        return pieces if self.owners is None else pieces.join(self.owners, list(_PARENT))
+        return pieces if self.is_even else pieces.join(self.owners, list(_PARENT))
 
 
 def merge_linework(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,39 +71,36 @@ def rounded_paths(lines: DataFrame) -> DataFrame:
 
 
 def grid_segments(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
-    """The rounded segments of positive length, in node units, the lesser end first."""
-    rounded = Segment(
-        *(f"bigint(rint({name} * {steps_per_metre})) * {UNITS_PER_STEP}" for name in _SEGMENT)
-    )
-    others = [*(name for name in lines.columns if name != "geometria"), "part"]
+    """The segments, with their ``part``, that keep a positive length in whole grid steps."""
+    rounded = Segment(*(f"rint({name} * {steps_per_metre}) + 0D" for name in _SEGMENT))
     return (
         explode_segments(lines)
-        .selectExpr(*rounded.columns(), *others)
+        .selectExpr(*rounded.columns(), all_but(*_SEGMENT, "ring", "pos", "z1", "z2"))
         .where("x1 != x2 OR y1 != y2")
-        .selectExpr(*_SEGMENT.ascending().columns(), *others)
     )
 
 
+def in_node_units(steps: str) -> str:
+    """A coordinate in whole grid steps as a node stores it."""
+    return f"bigint({steps}) * {UNITS_PER_STEP}"
+
+
 def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network:
     """Round lines to a grid and cut them at every crossing, touch and end of an overlap."""
     segments, owners = grid_segments(lines, steps_per_metre), None
-    units_per_metre = steps_per_metre * UNITS_PER_STEP
-    even = grid.is_even([segments], grid.CELL_SIZE * units_per_metre)
+    even = grid.is_even([segments], grid.CELL_SIZE * steps_per_metre)
     carried = segments.columns[len(_SEGMENT) :]
     if not even:
-        owners = segments.toDF(*_PARENT, *carried)
-        segments = stage(segments.select(*_SEGMENT).distinct())
+        owners = ascending(segments).toDF(*_PARENT, *carried)
+        segments = stage(ascending(segments).select(*_SEGMENT).distinct())
         carried = _SEGMENT.columns("parent_")
     cuts = interior_contacts(segments, steps_per_metre, even).selectExpr(
         *(f"a_{name} AS {name}" for name in segments.columns), "x", "y"
     )
-    step_x, step_y = (f"({delta} DIV {UNITS_PER_STEP})" for delta in (_SEGMENT.dx, _SEGMENT.dy))
-    pieces = split_segments(segments, cuts).selectExpr(
-        *Segment.named("piece_").columns(),
-        f"IF(x1 = x2, double('Infinity'), {step_y} / {step_x}) AS slope",
-        *carried,
-    )
-    return Network(pieces, owners, units_per_metre)
+    pieces = split_segments(ascending(segments), cuts, Segment(*map(in_node_units, _SEGMENT)))
+    slope = f"IF(x1 = x2, double('Infinity'), {_SEGMENT.dy} / {_SEGMENT.dx}) AS slope"
+    pieces = pieces.selectExpr(*Segment.named("piece_").columns(), slope, *carried)
+    return Network(pieces, owners, steps_per_metre * UNITS_PER_STEP)
 
 
 def interior_contacts(
@@ -106,33 +108,28 @@ def interior_contacts(
 ) -> DataFrame:
     """The nodes ``x, y`` that a segment ``b_`` puts strictly inside a segment ``a_``.
 
-    Takes and gives node units. A row may be repeated.
+    Segments are in grid steps and nodes in node units. A row may be repeated.
     """
-    in_steps = segments.selectExpr(
-        *(f"double({name} DIV {UNITS_PER_STEP}) AS {name}" for name in _SEGMENT), all_but(*_SEGMENT)
-    )
-    # Ascending segments that merely follow one another, or are equal, cannot cut each other.
+    # Segments that merely follow one another, or are equal, cannot cut each other.
     may_cut = """(a_x2 != b_x1 OR a_y2 != b_y1) AND (a_x1 != b_x2 OR a_y1 != b_y2)
         AND (a_x1 != b_x1 OR a_y1 != b_y1 OR a_x2 != b_x2 OR a_y2 != b_y2)"""
     contacts = segment_contacts(
-        in_steps, in_steps.select(*_SEGMENT), may_cut, grid.CELL_SIZE * steps_per_metre, even
+        segments, segments.select(*_SEGMENT), may_cut, grid.CELL_SIZE * steps_per_metre, even
     ).where("(x != a_x1 OR y != a_y1) AND (x != a_x2 OR y != a_y2)")
 
-    def exact(whole: str) -> str:
-        return f"CAST(bigint({whole}) AS decimal(12, 0))"
-
     def cross(u: Segment, v: Segment) -> str:
-        return f"{exact(u.dx)} * {exact(v.dy)} - {exact(u.dy)} * {exact(v.dx)}"
+        return f"bigint{u.dx} * bigint{v.dy} - bigint{u.dy} * bigint{v.dx}"
 
-    def node(axis: str, start: str, delta: str) -> str:
-        crossing = f"({exact(start)} * whole + {exact(delta)} * share) * {UNITS_PER_STEP} DIV whole"
-        return f"IF(crosses, {crossing}, bigint({axis}) * {UNITS_PER_STEP}) AS {axis}"
+    def node(axis: str, delta: str, share: str) -> str:
+        """The coordinate ``share / whole`` of the way up from the segment's lower end, floored."""
+        factors = (f"CAST({n} AS decimal(19, 0))" for n in (in_node_units(f"abs{delta}"), share))
+        crossing = f"{in_node_units(A.low(axis))} + {' * '.join(factors)} DIV whole"
+        return f"IF(crosses, {crossing}, {in_node_units(axis)}) AS {axis}"
 
     return contacts.selectExpr(
         "*", f"{cross(A, B)} AS whole", f"{cross(Segment(A.x1, A.y1, B.x1, B.y1), B)} AS share"
     ).selectExpr(
-        all_but(*A, *B, "x", "y", "whole", "share", "crosses", "runs_along"),
-        *(f"bigint({name}) * {UNITS_PER_STEP} AS {name}" for name in (*A, *B)),
-        node("x", A.x1, A.dx),
-        node("y", A.y1, A.dy),
+        all_but("x", "y", "whole", "share", "crosses", "runs_along"),
+        node("x", A.dx, "share"),
+        node("y", A.dy, f"IF({A.dy} < 0, whole - share, share)"),
     )

@@ -9,7 +9,7 @@ from mapseam.functions.planar import Segment
 from mapseam.operators.contacts import A, own_contacts, segment_contacts, split_segments
 from mapseam.operators.containment import points_in_rings, polygon_rings
 from mapseam.operators.grid import CELL_SIZE
-from mapseam.operators.shapes import explode_paths, explode_segments, plain_segments
+from mapseam.operators.shapes import ascending, explode_paths, explode_segments, plain_segments
 from mapseam.sources.scratch import stage
 
 _PAIR = ["a_identificador", "b_identificador"]
@@ -67,13 +67,12 @@ def covered_lengths(lines: DataFrame, polygons: DataFrame) -> DataFrame:
     polygons overlap, a piece is measured once.
     """
     place = ["identificador", "part", "pos"]
-    segments = explode_segments(lines.select("identificador", "geometria")).select(
-        *place, *Segment.named()
-    )
+    segments = explode_segments(lines.select("identificador", "geometria"))
+    segments = segments.select(*place, *Segment.named())
     cuts = segment_contacts(segments, plain_segments(polygons)).selectExpr(
         *(f"a_{name} AS {name}" for name in segments.columns), "x", "y"
     )
-    middles = split_segments(segments, cuts.distinct()).selectExpr(
+    middles = split_segments(ascending(segments), cuts.distinct()).selectExpr(
         *place,
         "(piece_x1 + piece_x2) / 2 AS x",
         "(piece_y1 + piece_y2) / 2 AS y",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from mapseam.frames import summarise, with_prefix
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
-from mapseam.operators.contacts import A, B
+from mapseam.operators.contacts import A, B, join_side
 from mapseam.operators.grid import CELL_SIZE, Shapes, cell_join
 from mapseam.operators.shapes import explode_paths, path_segments
 
@@ -49,10 +49,13 @@ def neighbouring_points(
 def neighbouring_segments(
     left: DataFrame, right: DataFrame, reach: float, cell_size: float = CELL_SIZE
 ) -> DataFrame:
-    """Segments ``a_`` and ``b_`` within reach, with their ``distance``. Pairs may repeat."""
-    sides = Shapes(with_prefix(left, "a_"), A), Shapes(with_prefix(right, "b_"), B, reach)
+    """Segments ``a_`` and ``b_`` whose boxes are within reach, with their true ``distance``.
+
+    Pairs may repeat, so callers aggregate, and test the distance after that.
+    """
+    sides = join_side(left, "a_"), join_side(right, "b_")._replace(reach=reach)
     pairs = cell_join(*sides, planar.boxes_meet(A, B, 1.001 * reach), cell_size=cell_size)
-    return _within(pairs, planar.distance_between_segments(A, B), reach)
+    return pairs.selectExpr("*", f"{planar.distance_between_segments(A, B)} AS distance")
 
 
 def distances_beyond(

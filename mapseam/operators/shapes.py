@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapseam.frames import all_but, summarise
 from mapseam.functions import geometry as geo
+from mapseam.functions.planar import Segment
 from mapseam.model import MM_PER_METRE, SRID
 
 
@@ -46,7 +47,13 @@ def path_segments(paths: DataFrame) -> DataFrame:
     """One row per segment of each ``path``: ``pos, x1, y1, z1, x2, y2, z2``."""
     steps = "greatest(size(path) - 1, 0)"
     pairs = f"arrays_zip(slice(path, 1, {steps}), slice(path, 2, {steps}))"
-    ends = [f"_ends.`{end}`.{axis} AS {axis}{end + 1}" for end in (0, 1) for axis in "xyz"]
+    # x and y are never null. Saying so spares every later expression its null checks.
+    never_null = "coalesce({}, double('NaN'))"
+    ends = [
+        f"{form.format(f'_ends.`{end}`.{axis}')} AS {axis}{end + 1}"
+        for end in (0, 1)
+        for axis, form in zip("xyz", (never_null, never_null, "{}"))
+    ]
     return paths.selectExpr(all_but("path"), f"posexplode({pairs}) AS (pos, _ends)").selectExpr(
         all_but("_ends"), *ends
     )
@@ -63,6 +70,15 @@ def plain_segments(layer: DataFrame, *keep: str, geometry: str = "geometria") ->
     return segments.drop("part", "ring", "pos", "z1", "z2")
 
 
+def ascending(segments: DataFrame) -> DataFrame:
+    """The same segments with their lesser end, by x and then y, first."""
+    ends = Segment.named()
+    turned = Segment(*(f"IF(_turn, {b}, {a})" for a, b in zip(ends, (*ends[2:], *ends[:2]))))
+    return segments.selectExpr("*", "IF(x1 = x2, y1 > y2, x1 > x2) AS _turn").selectExpr(
+        *turned.columns(), all_but("_turn", *ends)
+    )
+
+
 def path_ends(paths: DataFrame) -> DataFrame:
     """Two rows per ``path``: ``which_end`` ('first' or 'last') and its ``x, y, z``."""
     ends = "map('first', path[0], 'last', element_at(path, -1))"

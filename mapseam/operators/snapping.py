@@ -211,7 +211,7 @@ def _segment_ends_near(
         .selectExpr(
             "* EXCEPT (x1, y1, z1, x2, y2, z2, closing)",
             "IF(pos = closing, 0, pos) AS joint",
-            "hypot(x - old.x, y - old.y) AS gap",
+            f"{planar.norm('x - old.x', 'y - old.y')} AS gap",
         )
     )
 

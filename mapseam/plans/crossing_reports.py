@@ -27,7 +27,8 @@ def contour_crossing_points(
     """Dry run of snapping: publish and list every 3D point that would become a shared vertex."""
     db = Database(spark, data_dir, output_dir)
     with scratch_scope(spark):
-        db.publish({"crossing_points": point_layer(eligibility.snapping_points(db))})
+        points = _snapping_points(db, eligibility.eligible_stack(db, SNAPPED_LAYERS))
+        db.publish({"crossing_points": point_layer(points)})
     point = geo.first_vertex("geometria")
     return db.read("crossing_points").selectExpr(
         "layer", "identificador", "cdn_identificador", *(f"{point}.{a} AS {a}" for a in "xyz")
@@ -146,8 +147,13 @@ def snap_tolerance_sweep(
     return counted.selectExpr("layer", "inline(sweep)")
 
 
+def _snapping_points(db: Database, features: DataFrame) -> DataFrame:
+    keys = [name for name in features.columns if name != "geometria"]
+    return eligibility.clear_of_culverts(db, crossing_points(features, db.read("contours"), keys))
+
+
 def _audited_crossings(db: Database, *attributes: str) -> DataFrame:
     """The points to be snapped; a gap is null where that line lacks the 3D vertex."""
     features = eligibility.eligible_stack(db, SNAPPED_LAYERS, *attributes)
-    points, contours = eligibility.snapping_points(db, features), db.read("contours")
+    points, contours = _snapping_points(db, features), db.read("contours")
     return with_nearest_vertices(points, features, contours, SAME_PLACE, same_height=True)

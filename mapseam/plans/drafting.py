@@ -10,7 +10,13 @@ from mapseam.functions.planar import Segment
 from mapseam.model import MM_PER_METRE, ROAD_LINEWORK, SRID
 from mapseam.operators.proximity import neighbouring_points
 from mapseam.operators.relational import with_row_id
-from mapseam.operators.shapes import explode_paths, in_millimetres, path_ends, plain_segments
+from mapseam.operators.shapes import (
+    ascending,
+    explode_paths,
+    in_millimetres,
+    path_ends,
+    plain_segments,
+)
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
 
@@ -35,7 +41,7 @@ def propose_connectors(
     db = Database(spark, data_dir, output_dir)
     roads, edges, connectors = db.read_all(*ROAD_LINEWORK).values()
     drawn = in_millimetres(plain_segments(connectors, geometry="geom"), *_STROKE)
-    drawn = drawn.selectExpr(*_STROKE.ascending().columns(), "true AS is_drawn").distinct()
+    drawn = ascending(drawn).selectExpr("*", "true AS is_drawn").distinct()
     (last_gid,) = connectors.selectExpr("coalesce(max(gid), 0)").first()
     ends = f"array({geo.vertex('x1', 'y1')}, {geo.vertex('x2', 'y2')})"
     line = geo.build("'LineString'", SRID, f"array(array({ends}))")
@@ -72,5 +78,5 @@ def _draft_strokes(roads: DataFrame, edges: DataFrame, reach: float, gap: float)
     )
     purpose = """CASE WHEN a_roads > 0 THEN 'gap'
         WHEN hub.b_roads > 1 THEN 'junction' ELSE 'dead_end' END AS purpose"""
-    stroke = Segment("a_x", "a_y", "hub.b_x", "hub.b_y").ascending()
-    return nearest.selectExpr(*stroke.columns(), purpose).distinct()
+    stroke = Segment("a_x", "a_y", "hub.b_x", "hub.b_y")
+    return ascending(nearest.selectExpr(*stroke.columns(), purpose)).distinct()

@@ -16,7 +16,6 @@ from mapseam.model import (
     WATER_LEVEL,
 )
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import crossing_points
 from mapseam.operators.relational import at_ground_level, linked_attribute, stack_layers
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import stage
@@ -74,11 +73,8 @@ def culverts(db: Database) -> DataFrame:
     return db.read("structures").where(f"{STRUCTURE_TYPE} = '{CULVERT_TYPE}'")
 
 
-def snapping_points(db: Database, features: DataFrame | None = None) -> DataFrame:
-    """The crossings of stacked features, by default all eligible ones, less those at culverts."""
-    if features is None:
-        features = eligible_stack(db, SNAPPED_LAYERS)
-    keys = [name for name in features.columns if name != "geometria"]
-    crossings = stage(crossing_points(features, db.read("contours"), keys))
+def clear_of_culverts(db: Database, crossings: DataFrame) -> DataFrame:
+    """The crossings of several layers, less those of water areas that lie at a culvert."""
+    crossings = stage(crossings)
     banks = mask_points(crossings.where("layer = 'water_areas'"), culverts(db))
     return crossings.where("layer != 'water_areas'").unionByName(banks).drop("computed")

@@ -11,9 +11,10 @@ from mapseam.model import MM_PER_METRE, ROAD_LINEWORK, TABLES
 from mapseam.operators.contacts import A, B
 from mapseam.operators.graphs import connected_components, relabel
 from mapseam.operators.grid import CELL_SIZE
-from mapseam.operators.noding import grid_segments, interior_contacts
+from mapseam.operators.noding import grid_segments, in_node_units, interior_contacts
 from mapseam.operators.proximity import neighbouring_points, segments_near_points
 from mapseam.operators.shapes import (
+    ascending,
     explode_paths,
     explode_vertices,
     in_millimetres,
@@ -98,8 +99,9 @@ def unnoded_road_crossings(
     segments, so copies of a road are paired only where there is something to report.
     """
     roads = eligible_features(Database(spark, data_dir, output_dir), "roads")
-    segments = grid_segments(roads.select("identificador", "geometria")).drop("part")
-    corners = segments.selectExpr("identificador AS lacking", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    segments = ascending(grid_segments(roads.select("identificador", "geometria"))).drop("part")
+    ends = ", ".join(map(in_node_units, _SEGMENT))
+    corners = segments.selectExpr("identificador AS lacking", f"stack(2, {ends}) AS (x, y)")
     cuts = stage(interior_contacts(stage(segments.select(*_SEGMENT).distinct())).distinct())
     at_cuts = corners.join(cuts.select("x", "y"), ["x", "y"], "left_semi")
     unnoded = (

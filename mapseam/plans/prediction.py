@@ -196,7 +196,7 @@ def _describe_pairs(edges: DataFrame, roads: DataFrame, reach: float) -> DataFra
         "min_by(abs(a_z - b_z), gap) AS height_gap",
     )
     return summarise(
-        per_segment,
+        per_segment.where(f"distance <= {reach}D"),
         ["a_identificador", "b_identificador", "a_steps"],
         "min(distance) AS least_gap",
         f"(sum(gap) + (a_steps - count(*)) * {2 * reach}D) / a_steps AS mean_gap",

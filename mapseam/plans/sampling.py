@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mapseam.frames import summarise
+from mapseam.functions import planar
 from mapseam.model import ALL_LAYERS, MM_PER_METRE, ROAD_LINEWORK, SNAPPED_LAYERS
 from mapseam.operators import grid
-from mapseam.operators.contacts import segment_contacts
+from mapseam.operators.contacts import A, B, contact_points, join_side
 from mapseam.operators.crossings import contour_segments
 from mapseam.operators.noding import merge_linework
 from mapseam.operators.relational import stack_layers, with_row_id
 from mapseam.operators.shapes import explode_vertices, in_millimetres, plain_segments
+from mapseam.operators.skew import balanced_join, find_crowds
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
 
@@ -89,7 +91,7 @@ def estimate_crossing_counts(
     counted = dict(stack_layers(db.read_all(*SNAPPED_LAYERS)).groupBy("layer").count().collect())
     sizes = {name: counted.get(name, 0) for name in SNAPPED_LAYERS}
     rates = {name: min(1.0, first_sample / max(size, 1)) for name, size in sizes.items()}
-    crowded = grid.find_crowds([grid.cover(levels)], ["cell"])
+    crowded = find_crowds([grid.cover(levels)], ["cell"])
     estimates = dict.fromkeys(sizes, 0)
     while rates:
         with scratch_scope(spark):
@@ -118,10 +120,12 @@ def _sample_crossings(
     draw = f"shiftrightunsigned(xxhash64(layer, identificador, cell), 11) / {2**53}D"
     sampled = stage(units.selectExpr("*", f"{rate} AS rate").where(f"{draw} < rate"))
     nearby = grid.cover(levels).join(sampled.select("cell").distinct(), "cell", "left_semi")
-    contacts = segment_contacts(sampled, nearby, "a_cell = b_cell", even=crowded is None)
+    a, b = join_side(sampled, "a_", ["cell"]).rows, join_side(nearby, "b_", ["cell"]).rows
+    pairs = a.join(b.hint("merge"), "cell") if crowded is None else balanced_join(a, b, ["cell"])
+    contacts = contact_points(pairs.where(planar.boxes_meet(A, B)))
     per_unit = summarise(
-        contacts.where(f"{grid.cell_of('x', 'y')} = a_cell"),
-        ["a_layer", "a_identificador", "a_cell", "a_rate"],
+        contacts.where(f"{grid.cell_of('x', 'y')} = cell"),
+        ["a_layer", "a_identificador", "cell", "a_rate"],
         "count(DISTINCT b_identificador, x, y) / a_rate AS weighted",
     )
     totals = ("sum(weighted)", "sum((1 - a_rate) * weighted * weighted)")

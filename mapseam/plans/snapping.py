@@ -14,35 +14,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
-from mapseam.model import (
-    EDITABLE_LAYERS,
-    ROAD_LINEWORK,
-    SAME_PLACE,
-    SNAP_TOLERANCE,
-    SNAPPED_LAYERS,
-    SRID,
-)
+from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SNAPPED_LAYERS, SRID
 from mapseam.operators.linking import road_faces
 from mapseam.operators.proximity import segments_near_points
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import explode_vertices, plain_segments
-from mapseam.operators.snapping import (
-    CHANGES,
-    apply_edits,
-    plan_edits,
-    snap_to_contours,
-    snap_to_points,
-)
+from mapseam.operators.snapping import snap_to_contours, snap_to_points
 from mapseam.plans import eligibility
-from mapseam.plans.eligibility import FEATURE
 from mapseam.plans.linking import COMPUTED_LINKS, link_outputs
-from mapseam.plans.stages import finish_stage, finished_stages, run_stages
+from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
-from mapseam.sources.database import Append, Database, Outputs
-from mapseam.sources.scratch import scratch_scope, stage
-
-_PASS_REPORT = "snapping_passes"
+from mapseam.sources.database import Database, Outputs
 
 
 def snap_roads_to_contours(
@@ -153,34 +136,6 @@ def snap_breaklines_to_banks(
     return explode_vertices(db.read("breaklines").select("identificador", "geometria")).drop("ring")
 
 
-def snap_until_stable(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    replace_backups: bool = False,
-    tolerance: float = SNAP_TOLERANCE,
-    max_passes: int = 25,
-) -> DataFrame:
-    """Snap all five layers at once, again and again, until a pass finds nothing to change.
-
-    Moving a vertex can bring a line across another contour, so one pass is not always
-    enough. Returns, per ``pass_number`` and ``layer``, the ``crossings`` found and how
-    many vertices they caused to be ``inserted``, ``moved`` or changed in ``height_only``.
-    The layers are stable if the last pass has ``is_stable``; it has not only if
-    ``max_passes`` ran out first.
-    """
-    db, job = Database(spark, data_dir, output_dir), "snap until stable"
-    check_geometries(db.read_all(*eligibility.snapping_inputs(SNAPPED_LAYERS)))
-    if not finished_stages(db, job):
-        finish_stage(db, job, "backup", backup_copies(db, EDITABLE_LAYERS, replace_backups))
-    while number := len(finished_stages(db, job)):
-        with scratch_scope(spark):
-            edited, report = _snapping_pass(db, number, tolerance)
-            outputs = {**edited, _PASS_REPORT: Append(report) if number > 1 else report}
-            finish_stage(db, job, f"pass {number}", outputs, not edited or number >= max_passes)
-    return db.read(_PASS_REPORT)
-
-
 def snap_layers(
     db: Database, layers: Sequence[str], replace_backups: bool, tolerance: float
 ) -> DataFrame:
@@ -204,29 +159,3 @@ def _snapped(db: Database, name: str, tolerance: float, link_table: str = "road_
         tolerance=tolerance,
     )
     return {name: result.features, "contours": result.contours}
-
-
-def _snapping_pass(db: Database, number: int, tolerance: float) -> tuple[Outputs, DataFrame]:
-    """The layers that one pass changes, and its rows of the report."""
-    owners = "stack(2, identificador, layer, cdn_identificador, 'contours')"
-    owned = eligibility.snapping_points(db).selectExpr(
-        f"{owners} AS ({', '.join(FEATURE)})", "x", "y", "z"
-    )
-    targets = stage(summarise(owned, [*FEATURE, "x", "y"], "min(z) AS z", "count(*) AS crossings"))
-    layers = db.read_all(*EDITABLE_LAYERS)
-    shapes = stack_layers(layers)
-    edits = stage(plan_edits(shapes, targets, FEATURE, tolerance, negligible=SAME_PLACE))
-    edited = {
-        name: apply_edits(layers[name], edits.where(f"layer = '{name}'"), ["identificador"])
-        for (name,) in edits.select("layer").distinct().collect()
-    }
-    events = targets.select("layer", "crossings").unionByName(
-        edits.select("layer", "change"), allowMissingColumns=True
-    )
-    counts = summarise(
-        events,
-        ["layer"],
-        "sum(crossings) AS crossings",
-        *(f"count_if(change = '{kind}') AS {kind}" for kind in CHANGES),
-    )
-    return edited, counts.selectExpr(f"{number} AS pass_number", "*", f"{not edited} AS is_stable")

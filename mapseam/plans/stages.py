@@ -11,21 +11,15 @@ _NOTE = "job "
 
 
 def run_stages(db: Database, job: str, stages: Mapping[str, Callable[[], Outputs]]) -> None:
-    """Publish the outputs of each stage in turn, skipping those that a stopped run finished."""
-    for name, stage in stages.items():
-        if name not in finished_stages(db, job):
-            with scratch_scope(db.spark):
-                finish_stage(db, job, name, stage(), last=name == next(reversed(stages)))
-
-
-def finished_stages(db: Database, job: str) -> list[str]:
-    """The stages that an unfinished run of the job has published."""
-    return db.progress.get(_NOTE + job, [])
-
-
-def finish_stage(db: Database, job: str, name: str, outputs: Outputs, last: bool = False) -> None:
-    """Publish a stage's outputs in one commit with the note that it is done."""
-    db.publish(outputs, {_NOTE + job: None if last else [*finished_stages(db, job), name]})
+    """Publish the outputs of each stage in turn, skipping those that a stopped run finished.
+
+    A stage's outputs go into one commit with the note that it is done.
+    """
+    names = list(stages)
+    for done in range(len(db.progress.get(_NOTE + job, [])) + 1, len(names) + 1):
+        note = names[:done] if done < len(names) else None
+        with scratch_scope(db.spark):
+            db.publish(stages[names[done - 1]](), {_NOTE + job: note})
 
 
 def abandon_runs(db: Database) -> dict[str, None]:

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mapseam.errors import StorageError
 from mapseam.sources import files
@@ -65,3 +66,10 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         system.deleteOnExit(path)
     rows.write.option("parquet.enable.dictionary", "false").parquet(own_folder, mode="append")
     return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``stage``, and the number of rows, which is taken as they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.expr("count(*) AS rows")))
+    return staged, written.get["rows"]

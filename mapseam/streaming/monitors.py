@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
@@ -11,11 +9,13 @@ from mapseam.functions import edit_rules
 from mapseam.functions import geometry as geo
 from mapseam.model import ROAD_LEVEL
 from mapseam.operators.crossings import height_errors
-from mapseam.operators.relational import matching
+from mapseam.operators.grid import Region
+from mapseam.operators.shapes import plain_segments
 from mapseam.plans.heights import HEIGHT_TOLERANCE
 from mapseam.sources.database import Database, Merge, Outputs
 from mapseam.sources.scratch import stage
 from mapseam.streaming.inbox import FILES_PER_BATCH, drain, once_each, read_edits, winning_edits
+from mapseam.streaming.totals import accumulate
 
 _TILE = ["tile_x", "tile_y"]
 
@@ -83,7 +83,7 @@ def stream_stale_tiles(
         totals = {"edit_count": "sum", "road_count": "sum", "last_edited_at": "max"}
         return {
             "stale_tile_roads": Merge(first_visits.selectExpr("*", "false AS deleted"), visit),
-            "stale_tiles": _accumulate(db, "stale_tiles", gains, _TILE, totals),
+            **accumulate(db, "stale_tiles", gains, _TILE, totals),
         }
 
     valid = read_edits(db, files_per_batch).where(edit_rules.IS_VALID)
@@ -106,7 +106,8 @@ def stream_daily_height_errors(
     day = ["edit_day", "lot_id"]
 
     def measure(edits: DataFrame) -> Outputs:
-        errors = height_errors(edits, db.read("contours"), ["edit_id"], day, few_features=True)
+        edited = Region.around(plain_segments(edits))
+        errors = height_errors(edits, db.read("contours"), ["edit_id"], day, within=edited)
         crossed = summarise(
             errors,
             ["edit_id", *day],
@@ -116,7 +117,7 @@ def stream_daily_height_errors(
         )
         gains = crossed.union(edits.selectExpr("edit_id", *day, "1L", "0L", "0L"))
         totals = dict.fromkeys(("edits", "crossings", "bad_edits"), "sum")
-        return {"daily_height_errors": _accumulate(db, "daily_height_errors", gains, day, totals)}
+        return accumulate(db, "daily_height_errors", gains, day, totals)
 
     utc_day = "date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400))) AS edit_day"
     lines = (
@@ -129,17 +130,6 @@ def stream_daily_height_errors(
     return db.read("daily_height_errors")
 
 
-def _accumulate(
-    db: Database, table: str, gains: DataFrame, key: Sequence[str], totals: Mapping[str, str]
-) -> Merge:
-    """Fold a batch into the stored totals of just the keys that it touches."""
-    gains = gains.select(*key, *totals)
-    touched = gains.select(*key).distinct()
-    stored = matching(db.read_or_empty(table, gains), touched, key, "left_semi")
-    folded = (f"{fold}({name}) AS {name}" for name, fold in totals.items())
-    return Merge(summarise(gains.unionByName(stored), key, *folded, "false AS deleted"), key)
-
-
 def _tile_span(geometry: str, tile_size: float) -> str:
     """The first and last tile of a geometry's box on each axis, all null without vertices."""
     ends = ", ".join(

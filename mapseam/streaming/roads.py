@@ -1,4 +1,4 @@
-"""Streams that keep stored layers and links current."""
+"""Streams that keep stored layers current."""
 
 from __future__ import annotations
 
@@ -9,16 +9,14 @@ from mapseam.functions import edit_rules
 from mapseam.functions import geometry as geo
 from mapseam.model import ROAD_LEVEL, ROAD_TYPE, SNAP_TOLERANCE
 from mapseam.operators.crossings import crossing_points
-from mapseam.operators.linking import PAIR, road_faces
-from mapseam.operators.relational import apply_changes
-from mapseam.operators.shapes import explode_vertices, point_layer
+from mapseam.operators.grid import Region
+from mapseam.operators.shapes import explode_vertices, plain_segments, point_layer
 from mapseam.operators.snapping import snap_to_points
 from mapseam.sources.database import Append, Database, Merge, Outputs
 from mapseam.sources.scratch import stage
 from mapseam.streaming.inbox import FILES_PER_BATCH, drain, once_each, read_edits, winning_edits
 
 _EDITED_COLUMNS = (ROAD_LEVEL, ROAD_TYPE, "geometria", "lot_id")
-_LINKS = "current_road_links"
 
 
 def stream_road_upserts(
@@ -86,7 +84,8 @@ def stream_snap_edited_roads(
     contours = db.read("contours")
 
     def snap(edits: DataFrame) -> Outputs:
-        crossings = stage(crossing_points(edits, contours, ["edit_id"], few_features=True))
+        edited = Region.around(plain_segments(edits))
+        crossings = stage(crossing_points(edits, contours, ["edit_id"], within=edited))
         crossed = contours.selectExpr("identificador AS cdn_identificador", "geometria").join(
             crossings.select("cdn_identificador").distinct(), "cdn_identificador", "left_semi"
         )
@@ -100,28 +99,3 @@ def stream_snap_edited_roads(
     lines = read_edits(db, files_per_batch).where(edit_rules.DRAWS_GROUND_LINE)
     drain(db, "snapping", once_each(lines), snap)
     return explode_vertices(db.read("snapped_edits").select("edit_id", "geometria")).drop("ring")
-
-
-def stream_relink_edited_roads(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Keep the links between centrelines and edges current while road edits come in."""
-    db = Database(spark, data_dir, output_dir)
-    roads, edges, connectors = db.read_all("roads", "road_edges", "connectors").values()
-    columns = ("identificador", ROAD_TYPE, "geometria")
-
-    def relink(winners: DataFrame) -> Outputs:
-        changes = winners.select(*columns, "deleted")
-        is_first = "linked_roads" not in db.published
-        before = roads.select(*columns) if is_first else db.read("linked_roads")
-        after = apply_changes(before, changes, ["identificador"])
-        return {
-            "linked_roads": after if is_first else Merge(changes, ["identificador"]),
-            _LINKS: road_faces(after, edges, connectors).pairs(),
-        }
-
-    drain(db, "links", winning_edits(read_edits(db, files_per_batch), *columns[1:]), relink)
-    return db.read(_LINKS).select(*PAIR, "face_count")

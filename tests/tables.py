@@ -145,6 +145,11 @@ def edit(number, key, kind, hour, geometry=None, level="0", road_type="1"):
     return road(key, geometry, level, road_type, **stamps)
 
 
+def geometries(layer):
+    """The geometries of a DataFrame in the order of its keys."""
+    return layer.toArrow().sort_by("identificador")["geometria"].to_pylist()
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[name]))
 
