@@ -19,6 +19,9 @@ from mapseam.operators.grid import CELL_SIZE, Region, Shapes, cell_join, plain_c
 from mapseam.operators.shapes import ascending
 
 A, B = AscendingSegment.named("a_"), AscendingSegment.named("b_")
+# Coarser than the noise in a crossing's offset, but far finer than a stored coordinate. A
+# point exactly halfway between two doubles then rounds the same way from any pair of segments.
+_GRAIN = 2.0**-45
 
 
 def segment_contacts(
@@ -81,7 +84,7 @@ def contact_points(pairs: DataFrame) -> DataFrame:
         return f"named_struct('x', {x}, 'y', {y}, 'crosses', _crosses, 'runs_along', _runs_along)"
 
     def crossing(axis: str, start: str, step: str) -> str:
-        place = f"{start} + {step} * _b1 / (_b1 - _b2)"
+        place = f"{start} + rint({step} * _b1 / (_b1 - _b2) / {_GRAIN}D) * {_GRAIN}D"
         return f"least(greatest({place}, {A.low(axis)}), {A.high(axis)})"
 
     touches = ", ".join(

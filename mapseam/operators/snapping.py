@@ -35,6 +35,8 @@ from mapseam.sources.scratch import stage
 
 # What an edit can do to a path.
 CHANGES = ("inserted", "moved", "height_only")
+# Distances are compared in these steps, so that noise cannot part two collinear segments.
+_SAME_DISTANCE = 2.0**-40
 _SEGMENT = Segment.named()
 _EITHER_SIDE = ["identificador", "is_contour"]
 
@@ -136,8 +138,7 @@ def plan_edits(
     move = f"struct(part, ring, pos, {change} AS change, 0D AS along)"
     along = planar.along("x", "y", _SEGMENT)
     insert = f"struct(part, ring, pos, 'inserted' AS change, {along} AS along)"
-    # Segments through a computed crossing tie, even though its rounding favours one of them.
-    nearness = f"struct(greatest(distance, {planar.rounding_slack('x', 'y')}), part, ring, pos)"
+    nearness = f"struct(rint(distance / {_SAME_DISTANCE}D), part, ring, pos)"
     outcomes = summarise(
         moved,
         target,

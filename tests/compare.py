@@ -36,9 +36,8 @@ def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_job_is_right(name, result, world):
-    """Check a job's result against its brute-force version and its plain SQL."""
-    table = result.toArrow()
+def assert_job_is_right(name, table, world):
+    """Check a job's result, an Arrow table, against its brute-force version and its plain SQL."""
     if name in ROW_NUMBERS:
         numbers = table[ROW_NUMBERS[name]].drop_null().to_pylist()
         assert sorted(numbers) == list(range(1, len(numbers) + 1))

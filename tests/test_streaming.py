@@ -48,7 +48,8 @@ def test_batches_and_stops_change_nothing(spark, tangle, tmp_path, output, name)
     for stop in (stop_before_commit(2), stop_after_commit(2)):
         with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, inbox.data_dir, output, files_per_batch=1)
-    assert_job_is_right(name, job(spark, inbox.data_dir, output, files_per_batch=1), tangle)
+    result = job(spark, inbox.data_dir, output, files_per_batch=1)
+    assert_job_is_right(name, result.toArrow(), tangle)
 
 
 def test_a_late_older_edit_does_not_revive_a_deleted_road(spark, tmp_path, output):
@@ -120,5 +121,5 @@ def test_relinking_follows_faces_that_reach_far_from_the_edit(spark, tmp_path, o
     ]
     for batch in batches:
         inbox.deliver(*batch)
-        links = stream_relink_edited_roads(spark, inbox.data_dir, output)
+        links = stream_relink_edited_roads(spark, inbox.data_dir, output).toArrow()
         assert_job_is_right("stream_relink_edited_roads", links, World(inbox.data_dir))
