@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 Batches = Iterator[pa.RecordBatch]
 
 # Rows that a task gathers before it works on them.
-CHUNK_ROWS = 500_000
+CHUNK_ROWS = 200_000
 
 
 def label_components(batches: Batches) -> Batches:

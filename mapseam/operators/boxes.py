@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,12 @@ BOX_CELL_SIZE = 128.0
 # Each level of the grid is 2 ** _LEVEL_BITS times coarser than the one below. A box
 # lives on the finest level on which it is no more than that many cells across.
 _LEVEL_BITS = 4
+_CELL = ["_column", "_row", "_size", "_host"]
+_OVERLAP = " AND ".join(
+    f"a_{axis}min <= b_{axis}max AND b_{axis}min <= a_{axis}max"
+    f" AND floor(greatest(a_{axis}min, b_{axis}min) / _size) = {index}"
+    for axis, index in (("x", "_column"), ("y", "_row"))
+)
 
 
 def bbox_join(left: DataFrame, right: DataFrame, cell_size: float = BOX_CELL_SIZE) -> DataFrame:
@@ -21,19 +28,33 @@ def bbox_join(left: DataFrame, right: DataFrame, cell_size: float = BOX_CELL_SIZ
     Columns are prefixed ``a_`` and ``b_``. A pair meets on the level of its larger
     box, which is the host, in the cell with the lower-left corner of their overlap.
     """
-    across = f"greatest(xmax - xmin, ymax - ymin, {cell_size}D) / {cell_size}D"
-    level = f"CAST(floor(log2({across}) / {_LEVEL_BITS}) AS int) AS _level"
+    level = f"{_level(cell_size)} AS _level"
     sides = {"a": left.selectExpr("*", level), "b": right.selectExpr("*", level)}
     used = union_all(rows.selectExpr(f"'{side}' AS side", "_level") for side, rows in sides.items())
     hosts = used.distinct().collect() or [("a", 0)]
     a, b = (_cover(rows, side, hosts, cell_size) for side, rows in sides.items())
-    overlap = " AND ".join(
-        f"a_{axis}min <= b_{axis}max AND b_{axis}min <= a_{axis}max"
-        f" AND floor(greatest(a_{axis}min, b_{axis}min) / _size) = {index}"
-        for axis, index in (("x", "_column"), ("y", "_row"))
-    )
-    keys = ["_column", "_row", "_size", "_host"]
-    return balanced_join(a, b, keys).where(overlap).drop(*keys)
+    return balanced_join(a, b, _CELL).where(_OVERLAP).drop(*_CELL)
+
+
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, longest: float, cell_size: float, even: bool = False
+) -> DataFrame:
+    """``bbox_join`` of points ``x, y`` with boxes whose ``longest`` side is known.
+
+    That spares a pass over the boxes, and another if the caller knows them to be ``even``.
+    """
+    top = math.ceil(math.log2(max(longest / cell_size, 1)) / _LEVEL_BITS)
+    hosts = [("b", level) for level in range(top + 1)]
+    corners = (f"{axis} AS {axis}{end}" for axis in "xy" for end in ("min", "max"))
+    a = _cover(points.selectExpr("*", *corners, "0 AS _level"), "a", hosts, cell_size)
+    b = _cover(boxes.selectExpr("*", f"{_level(cell_size)} AS _level"), "b", hosts, cell_size)
+    pairs = a.join(b, _CELL) if even else balanced_join(a, b, _CELL)
+    return pairs.where(_OVERLAP).drop(*_CELL)
+
+
+def _level(cell_size: float) -> str:
+    across = f"greatest(xmax - xmin, ymax - ymin, {cell_size}D) / {cell_size}D"
+    return f"int(log2({across}) / {_LEVEL_BITS})"
 
 
 def _cover(
@@ -44,7 +65,7 @@ def _cover(
         f"struct('{host}', {level}, {cell_size * 2 ** (_LEVEL_BITS * level)}D)"
         for host, level in hosts
     )
-    visits = "_level < _host_level" if side == "a" else "_level <= _host_level"
+    visits = "_level <= _host_level" if side == "a" else "_level < _host_level"
     cells = (
         boxes.selectExpr("*", f"inline(array({grids})) AS (_host, _host_level, _size)")
         .where(f"IF(_host = '{side}', _level = _host_level, {visits})")

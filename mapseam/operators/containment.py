@@ -20,7 +20,7 @@ from mapseam.functions.planar import Segment
 from mapseam.operators import grid
 from mapseam.operators.contacts import with_cross_products
 from mapseam.operators.shapes import explode_segments
-from mapseam.operators.skew import balanced_join
+from mapseam.operators.skew import balanced_join, lookup_join
 
 POLYGON_CELL_SIZE = 64.0
 _EDGE = Segment.named()
@@ -78,7 +78,8 @@ def masks_at(points: DataFrame, masks: DataFrame) -> DataFrame:
 def mask_points(points: DataFrame, masks: DataFrame) -> DataFrame:
     """The points that are neither in nor on any polygon of ``masks``."""
     place = ["x", "y", "computed"]
-    return points.join(masks_at(points, masks).select(*place).distinct(), place, "left_anti")
+    masked = masks_at(points, masks).select(*place).distinct()
+    return lookup_join(points, masked, place, "left_anti")
 
 
 def _ring_cells(rings: DataFrame, polygon: Sequence[str], cell_size: float) -> DataFrame:

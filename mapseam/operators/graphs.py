@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from mapseam.frames import summarise, union_all
 from mapseam.functions import kernels
-from mapseam.sources.scratch import stage, stage_counted
+from mapseam.operators.skew import lookup_join
+from mapseam.sources.scratch import stage, stage_measured
 
 # A graph is finished in memory once it has been contracted to this many edges.
 TASK_EDGES = 1_000_000
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     nodes per step whatever the diameter (Bögeholz, Brand and Todor, 2020). The choice
     is an aggregate, so a hub is reduced before it is shuffled.
     """
-    edges, count = stage_counted(edges.where("a != b"))
+    edges, count = stage_measured(edges.where("a != b"))
     merges = []
     while count > task_edges:
         seed = len(merges)
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         merges.append(stage(summarise(choices, ["node"], best)))
         merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         undirected = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, count = stage_counted(undirected.distinct())
+        edges, count = stage_measured(undirected.distinct())
     schema = edges.toDF("node", "component").schema
     labels = stage(edges.coalesce(1).mapInArrow(kernels.label_components, schema))
     for merge in reversed(merges):
@@ -76,10 +77,11 @@ def nearest_sinks(
         state = stage(ranges.mapInArrow(spread, columns))
         steps, found = state.where("via IS NOT NULL").drop("value"), state.where("via IS NULL")
         routes = summarise(found, ["node"], "min(struct(hops, value)) AS route")
+        offers = lookup_join(steps, routes.toDF("via", "route"), ["via"]).selectExpr(
+            "node", "hops + route.hops AS hops", "route.value"
+        )
         better = (
-            steps.join(routes.toDF("via", "route"), "via")
-            .selectExpr("node", "hops + route.hops AS hops", "route.value")
-            .join(routes, "node", "left")
+            lookup_join(offers, routes, ["node"], "left")
             .where("route IS NULL OR struct(hops, value) < route")
             .drop("route")
         )
@@ -92,7 +94,7 @@ def nearest_sinks(
 def _skip_ahead(steps: DataFrame) -> DataFrame:
     onward = summarise(steps, ["node"], "count(*) AS ways", "min(via)", "min(hops)")
     only_way = onward.where("ways = 1").drop("ways").toDF("via", "beyond", "more")
-    return steps.join(only_way, "via", "left").selectExpr(
+    return lookup_join(steps, only_way, ["via"], "left").selectExpr(
         "node", "coalesce(beyond, via) AS via", "hops + coalesce(more, 0) AS hops"
     )
 

@@ -1,8 +1,9 @@
 """Equi-joins on keys that may hold a large share of all rows.
 
-Adaptive execution splits a partition by its bytes, but a join key costs the product of
-its two sides long before it is large. So crowded keys are found in a sample and salted.
-That only moves work between tasks: the result is the same whatever the sample says.
+Adaptive execution splits a partition by its bytes, which suits a lookup. With many rows
+on both sides, a key costs their product long before it is large, so such keys are found
+in a sample and salted. That only moves work between tasks: the result is the same
+whatever the sample says.
 """
 
 from __future__ import annotations
@@ -23,22 +24,37 @@ MAX_CROWDED_KEYS = 200_000
 _MAX_BLOCKS = 4096
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with one row per key, such that a hot key can be split.
+
+    Adaptive execution splits a large partition only if both sides of the join come
+    straight from a shuffle, which a table aggregated on the same key does not. Joining
+    on the keys as a struct gives it one. It also makes null equal to null.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = " = ".join(
+        f"struct({', '.join(f'{name} AS {key}' for name, key in zip(names, keys))})"
+        for names in (keys, renamed.values())
+    )
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop(*renamed.values())
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_is_unique: bool = False
+) -> DataFrame:
     """An inner equi-join in which a key that is crowded on either side spans many tasks.
 
     The rows of such a key are dealt into blocks, and each block of one side meets each
     block of the other under a key of its own.
     """
-    crowded = find_crowds([left, right], keys)
+    crowded = find_crowds([left, right.limit(0) if right_is_unique else right], keys)
     if crowded is None:
         return left.join(right.hint("merge"), list(keys))
-    blocks = crowded.selectExpr(
-        *keys,
-        *(
-            f"int(least(greatest(ceil(rows_{n} / {KEY_CAPACITY}), 1), {_MAX_BLOCKS})) AS _blocks_{n}"
-            for n in (0, 1)
-        ),
-    )
+    counts = (f"least(1 + int(rows_{n} / {KEY_CAPACITY}), {_MAX_BLOCKS})" for n in (0, 1))
+    blocks = crowded.selectExpr(*keys, *counts).toDF(*keys, "_blocks_0", "_blocks_1")
 
     def deal(rows: DataFrame, own: int) -> DataFrame:
         row_hash = f"xxhash64({', '.join(map(identifier, rows.columns))})"

@@ -15,8 +15,8 @@ list of edits, which is spliced into the stored rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +28,7 @@ from mapseam.model import SNAP_TOLERANCE
 from mapseam.operators import grid
 from mapseam.operators.contacts import segment_contacts
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import contour_segments
+from mapseam.operators.crossings import contour_segments, crossing_points
 from mapseam.operators.grid import CELL_SIZE, Shapes
 from mapseam.operators.shapes import explode_paths, path_segments, plain_segments
 from mapseam.sources.scratch import stage
@@ -41,11 +41,14 @@ _SEGMENT = Segment.named()
 _EITHER_SIDE = ["identificador", "is_contour"]
 
 
-class SnapResult(NamedTuple):
+@dataclass(frozen=True)
+class SnapResult:
     """Both layers after snapping, with all their rows and columns."""
 
     features: DataFrame
     contours: DataFrame
+    # Finds the ``crossing_points`` that were snapped to; snapping itself never lists the pairs.
+    points: Callable[[], DataFrame]
 
 
 def snap_to_contours(
@@ -64,9 +67,15 @@ def snap_to_contours(
     eligible = features if eligible is None else eligible
     edits = contour_edits(eligible, contours, masks, tolerance, cell_size)
     patches = stage(_gather_edits(edits, _EITHER_SIDE))
+
+    def points() -> DataFrame:
+        found = crossing_points(eligible, contours, cell_size=cell_size)
+        return found if masks is None else mask_points(stage(found), masks)
+
     return SnapResult(
         _splice(features, patches.where("NOT is_contour"), ["identificador"]),
         _splice(contours, patches.where("is_contour"), ["identificador"]),
+        points,
     )
 
 

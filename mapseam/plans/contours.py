@@ -15,6 +15,7 @@ from mapseam.operators.graphs import nearest_sinks, place_key
 from mapseam.operators.proximity import neighbouring_points
 from mapseam.operators.sewing import sew_paths
 from mapseam.operators.shapes import explode_paths, path_ends, path_segments, plain_segments
+from mapseam.operators.skew import lookup_join
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
 
@@ -129,8 +130,8 @@ def fill_contour_heights(
     )
     flat = stage(ends.where("value IS NULL").drop("value"))
     steps = flat.selectExpr("stack(2, contour, node, 1, node, contour, 0) AS (node, via, hops)")
-    sinks = ends.join(flat.select("node").distinct(), "node", "left_semi")
-    routes = nearest_sinks(steps, sinks.where("value IS NOT NULL"))
+    known = summarise(ends.where("value IS NOT NULL"), ["node"], "min(value) AS value")
+    routes = nearest_sinks(steps, known.join(flat.select("node").distinct(), "node", "left_semi"))
     return summarise(
         flat.join(routes.withColumnRenamed("node", "contour"), "contour", "left"),
         ["identificador"],
@@ -164,7 +165,7 @@ def contour_nesting(spark: SparkSession, data_dir: str, output_dir: str | None =
         around.where("NOT on_boundary AND parent.size > size"), start, "min(parent) AS parent"
     )
     tree = stage(
-        loops.join(parents, start, "left").selectExpr(
+        lookup_join(loops, parents, start, "left").selectExpr(
             "identificador",
             "parent.identificador AS parent_id",
             "height - parent.height AS height_step",

@@ -10,8 +10,10 @@ from mapseam.functions.text import quoted
 from mapseam.model import MM_PER_METRE, SAME_PLACE, SNAP_TOLERANCE, SNAPPED_LAYERS
 from mapseam.operators.containment import masks_at
 from mapseam.operators.crossings import crossing_points, with_nearest_vertices
+from mapseam.operators.ground import culverts
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import collect_points, point_layer
+from mapseam.operators.skew import lookup_join
 from mapseam.operators.snapping import CHANGES, contour_edits
 from mapseam.plans import eligibility
 from mapseam.plans.eligibility import FEATURE, GROUND_LINES
@@ -40,16 +42,16 @@ def culvert_masked_crossings(
 ) -> DataFrame:
     """Show the crossings of banks that are withheld from snapping, and by which culverts."""
     db = Database(spark, data_dir, output_dir)
-    areas, contours, _ = db.read_all("water_areas", "contours", "structures").values()
+    areas, contours, structures = db.read_all("water_areas", "contours", "structures").values()
     crossings = stage(crossing_points(areas, contours))
     place = ["x", "y", "computed"]
     masked = summarise(
-        masks_at(crossings, eligibility.culverts(db)),
+        masks_at(crossings, culverts(structures)),
         place,
         "int(count(*)) AS culvert_count",
         "min(mask_id) AS culvert_id",
     )
-    return crossings.join(masked, place).select(
+    return lookup_join(crossings, masked, place).select(
         "identificador", "cdn_identificador", "x", "y", "z", "culvert_count", "culvert_id"
     )
 

@@ -1,4 +1,4 @@
-"""Which features lie on the ground, and so must agree with the contours."""
+"""The features of a database that must agree with the contours."""
 
 from __future__ import annotations
 
@@ -6,17 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import summarise
-from mapseam.model import (
-    CULVERT_TYPE,
-    GROUND_LEVEL,
-    ROAD_LEVEL,
-    SNAPPED_LAYERS,
-    STRUCTURE_TYPE,
-    WATER_LEVEL,
-)
+from mapseam.operators import ground
 from mapseam.operators.containment import mask_points
-from mapseam.operators.relational import at_ground_level, linked_attribute, stack_layers
+from mapseam.operators.relational import stack_layers
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import stage
 
@@ -24,42 +16,27 @@ from mapseam.sources.scratch import stage
 FEATURE = ("identificador", "layer")
 # The line layers whose eligibility depends on nothing but their own rows.
 GROUND_LINES = ("breaklines", "roads", "water_axes")
+# The other tables that decide where a layer is snapped.
+HELPER_TABLES = {"road_edges": ("road_links", "roads"), "water_areas": ("structures",)}
 
-_LEVEL_COLUMNS = {"roads": ROAD_LEVEL, "water_axes": WATER_LEVEL}
-_HELPER_TABLES = {"road_edges": ("road_links", "roads"), "water_areas": ("structures",)}
+_FILTERS = {
+    "roads": ground.ground_roads,
+    "road_edges": ground.ground_edges,
+    "water_axes": ground.ground_axes,
+}
 
 
 def snapping_inputs(layers: Sequence[str]) -> list[str]:
     """The tables that are read in order to snap these layers."""
-    helpers = (helper for name in layers for helper in _HELPER_TABLES.get(name, ()))
+    helpers = (helper for name in layers for helper in HELPER_TABLES.get(name, ()))
     return list(dict.fromkeys(["contours", *layers, *helpers]))
 
 
-def linked_levels(links: DataFrame, roads: DataFrame) -> DataFrame:
-    """For each edge that has links: how many lead to ground, unknown and other levels."""
-    return summarise(
-        linked_attribute(links, roads, ROAD_LEVEL),
-        ["identificador"],
-        f"count_if({ROAD_LEVEL} = '{GROUND_LEVEL}') AS ground_links",
-        f"count_if({ROAD_LEVEL} IS NULL) AS unknown_links",
-        f"count_if({ROAD_LEVEL} != '{GROUND_LEVEL}') AS other_links",
-    ).selectExpr("*", "ground_links + unknown_links > 0 AS is_snapped")
-
-
-def eligible_features(db: Database, name: str, link_table: str = "road_links") -> DataFrame:
-    """The rows of a layer that are snapped.
-
-    Roads and water axes must be at ground level. A road edge has no level of its own,
-    and is left out only if it has links and all lead to a known level off the ground.
-    """
-    layer = db.read(name)
-    if name in _LEVEL_COLUMNS:
-        return at_ground_level(layer, _LEVEL_COLUMNS[name])
-    if name == "road_edges":
-        levels = linked_levels(db.read(link_table), db.read("roads"))
-        skipped = stage(levels.where("NOT is_snapped").select("identificador"))
-        return layer.join(skipped, "identificador", "left_anti")
-    return layer
+def eligible_features(db: Database, name: str) -> DataFrame:
+    """The rows of a layer that are snapped."""
+    if name not in _FILTERS:
+        return db.read(name)
+    return _FILTERS[name](*db.read_all(name, *HELPER_TABLES.get(name, ())).values())
 
 
 def eligible_stack(db: Database, layers: Sequence[str], *attributes: str) -> DataFrame:
@@ -68,13 +45,8 @@ def eligible_stack(db: Database, layers: Sequence[str], *attributes: str) -> Dat
     return stack_layers({name: eligible_features(db, name) for name in layers}, *attributes)
 
 
-def culverts(db: Database) -> DataFrame:
-    """The structures in which water passes under the ground that the contours describe."""
-    return db.read("structures").where(f"{STRUCTURE_TYPE} = '{CULVERT_TYPE}'")
-
-
 def clear_of_culverts(db: Database, crossings: DataFrame) -> DataFrame:
     """The crossings of several layers, less those of water areas that lie at a culvert."""
-    crossings = stage(crossings)
-    banks = mask_points(crossings.where("layer = 'water_areas'"), culverts(db))
+    crossings, culverts = stage(crossings), ground.culverts(db.read("structures"))
+    banks = mask_points(crossings.where("layer = 'water_areas'"), culverts)
     return crossings.where("layer != 'water_areas'").unionByName(banks).drop("computed")

@@ -21,6 +21,7 @@ from mapseam.operators.shapes import (
     path_ends,
     path_segments,
 )
+from mapseam.operators.skew import lookup_join
 from mapseam.operators.snapping import apply_edits
 from mapseam.plans.eligibility import eligible_features
 from mapseam.plans.linework import road_linework
@@ -121,15 +122,16 @@ def road_network_components(
 ) -> DataFrame:
     """Group centrelines that share vertices into networks, to expose roads that are cut off."""
     roads = Database(spark, data_dir, output_dir).read("roads").select("identificador", "geometria")
-    vertices = in_millimetres(explode_vertices(roads.toDF("b", "geometria")), "x", "y", cast="bigint")
+    vertices = explode_vertices(roads.toDF("b", "geometria"))
+    vertices = in_millimetres(vertices, "x", "y", cast="bigint")
     places = summarise(vertices, ["x", "y"], "min(b) AS a", "max(b) AS last")
-    joins = vertices.join(places.where("a != last").hint("merge"), ["x", "y"])
+    joins = lookup_join(vertices, places.where("a != last"), ["x", "y"])
     labels = connected_components(joins.select("a", "b").distinct())
     members = relabel(roads.selectExpr("identificador", "identificador AS label"), "label", labels)
     networks = summarise(
         members, ["label"], "min(identificador) AS component_id", "count(*) AS component_size"
     )
-    return members.join(networks, "label").drop("label")
+    return lookup_join(members, networks, ["label"]).drop("label")
 
 
 def _surviving_paths(db: Database) -> DataFrame:
@@ -150,7 +152,7 @@ def _anchors(places: DataFrame, reach: float) -> DataFrame:
     members = places.selectExpr("*", "concat_ws(' ', x, y) AS node").join(clusters, "node")
     totals = ("min(struct(-ends, x, y)) AS anchor", "int(sum(ends)) AS cluster_size")
     return (
-        members.join(summarise(members, ["component"], *totals), "component")
+        lookup_join(members, summarise(members, ["component"], *totals), ["component"])
         .selectExpr("x", "y", "anchor.x AS x_mm", "anchor.y AS y_mm", "cluster_size")
         .where("x != x_mm OR y != y_mm")
     )

@@ -11,7 +11,7 @@ from mapseam.model import MM_PER_METRE, ROAD_LINEWORK
 from mapseam.operators.faces import loose_edges, polygonize
 from mapseam.operators.noding import merge_linework, node_lines, rounded_paths
 from mapseam.operators.relational import with_row_id
-from mapseam.operators.shapes import path_vertices, quantize
+from mapseam.operators.shapes import drop_degenerate, drop_z, explode_parts, path_vertices, quantize
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope
 
@@ -33,6 +33,17 @@ def round_road_edges_to_grid(
     )
 
 
+def flatten_connectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the connectors as linking sees them: single strokes, rounded, in 2D, of some length."""
+    db = Database(spark, data_dir, output_dir)
+    strokes = explode_parts(db.read("connectors"), "geom")
+    rounded = quantize(drop_z(strokes, "geom"), geometry="geom")
+    db.publish({"connector_strokes": drop_degenerate(rounded, "geom")})
+    return db.read("connector_strokes").selectExpr("gid", "part", *geo.size_columns("geom"))
+
+
 def merge_road_linework(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

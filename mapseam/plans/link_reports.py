@@ -12,6 +12,7 @@ from mapseam.operators.linking import road_faces
 from mapseam.operators.noding import merge_linework, node_lines
 from mapseam.operators.relational import exclude_codes
 from mapseam.operators.shapes import explode_paths
+from mapseam.operators.skew import lookup_join
 from mapseam.sources.database import Database
 
 
@@ -31,7 +32,7 @@ def unlinked_edge_reasons(
         "bool_or(layer = 'roads') AS is_linked",
     )
     bordering = summarise(
-        faces.edges().join(with_roads, "face_id", "left"),
+        lookup_join(faces.edges(), with_roads, ["face_id"], "left"),
         ["via_rodov_limite_id"],
         "int(count(*))",
         "bool_or(is_linked)",
@@ -89,7 +90,10 @@ def road_surface_widths(
     road = ["seg_via_rodov_id"]
     paved = faces.faces.measures().join(faces.edges().select("face_id").distinct(), "face_id")
     surfaces = summarise(
-        faces.roads().join(paved, "face_id"), road, "int(count(*)) AS faces", "sum(area) AS area"
+        lookup_join(faces.roads(), paved, ["face_id"]),
+        road,
+        "int(count(*)) AS faces",
+        "sum(area) AS area",
     )
     kerbs = summarise(faces.links(), road, "int(count(DISTINCT via_rodov_limite_id)) AS edges")
     length = f"aggregate(flatten(geometria.parts), 0D, (sum, p) -> sum + {_rounded_length('p')})"

@@ -26,6 +26,7 @@ from mapseam.operators.contacts import A, B
 from mapseam.operators.crossings import height_errors
 from mapseam.operators.proximity import neighbouring_segments
 from mapseam.operators.shapes import explode_segments
+from mapseam.operators.skew import lookup_join
 from mapseam.plans.stored_links import LINK_REACH
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
@@ -97,11 +98,13 @@ def predict_edge_links(
         per_edge = summarise(
             pairs, pair[:1], "min(mean_gap) AS best_gap", "bool_or(linked) IS true AS has_link"
         )
-        candidates = pairs.join(per_edge, pair[0]).selectExpr(
-            "*",
-            "mean_gap - best_gap AS excess_gap",
-            "int(linked IS true) AS target",
-            f"{_HELD_OUT} AS held_out",
+        candidates = stage(
+            lookup_join(pairs, per_edge, pair[:1]).selectExpr(
+                "*",
+                "mean_gap - best_gap AS excess_gap",
+                "int(linked IS true) AS target",
+                f"{_HELD_OUT} AS held_out",
+            )
         )
         training = candidates.where("has_link AND NOT held_out")
         tree = DecisionTreeClassifier(labelCol="target", maxDepth=4, minInstancesPerNode=20)

@@ -17,7 +17,7 @@ from mapseam.operators.crossings import contour_segments
 from mapseam.operators.noding import merge_linework
 from mapseam.operators.relational import stack_layers, with_row_id
 from mapseam.operators.shapes import explode_vertices, in_millimetres, plain_segments
-from mapseam.operators.skew import balanced_join, find_crowds
+from mapseam.operators.skew import balanced_join, find_crowds, lookup_join
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
 
@@ -41,17 +41,16 @@ def inspection_sample(
     any size is spread over many tasks.
     """
     layers = Database(spark, data_dir, output_dir).read_all(*ALL_LAYERS)
+    stratum = ["lot_id", "layer"]
     features = stack_layers(layers, "lot_id").selectExpr(
-        "struct(layer, lot_id) AS stratum",
-        f"xxhash64({seed}L, layer, identificador) AS ticket",
-        "identificador",
+        *stratum, f"xxhash64({seed}L, layer, identificador) AS ticket", "identificador"
     )
     ranked = with_row_id(features, features.columns, "rank")
-    strata = summarise(ranked, ["stratum"], "min(rank) AS first", "count(*) AS stratum_size")
+    strata = summarise(ranked, stratum, "min(rank) AS first", "count(*) AS stratum_size")
     return (
-        ranked.join(strata, "stratum")
+        lookup_join(ranked, strata, stratum)
         .where(f"rank - first < greatest({at_least}, ceil(stratum_size / {one_in}))")
-        .select("stratum.layer", "identificador", "stratum.lot_id", "stratum_size")
+        .select("layer", "identificador", "lot_id", "stratum_size")
     )
 
 

@@ -19,7 +19,7 @@ from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
-from mapseam.sources.scratch import stage, stage_counted
+from mapseam.sources.scratch import stage, stage_measured
 
 _REPORT = "snapping_passes"
 
@@ -56,7 +56,7 @@ def _settled(db: Database, tolerance: float, max_passes: int) -> Outputs:
     for number in range(1, max_passes + 1):
         targets = stage(_targets(db, shapes, disturbed))
         reached = shapes.join(targets, list(FEATURE), "left_semi") if disturbed else shapes
-        edits, count = stage_counted(
+        edits, count = stage_measured(
             plan_edits(reached, targets, FEATURE, tolerance, negligible=SAME_PLACE)
         )
         seen = targets.select("layer", "crossings").unionByName(

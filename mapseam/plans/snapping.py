@@ -15,18 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
 from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SNAPPED_LAYERS, SRID
+from mapseam.operators import ground
 from mapseam.operators.linking import road_faces
 from mapseam.operators.proximity import segments_near_points
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import explode_vertices, plain_segments
-from mapseam.operators.snapping import snap_to_contours, snap_to_points
-from mapseam.plans import eligibility
+from mapseam.operators.snapping import snap_to_points
+from mapseam.plans.eligibility import HELPER_TABLES, snapping_inputs
 from mapseam.plans.linking import COMPUTED_LINKS, link_outputs
 from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
 
+_SNAPPERS = {
+    "roads": ground.snap_roads,
+    "road_edges": ground.snap_road_edges,
+    "breaklines": ground.snap_breaklines,
+    "water_axes": ground.snap_water_axes,
+    "water_areas": ground.snap_water_areas,
+}
+
 
 def snap_roads_to_contours(
     spark: SparkSession,
@@ -112,7 +121,7 @@ def link_then_snap_road_edges(
     stages = {
         "backup": partial(backup_copies, db, edited, replace_backups),
         "link": lambda: link_outputs(db, road_faces(**db.read_all(*ROAD_LINEWORK))),
-        "snap": partial(_snapped, db, "road_edges", tolerance, COMPUTED_LINKS),
+        "snap": partial(_snapped, db, "road_edges", (COMPUTED_LINKS, "roads"), tolerance),
     }
     run_stages(db, "link and snap road_edges", stages)
     return explode_vertices(stack_layers(db.read_all(*edited)))
@@ -141,21 +150,14 @@ def snap_layers(
 ) -> DataFrame:
     """Back up some layers and the contours once, then snap the layers in the given order."""
     edited = (*layers, "contours")
-    check_geometries(db.read_all(*eligibility.snapping_inputs(layers)))
-    stages = {
-        "backup": partial(backup_copies, db, edited, replace_backups),
-        **{name: partial(_snapped, db, name, tolerance) for name in layers},
-    }
+    check_geometries(db.read_all(*snapping_inputs(layers)))
+    stages = {"backup": partial(backup_copies, db, edited, replace_backups)}
+    for name in layers:
+        stages[name] = partial(_snapped, db, name, HELPER_TABLES.get(name, ()), tolerance)
     run_stages(db, f"snap {' '.join(layers)}", stages)
     return explode_vertices(stack_layers(db.read_all(*edited)))
 
 
-def _snapped(db: Database, name: str, tolerance: float, link_table: str = "road_links") -> Outputs:
-    result = snap_to_contours(
-        db.read(name),
-        db.read("contours"),
-        eligible=eligibility.eligible_features(db, name, link_table),
-        masks=eligibility.culverts(db) if name == "water_areas" else None,
-        tolerance=tolerance,
-    )
+def _snapped(db: Database, name: str, helpers: Sequence[str], tolerance: float) -> Outputs:
+    result = _SNAPPERS[name](*db.read_all(name, "contours", *helpers).values(), tolerance)
     return {name: result.features, "contours": result.contours}

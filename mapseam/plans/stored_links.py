@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from mapseam.frames import summarise
 from mapseam.functions import geometry as geo
 from mapseam.model import MM_PER_METRE, ROAD_TYPE, UNLINKED_ROAD_TYPES
+from mapseam.operators.ground import linked_levels
 from mapseam.operators.linking import PAIR
 from mapseam.operators.proximity import distances_beyond, segments_near_points
 from mapseam.operators.relational import exclude_codes, without_links
 from mapseam.operators.shapes import path_midpoints, plain_segments
-from mapseam.plans.eligibility import linked_levels
+from mapseam.operators.skew import lookup_join
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import stage
 
@@ -61,9 +62,9 @@ def stored_link_integrity(
         WHEN edge_drawn IS NULL THEN 'unknown_edge'
         WHEN id > first_id THEN 'repeat'
         WHEN NOT (road_drawn AND edge_drawn) THEN 'no_geometry' END AS problem"""
+    paired = links.where(complete).select("id", *PAIR)
     judged = stage(
-        links.select("id", *PAIR)
-        .join(summarise(links, PAIR, "min(id) AS first_id"), PAIR)
+        lookup_join(paired, summarise(paired, PAIR, "min(id) AS first_id"), PAIR)
         .join(roads.selectExpr("identificador", drawn).toDF(PAIR[0], "road_drawn"), PAIR[0], "left")
         .join(edges.selectExpr("identificador", drawn).toDF(PAIR[1], "edge_drawn"), PAIR[1], "left")
         .selectExpr("id", f"{PAIR[0]} AS a_identificador", f"{PAIR[1]} AS b_identificador", problem)

@@ -12,6 +12,7 @@ from mapseam.operators.contacts import own_contacts
 from mapseam.operators.containment import points_in_rings
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import drop_repeats, explode_paths, path_segments, path_vertices
+from mapseam.operators.skew import lookup_join
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import stage
@@ -105,7 +106,7 @@ def duplicate_geometries(
         digests, ["digest", "layer"], "min(identificador) AS keep_id", "int(count(*)) AS group_size"
     )
     return (
-        digests.join(groups.where("group_size > 1"), ["digest", "layer"])
+        lookup_join(digests, groups.where("group_size > 1"), ["digest", "layer"])
         .where("identificador != keep_id")
         .drop("digest")
     )

@@ -11,7 +11,8 @@ from mapseam.operators.contacts import segment_contacts
 from mapseam.operators.containment import mask_points
 from mapseam.operators.graphs import nearest_sinks, place_key
 from mapseam.operators.overlay import covered_lengths
-from mapseam.operators.shapes import explode_paths, plain_segments
+from mapseam.operators.shapes import boundaries, explode_paths, plain_segments
+from mapseam.operators.skew import lookup_join
 from mapseam.plans.eligibility import eligible_features
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import stage
@@ -39,6 +40,19 @@ def water_area_rings(
     )
 
 
+def water_area_banks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each water area's whole bank as one multiline with all its columns, and measure it."""
+    db = Database(spark, data_dir, output_dir)
+    db.publish({"water_area_banks": boundaries(db.read("water_areas"))})
+    return db.read("water_area_banks").selectExpr(
+        "identificador",
+        "coalesce(array_size(geometria.parts), 0) AS ring_count",
+        *geo.size_columns("geometria"),
+    )
+
+
 def uphill_water_axes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = 0.25
 ) -> DataFrame:
@@ -102,7 +116,7 @@ def water_axis_outlets(
     )
     leaving = summarise(reaches, ["node"], "count(*)").toDF("via", "leaving")
     axes = stage(
-        reaches.join(leaving, "via", "left").selectExpr(
+        lookup_join(reaches, leaving, ["via"], "left").selectExpr(
             *reaches.columns, "coalesce(leaving, 0) = int(node = via) AS is_outlet"
         )
     )
@@ -110,7 +124,7 @@ def water_axis_outlets(
         axes.where("NOT is_outlet").selectExpr("node", "via", "1 AS hops"),
         axes.where("is_outlet").selectExpr("node", "identificador AS value"),
     )
-    return axes.join(routes.withColumnRenamed("node", "via"), "via", "left").selectExpr(
+    return lookup_join(axes, routes.withColumnRenamed("node", "via"), ["via"], "left").selectExpr(
         "identificador",
         "int(IF(is_outlet, 0, hops + 1)) AS hops",
         "IF(is_outlet, identificador, value) AS outlet_id",

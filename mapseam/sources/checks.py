@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from mapseam.errors import LayerError
-from mapseam.frames import summarise, union_all
+from mapseam.frames import union_all
 from mapseam.functions.text import quoted
 from mapseam.model import TABLES
 
@@ -28,7 +28,7 @@ def check_columns(name: str, table: DataFrame) -> DataFrame:
 def check_geometries(layers: Mapping[str, DataFrame], srid: int | None = None) -> None:
     """Fail on a wrong geometry kind, on mixed systems, or on any system but a given ``srid``.
 
-    Only the kind and srid fields are scanned, and one row per layer comes back.
+    Only the kind and srid fields are scanned.
     """
     headers = []
     for name, layer in layers.items():
@@ -42,11 +42,12 @@ def check_geometries(layers: Mapping[str, DataFrame], srid: int | None = None) -
                     f"coalesce({spec.geometry}.srid, 0) AS srid",
                 )
             )
-    found = summarise(union_all(headers), ["layer"], "max(wrong_kind)", "min(srid)", "max(srid)")
-    for name, wrong_kind, *srids in sorted(found.collect()):
-        if wrong_kind:
+    # A sound layer has one distinct header, so one more than there are layers shows any fault.
+    found = union_all(headers).distinct().orderBy("layer", "srid").limit(len(headers) + 1)
+    for name, wrong_kind, found_srid in found.collect():
+        if wrong_kind is not None:
             kinds = " or ".join(TABLES[name].kinds)
             raise LayerError(f"table {name} holds a geometry of kind {wrong_kind}, not {kinds}")
-        srid = srids[0] if srid is None else srid
-        for other in set(srids) - {srid}:
-            raise LayerError(f"table {name} holds a geometry in srid {other}, not {srid}")
+        srid = found_srid if srid is None else srid
+        if found_srid != srid:
+            raise LayerError(f"table {name} holds a geometry in srid {found_srid}, not {srid}")

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,8 +69,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``stage``, and the number of rows, which is taken as they are written."""
+def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
+    """``stage``, and one aggregate over the rows, which is taken as they are written."""
     written = Observation()
-    staged = stage(rows.observe(written, F.expr("count(*) AS rows")))
-    return staged, written.get["rows"]
+    staged = stage(rows.observe(written, F.expr(f"{aggregate} AS value")))
+    return staged, written.get["value"]

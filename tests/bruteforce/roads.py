@@ -131,6 +131,10 @@ def merge_road_linework(world):
     ]
 
 
+def flatten_connectors(world):
+    return [row[1:5] for row in merge_road_linework(world) if row[0] == "connectors"]
+
+
 def round_road_edges_to_grid(world):
     for key, shape in world.shapes("road_edges").items():
         for part, _, path in shape:

@@ -52,6 +52,7 @@ def test_text_keys_and_other_columns_pass_through(layer):
     assert result.features.dtypes == roads.dtypes
     assert geometries(result.features) == [line("0 0, 2 0 5, 8 0", z=None)]
     assert geometries(result.contours) == [line("2 -1, 2 0, 2 1")]
+    assert [row[:5] for row in result.points().collect()] == [("key", "key", EAST + 2, NORTH, 5)]
 
 
 def test_a_very_long_contour_takes_all_its_crossings(layer):

@@ -59,7 +59,7 @@ def test_merges_and_appends_survive_compaction(spark, scene, output, monkeypatch
 def test_scratch_is_in_the_shared_folder_and_goes_with_its_scope(spark):
     before = scratch_folders(spark)
     with pytest.raises(Stopped), scratch.scratch_scope(spark):
-        staged, count = scratch.stage_counted(spark.range(5))
+        staged, count = scratch.stage_measured(spark.range(5))
         assert count == staged.count() == 5
         assert scratch_folders(spark) - before
         raise Stopped
