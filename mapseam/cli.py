@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if save_as:
         result.write.parquet(save_as)
     else:
-        result.show(truncate=60)
+        result.show(truncate=120)
     return 0
 
 

@@ -52,11 +52,10 @@ def predict_road_level(
     labels = f"array({quoted(LEVEL_CODES)})"
     with scratch_scope(spark):
         roads = stage(_describe_roads(*db.read_all("roads", "contours").values()))
-        known = roads.where("target IS NOT NULL AND NOT held_out")
-        sizes = dict(known.groupBy("target").count().collect())
-        weights = ", ".join(f"{1 / sizes.get(n, 1)}D" for n in range(len(LEVEL_CODES)))
-        training = known.selectExpr("*", f"get(array({weights}), target) AS weight")
-        tree = DecisionTreeClassifier(labelCol="target", weightCol="weight", maxDepth=4, maxBins=256)
+        training = _weighted(roads.where("target IS NOT NULL AND NOT held_out"))
+        tree = DecisionTreeClassifier(
+            labelCol="target", weightCol="weight", maxDepth=4, maxBins=256, seed=0
+        )
         scored = _score(db, "road_level", roads, training, _LEVEL_FEATURES, tree, model)
         predictions = scored.selectExpr(
             "identificador",
@@ -92,9 +91,10 @@ def predict_edge_links(
     db = Database(spark, data_dir, output_dir)
     edges, roads, links = db.read_all("road_edges", "roads", "road_links").values()
     pair = ["identificador", "road_id"]
-    stored = links.selectExpr("via_rodov_limite_id", "seg_via_rodov_id", "true").toDF(*pair, "linked")
+    stored = links.selectExpr("via_rodov_limite_id", "seg_via_rodov_id", "true")
+    stored = stored.toDF(*pair, "linked").distinct()
     with scratch_scope(spark):
-        pairs = stage(_describe_pairs(edges, roads, reach).join(stored.distinct(), pair, "left"))
+        pairs = stage(_describe_pairs(edges, roads, reach).join(stored, pair, "left"))
         per_edge = summarise(
             pairs, pair[:1], "min(mean_gap) AS best_gap", "bool_or(linked) IS true AS has_link"
         )
@@ -107,12 +107,11 @@ def predict_edge_links(
             )
         )
         training = candidates.where("has_link AND NOT held_out")
-        tree = DecisionTreeClassifier(labelCol="target", maxDepth=4, minInstancesPerNode=20)
+        tree = DecisionTreeClassifier(labelCol="target", maxDepth=4, minInstancesPerNode=20, seed=0)
         scored = _score(db, "edge_links", candidates, training, _LINK_FEATURES, tree, model)
         best = "max(struct(1 - chances[0] AS confidence, -mean_gap, road_id, target)) AS best"
-        choices = stage(
-            summarise(scored, [pair[0], "held_out", "has_link"], "int(count(*)) AS candidates", best)
-        )
+        edge = ["identificador", "held_out", "has_link"]
+        choices = stage(summarise(scored, edge, "int(count(*)) AS candidates", best))
         tested = choices.where("held_out AND has_link")
         db.publish(
             {
@@ -154,6 +153,17 @@ def _score(
     return model.transform(rows).withColumn("chances", vector_to_array("probability"))
 
 
+def _weighted(known: DataFrame) -> DataFrame:
+    """Give the classes equal ``weight`` among the roads that meet a contour.
+
+    The others offer no evidence, so for them the commonest class should stay the answer.
+    """
+    sizes = dict(known.where("crossings > 0").groupBy("target").count().collect())
+    largest = max(sizes.values(), default=1)
+    weights = ", ".join(f"{largest / sizes.get(n, 1)}D" for n in range(len(LEVEL_CODES)))
+    return known.selectExpr("*", f"IF(crossings > 0, get(array({weights}), target), 1D) AS weight")
+
+
 def _describe_roads(roads: DataFrame, contours: DataFrame) -> DataFrame:
     """Each road's ``target`` class, ``held_out`` and features."""
     errors = summarise(

@@ -78,3 +78,10 @@ def restore_from_backup(
     working_dir = Database(spark, data_dir, output_dir).output_dir
     snap_roads_to_contours(spark, data_dir, working_dir)
     return restore_layers(spark, data_dir, working_dir, ["roads", "contours"])
+
+
+def list_versions(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Show where each published table is, and which folders are superseded and may be removed."""
+    db = Database(spark, data_dir, output_dir)
+    rows = [(name, *version) for name in db.published for version in db.versions(name).items()]
+    return spark.createDataFrame(rows, "table_name string, folder string, is_current boolean")

@@ -101,6 +101,13 @@ class Database:
         """The folders that hold a published table, apart from changes waiting to be applied."""
         return self._locate(self._commit["tables"][name]["folders"])
 
+    def versions(self, name: str) -> dict[str, bool]:
+        """Every folder written for a published table, and whether the table still needs it."""
+        entry, home = self._commit["tables"][name], f"{self.output_dir}/{name}"
+        needed = self._locate([*entry["folders"], *entry["changes"]])
+        folders = (f"{home}/{version}" for version in sorted(files.names_in(self.spark, home)))
+        return {folder: folder in needed for folder in folders}
+
     def is_intact(self, name: str) -> bool:
         """Whether a table was published and its first folder still holds all that was written."""
         entry = self._commit["tables"].get(name)

@@ -12,7 +12,7 @@ from mapseam.errors import BackupError, LayerError, StorageError
 from mapseam.model import EDITABLE_LAYERS, SRID
 from mapseam.plans.exchange import import_connectors_wkt
 from mapseam.plans.junctions import close_line_end_gaps
-from mapseam.plans.recovery import backup_layers, restore_layers
+from mapseam.plans.recovery import backup_layers, list_versions, restore_layers
 from mapseam.plans.validation import validate_layers
 from mapseam.sources import database, scratch
 from mapseam.sources.area_index import MapWindow, search_layer, write_layer
@@ -34,6 +34,9 @@ def test_tables_become_current_together_or_not_at_all(spark, scene, output):
         db.publish({"one": spark.range(10), "two": failing})
     reopened = Database(spark, scene, output)
     assert [table.count() for table in reopened.read_all("one", "two").values()] == [1, 2]
+    listed = list_versions(spark, scene, output).where("table_name = 'one'").collect()
+    assert [row.is_current for row in listed] == [True, False]
+    assert [listed[0].folder] == reopened.folders("one")
 
 
 def test_a_second_writer_is_refused(spark, scene, output):
