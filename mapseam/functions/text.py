@@ -82,7 +82,7 @@ def from_geojson(kind: str, coordinates: str, srid: int | str) -> str:
 
 def to_geojson(geometry: str) -> str:
     """The GeoJSON text of a geometry: JSON null for null, and no third number in 2D."""
-    position = "IF(_point.z IS NULL, array(_point.x, _point.y), array(_point.x, _point.y, _point.z))"
+    position = "slice(array(_point.x, _point.y, _point.z), 1, IF(_point.z IS NULL, 2, 3))"
     kind = f"{geometry}.kind"
     # A single kind cannot hold several parts, so such a shape goes out as its multi kind.
     is_multi = f"({kind} LIKE 'Multi%' OR size({geometry}.parts) > 1)"

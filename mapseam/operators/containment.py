@@ -69,7 +69,7 @@ def polygon_rings(polygons: DataFrame, name: str) -> DataFrame:
 
 
 def masks_at(points: DataFrame, masks: DataFrame) -> DataFrame:
-    """``x, y, computed, mask_id`` for each distinct point and each polygon in or on which it lies."""
+    """``x, y, computed, mask_id`` for each distinct point and each polygon that holds it."""
     places = points.select("x", "y", "computed").distinct()
     held = points_in_rings(places, polygon_rings(masks, "mask"), computed="computed")
     return held.select("x", "y", "computed", "mask_id").distinct()
@@ -93,6 +93,7 @@ def _ring_cells(rings: DataFrame, polygon: Sequence[str], cell_size: float) -> D
     columns = ", ".join(grid.column_range(_EDGE, size))
     west, east = (f"floor({x} / {size})" for x in (_EDGE.low("x"), _EDGE.high("x")))
     upward = f"OVER (PARTITION BY {', '.join(polygon)}, _column, _leaves ORDER BY _lowest)"
+    opens_pair = f"_leaves AND row_number() {upward} & 1 = 1"
     return (
         rings.selectExpr("*", f"explode(sequence({columns})) AS _column")
         .selectExpr(
@@ -101,10 +102,7 @@ def _ring_cells(rings: DataFrame, polygon: Sequence[str], cell_size: float) -> D
             f"{highest} AS _highest",
             f"{west} <= _column AND {east} > _column AS _leaves",
         )
-        .selectExpr(
-            "*",
-            f"IF(_leaves AND row_number() {upward} & 1 = 1, lead(_lowest) {upward}, NULL) AS _upper",
-        )
+        .selectExpr("*", f"IF({opens_pair}, lead(_lowest) {upward}, NULL) AS _upper")
         .selectExpr("*", "explode(sequence(_lowest, greatest(_highest, _upper - 1))) AS _row")
         .selectExpr(
             all_but("_column", "_row", "_lowest", "_highest", "_leaves", "_upper"),

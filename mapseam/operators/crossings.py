@@ -63,8 +63,9 @@ def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str])
 
     ``offset`` is the point's distance from the start of the segment.
     """
-    passes = f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {planar.rounding_slack('x', 'y')}"
-    pairs = plain_cell_join(Shapes(points, Segment.point()), Shapes(segments, _SEGMENT), passes, keys)
+    distance = planar.distance_to_segment("x", "y", _SEGMENT)
+    sides = Shapes(points, Segment.point()), Shapes(segments)
+    pairs = plain_cell_join(*sides, f"{distance} <= {planar.rounding_slack('x', 'y')}", keys)
     return pairs.selectExpr("*", f"{planar.norm('x - x1', 'y - y1')} AS offset")
 
 

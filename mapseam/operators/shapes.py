@@ -91,11 +91,11 @@ def path_midpoints(paths: DataFrame) -> DataFrame:
     """The point ``x, y`` halfway along each ``path`` by XY length."""
     walk = """aggregate(
         _lengths,
-        named_struct('pos', 0, 'ahead', aggregate(_lengths, 0D, (a, b) -> a + b) / 2, 'done', false),
+        struct(0 AS pos, aggregate(_lengths, 0D, (a, b) -> a + b) / 2 AS ahead, false AS done),
         (at, step) -> IF(
             at.done OR at.ahead <= step,
-            named_struct('pos', at.pos, 'ahead', at.ahead, 'done', true),
-            named_struct('pos', at.pos + 1, 'ahead', at.ahead - step, 'done', false)))"""
+            struct(at.pos AS pos, at.ahead AS ahead, true AS done),
+            struct(at.pos + 1 AS pos, at.ahead - step AS ahead, false AS done)))"""
     share = "coalesce(try_divide(_half.ahead, _lengths[_half.pos]), 0D)"
     start, end = "path[_half.pos]", "path[_half.pos + 1]"
     return (

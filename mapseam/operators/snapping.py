@@ -147,6 +147,7 @@ def plan_edits(
     move = f"struct(part, ring, pos, {change} AS change, 0D AS along)"
     along = planar.along("x", "y", _SEGMENT)
     insert = f"struct(part, ring, pos, 'inserted' AS change, {along} AS along)"
+    may_insert = f"pos = segment AND distance < {tolerance}D"
     nearness = f"struct(rint(distance / {_SAME_DISTANCE}D), part, ring, pos)"
     outcomes = summarise(
         moved,
@@ -154,7 +155,7 @@ def plan_edits(
         "min(gap) AS gap",
         f"min(IF(wins, {move}, NULL)) AS first_move",
         f"max(IF(wins, {move}, NULL)) AS last_move",
-        f"min_by({insert}, IF(pos = segment AND distance < {tolerance}D, {nearness}, NULL)) AS slot",
+        f"min_by({insert}, IF({may_insert}, {nearness}, NULL)) AS slot",
     )
     edits = f"""CASE WHEN first_move.pos = last_move.pos THEN array(first_move)
         WHEN first_move.pos < last_move.pos THEN array(first_move, last_move)

@@ -1,7 +1,8 @@
 """What the simpler jobs return, stated again in plain DuckDB SQL for the tests to compare with.
 
-Each file is named after its job and reads the delivered tables as views. A file may use
-the common table expressions in ``_shapes.sql``, which take the geometries apart.
+The statements are in the ``sql`` folders beside the jobs, each named after its job. They
+read the delivered tables as views, and may use the common table expressions of
+``plans/sql/_shapes.sql``, which take the geometries apart.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ def plain_sql() -> dict[str, str]:
     """The complete statement for each job that has one."""
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
+        for package in ("plans", "streaming")
+        for file in files("mapseam").joinpath(package, "sql").iterdir()
     }
     shapes = texts.pop("_shapes")
     return {name: f"{shapes}\nSELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

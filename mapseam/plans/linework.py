@@ -36,7 +36,7 @@ def round_road_edges_to_grid(
 def flatten_connectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the connectors as linking sees them: single strokes, rounded, in 2D, of some length."""
+    """Publish the connectors as linking sees them: rounded 2D strokes of positive length."""
     db = Database(spark, data_dir, output_dir)
     strokes = explode_parts(db.read("connectors"), "geom")
     rounded = quantize(drop_z(strokes, "geom"), geometry="geom")

@@ -43,7 +43,7 @@ def water_area_rings(
 def water_area_banks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each water area's whole bank as one multiline with all its columns, and measure it."""
+    """Publish and measure each water area's whole bank, as a multiline with all its columns."""
     db = Database(spark, data_dir, output_dir)
     db.publish({"water_area_banks": boundaries(db.read("water_areas"))})
     return db.read("water_area_banks").selectExpr(

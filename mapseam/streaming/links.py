@@ -90,9 +90,9 @@ def _updates(db: Database, added: RoadFaces, removed: RoadFaces | None = None) -
     signed = [(added, 1), *([(removed, -1)] if removed else [])]
     tile = _TILE_SIZE_MM * UNITS_PER_STEP
     links = union_all(faces.links().selectExpr("*", f"{n} AS face_count") for faces, n in signed)
+    span = [f"floor({name} / {tile}) AS {name}" for name in _SPAN]
     spans = union_all(
-        faces.faces.shells().selectExpr(*(f"floor({v} / {tile}) AS {v}" for v in _SPAN), f"{n} AS faces")
-        for faces, n in signed
+        faces.faces.shells().selectExpr(*span, f"{n} AS faces") for faces, n in signed
     )
     return {
         **accumulate(db, _LINKS, links, PAIR, {"face_count": "sum"}, drop_when="face_count = 0"),

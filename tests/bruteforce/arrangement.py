@@ -72,7 +72,8 @@ class Arrangement:
 
     @cached_property
     def faces(self):
-        rings = [r for walk in _walks(self.edges.keys() - self.bridges) for r in _simple_rings(walk)]
+        walks = _walks(self.edges.keys() - self.bridges)
+        rings = [ring for walk in walks for ring in _simple_rings(walk)]
         areas = [plane.shoelace(ring) for ring in rings]
         shells = [n for n, area in enumerate(areas) if area > 0]
         outlines = [n for n, area in enumerate(areas) if area < 0]

@@ -129,13 +129,17 @@ def merge_contour_pieces(world):
         for part, _, path in shape
     }
     ends = grouped(
-        ((z, path[n]), name) for name, (z, path) in pieces.items() for n in (0, -1) if path[0] != path[-1]
+        ((z, path[n]), name)
+        for name, (z, path) in pieces.items()
+        for n in (0, -1)
+        if path[0] != path[-1]
     )
     for names in plane.components(pieces, (pair for pair in ends.values() if len(pair) == 2)):
         z, paths = pieces[names[0]][0], [pieces[name][1] for name in names]
         free = {path[n] for path in paths for n in (0, -1) if len(ends.get((z, path[n]), ())) != 2}
         vertices = sum(map(len, paths)) - len(paths) + 1
-        yield *min(names), z, len(names), vertices, sum(map(plane.path_length, paths)), len(free) < 2
+        length = sum(map(plane.path_length, paths))
+        yield *min(names), z, len(names), vertices, length, len(free) < 2
 
 
 def contour_nesting(world):
@@ -144,7 +148,8 @@ def contour_nesting(world):
         for key, shape in world.shapes("contours").items()
         if len(shape) == 1 and plane.height(shape) is not None and len(_ends(shape)) == 1
     }
-    sizes, keys = {key: round(abs(plane.shoelace(path))) for key, path in loops.items()}, list(loops)
+    sizes = {key: round(abs(plane.shoelace(path))) for key, path in loops.items()}
+    keys = list(loops)
     around = grouped(
         (keys[i], (sizes[keys[j]], keys[j]))
         for i, j in plane.near_pairs([path[:1] for path in loops.values()], list(loops.values()))

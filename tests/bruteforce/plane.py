@@ -71,7 +71,8 @@ def on_segment(point, a, b):
 
 def meet(first, second):
     """The common points of two segments: none, one, or the two ends of an overlap."""
-    ends = {p for p in first if on_segment(p, *second)} | {p for p in second if on_segment(p, *first)}
+    ends = {p for p in first if on_segment(p, *second)}
+    ends |= {p for p in second if on_segment(p, *first)}
     if ends:
         return ends
     before, after = turn(*second, first[0]), turn(*second, first[1])
@@ -160,7 +161,7 @@ def meetings(left, right):
 
 
 def snap(shape, targets, tolerance=0.01):
-    """The shape snapped to targets ``(x, y, z)``, and how many were inserted, moved, re-levelled."""
+    """The snapped shape, and how many vertices were inserted, moved and re-levelled."""
     lowest = {}
     for x, y, z in targets:
         lowest[x, y] = min(z, lowest.get((x, y), z))
@@ -169,7 +170,8 @@ def snap(shape, targets, tolerance=0.01):
     old = [path for _, _, path in shape]
     slots = [(n, pos) for n, path in enumerate(old) for pos in range(len(path))]
     picks = defaultdict(list)
-    for i, j in near_pairs([[s] for s in spots], [[old[n][pos]] for n, pos in slots], 2 * tolerance):
+    corners = [[old[n][pos]] for n, pos in slots]
+    for i, j in near_pairs([[s] for s in spots], corners, 2 * tolerance):
         vertex = old[slots[j][0]][slots[j][1]]
         picks[spots[i]].append((squared_distance(spots[i], vertex, vertex), slots[j]))
     pickers = defaultdict(list)

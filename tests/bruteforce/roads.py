@@ -200,7 +200,8 @@ def road_edge_levels(world):
     for key in world.keyed("road_edges"):
         ground, unknown = levels[key].count("0"), levels[key].count(None)
         other = len(levels[key]) - ground - unknown
-        yield key, ground, unknown, other, bool(ground or unknown or not other), bool(ground * other)
+        is_snapped = bool(ground or unknown or not other)
+        yield key, ground, unknown, other, is_snapped, bool(ground and other)
 
 
 def edges_without_stored_link(world):

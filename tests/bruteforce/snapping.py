@@ -91,10 +91,11 @@ def snap_breaklines_to_banks(world):
 
 
 def snap_change_report(world):
+    found = world.crossings("roads")
     return [
         (name, key, *counts)
         for side, name in enumerate(("roads", "contours"))
-        for key, (_, counts) in _snap_each(world.shapes(name), world.crossings("roads"), side).items()
+        for key, (_, counts) in _snap_each(world.shapes(name), found, side).items()
         if any(counts)
     ]
 

@@ -6,7 +6,7 @@ from math import isclose
 
 import duckdb
 
-from mapseam.plans.sql import plain_sql
+from mapseam.plain_sql import plain_sql
 from tests.bruteforce import layers, roads, snapping
 from tests.tables import COLUMNS
 
@@ -61,8 +61,7 @@ def assert_same_rows(actual, expected):
     for exact, doubles, row in sorted(map(_split, actual), key=lambda parts: parts[1]):
         candidates = waiting[exact]
         for index in reversed(range(len(candidates))):
-            pairs = zip(doubles, candidates[index][0])
-            if all(isclose(a, b, rel_tol=1e-13 if abs(a) > 1e5 else 1e-7, abs_tol=1e-6) for a, b in pairs):
+            if all(map(_agree, doubles, candidates[index][0])):
                 del candidates[index]
                 break
         else:
@@ -74,9 +73,15 @@ def assert_same_rows(actual, expected):
     )
 
 
+def _agree(a, b):
+    """Large values are mostly coordinates, which must agree to a micrometre."""
+    return isclose(a, b, rel_tol=1e-13 if abs(a) > 1e5 else 1e-7, abs_tol=1e-6)
+
+
 def _split(row):
     """A row's exactly compared values, its doubles, and the row."""
     values = [item for value in row for item in ([*value, "]"] if type(value) is list else [value])]
-    exact = (v.timestamp() if isinstance(v, datetime) else v for v in values if not isinstance(v, float))
+    others = (value for value in values if not isinstance(value, float))
+    exact = (value.timestamp() if isinstance(value, datetime) else value for value in others)
     shape = tuple(isinstance(value, float) for value in values)
     return (*exact, shape), [value for value in values if isinstance(value, float)], tuple(row)

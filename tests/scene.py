@@ -37,7 +37,9 @@ SCENE = {
         feature(3, line("0 44, 120 44")),
     ],
     "water_areas": [
-        feature(1, polygon("10 50, 70 50, 70 70, 10 70, 10 50", "15 55, 15 65, 25 65, 25 55, 15 55"))
+        feature(
+            1, polygon("10 50, 70 50, 70 70, 10 70, 10 50", "15 55, 15 65, 25 65, 25 55, 15 55")
+        )
     ],
     "structures": [
         feature(1, polygon("58 48, 62 48, 62 50, 58 50, 58 48", z=None), **{STRUCTURE_TYPE: "6"}),

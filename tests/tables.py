@@ -176,7 +176,7 @@ def tangle(seed):
         return points + points[:1] * closed
 
     def square(x, y, size):
-        return [(x + dx * size, y + dy * size) for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]
+        return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
 
     def lift(shape, level):
         for vertex in (v for rings in shape["parts"] for ring in rings for v in ring):
@@ -249,7 +249,9 @@ def tangle(seed):
         "breaklines": layer(22, some_line),
         "water_axes": layer(60, some_line, **{WATER_LEVEL: levels, "nome": names}),
         "water_areas": layer(10, some_polygon),
-        "structures": layer(6, lambda: some_polygon(None), **{STRUCTURE_TYPE: ["6", "6", "1", None]}),
+        "structures": layer(
+            6, lambda: some_polygon(None), **{STRUCTURE_TYPE: ["6", "6", "1", None]}
+        ),
         "connectors": [{"gid": key, "geom": shape} for key, shape in shapes(12, some_line)],
         "road_links": [
             {

@@ -22,7 +22,8 @@ def test_help_lists_the_jobs(capsys):
 
 
 def test_a_job_runs_and_a_refusal_is_an_exit_code(spark, scene, output, tmp_path, capsys):
-    assert main(["backup_layers", scene, output, "--save-as", str(tmp_path / "report")]) == 0
-    assert spark.read.parquet(str(tmp_path / "report")).select("backup_name").distinct().count() == 6
+    report = str(tmp_path / "report")
+    assert main(["backup_layers", scene, output, "--save-as", report]) == 0
+    assert spark.read.parquet(report).select("backup_name").distinct().count() == 6
     assert main(["backup_layers", scene, output]) == 1
     assert "backups exist" in capsys.readouterr().err

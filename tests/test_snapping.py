@@ -28,16 +28,18 @@ RULES = {
     "only the nearest vertex": ("4.996 0 1, 5.003 0 1, 9 0 1", "5 0 9", "4.996 0 1, 5 0 9, 9 0 1"),
     "earliest of equal vertices": ("0 0 1, 5 0 1, 5 0 2", "5 0 9", "0 0 1, 5 0 9, 5 0 2"),
     "earliest of equal segments": ("0 0 1, 9 3 1, 0 0 1", "3 1 9", "0 0 1, 3 1 9, 9 3 1, 0 0 1"),
-    "ring stays closed": ("0 0 1, 9 0 1, 9 9 1, 0 0 2", "0.005 0 9", "0.005 0 9, 9 0 1, 9 9 1, 0.005 0 9"),
+    "ring stays closed": (
+        "0 0 1, 9 0 1, 9 9 1, 0 0 2",
+        "0.005 0 9",
+        "0.005 0 9, 9 0 1, 9 9 1, 0.005 0 9",
+    ),
     "reach is from the moved line": (TWO, "0 0.009 8, 1 0.017 9", "0 0.009 8, 1 0.017 9, 10 0 1"),
 }
 
 
 def test_rules(spark, layer):
     lines = layer(*(line(given) for given, _, _ in RULES.values()))
-    targets = [
-        (key, *vertex.values()) for key, case in enumerate(RULES.values()) for vertex in path(case[1])
-    ]
+    targets = [(n, *v.values()) for n, case in enumerate(RULES.values()) for v in path(case[1])]
     points = spark.createDataFrame(targets, "identificador bigint, x double, y double, z double")
     snapped = dict(zip(RULES, geometries(snap_to_points(lines, points))))
     assert snapped == {name: line(expected) for name, (_, _, expected) in RULES.items()}
@@ -129,11 +131,14 @@ def test_stopped_run_resumes_and_then_passes_the_audit(spark, scene, output):
 
 
 def test_settling_mends_a_crossing_that_snapping_creates(spark, tmp_path, output):
-    # Moving the breakline's end onto the first contour swings it across the tip of the second.
+    # Moving the breakline's corner onto one contour swings it across the tip of the other.
     data = write_database(
         tmp_path / "data",
         breaklines=[feature(1, line("0 -10, 0 0.006, 10 0.006"))],
-        contours=[feature(1, line("-1 0.001, 0.001 0", z=10)), feature(2, line("1 0.003, 1 -5", z=15))],
+        contours=[
+            feature(1, line("-1 0.001, 0.001 0", z=10)),
+            feature(2, line("1 0.003, 1 -5", z=15)),
+        ],
     )
     report = snap_until_stable(spark, data, output).where("layer = 'breaklines'").collect()
     assert sorted((row.pass_number, row.moved, row.inserted) for row in report) == [

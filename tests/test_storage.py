@@ -50,7 +50,9 @@ def test_merges_and_appends_survive_compaction(spark, scene, output, monkeypatch
     monkeypatch.setattr(database, "MAX_PENDING_MERGES", 2)
     db, expected = Database(spark, scene, output), {}
     for number, (key, deleted) in enumerate([(1, 0), (None, 0), (None, 0), (1, 1), (1, 0), (2, 1)]):
-        change = spark.sql(f"SELECT int({key or 'NULL'}) key, {number} value, {deleted} = 1 deleted")
+        change = spark.range(1).selectExpr(
+            f"int({key or 'NULL'}) AS key", f"{number} AS value", f"{deleted} = 1 AS deleted"
+        )
         db.publish({"keyed": Merge(change, ["key"]), "log": Append(change)})
         expected = {k: v for k, v in {**expected, key: number}.items() if k != key or not deleted}
         assert sorted(db.read("keyed").collect(), key=lambda row: row[1]) == sorted(

@@ -89,7 +89,8 @@ def test_only_vertices_that_a_contour_lacks_are_pending(spark, tmp_path, output)
     inbox.deliver(edit(1, None, "insert", None, line("20 80, 30 70, 70 70")))
     stream_snap_edited_roads(spark, inbox.data_dir, output)
     pending = Database(spark, inbox.data_dir, output).read("pending_contour_points")
-    assert [p["parts"] for p in pending.toArrow()["geometria"].to_pylist()] == [[[path("60 70 20")]]]
+    (point,) = pending.toArrow()["geometria"].to_pylist()
+    assert point["parts"] == [[path("60 70 20")]]
 
 
 def test_relinking_follows_faces_that_reach_far_from_the_edit(spark, tmp_path, output):
