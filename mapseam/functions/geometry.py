@@ -63,6 +63,12 @@ def bounds(geometry: str) -> list[str]:
     ]
 
 
+def consecutive(path: str) -> str:
+    """Each vertex but the last, paired with the next as the fields ``0`` and ``1``."""
+    steps = f"greatest(size({path}) - 1, 0)"
+    return f"arrays_zip(slice({path}, 1, {steps}), slice({path}, 2, {steps}))"
+
+
 def segment_lengths(path: str) -> str:
     """The XY length of each segment of a path."""
     step = norm(f"_to.x - {path}[_step].x", f"_to.y - {path}[_step].y")
@@ -81,9 +87,9 @@ def length(geometry: str) -> str:
 
 
 def signed_area(ring: str) -> str:
-    """The shoelace area of a closed path, taken about its first vertex to keep precision."""
-    x, y = (f"(_to.{axis} - {ring}[0].{axis})" for axis in "xy")
-    from_x, from_y = (f"({ring}[_step].{axis} - {ring}[0].{axis})" for axis in "xy")
+    """The shoelace area of a path, taken about its first vertex, to which it thereby returns."""
+    x, y = (f"double(_to.{axis} - {ring}[0].{axis})" for axis in "xy")
+    from_x, from_y = (f"double({ring}[_step].{axis} - {ring}[0].{axis})" for axis in "xy")
     wedge = f"(_to, _step) -> {from_x} * {y} - {from_y} * {x}"
     wedges = f"transform(slice({ring}, 2, size({ring})), {wedge})"
     return f"aggregate({wedges}, 0D, (_area, _wedge) -> _area + _wedge) / 2"

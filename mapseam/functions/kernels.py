@@ -67,11 +67,10 @@ def label_trails(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     Backward halves are returned only if they are loose.
     """
     for chunk in _whole_groups(batches, ("x", "y"), chunk_rows):
-        columns = _arrays(chunk, "x", "y", "to_x", "to_y", "slope", "backward", "serial")
-        is_new = _run_starts(*columns[:-1])
-        x, y, to_x, to_y, slope, backward, serial = (column[is_new] for column in columns)
-        forward_ends = np.where(backward, (to_x, to_y, x, y), (x, y, to_x, to_y))
-        twin = _equal_partner(*forward_ends, slope)
+        columns = _arrays(chunk, "x", "y", "angle", "serial", "x1", "y1", "angle1", "backward")
+        is_new = _run_starts(*columns[:3])
+        x, y, _, serial, *chain, backward = (column[is_new] for column in columns)
+        twin = _equal_partner(*chain)
         clockwise = _previous_in_run(_run_starts(x, y))
         paired = twin >= 0
         left = serial[_component_roots(len(x), clockwise[paired], twin[paired])]
@@ -84,42 +83,28 @@ def label_trails(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
 
 
 def close_rings(batches: Batches, units_per_metre: int) -> Batches:
-    """Chain the half-edges of each face into simple closed rings, the shell first.
+    """Join the half-edges of each face into simple closed rings, the shell first.
 
-    Rows come sorted by face, node and then anticlockwise. Leaving a node by the next
-    edge anticlockwise from the arrival separates rings that touch there, and pairs
-    the two halves of a dangling edge with each other, so that they drop out.
+    Rows come sorted by face. Leaving a node by the next edge anticlockwise from the
+    arrival separates rings that touch there. It also turns a dangling edge back on
+    itself, by which it is recognised and left out.
     """
     for chunk in _whole_groups(batches, ("face_id",), CHUNK_ROWS):
-        names = ("face_id", "x", "y", "to_x", "to_y", "backward", "slope")
-        face, x, y, to_x, to_y, backward, slope = _arrays(chunk, *names)
+        names = ("face_id", "x", "y", "angle", "to_x", "to_y", "to_angle")
+        face, x, y, angle, to_x, to_y, to_angle = _arrays(chunk, *names)
         count = len(face)
         node = np.tile(face, 2), np.r_[to_x, x], np.r_[to_y, y]
-        around = np.lexsort((np.tile(slope, 2), np.r_[~backward, backward], *node[::-1]))
+        around = np.lexsort((np.r_[to_angle, angle], *node[::-1]))
         before = np.empty(2 * count, np.int64)
         before[around] = around[_previous_in_run(_run_starts(*(key[around] for key in node)))]
         previous, index = before[count:] % count, np.arange(count)
         ring = _component_roots(count, index, previous)
         _, rank = _follow(np.where(ring == index, index, previous))
         order = np.lexsort((rank, ring))
-        order = order[np.bincount(ring)[ring[order]] > 2]
-        if not len(order):
-            continue
-        starts = np.flatnonzero(_run_starts(ring[order]))
-        closed = np.insert(order, np.r_[starts[1:], len(order)], order[starts])
-        points = pa.StructArray.from_arrays(
-            [*(v[closed] / units_per_metre for v in (x, y)), pa.nulls(len(closed), pa.float64())],
-            names=["x", "y", "z"],
-        )
-        shells = np.flatnonzero(_run_starts(face[order[starts]]))
-        lengths = np.hypot(to_x - x, to_y - y)[order] / units_per_metre
-        yield pa.record_batch(
-            {
-                "face_id": face[order[starts[shells]]],
-                "rings": _lists(shells, _lists(starts + np.arange(len(starts)), points)),
-                "perimeter": np.add.reduceat(lengths, starts[shells]),
-            }
-        )
+        order = order[to_angle[previous[order]] != angle[order]]
+        if len(order):
+            chains = chunk["points"].combine_chunks().take(order)
+            yield _polygons(face[order], ring[order], chains, units_per_metre)
 
 
 def order_pieces(batches: Batches) -> Batches:
@@ -141,6 +126,27 @@ def order_pieces(batches: Batches) -> Batches:
         yield from entries.to_batches()
 
 
+def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -> pa.RecordBatch:
+    """``face_id, rings, perimeter`` in metres, from chains of points in order around each ring."""
+    opens = _run_starts(ring)
+    offsets = chains.offsets.to_numpy()
+    # A chain starts where the one before it ended, so only a ring's first keeps that point.
+    x, y = (np.delete(axis.to_numpy(), offsets[:-1][~opens]) for axis in chains.flatten().flatten())
+    starts = (offsets[:-1] - np.cumsum(~opens))[opens]
+    dx, dy = (np.diff(axis, prepend=axis[0]) / unit for axis in (x, y))
+    dx[starts] = dy[starts] = 0
+    east = (x - np.repeat(x[starts], np.diff(starts, append=len(x)))) / unit
+    area = np.add.reduceat((east - dx / 2) * dy, starts)
+    points = pa.StructArray.from_arrays([x / unit, y / unit, pa.nulls(len(x), pa.float64())], "xyz")
+    face = face[opens]
+    rings = _lists(starts, points).take(np.lexsort((-area, face)))
+    shells = np.flatnonzero(_run_starts(face))
+    perimeter = np.add.reduceat(np.hypot(dx, dy), starts[shells])
+    return pa.record_batch(
+        {"face_id": face[shells], "rings": _lists(shells, rings), "perimeter": perimeter}
+    )
+
+
 def _whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``rows`` rows that split no key."""
     held, count = [], 0

@@ -1,4 +1,4 @@
-"""Cutting rounded linework wherever it meets, into the edges of one planar network.
+"""Cutting rounded linework wherever it meets, into the chains of one planar network.
 
 Vertices are whole grid steps. A crossing is worked out in integers and stored in
 hundred-millionths of a step, so three lines through one point agree on its node,
@@ -7,36 +7,40 @@ which doubles would not guarantee. The integers suffice for segments of up to 2,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import all_but, union_all
+from mapseam.frames import all_but, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.functions.text import quoted
 from mapseam.model import MM_PER_METRE, TABLES, TableSpec
 from mapseam.operators import grid
-from mapseam.operators.contacts import A, B, segment_contacts, split_segments
-from mapseam.operators.shapes import ascending, explode_paths, explode_segments
+from mapseam.operators.contacts import A, B, segment_contacts
+from mapseam.operators.shapes import ascending, explode_paths, explode_segments, path_segments
 from mapseam.sources.scratch import stage
 
 UNITS_PER_STEP = 10**8
+_SEGMENTS_PER_CHAIN = 64
 _SEGMENT = Segment.named()
 _PARENT = Segment.named("parent_")
+_AT_LESSER_END, _AT_GREATER_END = (f"(x = a_x{end} AND y = a_y{end})" for end in (1, 2))
+_INSIDE = f"NOT {_AT_LESSER_END} AND NOT {_AT_GREATER_END}"
 
 
 @dataclass(frozen=True)
 class Network:
-    """Straight ``pieces`` ``x1, y1, x2, y2, slope`` that meet only at their ends.
+    """Lines cut into ``chains`` that meet only at their ends.
 
-    The lesser end comes first, and a stretch is listed once for each segment that
-    covers it. Where copies pile up, the pieces are those of the distinct segments, and
-    the lines they belong to wait in ``owners``.
+    A chain runs through ``points`` from ``x1, y1`` to ``x2, y2``, in node units. At each
+    end, ``angle1`` and ``angle2`` order it anticlockwise among the others. It is listed
+    once for each line that covers it, always with the same end first. Where copies pile
+    up, the chains are those of the distinct segments, whose lines wait in ``owners``.
     """
 
-    pieces: DataFrame
+    chains: DataFrame
     owners: DataFrame | None
     units_per_metre: int
 
@@ -45,9 +49,17 @@ class Network:
         """Whether no place was found to be crowded."""
         return self.owners is None
 
-    def with_owners(self, pieces: DataFrame) -> DataFrame:
-        """Rows that stem from ``self.pieces``, once for each line that covers them."""
-        return pieces if self.is_even else pieces.join(self.owners, list(_PARENT))
+    def with_owners(self, chains: DataFrame) -> DataFrame:
+        """Rows that stem from ``self.chains``, once for each line that covers them."""
+        return chains if self.is_even else chains.join(self.owners, list(_PARENT))
+
+    def stretches(self, *owner: str) -> DataFrame:
+        """The straight pieces of the chains, the lesser end first, with their ``owner`` columns."""
+        pairs = self.with_owners(self.chains).selectExpr(
+            *owner, f"inline({geo.consecutive('points')}) AS (start, stop)"
+        )
+        piece = Segment("start.x", "start.y", "stop.x", "stop.y")
+        return ascending(pairs.selectExpr(*piece.columns(), *owner))
 
 
 def merge_linework(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,9 +76,9 @@ def merge_linework(layers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def rounded_paths(lines: DataFrame) -> DataFrame:
-    """The paths, in whole millimetres and without repeats, that keep a positive length."""
-    kept = f"filter(array({geo.rounded_path('path', MM_PER_METRE)}), kept -> size(kept) > 1)"
+def rounded_paths(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
+    """The paths, in whole grid steps and without repeats, that keep a positive length."""
+    kept = f"filter(array({geo.rounded_path('path', steps_per_metre)}), kept -> size(kept) > 1)"
     return explode_paths(lines).selectExpr(all_but("ring", "path"), f"explode({kept}) AS path")
 
 
@@ -86,42 +98,40 @@ def in_node_units(steps: str) -> str:
 
 
 def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network:
-    """Round lines to a grid and cut them at every crossing, touch and end of an overlap."""
-    segments, owners = grid_segments(lines, steps_per_metre), None
+    """Round lines to a grid and cut them at every crossing, touch and shared vertex.
+
+    The columns other than ``geometria`` must tell the lines apart.
+    """
+    segments = grid_segments(lines, steps_per_metre)
+    paths, owners = rounded_paths(lines, steps_per_metre), None
     even = grid.is_even([segments], grid.CELL_SIZE * steps_per_metre)
-    carried = segments.columns[len(_SEGMENT) :]
     if not even:
-        owners = ascending(segments).toDF(*_PARENT, *carried)
-        segments = stage(ascending(segments).select(*_SEGMENT).distinct())
-        carried = _SEGMENT.columns("parent_")
-    cuts = interior_contacts(segments, steps_per_metre, even).selectExpr(
-        *(f"a_{name} AS {name}" for name in segments.columns), "x", "y"
-    )
-    pieces = split_segments(ascending(segments), cuts, Segment(*map(in_node_units, _SEGMENT)))
-    slope = f"IF(x1 = x2, double('Infinity'), {_SEGMENT.dy} / {_SEGMENT.dx}) AS slope"
-    pieces = pieces.selectExpr(*Segment.named("piece_").columns(), slope, *carried)
-    return Network(pieces, owners, steps_per_metre * UNITS_PER_STEP)
+        owners = ascending(segments).withColumnsRenamed(dict(zip(_SEGMENT, _PARENT)))
+        ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
+        paths = stage(owners.select(*_PARENT).distinct()).selectExpr("*", ends)
+    keys = paths.drop("path").columns
+    cuts = _cuts(paths, keys, steps_per_metre, even)
+    chains = _chains(paths.join(cuts.hint("merge"), keys, "left"))
+    return Network(chains, owners, steps_per_metre * UNITS_PER_STEP)
 
 
-def interior_contacts(
-    segments: DataFrame, steps_per_metre: int = MM_PER_METRE, even: bool = False
-) -> DataFrame:
+def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
     """The nodes ``x, y`` that a segment ``b_`` puts strictly inside a segment ``a_``.
 
     Segments are in grid steps and nodes in node units. A row may be repeated.
     """
-    # Segments that merely follow one another, or are equal, cannot cut each other.
-    may_cut = """(a_x2 != b_x1 OR a_y2 != b_y1) AND (a_x1 != b_x2 OR a_y1 != b_y2)
-        AND (a_x1 != b_x1 OR a_y1 != b_y1 OR a_x2 != b_x2 OR a_y2 != b_y2)"""
-    contacts = segment_contacts(
-        segments, segments.select(*_SEGMENT), may_cut, grid.CELL_SIZE * steps_per_metre, even
-    ).where("(x != a_x1 OR y != a_y1) AND (x != a_x2 OR y != a_y2)")
+    differ = " OR ".join(f"{a} != {b}" for a, b in zip(A, B))
+    contacts = segment_contacts(segments, segments, differ, grid.CELL_SIZE * steps_per_metre)
+    return _as_nodes(contacts.where(_INSIDE))
+
+
+def _as_nodes(contacts: DataFrame) -> DataFrame:
+    """Replace the ``x, y`` of contacts by their exact position, floored to node units."""
 
     def cross(u: Segment, v: Segment) -> str:
         return f"bigint{u.dx} * bigint{v.dy} - bigint{u.dy} * bigint{v.dx}"
 
     def node(axis: str, delta: str, share: str) -> str:
-        """The coordinate ``share / whole`` of the way up from the segment's lower end, floored."""
         factors = (f"CAST({n} AS decimal(19, 0))" for n in (in_node_units(f"abs{delta}"), share))
         crossing = f"{in_node_units(A.low(axis))} + {' * '.join(factors)} DIV whole"
         return f"IF(crosses, {crossing}, {in_node_units(axis)}) AS {axis}"
@@ -133,3 +143,66 @@ def interior_contacts(
         node("x", A.dx, "share"),
         node("y", A.dy, f"IF({A.dy} < 0, whole - share, share)"),
     )
+
+
+def _cuts(paths: DataFrame, keys: Sequence[str], steps_per_metre: int, even: bool) -> DataFrame:
+    """For each path that anything meets between its ends, the set of those ``cuts``.
+
+    A cut is a node ``x, y`` at the start of the segment ``pos`` or inside it.
+    """
+
+    def token(prefix: str, pos: str) -> str:
+        return f"xxhash64({', '.join(prefix + key for key in keys)}, {pos})"
+
+    segments = path_segments(paths).drop("z1", "z2")
+    contacts = segment_contacts(
+        segments.selectExpr("*", "IF(x1 = x2, y1 < y2, x1 < x2) AS ascends"),
+        segments.selectExpr(*_SEGMENT, f"{token('', 'pos')} AS token"),
+        f"b_token != {token('a_', 'a_pos')}",
+        grid.CELL_SIZE * steps_per_metre,
+        even,
+    )
+    at_start = f"{_AT_LESSER_END} = a_ascends AND a_pos > 0"
+    merely_follows = f"b_token = {token('a_', 'a_pos - 1')} AND NOT runs_along"
+    nodes = _as_nodes(contacts.where(f"({_INSIDE}) OR ({at_start} AND NOT ({merely_follows}))"))
+    cuts = "collect_set(struct(a_pos AS pos, x, y))"
+    return summarise(nodes, [f"a_{key}" for key in keys], cuts).toDF(*keys, "cuts")
+
+
+def _chains(paths: DataFrame) -> DataFrame:
+    """Divide each ``path`` at its ``cuts``, and often enough besides to keep the rows small."""
+
+    def node(vertex: str) -> str:
+        return ", ".join(f"{in_node_units(f'{vertex}.{axis}')} AS {axis}" for axis in "xy")
+
+    def end(stop: str, pos: str, towards: str) -> str:
+        dx, dy = (f"(path[{towards}].{axis} - path[{pos}].{axis})" for axis in "xy")
+        rise = f"{dy} / (abs{dx} + abs{dy})"
+        return f"struct({stop}.x AS x, {stop}.y AS y, IF({dx} < 0, 2 - {rise}, {rise}) AS angle)"
+
+    regular = f"array_append(sequence(0, size(path) - 1, {_SEGMENTS_PER_CHAIN}), size(path) - 1)"
+    beyond = " + ".join(f"abs(c.{a} - {in_node_units(f'path[c.pos].{a}')})" for a in "xy")
+    stops = f"""sort_array(concat(
+        transform({regular}, n -> struct(n AS pos, 0L AS beyond, {node("path[n]")})),
+        transform(coalesce(cuts, array()),
+            c -> struct(c.pos AS pos, {beyond} AS beyond, c.x AS x, c.y AS y))))"""
+    start, last = "stops[n]", "(stop.pos - int(stop.beyond = 0))"
+    points = f"""concat(
+        array(struct({start}.x AS x, {start}.y AS y)),
+        transform(slice(path, {start}.pos + 2, {last} - {start}.pos), v -> struct({node("v")})),
+        array(struct(stop.x AS x, stop.y AS y)))"""
+    head, tail = end(start, f"{start}.pos", f"{start}.pos + 1"), end("stop", f"{last} + 1", last)
+    between_stops = f"""transform(slice(stops, 2, size(stops)),
+        (stop, n) -> IF(stop = {start}, NULL, struct({head}, {tail}, {points})))"""
+    return (
+        paths.selectExpr("*", f"{stops} AS stops")
+        .selectExpr(all_but("path", "cuts", "stops"), f"inline({between_stops}) AS (a, b, points)")
+        .where("points IS NOT NULL")
+        .selectExpr("*", "a < b AS in_order")
+        .selectExpr(
+            all_but("a", "b", "points", "in_order"),
+            *(f"IF(in_order, a.{name}, b.{name}) AS {name}1" for name in ("x", "y", "angle")),
+            *(f"IF(in_order, b.{name}, a.{name}) AS {name}2" for name in ("x", "y", "angle")),
+            "IF(in_order, points, reverse(points)) AS points",
+        )
+    )

@@ -45,8 +45,7 @@ def explode_vertices(layer: DataFrame, geometry: str = "geometria") -> DataFrame
 
 def path_segments(paths: DataFrame) -> DataFrame:
     """One row per segment of each ``path``: ``pos, x1, y1, z1, x2, y2, z2``."""
-    steps = "greatest(size(path) - 1, 0)"
-    pairs = f"arrays_zip(slice(path, 1, {steps}), slice(path, 2, {steps}))"
+    pairs = geo.consecutive("path")
     # x and y are never null. Saying so spares every later expression its null checks.
     never_null = "coalesce({}, double('NaN'))"
     ends = [

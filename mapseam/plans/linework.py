@@ -65,7 +65,7 @@ def node_road_linework(
     network = node_lines(road_linework(Database(spark, data_dir, output_dir)))
     counts = {"roads": "road_count", "road_edges": "edge_count", "connectors": "connector_count"}
     stretches = summarise(
-        network.with_owners(network.pieces).select(*_STRETCH, "layer", "feature_id").distinct(),
+        network.stretches("layer", "feature_id").distinct(),
         _STRETCH,
         *(f"int(count_if(layer = '{layer}')) AS {name}" for layer, name in counts.items()),
     )
@@ -99,12 +99,13 @@ def dangles_and_cut_lines(
 ) -> DataFrame:
     """Measure each line's stretches that bound no face: dead ends, and bridges between loops."""
     network = node_lines(road_linework(Database(spark, data_dir, output_dir)))
-    length = f"{_STRETCH.length} / {network.units_per_metre}D"
+    length = f"{geo.path_length('points')} / {network.units_per_metre}D AS length"
+    chain = ("x1", "y1", "angle1", "is_dangle", length)
     return summarise(
-        loose_edges(network).select("layer", "feature_id", *_STRETCH, "is_dangle").distinct(),
+        loose_edges(network).selectExpr("layer", "feature_id", *chain).distinct(),
         ["layer", "feature_id"],
-        f"sum(IF(is_dangle, {length}, 0D)) AS dangle_length",
-        f"sum(IF(is_dangle, 0D, {length})) AS cut_length",
+        "sum(IF(is_dangle, length, 0D)) AS dangle_length",
+        "sum(IF(is_dangle, 0D, length)) AS cut_length",
     )
 
 
