@@ -95,6 +95,14 @@ def signed_area(ring: str) -> str:
     return f"aggregate({wedges}, 0D, (_area, _wedge) -> _area + _wedge) / 2"
 
 
+def digest(geometry: str) -> str:
+    """A SHA-256 digest that is equal for shapes whose paths have equal XY, in either direction."""
+    flat = "transform(_path, _v -> struct(_v.x + 0D, _v.y + 0D))"
+    undirected = let("_xy", flat, "least(_xy, reverse(_xy))")
+    shape = f"transform({geometry}.parts, _paths -> transform(_paths, _path -> {undirected}))"
+    return f"unhex(sha2(string({shape}), 256))"
+
+
 def size_columns(geometry: str) -> list[str]:
     """The named columns ``vertex_count`` and ``length``."""
     return [f"{vertex_count(geometry)} AS vertex_count", f"{length(geometry)} AS length"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapseam.frames import all_but, summarise
+from mapseam.frames import all_but, summarise, with_prefix
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.model import SRID
@@ -12,10 +12,11 @@ from mapseam.operators.contacts import segment_contacts
 from mapseam.operators.containment import points_in_rings
 from mapseam.operators.crossings import contour_heights
 from mapseam.operators.graphs import nearest_sinks, place_key
+from mapseam.operators.grid import is_even
 from mapseam.operators.proximity import neighbouring_points
 from mapseam.operators.sewing import sew_paths
 from mapseam.operators.shapes import explode_paths, path_ends, path_segments, plain_segments
-from mapseam.operators.skew import lookup_join
+from mapseam.operators.skew import balanced_join, lookup_join
 from mapseam.sources.database import Database
 from mapseam.sources.scratch import scratch_scope, stage
 
@@ -47,22 +48,16 @@ def intersecting_contours(
 ) -> DataFrame:
     """Find contours that 'overlap', form a 'crossing', or meet in a 'joint' at unequal heights."""
     contours = _with_heights(Database(spark, data_dir, output_dir))
-    segments = plain_segments(contours, "identificador", "height")
-    contacts = segment_contacts(segments, segments, "a_identificador < b_identificador")
-    pair = ["a_identificador", "b_identificador", "a_height", "b_height"]
-    common = contacts.select(*pair, "x", "y", "runs_along")
-    ends = path_ends(explode_paths(contours)).select("identificador", "x", "y").distinct()
-    for side in "ab":
-        place = [f"{side}_identificador", "x", "y"]
-        flagged = ends.toDF(*place).selectExpr("*", f"true AS {side}_ends")
-        common = common.join(flagged, place, "left")
-    relation = """CASE WHEN bool_or(runs_along) THEN 'overlap'
-        WHEN bool_and((a_ends AND b_ends) IS true) THEN 'joint' ELSE 'crossing' END AS relation"""
-    return (
-        summarise(common, pair, relation)
-        .where("relation != 'joint' OR a_height != b_height")
-        .select(*pair[:2], "relation", *pair[2:])
-        .toDF("contour_a", "contour_b", "relation", "height_a", "height_b")
+    if is_even([plain_segments(contours)]):
+        pairs = _relations(contours, "a_identificador < b_identificador", even=True)
+    else:
+        pairs = _relations_of_copies(contours)
+    return pairs.where("relation != 'joint' OR a_height != b_height").selectExpr(
+        "a_identificador AS contour_a",
+        "b_identificador AS contour_b",
+        "relation",
+        "a_height AS height_a",
+        "b_height AS height_b",
     )
 
 
@@ -183,3 +178,29 @@ def _with_heights(db: Database) -> DataFrame:
     """Every contour with its ``height``, which is null if it has none."""
     height = f"{geo.height('geometria')} AS height"
     return db.read("contours").selectExpr("identificador", height, "geometria")
+
+
+def _relations(lines: DataFrame, where: str, even: bool = False) -> DataFrame:
+    """The ``a_`` and ``b_`` columns of each pair of lines that meet, and their ``relation``."""
+    columns = lines.drop("geometria").columns
+    segments = plain_segments(lines, *columns)
+    common = segment_contacts(segments, segments, where, even=even)
+    ends = path_ends(explode_paths(lines)).select("identificador", "x", "y").distinct()
+    for side in "ab":
+        place = [f"{side}_identificador", "x", "y"]
+        flagged = ends.toDF(*place).selectExpr("*", f"true AS {side}_ends")
+        common = common.join(flagged, place, "left")
+    relation = """CASE WHEN bool_or(runs_along) THEN 'overlap'
+        WHEN bool_and((a_ends AND b_ends) IS true) THEN 'joint' ELSE 'crossing' END AS relation"""
+    return summarise(common, [f"{side}_{name}" for side in "ab" for name in columns], relation)
+
+
+def _relations_of_copies(contours: DataFrame) -> DataFrame:
+    """``_relations`` worked out once per distinct shape, and then handed to all its copies."""
+    shaped = contours.selectExpr("*", f"{geo.digest('geometria')} AS shape")
+    copies = stage(shaped.drop("geometria"))
+    shapes = summarise(shaped, ["shape"], "any_value(geometria)").toDF("identificador", "geometria")
+    pairs = _relations(stage(shapes), "true").toDF("a_shape", "b_shape", "relation")
+    half = stage(balanced_join(stage(pairs), with_prefix(copies, "a_"), ["a_shape"]))
+    whole = balanced_join(half, with_prefix(copies, "b_"), ["b_shape"])
+    return whole.where("a_identificador < b_identificador")

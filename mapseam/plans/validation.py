@@ -94,12 +94,9 @@ def duplicate_geometries(
     Shapes are compared by a SHA-256 digest of their XY, so no geometry is shuffled.
     """
     features = stack_layers(Database(spark, data_dir, output_dir).read_all(*ALL_LAYERS))
-    flat = "transform(path, v -> struct(v.x + 0D, v.y + 0D))"
-    undirected = geo.let("xy", flat, "least(xy, reverse(xy))")
-    shape = f"transform(geometria.parts, paths -> transform(paths, path -> {undirected}))"
     digests = stage(
         features.where(geo.has_vertices("geometria")).selectExpr(
-            "layer", "identificador", f"unhex(sha2(string({shape}), 256)) AS digest"
+            "layer", "identificador", f"{geo.digest('geometria')} AS digest"
         )
     )
     groups = summarise(
