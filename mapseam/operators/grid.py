@@ -124,6 +124,17 @@ def is_even(segment_tables: Sequence[DataFrame], cell_size: float = CELL_SIZE) -
     return crowded_cells([Shapes(segments) for segments in segment_tables], cell_size) is None
 
 
+def part_crowd(
+    segments: DataFrame, crowded: DataFrame, cell_size: float = CELL_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """The segments that start outside the ``crowded_cells``, and those that start inside."""
+    starts_there = F.expr(f"{cell_of('x1', 'y1', cell_size)} = cell")
+    outside, inside = (
+        segments.join(F.broadcast(crowded), starts_there, how) for how in ("left_anti", "left_semi")
+    )
+    return outside, inside
+
+
 def cover(segments: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """One row for each ``cell`` that each segment passes through."""
     return _cover(Shapes(segments), cell_size).drop("_column", "_row")

@@ -20,6 +20,7 @@ from mapseam.model import MM_PER_METRE, TABLES, TableSpec
 from mapseam.operators import grid
 from mapseam.operators.contacts import A, B, segment_contacts
 from mapseam.operators.shapes import ascending, explode_paths, explode_segments, path_segments
+from mapseam.operators.skew import lookup_join
 from mapseam.sources.scratch import stage
 
 UNITS_PER_STEP = 10**8
@@ -36,8 +37,8 @@ class Network:
 
     A chain runs through ``points`` from ``x1, y1`` to ``x2, y2``, in node units. At each
     end, ``angle1`` and ``angle2`` order it anticlockwise among the others. It is listed
-    once for each line that covers it, always with the same end first. Where copies pile
-    up, the chains are those of the distinct segments, whose lines wait in ``owners``.
+    once for each line that covers it, always with the same end first. In crowded places
+    it is listed once per distinct ``parent_`` segment, whose lines wait in ``owners``.
     """
 
     chains: DataFrame
@@ -51,7 +52,10 @@ class Network:
 
     def with_owners(self, chains: DataFrame) -> DataFrame:
         """Rows that stem from ``self.chains``, once for each line that covers them."""
-        return chains if self.is_even else chains.join(self.owners, list(_PARENT))
+        if self.is_even:
+            return chains
+        piled = chains.drop(*self.owners.drop(*_PARENT).columns).join(self.owners, list(_PARENT))
+        return chains.where(f"{_PARENT.x1} IS NULL").unionByName(piled)
 
     def stretches(self, *owner: str) -> DataFrame:
         """The straight pieces of the chains, the lesser end first, with their ``owner`` columns."""
@@ -102,16 +106,16 @@ def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network
 
     The columns other than ``geometria`` must tell the lines apart.
     """
-    segments = grid_segments(lines, steps_per_metre)
+    cell_size = grid.CELL_SIZE * steps_per_metre
+    crowded = grid.crowded_cells([grid.Shapes(grid_segments(lines, steps_per_metre))], cell_size)
     paths, owners = rounded_paths(lines, steps_per_metre), None
-    even = grid.is_even([segments], grid.CELL_SIZE * steps_per_metre)
-    if not even:
-        owners = ascending(segments).withColumnsRenamed(dict(zip(_SEGMENT, _PARENT)))
-        ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
-        paths = stage(owners.select(*_PARENT).distinct()).selectExpr("*", ends)
+    if crowded is not None:
+        paths, owners = _without_piles(paths, crowded, cell_size)
     keys = paths.drop("path").columns
-    cuts = _cuts(paths, keys, steps_per_metre, even)
-    chains = _chains(paths.join(cuts.hint("merge"), keys, "left"))
+    cuts = _cuts(paths, keys, steps_per_metre, even=crowded is None).hint("merge")
+    # With piles, some key columns are null and must still match.
+    join = DataFrame.join if owners is None else lookup_join
+    chains = _chains(join(paths, cuts, keys, "left"))
     return Network(chains, owners, steps_per_metre * UNITS_PER_STEP)
 
 
@@ -125,6 +129,21 @@ def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE)
     return _as_nodes(contacts.where(_INSIDE))
 
 
+def _without_piles(
+    paths: DataFrame, crowded: DataFrame, cell_size: float
+) -> tuple[DataFrame, DataFrame]:
+    """The paths, with those in crowded cells reduced to distinct segments, and their owners."""
+    keys = paths.drop("path").columns
+    _, in_crowd = grid.part_crowd(path_segments(paths), crowded, cell_size)
+    piled = stage(in_crowd.select(*keys).distinct())
+    segments = ascending(path_segments(paths.join(piled, keys, "left_semi")))
+    owners = stage(segments.selectExpr(*_SEGMENT.columns("parent_"), *keys))
+    ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
+    stand_ins = owners.select(*_PARENT).distinct().selectExpr("*", ends)
+    others = paths.join(piled, keys, "left_anti")
+    return stage(others.unionByName(stand_ins, allowMissingColumns=True)), owners
+
+
 def _as_nodes(contacts: DataFrame) -> DataFrame:
     """Replace the ``x, y`` of contacts by their exact position, floored to node units."""
 

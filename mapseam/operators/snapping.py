@@ -20,17 +20,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import identifier, summarise
+from mapseam.frames import identifier, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
 from mapseam.model import SNAP_TOLERANCE
 from mapseam.operators import grid
-from mapseam.operators.contacts import segment_contacts
+from mapseam.operators.contacts import join_side, segment_contacts
 from mapseam.operators.containment import mask_points
 from mapseam.operators.crossings import contour_segments, crossing_points
 from mapseam.operators.grid import CELL_SIZE, Shapes
-from mapseam.operators.shapes import explode_paths, path_segments, plain_segments
+from mapseam.operators.shapes import ascending, explode_paths, path_segments, plain_segments
 from mapseam.sources.scratch import stage
 
 # What an edit can do to a path.
@@ -173,30 +173,46 @@ def apply_edits(
 def _contour_targets(features: DataFrame, contours: DataFrame, cell_size: float) -> DataFrame:
     """Every crossing as a target of its feature and of its contour, with the same doubles."""
     lines, levels = plain_segments(features, "identificador"), contour_segments(contours)
-    point = ["x", "y", "b_height", "crosses"]
-    if grid.is_even([lines, levels], cell_size):
-        both = "stack(2, false, a_identificador, true, b_identificador)"
+    crowded = grid.crowded_cells([Shapes(lines), Shapes(levels)], cell_size)
+    if crowded is None:
         contacts = segment_contacts(lines, levels, cell_size=cell_size, even=True)
-        owned = contacts.selectExpr(f"{both} AS (is_contour, identificador)", *point)
     else:
-        # Copies of a feature would meet every copy of a contour only to repeat the same
-        # targets, so each side meets the other's distinct segments instead.
-        thin_lines = lines.select(*_SEGMENT).distinct()
-        thin_levels = summarise(levels, _SEGMENT, "min(height) AS height")
-        owned = (
-            segment_contacts(lines, thin_levels, cell_size=cell_size)
-            .selectExpr("false AS is_contour", "a_identificador AS identificador", *point)
-            .union(
-                segment_contacts(thin_lines, levels, cell_size=cell_size).selectExpr(
-                    "true", "b_identificador", *point
-                )
-            )
-        )
+        contacts = _contacts_among_copies(lines, levels, crowded, cell_size)
+    owners = "stack(2, a_identificador, false, b_identificador, true)"
+    owned = contacts.selectExpr("*", f"{owners} AS (identificador, is_contour)")
+    owned = owned.where("identificador IS NOT NULL")
     return summarise(
         owned, [*_EITHER_SIDE, "x", "y"], "min(b_height) AS z", "bool_and(crosses) AS computed"
     )
 
 
+def _contacts_among_copies(
+    lines: DataFrame, levels: DataFrame, crowded: DataFrame, cell_size: float
+) -> DataFrame:
+    """Every line's and every contour's contacts, without pairing copies with copies.
+
+    In crowded cells, one segment without a key stands for all that are equal to it. Its
+    contacts are then handed to each of those, one side at a time.
+    """
+    (lines, piled_lines), (levels, piled_levels) = (
+        grid.part_crowd(segments, crowded, cell_size) for segments in (lines, levels)
+    )
+    for_lines = stage(ascending(piled_lines).select(*_SEGMENT).distinct())
+    for_levels = stage(summarise(ascending(piled_levels), _SEGMENT, "min(height) AS height"))
+    lines = lines.unionByName(for_lines, allowMissingColumns=True)
+    levels = levels.unionByName(for_levels, allowMissingColumns=True)
+    contacts = stage(segment_contacts(lines, levels, cell_size=cell_size))
+
+    def handed_to(piled: DataFrame, side: str) -> DataFrame:
+        keyless = contacts.where(f"{side}identificador IS NULL")
+        copies = join_side(piled, side)
+        return keyless.drop(f"{side}identificador", f"{side}height").join(
+            copies.rows.hint("merge"), list(copies.segment)
+        )
+
+    return union_all([contacts, handed_to(piled_lines, "a_"), handed_to(piled_levels, "b_")])
+
+
 def _segment_ends_near(
     layer: DataFrame, targets: DataFrame, keys: Sequence[str], tolerance: float, cell_size: float
 ) -> DataFrame:

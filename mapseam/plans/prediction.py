@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -53,10 +53,7 @@ def predict_road_level(
     with scratch_scope(spark):
         roads = stage(_describe_roads(*db.read_all("roads", "contours").values()))
         training = _weighted(roads.where("target IS NOT NULL AND NOT held_out"))
-        tree = DecisionTreeClassifier(
-            labelCol="target", weightCol="weight", maxDepth=4, maxBins=256, seed=0
-        )
-        scored = _score(db, "road_level", roads, training, _LEVEL_FEATURES, tree, model)
+        scored = _score(db, "road_level", roads, training, _LEVEL_FEATURES, model)
         predictions = scored.selectExpr(
             "identificador",
             f"get({labels}, target) AS label",
@@ -90,43 +87,17 @@ def predict_edge_links(
     """
     db = Database(spark, data_dir, output_dir)
     edges, roads, links = db.read_all("road_edges", "roads", "road_links").values()
-    pair = ["identificador", "road_id"]
-    stored = links.selectExpr("via_rodov_limite_id", "seg_via_rodov_id", "true")
-    stored = stored.toDF(*pair, "linked").distinct()
     with scratch_scope(spark):
-        pairs = stage(_describe_pairs(edges, roads, reach).join(stored, pair, "left"))
-        per_edge = summarise(
-            pairs, pair[:1], "min(mean_gap) AS best_gap", "bool_or(linked) IS true AS has_link"
-        )
-        candidates = stage(
-            lookup_join(pairs, per_edge, pair[:1]).selectExpr(
-                "*",
-                "mean_gap - best_gap AS excess_gap",
-                "int(linked IS true) AS target",
-                f"{_HELD_OUT} AS held_out",
-            )
-        )
+        candidates = _label_pairs(_describe_pairs(edges, roads, reach), links)
         training = candidates.where("has_link AND NOT held_out")
-        tree = DecisionTreeClassifier(labelCol="target", maxDepth=4, minInstancesPerNode=20, seed=0)
-        scored = _score(db, "edge_links", candidates, training, _LINK_FEATURES, tree, model)
-        best = "max(struct(1 - chances[0] AS confidence, -mean_gap, road_id, target)) AS best"
-        edge = ["identificador", "held_out", "has_link"]
-        choices = stage(summarise(scored, edge, "int(count(*)) AS candidates", best))
+        scored = _score(db, "edge_links", candidates, training, _LINK_FEATURES, model)
+        edge = ["identificador", "held_out", "candidate_count"]
+        best = "min(struct(chances[0] AS doubt, mean_gap, road_id, target)) AS best"
+        choices = stage(summarise(scored, [*edge, "has_link"], best))
+        chosen = choices.selectExpr(*edge, "best.road_id", "1 - best.doubt AS confidence")
         tested = choices.where("held_out AND has_link")
-        db.publish(
-            {
-                "edge_link_choices": choices.selectExpr(
-                    "identificador",
-                    "held_out",
-                    "candidates AS candidate_count",
-                    "best.road_id",
-                    "best.confidence",
-                ),
-                "edge_link_hits": tested.selectExpr(
-                    "count(*) AS edges", "avg(best.target) AS hit_rate"
-                ),
-            }
-        )
+        hits = tested.selectExpr("count(*) AS edges", "avg(best.target) AS hit_rate")
+        db.publish({"edge_link_choices": chosen, "edge_link_hits": hits})
     return db.read("edge_link_choices")
 
 
@@ -136,7 +107,6 @@ def _score(
     rows: DataFrame,
     training: DataFrame,
     features: Sequence[str],
-    classifier: Estimator,
     saved: str | None,
 ) -> DataFrame:
     """The rows with the ``chances`` of each class. With nothing to learn from, they are even."""
@@ -146,7 +116,10 @@ def _score(
         return rows.selectExpr("*", "array(0.5D, 0.5D) AS chances")
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = Pipeline(stages=[assembler, classifier]).fit(training)
+        tree = DecisionTreeClassifier(
+            labelCol="target", weightCol="weight", maxDepth=4, maxBins=256, seed=0
+        )
+        model = Pipeline(stages=[assembler, tree]).fit(training)
         location = f"{db.output_dir}/models/{name}-{uuid4().hex[:12]}"
         model.save(location)
         log.info("saved the model in %s", location)
@@ -212,8 +185,34 @@ def _describe_pairs(edges: DataFrame, roads: DataFrame, reach: float) -> DataFra
         per_segment.where(f"distance <= {reach}D"),
         ["a_identificador", "b_identificador", "a_steps"],
         "min(distance) AS least_gap",
-        f"(sum(gap) + (a_steps - count(*)) * {2 * reach}D) / a_steps AS mean_gap",
+        f"round((sum(gap) + (a_steps - count(*)) * {2 * reach}D) / a_steps, 3) AS mean_gap",
         "max(gap) - min(gap) AS gap_spread",
         "count(*) / a_steps AS coverage",
         "coalesce(min(height_gap), 0D) AS height_gap",
     ).withColumnsRenamed({"a_identificador": "identificador", "b_identificador": "road_id"})
+
+
+def _label_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Add whether each pair is stored, and how it compares with the edge's other candidates.
+
+    An edge's wrong candidates together weigh about as much as a right one, however many.
+    """
+    pair = ["identificador", "road_id"]
+    stored = links.selectExpr("via_rodov_limite_id", "seg_via_rodov_id", "true")
+    pairs = stage(pairs.join(stored.toDF(*pair, "linked").distinct(), pair, "left"))
+    per_edge = summarise(
+        pairs,
+        ["identificador"],
+        "int(count(*)) AS candidate_count",
+        "min(mean_gap) AS best_gap",
+        "bool_or(linked) IS true AS has_link",
+    )
+    return stage(
+        lookup_join(pairs, per_edge, ["identificador"]).selectExpr(
+            "*",
+            "mean_gap - best_gap AS excess_gap",
+            "int(linked IS true) AS target",
+            "IF(linked, 1D, 1 / candidate_count) AS weight",
+            f"{_HELD_OUT} AS held_out",
+        )
+    )
