@@ -2,7 +2,7 @@
 
 Following links from row to row is the one thing that column expressions cannot do, and
 doing it by self-joins costs a shuffle for every doubling. Spark partitions and sorts
-the rows; each function here then follows the links within a bounded run of them.
+the rows, or has counted them; each function here follows the links within a bounded run.
 
 The module is sent to the workers by value, so it imports nothing from this package.
 """

@@ -167,7 +167,8 @@ def _as_nodes(contacts: DataFrame) -> DataFrame:
 def _cuts(paths: DataFrame, keys: Sequence[str], steps_per_metre: int, even: bool) -> DataFrame:
     """For each path that anything meets between its ends, the set of those ``cuts``.
 
-    A cut is a node ``x, y`` at the start of the segment ``pos`` or inside it.
+    A cut is a node ``x, y`` at the start of the segment ``pos`` or inside it. The other
+    segment is known only by a ``token``, which is enough to recognise the one before.
     """
 
     def token(prefix: str, pos: str) -> str:
@@ -189,7 +190,12 @@ def _cuts(paths: DataFrame, keys: Sequence[str], steps_per_metre: int, even: boo
 
 
 def _chains(paths: DataFrame) -> DataFrame:
-    """Divide each ``path`` at its ``cuts``, and often enough besides to keep the rows small."""
+    """Divide each ``path`` at its ``cuts``, and often enough besides to keep the rows small.
+
+    A stop lies some way ``beyond`` the vertex ``pos``. An angle is taken from the uncut
+    segment with one division, so equal directions give equal doubles; it runs from -1
+    (south) through 1 (north) towards 3.
+    """
 
     def node(vertex: str) -> str:
         return ", ".join(f"{in_node_units(f'{vertex}.{axis}')} AS {axis}" for axis in "xy")

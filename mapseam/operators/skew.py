@@ -48,7 +48,7 @@ def balanced_join(
     """An inner equi-join in which a key that is crowded on either side spans many tasks.
 
     The rows of such a key are dealt into blocks, and each block of one side meets each
-    block of the other under a key of its own.
+    block of the other under a key of its own. A right side with unique keys is not sampled.
     """
     crowded = find_crowds([left, right.limit(0) if right_is_unique else right], keys)
     if crowded is None:

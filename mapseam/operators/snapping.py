@@ -124,23 +124,8 @@ def plan_edits(
     """
     target = [*keys, "x", "y", "z"]
     ends = _segment_ends_near(layer, targets.select(*target), keys, tolerance, cell_size)
-    per_target = f"PARTITION BY {', '.join(target)}"
-    vertex = "struct(gap, part, ring, joint)"
-    picks = f"gap < {tolerance}D AND {vertex} = min({vertex}) OVER ({per_target})"
-    winner = f"""min(IF(picks, struct(gap, x, y), NULL))
-        OVER (PARTITION BY {", ".join(keys)}, part, ring, joint)"""
-    in_order = f"OVER ({per_target} ORDER BY part, ring, segment, pos)"
-    moved = (
-        ends.selectExpr("*", f"{picks} AS picks")
-        .selectExpr("*", f"{winner} AS winner")
-        .selectExpr(
-            "*",
-            "winner.x = x AND winner.y = y AS wins",
-            "coalesce(winner.x, old.x) AS x1",
-            "coalesce(winner.y, old.y) AS y1",
-        )
-        .selectExpr("*", f"lead(x1) {in_order} AS x2", f"lead(y1) {in_order} AS y2")
-        .selectExpr("*", f"{planar.distance_to_segment('x', 'y', _SEGMENT)} AS distance")
+    moved = _move_ends(ends, keys, tolerance).selectExpr(
+        "*", f"{planar.distance_to_segment('x', 'y', _SEGMENT)} AS distance"
     )
     change = f"""CASE WHEN gap > {negligible}D THEN 'moved'
         WHEN NOT old.z <=> z THEN 'height_only' END"""
@@ -157,6 +142,7 @@ def plan_edits(
         f"max(IF(wins, {move}, NULL)) AS last_move",
         f"min_by({insert}, IF({may_insert}, {nearness}, NULL)) AS slot",
     )
+    # A target wins one vertex, or both ends of a closed path, or is left to be inserted.
     edits = f"""CASE WHEN first_move.pos = last_move.pos THEN array(first_move)
         WHEN first_move.pos < last_move.pos THEN array(first_move, last_move)
         WHEN gap > {negligible}D THEN array(slot) END"""
@@ -218,7 +204,8 @@ def _segment_ends_near(
 ) -> DataFrame:
     """Both ends of every segment that may be within the tolerance of a target after the moves.
 
-    ``joint`` is the end's ``pos``, except that a closed path's last vertex is its first.
+    An end is the vertex ``old`` at ``pos``, a ``gap`` away from the target. ``joint`` is its
+    ``pos`` too, except that a closed path's last vertex counts as its first.
     """
     paths = explode_paths(layer.select(*keys, "geometria")).selectExpr(
         "*", f"IF({geo.is_closed('path')}, size(path) - 1, -1) AS closing"
@@ -243,6 +230,30 @@ def _segment_ends_near(
     )
 
 
+def _move_ends(ends: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """Let targets pick vertices, and say for each end whether its row's target ``wins`` it.
+
+    On the row of a segment's first end, ``x1, y1, x2, y2`` is the segment after all moves.
+    """
+    feature = ", ".join(keys)
+    per_target = f"PARTITION BY {feature}, x, y, z"
+    per_vertex = f"PARTITION BY {feature}, part, ring, joint"
+    vertex = "struct(gap, part, ring, joint)"
+    picks = f"gap < {tolerance}D AND {vertex} = min({vertex}) OVER ({per_target})"
+    in_order = f"OVER ({per_target} ORDER BY part, ring, segment, pos)"
+    return (
+        ends.selectExpr("*", f"{picks} AS picks")
+        .selectExpr("*", f"min(IF(picks, struct(gap, x, y), NULL)) OVER ({per_vertex}) AS winner")
+        .selectExpr(
+            "*",
+            "winner.x = x AND winner.y = y AS wins",
+            "coalesce(winner.x, old.x) AS x1",
+            "coalesce(winner.y, old.y) AS y1",
+        )
+        .selectExpr("*", f"lead(x1) {in_order} AS x2", f"lead(y1) {in_order} AS y2")
+    )
+
+
 def _gather_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per edited feature, whose ``_patch`` maps each edited path to its edits in order.
 
