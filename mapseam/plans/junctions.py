@@ -100,7 +100,8 @@ def unnoded_road_crossings(
     segments, so copies of a road are paired only where there is something to report.
     """
     roads = eligible_features(Database(spark, data_dir, output_dir), "roads")
-    segments = ascending(grid_segments(roads.select("identificador", "geometria"))).drop("part")
+    segments = grid_segments(roads.select("identificador", "geometria")).drop("part")
+    segments = stage(ascending(segments))
     ends = ", ".join(map(in_node_units, _SEGMENT))
     corners = segments.selectExpr("identificador AS lacking", f"stack(2, {ends}) AS (x, y)")
     cuts = stage(interior_contacts(stage(segments.select(*_SEGMENT).distinct())).distinct())

@@ -1,7 +1,7 @@
-"""Jobs that edit layers so that they share 3D vertices with the contours.
+"""Jobs that edit layers so that they share 3D vertices with the contours, or with the banks.
 
-Each checks its inputs, backs up the layers that it edits as ``<name>_bk``, and publishes
-the edited layers together. It refuses to start if a backup exists, unless
+A contour job checks its inputs, backs up the layers that it edits as ``<name>_bk``, and
+publishes the edited layers together. It refuses to start if a backup exists, unless
 ``replace_backups`` is set or it is resuming its own stopped run. The result lists every
 vertex of the edited layers: ``layer, identificador, part, ring, pos, x, y, z``.
 """
