@@ -2,7 +2,7 @@
 
 Following links from row to row is the one thing that column expressions cannot do, and
 doing it by self-joins costs a shuffle for every doubling. Spark partitions and sorts
-the rows, or has counted them; each function here follows the links within a bounded run.
+the rows; each function here follows the links within a bounded run.
 
 The module is sent to the workers by value, so it imports nothing from this package.
 """
@@ -24,15 +24,19 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_ROWS = 200_000
 
 
-def label_components(batches: Batches) -> Batches:
-    """Edges ``(a, b)`` to ``(node, component)``; a component is named after one of its nodes."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    coded = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    nodes = coded.dictionary
-    roots = _component_roots(len(nodes), *np.split(coded.indices.to_numpy(), 2))
-    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+def label_components(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
+    """Edges ``a, b, rank_a, rank_b`` to ``node, component``, for each chunk of edges on its own.
+
+    A component is named after its node of least rank.
+    """
+    for chunk in whole_groups(batches, ("rank_a", "rank_b"), chunk_rows):
+        coded = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
+        ends, ranks = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        ranks[ends] = np.concatenate(_arrays(chunk, "rank_a", "rank_b"))
+        order = np.argsort(ranks)
+        nodes = coded.dictionary.take(order)
+        roots = component_roots(len(nodes), *np.split(np.argsort(order)[ends], 2))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
 
 def spread_routes(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
@@ -41,7 +45,7 @@ def spread_routes(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     A row ``node, via, hops`` is a step. A row without ``via`` is a route of ``hops``
     from its node to a sink of some ``value``. Steps pass through unchanged.
     """
-    for chunk in _whole_groups(batches, ("node", "via"), chunk_rows):
+    for chunk in whole_groups(batches, ("node", "via"), chunk_rows):
         steps, routes = chunk.filter(chunk["via"].is_valid()), chunk.filter(chunk["via"].is_null())
         arriving = defaultdict(list)
         for via, *step in zip(*(steps[name].to_pylist() for name in ("via", "node", "hops"))):
@@ -66,14 +70,14 @@ def label_trails(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     the left of its twin. A half-edge whose twin is in another chunk is ``loose``.
     Backward halves are returned only if they are loose.
     """
-    for chunk in _whole_groups(batches, ("x", "y"), chunk_rows):
+    for chunk in whole_groups(batches, ("x", "y"), chunk_rows):
         columns = _arrays(chunk, "x", "y", "angle", "serial", "x1", "y1", "angle1", "backward")
-        is_new = _run_starts(*columns[:3])
+        is_new = run_starts(*columns[:3])
         x, y, _, serial, *chain, backward = (column[is_new] for column in columns)
         twin = _equal_partner(*chain)
-        clockwise = _previous_in_run(_run_starts(x, y))
+        clockwise = _previous_in_run(run_starts(x, y))
         paired = twin >= 0
-        left = serial[_component_roots(len(x), clockwise[paired], twin[paired])]
+        left = serial[component_roots(len(x), clockwise[paired], twin[paired])]
         half = np.cumsum(is_new) - 1
         labels = {"on_left": left, "on_right": left[clockwise], "loose": ~paired}
         for name, values in labels.items():
@@ -89,16 +93,16 @@ def close_rings(batches: Batches, units_per_metre: int) -> Batches:
     arrival separates rings that touch there. It also turns a dangling edge back on
     itself, by which it is recognised and left out.
     """
-    for chunk in _whole_groups(batches, ("face_id",), CHUNK_ROWS):
+    for chunk in whole_groups(batches, ("face_id",), CHUNK_ROWS):
         names = ("face_id", "x", "y", "angle", "to_x", "to_y", "to_angle")
         face, x, y, angle, to_x, to_y, to_angle = _arrays(chunk, *names)
         count = len(face)
         node = np.tile(face, 2), np.r_[to_x, x], np.r_[to_y, y]
         around = np.lexsort((np.r_[to_angle, angle], *node[::-1]))
         before = np.empty(2 * count, np.int64)
-        before[around] = around[_previous_in_run(_run_starts(*(key[around] for key in node)))]
+        before[around] = around[_previous_in_run(run_starts(*(key[around] for key in node)))]
         previous, index = before[count:] % count, np.arange(count)
-        ring = _component_roots(count, index, previous)
+        ring = component_roots(count, index, previous)
         _, rank = _follow(np.where(ring == index, index, previous))
         order = np.lexsort((rank, ring))
         order = order[to_angle[previous[order]] != angle[order]]
@@ -113,9 +117,9 @@ def order_pieces(batches: Batches) -> Batches:
     Rows are piece ends, sorted by line, with the two ends of a piece next to each
     other. A line starts at its first free end; a loop is opened at its first end.
     """
-    for chunk in _whole_groups(batches, ("line",), CHUNK_ROWS):
+    for chunk in whole_groups(batches, ("line",), CHUNK_ROWS):
         line, x, y, sewn = _arrays(chunk, "line", "x", "y", "sewn")
-        is_first, index = _run_starts(line), np.arange(len(line))
+        is_first, index = run_starts(line), np.arange(len(line))
         line = np.cumsum(is_first) - 1
         mate = _equal_partner(line, x, y, np.where(sewn, -1, index))
         start = np.lexsort((sewn, line))[is_first]
@@ -128,7 +132,7 @@ def order_pieces(batches: Batches) -> Batches:
 
 def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -> pa.RecordBatch:
     """``face_id, rings, perimeter`` in metres, from chains of points in order around each ring."""
-    opens = _run_starts(ring)
+    opens = run_starts(ring)
     offsets = chains.offsets.to_numpy()
     # A chain starts where the one before it ended, so only a ring's first keeps that point.
     x, y = (np.delete(axis.to_numpy(), offsets[:-1][~opens]) for axis in chains.flatten().flatten())
@@ -140,19 +144,19 @@ def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -
     points = pa.StructArray.from_arrays([x / unit, y / unit, pa.nulls(len(x), pa.float64())], "xyz")
     face = face[opens]
     rings = _lists(starts, points).take(np.lexsort((-area, face)))
-    shells = np.flatnonzero(_run_starts(face))
+    shells = np.flatnonzero(run_starts(face))
     perimeter = np.add.reduceat(np.hypot(dx, dy), starts[shells])
     return pa.record_batch(
         {"face_id": face[shells], "rings": _lists(shells, rings), "perimeter": perimeter}
     )
 
 
-def _whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
+def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``rows`` rows that split no key."""
     held, count = [], 0
     for batch in batches:
         if count + batch.num_rows >= rows and batch.num_rows:
-            cut = np.flatnonzero(_run_starts(*_arrays(batch, *keys)))[-1]
+            cut = np.flatnonzero(run_starts(*_arrays(batch, *keys)))[-1]
             if cut:
                 yield pa.Table.from_batches([*held, batch.slice(0, cut)])
                 held, count, batch = [], 0, batch.slice(cut)
@@ -170,7 +174,7 @@ def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[starts, len(values)].astype(np.int32), values)
 
 
-def _run_starts(*keys: np.ndarray) -> np.ndarray:
+def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in some key."""
     return np.r_[True, np.logical_or.reduce([key[1:] != key[:-1] for key in keys])]
 
@@ -186,7 +190,7 @@ def _previous_in_run(is_start: np.ndarray) -> np.ndarray:
 def _equal_partner(*keys: np.ndarray) -> np.ndarray:
     """For rows that occur once or twice: the other row with the same keys, or -1."""
     order = np.lexsort(keys)
-    second = np.flatnonzero(~_run_starts(*(key[order] for key in keys)))
+    second = np.flatnonzero(~run_starts(*(key[order] for key in keys)))
     partner = np.full(len(order), -1)
     partner[order[second]], partner[order[second - 1]] = order[second - 1], order[second]
     return partner
@@ -203,7 +207,7 @@ def _follow(previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return previous, steps
 
 
-def _component_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def component_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The least node connected to each of the nodes ``0..count-1`` by the edges ``a-b``."""
     roots = np.arange(count)
     while len(a):

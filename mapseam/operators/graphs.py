@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,6 @@ from mapseam.functions import kernels
 from mapseam.operators.skew import lookup_join
 from mapseam.sources.scratch import stage, stage_measured
 
-# A graph is finished in memory once it has been contracted to this many edges.
-TASK_EDGES = 1_000_000
-
 
 def place_key(x: str, y: str, tile_size: float) -> str:
     """A node name for a position. Positions in one tile sort next to each other."""
@@ -21,27 +19,35 @@ def place_key(x: str, y: str, tile_size: float) -> str:
     return f"concat_ws(' ', {tile}, {x} + 0, {y} + 0)"
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_rows: int = kernels.CHUNK_ROWS) -> DataFrame:
     """``node, component`` for the nodes that edges ``a, b`` join to another.
 
-    A component is named after one of its nodes. While the graph is large, each node is
-    merged into the neighbour with the least hash, which removes a fixed share of the
-    nodes per step whatever the diameter (Bögeholz, Brand and Todor, 2020). The choice
-    is an aggregate, so a hub is reduced before it is shuffled.
+    A component is named after one of its nodes. Each task first reduces its edges to
+    stars, a chunk at a time. Each node is then merged into the centre with the least
+    hash, which removes a fixed share of the nodes per step whatever the diameter
+    (Bögeholz, Brand and Todor, 2020). This repeats until no edge is left. The choice is
+    an aggregate, so a hub is reduced before it is shuffled.
     """
-    edges, count = stage_measured(edges.where("a != b"))
+    schema = f"node {(kind := dict(edges.dtypes)['a'])}, component {kind}"
+    combine = partial(kernels.label_components, chunk_rows=chunk_rows)
     merges = []
-    while count > task_edges:
-        seed = len(merges)
-        lesser = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lesser"
-        choices = edges.selectExpr(lesser, "explode(array(a, b)) AS node")
-        best = f"min_by(lesser, xxhash64({seed}, lesser)) AS component"
-        merges.append(stage(summarise(choices, ["node"], best)))
-        merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        undirected = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, count = stage_measured(undirected.distinct())
-    schema = edges.toDF("node", "component").schema
-    labels = stage(edges.coalesce(1).mapInArrow(kernels.label_components, schema))
+    for seed in count():
+        ranked = edges.where("a != b").hint("rebalance", "a")
+        ranks = (f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab")
+        stars = stage(ranked.selectExpr("a", "b", *ranks).mapInArrow(combine, schema))
+        choices = summarise(
+            stars,
+            ["node"],
+            f"min_by(component, xxhash64({seed}, component)) AS component",
+            "min(component) != max(component) AS is_shared",
+        )
+        merge, shared = stage_measured(choices, "count_if(is_shared)")
+        merges.append(merge.drop("is_shared"))
+        if not shared:
+            break
+        merged = relabel(relabel(stars.toDF("a", "b"), "a", merge), "b", merge)
+        edges = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = stage(relabel(merge, "component", labels))
     return labels

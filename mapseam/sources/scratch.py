@@ -6,10 +6,11 @@ plan joins with.
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
 
@@ -23,15 +24,18 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a temporary one only in local mode."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session in local mode may leave it unset. It gets a temporary folder, which
+    is removed when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise StorageError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mapseam-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -39,6 +43,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/mapseam-{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new location that lasts as long as the enclosing ``scratch_scope``, or the application."""
+    parent = _scope.get()
+    if not parent:
+        parent = fresh_folder(spark, "staged")
+        system, path = files.resolve(spark, parent)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+    return f"{parent}/{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, whether or not it fails."""
@@ -52,19 +67,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(path, True)
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows once and return them as read back, by default in their own session.
+def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function stage its result, and then remove every other table that it staged.
 
-    The table lasts until the enclosing ``scratch_scope`` ends or, outside any, until
-    the application does.
+    Its first argument is a session or a DataFrame.
     """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, /, *args: Any, **options: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(getattr(first, "sparkSession", first)):
+            return outside.run(stage, job(first, *args, **options))
+
+    return run
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a ``scratch_folder`` and read them back, by default in their session."""
     spark = spark or rows.sparkSession
-    scope = _scope.get()
-    own_folder = f"{scope}/{uuid4().hex}" if scope else fresh_folder(spark, "staged")
-    if not scope:
-        system, path = files.resolve(spark, own_folder)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
+    own_folder = scratch_folder(spark)
     rows.write.option("parquet.enable.dictionary", "false").parquet(own_folder, mode="append")
     return spark.read.schema(rows.schema).parquet(own_folder)
 
@@ -74,3 +95,8 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     written = Observation()
     staged = stage(rows.observe(written, F.expr(f"{aggregate} AS value")))
     return staged, written.get["value"]
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="mapseam-", ignore_cleanup_errors=True)
