@@ -29,25 +29,26 @@ PROGRAM_WORDS = """
 """.split()
 # Share of a transition's probability that is judged only by the kinds of its two characters.
 _BACKOFF = 0.1
-# No single pair of characters counts for more than this many bits.
-_MAX_BITS = 4
+# A pair of characters counts for about four bits at most, in steps that fit in seven bits.
+_STEPS_PER_BIT, _MAX_STEPS = 16, 63
 
 
 class SecretModel(NamedTuple):
-    """For each pair of characters, how much likelier it is in a random string, in millibits."""
+    """For each pair of characters, by how many steps it is likelier in a random string."""
 
     weights: tuple[int, ...]
 
     def log_ratio(self, value: str) -> str:
         """SQL for the log-likelihood ratio in bits, of two or more characters of the alphabet."""
-        table = f"CAST(split('{','.join(map(str, self.weights))}', ',') AS array<int>)"
-        first, second = (
-            f"(ascii(string(substring(bytes, {at}, 1))) - {ord(ALPHABET[0])})"
-            for at in ("at - 1", "at")
-        )
-        step = f"(total, at) -> total + {table}[{first} * {len(ALPHABET)} + {second}]"
-        total = f"aggregate(sequence(2, length(bytes)), 0L, {step})"
-        return f"transform(array(binary({value})), bytes -> {total})[0] / 1000"
+
+        def byte(data: str, at: str, zero: int) -> str:
+            return f"(ascii(string(substring({data}, {at}, 1))) - {zero})"
+
+        table = f"X'{bytes(weight + _MAX_STEPS for weight in self.weights).hex()}'"
+        first, second = (byte("bytes", at, ord(ALPHABET[0])) for at in ("at - 1", "at"))
+        weight = byte(table, f"{first} * {len(ALPHABET)} + {second} + 1", _MAX_STEPS)
+        total = f"aggregate(sequence(2, length(bytes)), 0L, (total, at) -> total + {weight})"
+        return f"transform(array(binary({value})), bytes -> {total})[0] / {_STEPS_PER_BIT}"
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -64,10 +65,10 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     for is_secret, characters, count in pairs.groupBy("is_secret", "pair").count().collect():
         counts[is_secret][characters] = count
     ratios = (
-        math.log2(secret / ordinary)
+        round(_STEPS_PER_BIT * math.log2(secret / ordinary))
         for secret, ordinary in zip(_transitions(counts[True]), _transitions(counts[False]))
     )
-    return SecretModel(tuple(round(1000 * min(max(r, -_MAX_BITS), _MAX_BITS)) for r in ratios))
+    return SecretModel(tuple(min(max(ratio, -_MAX_STEPS), _MAX_STEPS) for ratio in ratios))
 
 
 def labelled_samples(docs: DataFrame, sample_documents: int = 200) -> DataFrame:
