@@ -19,6 +19,7 @@ from mapseam.llm.ragged import Ragged, distinct_pieces, from_binary
 # Memory that a worker may spend on remembered words, and the overhead of one of them.
 _MEMORY_BYTES = 128 << 20
 _WORD_BYTES = 130
+_BETWEEN, _BEFORE = 1, 2
 # Contexts in which a tokenizer must not notice that a text was cut into words.
 _PROBES = (
     "It's one of the best,  isn't it?\n\nYes... 12 345, e.g. ΟΔΟΣ e\u0301 \u0301!\r\n\tEnd; ",
@@ -73,16 +74,18 @@ class WordEncoder:
         self._cuts = _word_cuts(added)
         self._known: dict[str, bytes] = {}
         self._spent = 0
+        self.cuts_words = True
         probes = [*_PROBES, *(f"a  {token}\n {token} b{token}." for token in added)]
         ids = self.encode(pa.array(probes), 0).ids.to_binary().to_pylist()
-        if [with_end[:-4] for with_end in ids] != self._library_ids(probes):
-            self._cuts[:] = False
+        self.cuts_words = [with_end[:-4] for with_end in ids] == self._library_ids(probes)
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Each text's ids followed by the end id, as little-endian 32-bit numbers."""
         text = from_binary(texts)
-        neighbours = text.values[:-1].astype(np.uint16) << 8 | text.values[1:]
-        words, indexes, starts = distinct_pieces(text, self._cuts.take(neighbours))
+        allowed = self._cuts.take(text.values[:-1].astype(np.uint16) << 8 | text.values[1:])
+        is_cut = allowed == _BETWEEN
+        is_cut[:-1] |= allowed[1:] == _BEFORE
+        words, indexes, starts = distinct_pieces(text, is_cut & self.cuts_words)
         table = [*self._word_ids(words.to_pylist()), end_id.to_bytes(4, "little")]
         text_ends = indexes.offsets[1:]
         chosen = np.insert(indexes.values, text_ends, len(words))
@@ -116,14 +119,14 @@ class WordEncoder:
 
 
 def _word_cuts(added_tokens: list[str]) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut between them."""
+    """For each pair of bytes, whether a text may be cut between them, or before them."""
     visible = np.arange(0x21, 0x7F)
     letters = [byte for byte in visible if chr(byte).isalpha()]
     # No white space outside ASCII starts with one of these bytes.
     leading = [*visible, *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-    cuts = np.zeros((256, 256), bool)
-    cuts[np.ix_(visible, [*b" \n"])] = True
-    cuts[np.ix_(letters, [*b",.!?;:"])] = True
-    cuts[ord(" "), leading] = True
-    cuts[ord(" "), [token.encode()[0] for token in added_tokens]] = False
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(visible, [*b" \n"])] = _BETWEEN
+    cuts[np.ix_(letters, [*b",.!?;:"])] = _BETWEEN
+    cuts[ord(" "), leading] = _BEFORE
+    cuts[ord(" "), [token.encode()[0] for token in added_tokens]] = 0
     return cuts.ravel()
