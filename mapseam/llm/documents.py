@@ -22,6 +22,12 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *more)
 
 
+def total_order(number: str) -> tuple[str, str]:
+    """Two SQL integers that sort ``texts`` by a number, nulls last, and ties by a hash."""
+    tie = f"(xxhash64(doc_id, text) & {2**62 - 1}) + IF({number} IS NULL, {2**62}, 0)"
+    return f"coalesce({number}, {2**63 - 1})", tie
+
+
 def row_key(docs: DataFrame) -> str:
     """The select item ``row_key``, which tells rows apart even if their ids are null or equal.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapseam.frames import summarise
-from mapseam.llm.documents import texts
+from mapseam.llm.documents import texts, total_order
 from mapseam.llm.ragged import ROW_BYTES
 from mapseam.sources.scratch import scratch_scope, stage, stage_measured
 
@@ -50,8 +50,8 @@ def ordered_shards(docs: DataFrame, order_by: str, shard_bytes: int = SHARD_BYTE
     every run, however the input is partitioned.
     """
     spark = docs.sparkSession
-    numbers = (f"coalesce(doc_order, {2**63 - 1}) ^ {-(2**63)}", "xxhash64(doc_id, text)")
-    digits = " || ".join(f"lpad(hex({number}), 16, '0')" for number in numbers)
+    signed, tie = total_order("doc_order")
+    digits = " || ".join(f"lpad(hex({n}), 16, '0')" for n in (f"{signed} ^ {-(2**63)}", tie))
     placed = texts(docs, f"bigint({order_by}) AS doc_order")
     placed = placed.selectExpr("*", f"unhex({digits}) AS place")
     with scratch_scope(spark):

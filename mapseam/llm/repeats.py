@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapseam.frames import summarise, union_all
 from mapseam.functions.kernels import run_starts, whole_groups
 from mapseam.llm.anchors import Stretches, find_stretches
-from mapseam.llm.documents import texts
+from mapseam.llm.documents import texts, total_order
 from mapseam.llm.ragged import Batches, Ragged, from_binary, offsets_of, ranges, text_groups
 from mapseam.llm.suffix_sort import overlapping, sorted_buckets
 from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
@@ -56,9 +56,7 @@ def remove_repeats(
     """
     if length < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
-    rows = texts(docs).selectExpr(
-        "*", f"coalesce(doc_id, {2**63 - 1}) AS doc", "xxhash64(doc_id, text) AS variant"
-    )
+    rows = texts(docs).selectExpr("*", *total_order("doc_id")).toDF("doc_id", "text", *_TEXT)
     removed = _removed_runs(rows.drop("doc_id"), length, anchor_capacity)
     marked = rows.join(removed, _TEXT, "left").selectExpr(
         "doc_id",
