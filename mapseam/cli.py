@@ -12,6 +12,14 @@ from pyspark.sql import SparkSession
 
 from mapseam.catalogue import all_jobs
 from mapseam.errors import MapseamError
+from mapseam.plans.catalog import snap_tables_in_place
+
+_POSITIONAL = {
+    "data_dir": "the folder with the delivered <table>.parquet, or catalog:<schema>",
+    "output_dir": "the folder in which jobs publish their tables",
+    "schema": "the catalog schema that holds the layers",
+    "layer": "the layer to snap, such as road_edges",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,16 +28,18 @@ def build_parser() -> argparse.ArgumentParser:
         prog="mapseam", description="Quality control and repair of topographic vector layers."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    jobs = all_jobs() | {snap_tables_in_place.__name__: snap_tables_in_place}
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder with the delivered <table>.parquet")
-        command.add_argument("output_dir", help="the folder in which jobs publish their tables")
         command.add_argument("--save-as", help="write the returned rows to this new Parquet folder")
-        for parameter in list(inspect.signature(job).parameters.values())[3:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_option(parameter.default))
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.name in _POSITIONAL:
+                command.add_argument(parameter.name, help=_POSITIONAL[parameter.name])
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, default=parameter.default, **_option(parameter.default))
     return parser
 
 
@@ -58,6 +68,8 @@ def _option(default: object) -> dict[str, object]:
         return {"action": "store_true"}
     if default is None:
         return {}
+    if isinstance(default, dict):
+        return {"nargs": "+", "type": lambda pair: pair.split("=", 1), "metavar": "KEY=VALUE"}
     if default == ():
         return {"nargs": "+"}
     if isinstance(default, tuple):

@@ -15,3 +15,7 @@ class BackupError(MapseamError):
 
 class StorageError(MapseamError):
     """There is nowhere safe to write, or another writer got there first."""
+
+
+class SettlingError(MapseamError):
+    """Repeated snapping moves the same vertices back and forth and would never end."""

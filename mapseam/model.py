@@ -39,6 +39,25 @@ GEOMETRY_TYPE = f"struct<kind:string,srid:int,parts:{PARTS_TYPE}>"
 KEY = ("bigint", "int", "string")
 TEXT = ("string",)
 SHAPE = (GEOMETRY_TYPE,)
+NUMBER = ("bigint", "int")
+
+# Columns that only some jobs read, and so require.
+DESCRIPTIVE_COLUMNS = {"lot_id": NUMBER, "nome": TEXT}
+NAMED_LAYERS = ("roads", "water_axes")
+
+# The inbox of changes to the roads.
+EDIT_COLUMNS = {
+    "edit_id": "bigint",
+    "identificador": "bigint",
+    "edit_kind": "string",
+    "edited_at": "timestamp",
+    "received_at": "timestamp",
+    "editor": "string",
+    ROAD_LEVEL: "string",
+    ROAD_TYPE: "string",
+    "geometria": GEOMETRY_TYPE,
+    "lot_id": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -79,6 +98,9 @@ TABLES = {
             "attrs": ("array<struct<label:string,content:string>>",),
         },
     ),
+    "road_edits": TableSpec(
+        key="edit_id", attributes={name: (kind,) for name, kind in EDIT_COLUMNS.items()}
+    ),
 }
 
 # The layers that are snapped to the contours, in the order of a full run.

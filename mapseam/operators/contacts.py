@@ -29,8 +29,8 @@ def segment_contacts(
     right: DataFrame,
     where: str = "true",
     cell_size: float = CELL_SIZE,
-    even: bool = False,
     within: Region | None = None,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """The points at which a left and a right segment meet, for pairs that satisfy ``where``.
 
@@ -40,15 +40,13 @@ def segment_contacts(
     * ``crosses``: the point is inside both segments, and so was computed and rounded
     * ``runs_along``: the segments share a stretch, of which the point is one end
 
-    A contact may be repeated, so callers aggregate. ``even`` says that the caller has
-    already looked for crowded cells and found none. Only pairs that share a cell
-    ``within`` the given region are tested.
+    A contact may be repeated, so callers aggregate. Only pairs that share a cell
+    ``within`` the given region are tested. ``crowded`` is as for ``cell_join``.
     """
     sides = join_side(left, "a_"), join_side(right, "b_")
     condition = f"{planar.boxes_meet(A, B)} AND ({where})"
-    join = plain_cell_join if even else cell_join
     confined = (side._replace(within=within) for side in sides)
-    return contact_points(join(*confined, condition, cell_size=cell_size))
+    return contact_points(cell_join(*confined, condition, cell_size=cell_size, crowded=crowded))
 
 
 def own_contacts(segments: DataFrame, keys: Sequence[str], where: str = "true") -> DataFrame:

@@ -5,7 +5,9 @@ That is enough for a ray to the east, because crossings with the segments east o
 point's grid column cancel in pairs along the ring, except where the ring enters or
 leaves that region. Of the segments that do so, those in the cell are tested, those
 below it count nothing, and those above it count one each. The last number is the same
-for the whole cell, and its parity is worked out beforehand for each column.
+for the whole cell, and its parity is worked out beforehand for each column. A long run
+of cells with odd parity is listed in coarser blocks, so a polygon costs its perimeter
+and not its area.
 """
 
 from __future__ import annotations
@@ -21,8 +23,11 @@ from mapseam.operators import grid
 from mapseam.operators.contacts import with_cross_products
 from mapseam.operators.shapes import explode_segments
 from mapseam.operators.skew import balanced_join, lookup_join
+from mapseam.sources.scratch import stage_measured
 
 POLYGON_CELL_SIZE = 64.0
+# A run of cells is listed in at most about 2 ** _BLOCK_BITS blocks.
+_BLOCK_BITS = 4
 _EDGE = Segment.named()
 
 
@@ -40,8 +45,15 @@ def points_in_rings(
     for which ``computed`` holds is on a ring if it misses only by its own rounding.
     """
     polygon = [name for name in rings.columns if name not in _EDGE]
-    placed = points.selectExpr("*", f"{grid.cell_of('x', 'y', cell_size)} AS cell")
-    pairs = balanced_join(placed, _ring_cells(rings, polygon, cell_size), ["cell", *on])
+    blocks, shifts = stage_measured(ring_blocks(rings, cell_size), "collect_set(_shift)")
+    placed = points.selectExpr(
+        "*",
+        f"floor(y / {cell_size}D) AS _row",
+        f"explode(array({', '.join(map(str, shifts or [0]))})) AS _shift",
+    )
+    block = grid.cell_key(f"floor(x / {cell_size}D)", "shiftright(_row, _shift)")
+    pairs = balanced_join(placed.selectExpr("*", f"{block} AS cell"), blocks, ["cell", "_shift", *on])
+    pairs = pairs.where("_row BETWEEN _first AND _last")
     sided = with_cross_products(pairs, _side=(_EDGE, Segment("x1", "y1", "x", "y")))
     slack = f"IF({computed}, {planar.rounding_slack('x', 'y')} * {_EDGE.length}, 0D)"
     hit = "((y1 > y) != (y2 > y) AND (_side > 0) = (y2 > y1))"
@@ -54,7 +66,7 @@ def points_in_rings(
             sided,
             list(dict.fromkeys([*points.columns, *polygon])),
             f"bool_or(abs(_side) <= {slack} AND {planar.in_box('x', 'y', _EDGE)}) AS on_boundary",
-            f"sum(int({hit}) + {ends_east} + int(_odd_above)) AS _hits",
+            f"sum(int({hit}) + {ends_east} + int((_row < _upper) IS true)) AS _hits",
         )
         .where("on_boundary OR _hits & 1 = 1")
         .drop("_hits")
@@ -82,18 +94,23 @@ def mask_points(points: DataFrame, masks: DataFrame) -> DataFrame:
     return lookup_join(points, masked, place, "left_anti")
 
 
-def _ring_cells(rings: DataFrame, polygon: Sequence[str], cell_size: float) -> DataFrame:
-    """The cells of each segment, and ``_odd_above`` once for each cell that needs it.
+def ring_blocks(rings: DataFrame, cell_size: float = POLYGON_CELL_SIZE) -> DataFrame:
+    """Each segment with the cells ``_first`` to ``_last`` of a column in which points need it.
 
     The segments that leave a column to the east pair up from the bottom. The lower one
-    of each pair carries the flag to the cells between them.
+    of each pair also goes to the cells below the ``_upper`` one, to count for it. A row's
+    ``cell`` is a block of ``2 ** _shift`` cells in the column.
     """
+    polygon = [name for name in rings.columns if name not in _EDGE]
     size = f"{cell_size}D"
     lowest, highest = grid.row_range(_EDGE, "_column", size)
     columns = ", ".join(grid.column_range(_EDGE, size))
     west, east = (f"floor({x} / {size})" for x in (_EDGE.low("x"), _EDGE.high("x")))
     upward = f"OVER (PARTITION BY {', '.join(polygon)}, _column, _leaves ORDER BY _lowest)"
     opens_pair = f"_leaves AND row_number() {upward} & 1 = 1"
+    shift = f"{_BLOCK_BITS} * int(log2(_upper - _highest) / {_BLOCK_BITS})"
+    own, between = "_lowest, _highest, 0", f"_highest + 1, _upper - 1, {shift}"
+    blocks = "shiftright(_first, _shift), shiftright(_last, _shift)"
     return (
         rings.selectExpr("*", f"explode(sequence({columns})) AS _column")
         .selectExpr(
@@ -103,10 +120,11 @@ def _ring_cells(rings: DataFrame, polygon: Sequence[str], cell_size: float) -> D
             f"{west} <= _column AND {east} > _column AS _leaves",
         )
         .selectExpr("*", f"IF({opens_pair}, lead(_lowest) {upward}, NULL) AS _upper")
-        .selectExpr("*", "explode(sequence(_lowest, greatest(_highest, _upper - 1))) AS _row")
+        .selectExpr("*", f"stack(2, {own}, {between}) AS (_first, _last, _shift)")
+        .where("_first <= _last")
+        .selectExpr("*", f"explode(sequence({blocks})) AS _block")
         .selectExpr(
-            all_but("_column", "_row", "_lowest", "_highest", "_leaves", "_upper"),
-            f"{grid.cell_key('_column', '_row')} AS cell",
-            "coalesce(_row < _upper, false) AS _odd_above",
+            all_but("_column", "_block", "_lowest", "_highest", "_leaves"),
+            f"{grid.cell_key('_column', '_block')} AS cell",
         )
     )

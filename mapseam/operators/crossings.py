@@ -3,20 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import all_but, summarise
+from mapseam.frames import all_but, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
-from mapseam.operators.contacts import segment_contacts
+from mapseam.operators import grid
+from mapseam.operators.contacts import A, B, contact_points, join_side, segment_contacts
 from mapseam.operators.grid import CELL_SIZE, Region, Shapes, plain_cell_join
 from mapseam.operators.shapes import explode_segments, explode_vertices, plain_segments
+from mapseam.operators.skew import lookup_join
+from mapseam.sources.scratch import stage_exceptions
 
 _SEGMENT = Segment.named()
 
 
+class DistinctContours(NamedTuple):
+    """The contours with one row standing for all exact copies, for reports that only count."""
+
+    rows: DataFrame
+    # ``cdn_identificador, copies`` for the rows that stand for more than themselves.
+    piles: DataFrame
+
+    @classmethod
+    def of(cls, contours: DataFrame) -> DistinctContours:
+        """Keep the lowest key of each geometry. Only digests are shuffled to find them."""
+        digest = "sha2(to_json(geometria.parts), 256) AS shape"
+        shapes = contour_heights(contours).selectExpr("identificador", digest)
+        firsts = ("min(identificador) AS cdn_identificador", "count(*) AS copies")
+        piles = stage_exceptions(summarise(shapes, ["shape"], *firsts).where("copies > 1"))
+        spare = shapes.join(piles, "shape").where("identificador != cdn_identificador")
+        spare = stage_exceptions(spare.select("identificador"))
+        return cls(contours.join(spare, "identificador", "left_anti"), piles.drop("shape"))
+
+    def weighted(self, crossings: DataFrame) -> DataFrame:
+        """Crossings with ``rows``, each with the number of ``copies`` that it stands for."""
+        counted = lookup_join(crossings, self.piles, ["cdn_identificador"], "left")
+        return counted.fillna({"copies": 1})
+
+
 def contour_heights(contours: DataFrame) -> DataFrame:
     """``identificador, height, geometria`` of the contours that have a height."""
     height = geo.height("geometria")
@@ -44,7 +72,7 @@ def crossing_points(
     height ``z``, and ``computed``, which is false where the point is a stored vertex.
     The search can be confined ``within`` a region, and then shuffles nothing from outside.
     """
-    segments, levels = plain_segments(features, *keys), contour_segments(contours)
+    segments, levels = _segments_within(features, contours, keys, within)
     contacts = segment_contacts(segments, levels, cell_size=cell_size, within=within)
     named = contacts.selectExpr(
         *(f"a_{key} AS {key}" for key in keys),
@@ -58,6 +86,50 @@ def crossing_points(
     return within.points(points) if within else points
 
 
+def crossing_places(
+    features: DataFrame,
+    contours: DataFrame,
+    keys: Sequence[str] = ("identificador",),
+    cell_size: float = CELL_SIZE,
+    within: Region | None = None,
+) -> DataFrame:
+    """The ``crossing_points`` of each feature and of each contour, without saying which met which.
+
+    Returns ``keys, is_contour, x, y, computed`` and the lowest height ``z`` there. A
+    contour has only the first key. Copies are never paired with copies: in crowded cells
+    one segment stands for all that are equal to it, and hands its contacts to each.
+    """
+    segments = _segments_within(features, contours, keys, within)
+    sides = [join_side(*side)._replace(within=within) for side in zip(segments, ("a_", "b_"))]
+    lines, levels = grid.part_covers(sides, cell_size)
+    feature, meet = [f"a_{key}" for key in keys], planar.boxes_meet(A, B)
+    where = levels.crowded.drop("b_identificador", "b_height").columns
+    stand_ins = (
+        lines._replace(crowded=lines.crowded.drop(*feature).distinct()),
+        levels._replace(crowded=summarise(levels.crowded, where, "min(b_height) AS b_height")),
+    )
+    shared = stage_exceptions(contact_points(grid.crowded_pairs(*stand_ins, meet)))
+    piled_lines = lines.crowded.select(*A, *feature).distinct().hint("merge")
+    piled_levels = levels.crowded.select(*B, "b_identificador", "b_height").distinct().hint("merge")
+
+    def owned(contacts: DataFrame, *owners: str) -> DataFrame:
+        each = f"stack({len(owners)}, {', '.join(owners)}) AS ({', '.join(keys)}, is_contour)"
+        return contacts.selectExpr(each, "x", "y", "b_height", "crosses")
+
+    by_feature = ", ".join([*feature, "false"])
+    by_contour = ", ".join(["b_identificador", *["NULL"] * (len(keys) - 1), "true"])
+    contacts = union_all(
+        [
+            owned(contact_points(grid.quiet_pairs(lines, levels, meet)), by_feature, by_contour),
+            owned(shared.join(piled_lines, list(A)), by_feature),
+            owned(shared.drop("b_height").join(piled_levels, list(B)), by_contour),
+        ]
+    )
+    totals = ("min(b_height) AS z", "bool_and(crosses) AS computed")
+    places = summarise(contacts, [*keys, "is_contour", "x", "y"], *totals)
+    return within.points(places) if within else places
+
+
 def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each point with every segment by which its own line passes it.
 
@@ -91,14 +163,22 @@ def height_errors(
     )
 
 
+def every_height_error(
+    lines: DataFrame, contours: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """``keys, carry, error`` of all ``height_errors``, worked out once for copies of a contour."""
+    distinct = DistinctContours.of(contours)
+    errors = distinct.weighted(height_errors(lines, distinct.rows, keys, carry))
+    return errors.selectExpr(*keys, *carry, "explode(array_repeat(error, int(copies))) AS error")
+
+
 def path_profiles(lines: DataFrame, contours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The vertices and contour crossings of each path, each at its ``station`` along it.
 
     Returns ``keys, part, station``, ``pos`` for a vertex and ``height`` for a crossing.
     A crossing stands at the path's first visit, with the lowest height that meets there.
     """
-    crossings = crossing_points(lines, contours, keys)
-    places = summarise(crossings, [*keys, "x", "y"], "min(z) AS z")
+    places = crossing_places(lines, contours, keys).where("NOT is_contour")
     path = [*keys, "part"]
     segments = explode_segments(lines.select(*keys, "geometria"))
     first_visits = summarise(
@@ -157,3 +237,11 @@ def with_nearest_vertices(
         "min(IF(owner = 'contours', NULL, gap)) AS feature_gap",
         "min(IF(owner = 'contours', gap, NULL)) AS contour_gap",
     )
+
+
+def _segments_within(
+    features: DataFrame, contours: DataFrame, keys: Sequence[str], region: Region | None
+) -> tuple[DataFrame, DataFrame]:
+    if region:
+        features, contours = region.features(features), region.features(contours)
+    return plain_segments(features, *keys), contour_segments(contours)

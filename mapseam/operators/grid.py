@@ -1,9 +1,9 @@
 """Spatial joins as equi-joins on square grid cells.
 
 A segment is sent only to the cells that it passes through, so a long diagonal costs
-its length and not its box. Before a join, a sample of both sides finds the crowded
-cells. Where the crowd is fine detail, the cell is divided; where it is a pile of
-shapes that no finer grid can separate, the join is salted.
+its length and not its box. Before a join, a sample of both sides finds the cells that
+too many shapes pass through. Where the crowd is fine detail, the cell is divided; where
+it is a pile or a hub that no finer grid can separate, the join is salted.
 """
 
 from __future__ import annotations
@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapseam.frames import all_but
+from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
-from mapseam.operators.skew import balanced_join, find_crowds
+from mapseam.operators.skew import balanced_join, find_crowds, sample_of
 from mapseam.sources.scratch import stage
 
 # About two segments long in topographic data, in metres.
 CELL_SIZE = 32.0
 # A block of a region is 2 ** 3 cells across.
 _BLOCK_BITS = 3
-_MAX_DIVISIONS = 256
+# Whole features are matched to a region on grids of 2 ** 4, 2 ** 6, ... cells.
+_ZONE_BITS = range(4, 34, 2)
+# No cell is divided more finely than this; what is still crowded then is salted.
+_FINEST_DIVISION = 256
 # Share of a cell by which every cover is widened, far above any rounding error.
 _SAFETY_MARGIN = 1e-6
 
@@ -36,12 +40,43 @@ class Region(NamedTuple):
     """
 
     blocks: DataFrame
+    # The squares of each coarser grid in which a box of that size may start and reach the region.
+    zones: DataFrame
 
     @classmethod
     def around(cls, segments: DataFrame, reach: float = 0.0) -> Region:
         """A region that holds everything within reach of some segments."""
-        cells = _cover(Shapes(segments, reach=reach), CELL_SIZE)
-        return cls(stage(cells.selectExpr(_block("_column", "_row")).distinct()))
+        return cls.of_cells(_cover(Shapes(segments, reach=reach), CELL_SIZE), "_column", "_row")
+
+    @classmethod
+    def of_cells(cls, rows: DataFrame, column: str, row: str) -> Region:
+        """The blocks that hold the cells at these grid indexes."""
+        corners = rows.selectExpr(*(f"({n}) & {-(1 << _BLOCK_BITS)}" for n in (column, row)))
+        squares = [
+            f"struct({_BLOCK_BITS}, {_square('x', 'y', _BLOCK_BITS)})",
+            *(
+                f"struct({bits}, {_square('x', 'y', bits)} - {before}L)"
+                for bits in _ZONE_BITS
+                for before in (0, 1, 2**32, 2**32 + 1)
+            ),
+        ]
+        listed = f"inline(array({', '.join(squares)})) AS (_bits, _square)"
+        table = stage(corners.toDF("x", "y").distinct().selectExpr(listed).distinct())
+        return cls(table.where(f"_bits = {_BLOCK_BITS}"), table.where(f"_bits > {_BLOCK_BITS}"))
+
+    def features(self, layer: DataFrame) -> DataFrame:
+        """The rows whose box may reach into the region, found without taking them apart."""
+        # The margin allows for any tolerance or rounding.
+        west, south = (f"floor((_box.{axis}min - 1) / {CELL_SIZE}D)" for axis in "xy")
+        across = f"(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin) + 2) / {CELL_SIZE}D"
+        bits = f"int(greatest(2 * ceil(log2({across}) / 2), {_ZONE_BITS[0]}))"
+        return (
+            layer.selectExpr("*", f"explode(array(struct({', '.join(geo.bounds('geometria'))}))) _box")
+            .selectExpr("*", f"{bits} AS _bits")
+            .selectExpr("*", f"{_square(west, south, '_bits')} AS _square")
+            .join(self.zones, ["_square", "_bits"], "left_semi")
+            .drop("_box", "_bits", "_square")
+        )
 
     def points(self, points: DataFrame) -> DataFrame:
         """The points in the region."""
@@ -49,8 +84,8 @@ class Region(NamedTuple):
 
     def keep(self, rows: DataFrame, column: str, row: str) -> DataFrame:
         """The rows for which the cell at these grid indexes is in the region."""
-        placed = rows.selectExpr("*", _block(column, row))
-        return placed.join(self.blocks, "_block", "left_semi").drop("_block")
+        placed = rows.selectExpr("*", f"{_square(column, row, _BLOCK_BITS)} AS _square")
+        return placed.join(self.blocks, "_square", "left_semi").drop("_square")
 
 
 class Shapes(NamedTuple):
@@ -66,27 +101,54 @@ class Shapes(NamedTuple):
         return self.segment.is_point and not self.reach
 
 
+class Cover(NamedTuple):
+    """One side's rows, once for each ``cell`` they reach, parted by whether that is crowded."""
+
+    shapes: Shapes
+    cell_size: float
+    quiet: DataFrame
+    crowded: DataFrame
+
+
 def cell_join(
     left: Shapes,
     right: Shapes,
     condition: str,
     on: Sequence[str] = (),
     cell_size: float = CELL_SIZE,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """The pairs that share a cell, agree in the ``on`` columns and meet the condition.
 
     Every pair within reach appears: exactly once if one side is points without a
-    reach, and otherwise once per shared cell.
+    reach, and otherwise once per shared cell. A caller who has the ``crowded_cells``
+    already can pass them.
     """
-    crowded = crowded_cells([left, right], cell_size)
-    if crowded is None:
-        return plain_cell_join(left, right, condition, on, cell_size=cell_size)
-    # A power of two that leaves room in each part for a typical shape of either side.
-    least_size = max(2 * left.reach, 2 * right.reach, cell_size / _MAX_DIVISIONS)
-    halvings = f"floor(log2({cell_size}D / greatest(extent_0, extent_1, {least_size}D)))"
-    divisions = crowded.selectExpr("cell", f"shiftleft(1, int(greatest({halvings}, 0))) AS _ways")
-    sides = (_divided_cover(side, divisions, cell_size) for side in (left, right))
-    return balanced_join(*sides, ["cell", *on]).where(condition).drop("cell")
+    sides = part_covers([left, right], cell_size, crowded)
+    return quiet_pairs(*sides, condition, on).unionByName(crowded_pairs(*sides, condition, on))
+
+
+def part_covers(
+    sides: Sequence[Shapes], cell_size: float = CELL_SIZE, crowded: DataFrame | None = None
+) -> list[Cover]:
+    """The cover of each side, parted by the cells that are crowded on any of them."""
+    crowded = crowded_cells(sides, cell_size) if crowded is None else crowded
+    covers = (_cover(side, cell_size) for side in sides)
+    return [
+        Cover(side, cell_size, rows.join(crowded, "cell", "left_anti"), rows.join(crowded, "cell"))
+        for side, rows in zip(sides, covers)
+    ]
+
+
+def quiet_pairs(left: Cover, right: Cover, condition: str, on: Sequence[str] = ()) -> DataFrame:
+    """The part of ``cell_join`` that lies outside the crowded cells."""
+    return _merge_join(left.quiet, right.quiet, condition, on, "inner").drop("cell")
+
+
+def crowded_pairs(left: Cover, right: Cover, condition: str, on: Sequence[str] = ()) -> DataFrame:
+    """The part of ``cell_join`` that lies in the crowded cells, spread over many tasks."""
+    pairs = balanced_join(_divided(left), _divided(right), ["cell", *on])
+    return pairs.where(condition).drop("cell")
 
 
 def plain_cell_join(
@@ -99,40 +161,20 @@ def plain_cell_join(
 ) -> DataFrame:
     """``cell_join`` where nothing can pile up, as when ``on`` names a single feature.
 
-    It is a sort-merge join: that spills, and exploded rows are far more numerous than
-    the estimate by which Spark would broadcast them.
+    The pairs keep their ``cell``, and are partitioned by it and the ``on`` columns.
     """
-    a, b = (_cover(side, cell_size).drop("_column", "_row") for side in (left, right))
-    renamed = {key: f"_right_{key}" for key in ("cell", *on)}
-    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    b = b.withColumnsRenamed(renamed).hint("merge")
-    return a.join(b, F.expr(f"{same_key} AND ({condition})"), how).drop("cell", *renamed.values())
+    return _merge_join(_cover(left, cell_size), _cover(right, cell_size), condition, on, how)
 
 
-def crowded_cells(sides: Sequence[Shapes], cell_size: float = CELL_SIZE) -> DataFrame | None:
-    """``find_crowds`` for the cells in which shapes start, with the shapes' mean extents."""
-    starts = [
-        rows.selectExpr("*", f"{cell_of(segment.x1, segment.y1, cell_size)} AS cell")
-        for rows, segment, *_ in sides
-    ]
+def crowded_cells(sides: Sequence[Shapes], cell_size: float = CELL_SIZE) -> DataFrame:
+    """Each ``cell`` that too many shapes reach, and the ``_ways`` to divide it on both axes."""
+    samples = [_cover(side._replace(rows=sample_of(side.rows)), cell_size) for side in sides]
     extents = [f"greatest(abs({side.segment.dx}), abs({side.segment.dy}))" for side in sides]
-    return find_crowds(starts, ["cell"], extents)
-
-
-def is_even(segment_tables: Sequence[DataFrame], cell_size: float = CELL_SIZE) -> bool:
-    """Whether no cell is crowded with the segments of any of these tables."""
-    return crowded_cells([Shapes(segments) for segments in segment_tables], cell_size) is None
-
-
-def part_crowd(
-    segments: DataFrame, crowded: DataFrame, cell_size: float = CELL_SIZE
-) -> tuple[DataFrame, DataFrame]:
-    """The segments that start outside the ``crowded_cells``, and those that start inside."""
-    starts_there = F.expr(f"{cell_of('x1', 'y1', cell_size)} = cell")
-    outside, inside = (
-        segments.join(F.broadcast(crowded), starts_there, how) for how in ("left_anti", "left_semi")
-    )
-    return outside, inside
+    # A power of two that leaves room in each part for a typical shape of any side.
+    least = max(cell_size / _FINEST_DIVISION, *(2 * side.reach for side in sides))
+    typical = f"greatest({least}D, {', '.join(f'extent_{n}' for n in range(len(sides)))})"
+    ways = f"shiftleft(1, int(greatest(floor(log2({cell_size}D / {typical})), 0))) AS _ways"
+    return find_crowds(samples, ["cell"], extents).selectExpr("cell", ways)
 
 
 def cover(segments: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -145,6 +187,11 @@ def cell_key(column: str, row: str) -> str:
     return f"(shiftleft({column}, 32) + {row})"
 
 
+def cell_indexes(key: str) -> tuple[str, str]:
+    """The column and the row in a ``cell_key``."""
+    return f"shiftright({key} + {2**31}, 32)", f"shiftright(shiftleft({key}, 32), 32)"
+
+
 def cell_of(x: str, y: str, cell_size: float = CELL_SIZE) -> str:
     """The key of the one cell that holds a point."""
     return cell_key(f"floor({x} / {cell_size}D)", f"floor({y} / {cell_size}D)")
@@ -175,8 +222,18 @@ def row_range(segment: Segment, column: str, size: str, reach: float = 0.0) -> t
     return f"floor(({low} - {pad}) / {size})", f"floor(({high} + {pad}) / {size})"
 
 
-def _block(column: str, row: str) -> str:
-    return f"{cell_key(*(f'shiftright({n}, {_BLOCK_BITS})' for n in (column, row)))} AS _block"
+def _square(column: str, row: str, bits: int | str) -> str:
+    return cell_key(f"shiftright({column}, {bits})", f"shiftright({row}, {bits})")
+
+
+def _merge_join(a: DataFrame, b: DataFrame, condition: str, on: Sequence[str], how: str) -> DataFrame:
+    """A sort-merge join of two covers. That spills, and exploded rows are far more numerous
+    than the estimate by which Spark would broadcast them."""
+    renamed = {key: f"_right_{key}" for key in ("cell", *on)}
+    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    b = b.drop("_column", "_row").withColumnsRenamed(renamed).hint("merge")
+    pairs = a.drop("_column", "_row").join(b, F.expr(f"{same_key} AND ({condition})"), how)
+    return pairs.drop(*renamed.values())
 
 
 def _padding(size: str, reach: float) -> str:
@@ -199,11 +256,10 @@ def _cover(shapes: Shapes, cell_size: float) -> DataFrame:
     return cells.selectExpr("*", f"{cell_key('_column', '_row')} AS cell")
 
 
-def _divided_cover(shapes: Shapes, divisions: DataFrame, cell_size: float) -> DataFrame:
-    """The cover on a grid in which each listed cell is divided ``_ways`` ways on both axes."""
-    segment, reach = shapes.segment, shapes.reach
-    ways = "coalesce(_ways, 1)"
-    size = f"({cell_size}D / {ways})"
+def _divided(side: Cover) -> DataFrame:
+    """The crowded part of a cover, on a grid in which each cell is divided ``_ways`` ways."""
+    shapes, ways = side.shapes, "_ways"
+    segment, reach, size = shapes.segment, shapes.reach, f"({side.cell_size}D / {ways})"
 
     def within(parent: str, indexes: tuple[str, str]) -> str:
         first, last = f"{parent} * {ways}", f"({parent} + 1) * {ways} - 1"
@@ -216,9 +272,7 @@ def _divided_cover(shapes: Shapes, divisions: DataFrame, cell_size: float) -> Da
         column = within("_column", column_range(segment, size, reach))
         row = within("_row", row_range(segment, "_subcolumn", size, reach))
     return (
-        _cover(shapes, cell_size)
-        .join(F.broadcast(divisions), "cell", "left")
-        .selectExpr("*", f"{column} AS _subcolumn")
+        side.crowded.selectExpr("*", f"{column} AS _subcolumn")
         .selectExpr("*", f"{row} AS _subrow")
         .selectExpr(
             all_but("cell", "_column", "_row", "_ways", "_subcolumn", "_subrow"),

@@ -57,6 +57,15 @@ def snap_water_areas(
     return snap_to_contours(areas, contours, masks=culverts(structures), tolerance=tolerance)
 
 
+SNAPPERS = {
+    "roads": snap_roads,
+    "road_edges": snap_road_edges,
+    "breaklines": snap_breaklines,
+    "water_axes": snap_water_axes,
+    "water_areas": snap_water_areas,
+}
+
+
 def ground_roads(roads: DataFrame) -> DataFrame:
     """The centrelines at ground level."""
     return at_ground_level(roads, ROAD_LEVEL)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapseam.frames import all_but, summarise, union_all
+from mapseam.frames import all_but, side_by_side, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.functions.text import quoted
@@ -20,10 +22,13 @@ from mapseam.model import MM_PER_METRE, TABLES, TableSpec
 from mapseam.operators import grid
 from mapseam.operators.contacts import A, B, segment_contacts
 from mapseam.operators.shapes import ascending, explode_paths, explode_segments, path_segments
-from mapseam.operators.skew import lookup_join
-from mapseam.sources.scratch import stage
+from mapseam.operators.skew import find_crowds, sample_of
+from mapseam.sources.scratch import stage_exceptions
 
 UNITS_PER_STEP = 10**8
+# The nodes in a square of this size, in metres, are worked on together, unless the square
+# holds more segments than this many join keys may.
+_TILE_SIZE, _TILE_CAPACITIES = 2048, 64
 _SEGMENTS_PER_CHAIN = 64
 _SEGMENT = Segment.named()
 _PARENT = Segment.named("parent_")
@@ -42,18 +47,28 @@ class Network:
     """
 
     chains: DataFrame
-    owners: DataFrame | None
+    owners: DataFrame
     units_per_metre: int
-
-    @property
-    def is_even(self) -> bool:
-        """Whether no place was found to be crowded."""
-        return self.owners is None
+    # ``band, column, load_0`` for the tiles that are too much for one task.
+    busy_tiles: DataFrame
+
+    def tiled(self, nodes: DataFrame) -> DataFrame:
+        """Rows at nodes ``x, y`` with a ``band``, partitioned so that neighbours mostly meet.
+
+        A busy tile is divided into as many squares as its load asks for.
+        """
+        size = _TILE_SIZE * self.units_per_metre
+        square = f"{size} DIV coalesce(ceil(2 * sqrt(load_0)), 1)"
+        return (
+            nodes.selectExpr("*", *_tile_of("x", "y", size))
+            .join(self.busy_tiles, ["band", "column"], "left")
+            .selectExpr(*nodes.columns, *_tile_of("x", "y", f"({square})"))
+            .repartition("band", "column")
+            .drop("column")
+        )
 
     def with_owners(self, chains: DataFrame) -> DataFrame:
         """Rows that stem from ``self.chains``, once for each line that covers them."""
-        if self.is_even:
-            return chains
         piled = chains.drop(*self.owners.drop(*_PARENT).columns).join(self.owners, list(_PARENT))
         return chains.where(f"{_PARENT.x1} IS NULL").unionByName(piled)
 
@@ -107,16 +122,21 @@ def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network
     The columns other than ``geometria`` must tell the lines apart.
     """
     cell_size = grid.CELL_SIZE * steps_per_metre
-    crowded = grid.crowded_cells([grid.Shapes(grid_segments(lines, steps_per_metre))], cell_size)
-    paths, owners = rounded_paths(lines, steps_per_metre), None
-    if crowded is not None:
-        paths, owners = _without_piles(paths, crowded, cell_size)
+    segments = grid_segments(lines, steps_per_metre)
+    tile = _tile_of("bigint(x1)", "bigint(y1)", _TILE_SIZE * steps_per_metre)
+    tiles = sample_of(segments).selectExpr(*tile)
+    surveys = [
+        partial(grid.crowded_cells, [grid.Shapes(segments)], cell_size),
+        partial(find_crowds, [tiles], tiles.columns, capacities=_TILE_CAPACITIES),
+    ]
+    crowded, busy_tiles = side_by_side(lines.sparkSession, surveys)
+    paths, owners = _without_piles(rounded_paths(lines, steps_per_metre), crowded, cell_size)
     keys = paths.drop("path").columns
-    cuts = _cuts(paths, keys, steps_per_metre, even=crowded is None).hint("merge")
-    # With piles, some key columns are null and must still match.
-    join = DataFrame.join if owners is None else lookup_join
-    chains = _chains(join(paths, cuts, keys, "left"))
-    return Network(chains, owners, steps_per_metre * UNITS_PER_STEP)
+    # A path is known either by its line or by its parent segment; the other keys are null.
+    same_path = F.expr(" AND ".join(f"{key} <=> a_{key}" for key in keys))
+    cut = paths.join(_cuts(paths, keys, cell_size, crowded).hint("merge"), same_path, "left")
+    chains = _chains(cut.select(*paths.columns, "cuts"))
+    return Network(chains, owners, steps_per_metre * UNITS_PER_STEP, busy_tiles)
 
 
 def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
@@ -129,19 +149,23 @@ def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE)
     return _as_nodes(contacts.where(_INSIDE))
 
 
+def _tile_of(x: str, y: str, size: int | str) -> tuple[str, str]:
+    return f"{y} DIV {size} AS band", f"{x} DIV {size} AS column"
+
+
 def _without_piles(
     paths: DataFrame, crowded: DataFrame, cell_size: float
 ) -> tuple[DataFrame, DataFrame]:
     """The paths, with those in crowded cells reduced to distinct segments, and their owners."""
     keys = paths.drop("path").columns
-    _, in_crowd = grid.part_crowd(path_segments(paths), crowded, cell_size)
-    piled = stage(in_crowd.select(*keys).distinct())
+    in_crowd = grid.cover(path_segments(paths), cell_size).join(crowded, "cell", "left_semi")
+    piled = stage_exceptions(in_crowd.select(*keys).distinct())
     segments = ascending(path_segments(paths.join(piled, keys, "left_semi")))
-    owners = stage(segments.selectExpr(*_SEGMENT.columns("parent_"), *keys))
+    owners = stage_exceptions(segments.selectExpr(*_SEGMENT.columns("parent_"), *keys))
     ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
     stand_ins = owners.select(*_PARENT).distinct().selectExpr("*", ends)
     others = paths.join(piled, keys, "left_anti")
-    return stage(others.unionByName(stand_ins, allowMissingColumns=True)), owners
+    return others.unionByName(stand_ins, allowMissingColumns=True), owners
 
 
 def _as_nodes(contacts: DataFrame) -> DataFrame:
@@ -164,8 +188,8 @@ def _as_nodes(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(paths: DataFrame, keys: Sequence[str], steps_per_metre: int, even: bool) -> DataFrame:
-    """For each path that anything meets between its ends, the set of those ``cuts``.
+def _cuts(paths: DataFrame, keys: Sequence[str], cell_size: float, crowded: DataFrame) -> DataFrame:
+    """For each path ``a_`` that anything meets between its ends, the set of those ``cuts``.
 
     A cut is a node ``x, y`` at the start of the segment ``pos`` or inside it. The other
     segment is known only by a ``token``, which is enough to recognise the one before.
@@ -179,14 +203,14 @@ def _cuts(paths: DataFrame, keys: Sequence[str], steps_per_metre: int, even: boo
         segments.selectExpr("*", "IF(x1 = x2, y1 < y2, x1 < x2) AS ascends"),
         segments.selectExpr(*_SEGMENT, f"{token('', 'pos')} AS token"),
         f"b_token != {token('a_', 'a_pos')}",
-        grid.CELL_SIZE * steps_per_metre,
-        even,
+        cell_size,
+        crowded=crowded,
     )
     at_start = f"{_AT_LESSER_END} = a_ascends AND a_pos > 0"
     merely_follows = f"b_token = {token('a_', 'a_pos - 1')} AND NOT runs_along"
     nodes = _as_nodes(contacts.where(f"({_INSIDE}) OR ({at_start} AND NOT ({merely_follows}))"))
-    cuts = "collect_set(struct(a_pos AS pos, x, y))"
-    return summarise(nodes, [f"a_{key}" for key in keys], cuts).toDF(*keys, "cuts")
+    cuts = "collect_set(struct(a_pos AS pos, x, y)) AS cuts"
+    return summarise(nodes, [f"a_{key}" for key in keys], cuts)
 
 
 def _chains(paths: DataFrame) -> DataFrame:

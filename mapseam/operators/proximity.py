@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mapseam.frames import summarise, with_prefix
+from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
 from mapseam.operators.contacts import A, B, join_side
 from mapseam.operators.grid import CELL_SIZE, Shapes, cell_join
 from mapseam.operators.shapes import explode_paths, path_segments
+from mapseam.operators.skew import balanced_join
+from mapseam.sources.scratch import stage
 
 _SHORTEST_RUN = 16
 
@@ -63,34 +66,44 @@ def distances_beyond(
 ) -> DataFrame:
     """The pairs ``a_identificador, b_identificador`` more than ``limit`` apart, with ``distance``.
 
-    Lines are divided into runs of about the square root of their size. The boxes of two
-    runs bound their distance from below and their ends from above, which settles most
-    pairs and leaves few runs of the rest to be compared segment by segment.
+    Lines are divided into runs of about the square root of their size. Boxes bound a
+    distance from below and ends from above. The right line as a whole first rules out
+    most pairs and most runs of the left one, before anything is multiplied; then its
+    own runs do, and the few that remain are compared segment by segment. A left line
+    that is in very many pairs is spread over many tasks.
     """
     pair = ["a_identificador", "b_identificador"]
-    a, b = with_prefix(_runs(left), "a_"), with_prefix(_runs(right), "b_")
-    gaps = (f"greatest(a_{v}min - b_{v}max, b_{v}min - a_{v}max, 0D)" for v in "xy")
-    ends = (f"hypot(a_{e}.x - b_first.x, a_{e}.y - b_first.y)" for e in ("first", "last"))
-    contenders = (
-        pairs.join(a.drop("a_path"), pair[0])
+    a, b = stage(with_prefix(_runs(left), "a_")), stage(with_prefix(_runs(right), "b_"))
+
+    def at_least(run: str) -> str:
+        gaps = (f"greatest({run}a_{v}min - b_{v}max, b_{v}min - {run}a_{v}max, 0D)" for v in "xy")
+        return f"hypot({', '.join(gaps)})"
+
+    def at_most(run: str) -> str:
+        ends = (f"{run}a_{end}" for end in ("first", "last"))
+        return f"least({', '.join(f'hypot({e}.x - b_first.x, {e}.y - b_first.y)' for e in ends)})"
+
+    outline = a.drop("a_identificador", "a_path").columns
+    outlines = stage(summarise(a, pair[:1], f"collect_list(struct({', '.join(outline)})) AS runs"))
+    box = (f"{end}(b_{v}{end}) AS b_{v}{end}" for v in "xy" for end in ("min", "max"))
+    boxed = stage(pairs.join(summarise(b, pair[1:], "min(b_first) AS b_first", *box), pair[1]))
+    near = f"IF(_most > {limit}D, filter(runs, run -> {at_least('run.')} <= _most), NULL)"
+    near = geo.let("_most", f"array_min(transform(runs, run -> {at_most('run.')}))", near)
+    contenders = stage(
+        balanced_join(boxed, outlines, pair[:1], right_is_unique=True)
+        .selectExpr(*pair, f"inline({near})")
         .join(b.drop("b_path"), pair[1])
-        .selectExpr(
-            *pair,
-            "a_run",
-            "b_run",
-            f"hypot({', '.join(gaps)}) AS at_least",
-            f"min(least({', '.join(ends)})) OVER (PARTITION BY {', '.join(pair)}) AS at_most",
-        )
-        .where(f"at_most > {limit}D AND at_least <= at_most")
+        .selectExpr("*", f"min({at_most('')}) OVER (PARTITION BY {', '.join(pair)}) AS at_most")
+        .where(f"at_most > {limit}D AND {at_least('')} <= at_most")
+        .select(*pair, "a_run", "b_run")
+        .join(b.select("b_identificador", "b_run", "b_path"), ["b_identificador", "b_run"])
     )
-    for prefix, layer in (("a_", left), ("b_", right)):
-        runs = _runs(layer).selectExpr(
-            f"identificador AS {prefix}identificador", f"run AS {prefix}run", "path"
-        )
-        segments = path_segments(contenders.join(runs, runs.columns[:2]))
-        contenders = segments.selectExpr(*contenders.columns, *Segment.named().columns(prefix))
+    paths = a.selectExpr("a_identificador", "a_run", "a_path AS path")
+    met = path_segments(balanced_join(contenders, paths, paths.columns[:2], right_is_unique=True))
+    met = path_segments(met.selectExpr(*pair, *Segment.named().columns("a_"), "b_path AS path"))
+    met = met.selectExpr(*pair, *A, *Segment.named().columns("b_"))
     least = f"min({planar.distance_between_segments(A, B)}) AS distance"
-    return summarise(contenders, pair, least).where(f"distance > {limit}D")
+    return summarise(met, pair, least).where(f"distance > {limit}D")
 
 
 def _runs(lines: DataFrame) -> DataFrame:

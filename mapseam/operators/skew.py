@@ -2,8 +2,8 @@
 
 Adaptive execution splits a partition by its bytes, which suits a lookup. With many rows
 on both sides, a key costs their product long before it is large, so such keys are found
-in a sample and salted. That only moves work between tasks: the result is the same
-whatever the sample says.
+in a sample and salted. That only moves work between tasks: the plan and the result are the
+same whatever the sample says, and a table of no crowded keys simply has no effect.
 """
 
 from __future__ import annotations
@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapseam.frames import all_but, identifier, summarise, union_all
+from mapseam.sources.scratch import stage_exceptions
 
 # Rows of one side that a single join key may hold before it counts as crowded.
 KEY_CAPACITY = 2048
 SAMPLE_RATE = 1 / 32
-# The list of crowded keys is broadcast, so it is cut off here, at a few megabytes.
-# Keys beyond the most crowded ones are joined unsalted.
-MAX_CROWDED_KEYS = 200_000
-_MAX_BLOCKS = 4096
 
 
 def lookup_join(
@@ -50,43 +47,50 @@ def balanced_join(
     The rows of such a key are dealt into blocks, and each block of one side meets each
     block of the other under a key of its own. A right side with unique keys is not sampled.
     """
-    crowded = find_crowds([left, right.limit(0) if right_is_unique else right], keys)
-    if crowded is None:
-        return left.join(right.hint("merge"), list(keys))
-    counts = (f"least(1 + int(rows_{n} / {KEY_CAPACITY}), {_MAX_BLOCKS})" for n in (0, 1))
-    blocks = crowded.selectExpr(*keys, *counts).toDF(*keys, "_blocks_0", "_blocks_1")
+    keys = list(keys)
+    crowded = find_crowds([sample_of(left), sample_of(right.where(F.lit(not right_is_unique)))], keys)
+    blocks = crowded.selectExpr(*keys, *(f"int(load_{n}) + 1 AS _blocks_{n}" for n in (0, 1)))
 
     def deal(rows: DataFrame, own: int) -> DataFrame:
         row_hash = f"xxhash64({', '.join(map(identifier, rows.columns))})"
-        return rows.join(F.broadcast(blocks), list(keys), "left").selectExpr(
+        return rows.join(blocks, keys).selectExpr(
             all_but("_blocks_0", "_blocks_1"),
-            f"int(pmod({row_hash}, coalesce(_blocks_{own}, 1))) AS _block_{own}",
-            f"explode(sequence(0, coalesce(_blocks_{1 - own}, 1) - 1)) AS _block_{1 - own}",
+            f"int(pmod({row_hash}, _blocks_{own})) AS _block_{own}",
+            f"explode(sequence(0, _blocks_{1 - own} - 1)) AS _block_{1 - own}",
         )
 
-    joined = deal(left, 0).join(deal(right, 1).hint("merge"), [*keys, "_block_0", "_block_1"])
-    return joined.drop("_block_0", "_block_1")
+    quiet_left, quiet_right = (rows.join(crowded, keys, "left_anti") for rows in (left, right))
+    salted = deal(left, 0).join(deal(right, 1).hint("merge"), [*keys, "_block_0", "_block_1"])
+    plain = quiet_left.join(quiet_right.hint("merge"), keys)
+    return plain.unionByName(salted.drop("_block_0", "_block_1"))
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The share of a table in which ``find_crowds`` looks."""
+    return rows.sample(SAMPLE_RATE, seed=0)
 
 
 def find_crowds(
-    sides: Sequence[DataFrame], keys: Sequence[str], extents: Sequence[str] | None = None
-) -> DataFrame | None:
-    """The keys with too many rows on some side, estimated from a sample; None if there are none.
+    samples: Sequence[DataFrame],
+    keys: Sequence[str],
+    extents: Sequence[str] | None = None,
+    capacities: int = 1,
+) -> DataFrame:
+    """A staged table of all keys that fill more than so many ``capacities`` on some side.
 
-    Side n gives the columns ``rows_n`` and ``extent_n``, the mean of its ``extents`` entry.
+    Side n gives ``load_n``, how many times it fills them, and ``extent_n``, the mean of
+    its ``extents`` entry. Spark knows the table's size, and broadcasts it only if it is small.
     """
-    numbers = range(len(sides))
+    sides = range(len(samples))
     sample = union_all(
-        rows.sample(SAMPLE_RATE, seed=n).selectExpr(*keys, f"{n} AS _side", f"{extent} AS _extent")
-        for n, rows, extent in zip(numbers, sides, extents or ["0D"] * len(sides))
+        rows.selectExpr(*keys, f"{n} AS _side", f"{extent} AS _extent")
+        for n, rows, extent in zip(sides, samples, extents or ["0D"] * len(samples))
     )
+    full = SAMPLE_RATE * KEY_CAPACITY * capacities
     loads = summarise(
         sample,
         keys,
-        *(f"count_if(_side = {n}) / {SAMPLE_RATE}D AS rows_{n}" for n in numbers),
-        *(f"avg(IF(_side = {n}, _extent, NULL)) AS extent_{n}" for n in numbers),
+        *(f"count_if(_side = {n}) / {full}D AS load_{n}" for n in sides),
+        *(f"avg(IF(_side = {n}, _extent, NULL)) AS extent_{n}" for n in sides),
     )
-    load = f"greatest(0D, {', '.join(f'rows_{n}' for n in numbers)})"
-    worst = loads.where(f"{load} > {KEY_CAPACITY}").orderBy(F.expr(f"-{load}"))
-    found = worst.limit(MAX_CROWDED_KEYS).collect()
-    return sample.sparkSession.createDataFrame(found, loads.schema) if found else None
+    return stage_exceptions(loads.where(" OR ".join(f"load_{n} > 1" for n in sides)))

@@ -20,17 +20,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import identifier, summarise, union_all
+from mapseam.frames import identifier, summarise
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
 from mapseam.model import SNAP_TOLERANCE
 from mapseam.operators import grid
-from mapseam.operators.contacts import join_side, segment_contacts
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import contour_segments, crossing_points
+from mapseam.operators.crossings import crossing_places, crossing_points
 from mapseam.operators.grid import CELL_SIZE, Shapes
-from mapseam.operators.shapes import ascending, explode_paths, path_segments, plain_segments
+from mapseam.operators.shapes import explode_paths, path_segments
 from mapseam.sources.scratch import stage
 
 # What an edit can do to a path.
@@ -98,13 +97,13 @@ def contour_edits(
     cell_size: float = CELL_SIZE,
 ) -> DataFrame:
     """The edits that snapping makes to both layers, told apart by ``is_contour``."""
-    targets = _contour_targets(features, contours, cell_size)
-    if masks is not None:
-        targets = mask_points(stage(targets), masks)
+    crossings = stage(crossing_places(features, contours, cell_size=cell_size))
+    targets = crossings if masks is None else mask_points(crossings, masks)
     shapes = features.selectExpr("false AS is_contour", "identificador", "geometria").unionByName(
         contours.selectExpr("true AS is_contour", "identificador", "geometria")
     )
-    return plan_edits(shapes, targets, _EITHER_SIDE, tolerance, cell_size)
+    crossed = shapes.join(crossings, _EITHER_SIDE, "left_semi")
+    return plan_edits(crossed, targets, _EITHER_SIDE, tolerance, cell_size)
 
 
 def plan_edits(
@@ -136,7 +135,7 @@ def plan_edits(
     nearness = f"struct(rint(distance / {_SAME_DISTANCE}D), part, ring, pos)"
     outcomes = summarise(
         moved,
-        target,
+        ["cell", *target],
         "min(gap) AS gap",
         f"min(IF(wins, {move}, NULL)) AS first_move",
         f"max(IF(wins, {move}, NULL)) AS last_move",
@@ -156,49 +155,6 @@ def apply_edits(
     return _splice(layer, _gather_edits(edits, keys), keys, geometry)
 
 
-def _contour_targets(features: DataFrame, contours: DataFrame, cell_size: float) -> DataFrame:
-    """Every crossing as a target of its feature and of its contour, with the same doubles."""
-    lines, levels = plain_segments(features, "identificador"), contour_segments(contours)
-    crowded = grid.crowded_cells([Shapes(lines), Shapes(levels)], cell_size)
-    if crowded is None:
-        contacts = segment_contacts(lines, levels, cell_size=cell_size, even=True)
-    else:
-        contacts = _contacts_among_copies(lines, levels, crowded, cell_size)
-    owners = "stack(2, a_identificador, false, b_identificador, true)"
-    owned = contacts.selectExpr("*", f"{owners} AS (identificador, is_contour)")
-    owned = owned.where("identificador IS NOT NULL")
-    return summarise(
-        owned, [*_EITHER_SIDE, "x", "y"], "min(b_height) AS z", "bool_and(crosses) AS computed"
-    )
-
-
-def _contacts_among_copies(
-    lines: DataFrame, levels: DataFrame, crowded: DataFrame, cell_size: float
-) -> DataFrame:
-    """Every line's and every contour's contacts, without pairing copies with copies.
-
-    In crowded cells, one segment without a key stands for all that are equal to it. Its
-    contacts are then handed to each of those, one side at a time.
-    """
-    (lines, piled_lines), (levels, piled_levels) = (
-        grid.part_crowd(segments, crowded, cell_size) for segments in (lines, levels)
-    )
-    for_lines = stage(ascending(piled_lines).select(*_SEGMENT).distinct())
-    for_levels = stage(summarise(ascending(piled_levels), _SEGMENT, "min(height) AS height"))
-    lines = lines.unionByName(for_lines, allowMissingColumns=True)
-    levels = levels.unionByName(for_levels, allowMissingColumns=True)
-    contacts = stage(segment_contacts(lines, levels, cell_size=cell_size))
-
-    def handed_to(piled: DataFrame, side: str) -> DataFrame:
-        keyless = contacts.where(f"{side}identificador IS NULL")
-        copies = join_side(piled, side)
-        return keyless.drop(f"{side}identificador", f"{side}height").join(
-            copies.rows.hint("merge"), list(copies.segment)
-        )
-
-    return union_all([contacts, handed_to(piled_lines, "a_"), handed_to(piled_levels, "b_")])
-
-
 def _segment_ends_near(
     layer: DataFrame, targets: DataFrame, keys: Sequence[str], tolerance: float, cell_size: float
 ) -> DataFrame:
@@ -219,14 +175,11 @@ def _segment_ends_near(
         cell_size=cell_size,
     )
     start, end = geo.vertex("x1", "y1", "z1"), geo.vertex("x2", "y2", "z2")
-    return (
-        near.repartition(*keys)
-        .selectExpr("*", f"stack(2, segment, {start}, segment + 1, {end}) AS (pos, old)")
-        .selectExpr(
-            "* EXCEPT (x1, y1, z1, x2, y2, z2, closing)",
-            "IF(pos = closing, 0, pos) AS joint",
-            f"{planar.norm('x - old.x', 'y - old.y')} AS gap",
-        )
+    ends = near.selectExpr("*", f"stack(2, segment, {start}, segment + 1, {end}) AS (pos, old)")
+    return ends.selectExpr(
+        "* EXCEPT (x1, y1, z1, x2, y2, z2, closing)",
+        "IF(pos = closing, 0, pos) AS joint",
+        f"{planar.norm('x - old.x', 'y - old.y')} AS gap",
     )
 
 
@@ -234,9 +187,10 @@ def _move_ends(ends: DataFrame, keys: Sequence[str], tolerance: float) -> DataFr
     """Let targets pick vertices, and say for each end whether its row's target ``wins`` it.
 
     On the row of a segment's first end, ``x1, y1, x2, y2`` is the segment after all moves.
+    The windows are by target and by vertex, so a long feature's decisions span many tasks.
     """
     feature = ", ".join(keys)
-    per_target = f"PARTITION BY {feature}, x, y, z"
+    per_target = f"PARTITION BY cell, {feature}, x, y, z"
     per_vertex = f"PARTITION BY {feature}, part, ring, joint"
     vertex = "struct(gap, part, ring, joint)"
     picks = f"gap < {tolerance}D AND {vertex} = min({vertex}) OVER ({per_target})"
@@ -261,7 +215,8 @@ def _gather_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     edit = """struct(IF(change = 'inserted', pos + 1, pos) AS until, pos + 1 AS resume,
         along, struct(x, y, z) AS vertex)"""
-    paths = summarise(edits, [*keys, "part", "ring"], f"sort_array(collect_list({edit})) AS edits")
+    in_order = f"sort_array(collect_list({edit})) AS edits"
+    paths = summarise(edits.repartition(*keys), [*keys, "part", "ring"], in_order)
     entry = f"struct({_path_key('part', 'ring')}, edits)"
     return summarise(paths, keys, f"map_from_entries(collect_list({entry})) AS _patch")
 

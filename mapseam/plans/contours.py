@@ -12,13 +12,12 @@ from mapseam.operators.contacts import segment_contacts
 from mapseam.operators.containment import points_in_rings
 from mapseam.operators.crossings import contour_heights
 from mapseam.operators.graphs import nearest_sinks, place_key
-from mapseam.operators.grid import is_even
 from mapseam.operators.proximity import neighbouring_points
 from mapseam.operators.sewing import sew_paths
 from mapseam.operators.shapes import explode_paths, path_ends, path_segments, plain_segments
 from mapseam.operators.skew import balanced_join, lookup_join
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import scratch_scope, stage
+from mapseam.sources.scratch import releasing_scratch, scratch_scope, stage
 
 # The vertical distance between contours, in metres.
 CONTOUR_INTERVAL = 5.0
@@ -43,24 +42,30 @@ def contour_height_check(
     ).selectExpr(all_but("geometria"), status)
 
 
+@releasing_scratch
 def intersecting_contours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find contours that 'overlap', form a 'crossing', or meet in a 'joint' at unequal heights."""
     contours = _with_heights(Database(spark, data_dir, output_dir))
-    if is_even([plain_segments(contours)]):
-        pairs = _relations(contours, "a_identificador < b_identificador", even=True)
-    else:
-        pairs = _relations_of_copies(contours)
-    return pairs.where("relation != 'joint' OR a_height != b_height").selectExpr(
-        "a_identificador AS contour_a",
-        "b_identificador AS contour_b",
-        "relation",
-        "a_height AS height_a",
-        "b_height AS height_b",
+    shaped = contours.selectExpr("*", f"{geo.digest('geometria')} AS shape")
+    copies = stage(shaped.selectExpr("shape", "struct(identificador, height) AS contour"))
+    # Relations are worked out once per distinct shape, and then handed to all its copies.
+    shapes = summarise(shaped, ["shape"], "count(*) > 1", "any_value(geometria)")
+    shapes = stage(shapes.toDF("identificador", "is_copied", "geometria"))
+    pairs = _relations(shapes).toDF("a_shape", "b_shape", "relation")
+    for side in ("a_", "b_"):
+        pairs = balanced_join(stage(pairs), with_prefix(copies, side), [f"{side}shape"])
+    return (
+        pairs.where("a_shape != b_shape OR a_contour < b_contour")
+        .where("relation != 'joint' OR a_contour.height != b_contour.height")
+        .selectExpr("least(a_contour, b_contour) a", "greatest(a_contour, b_contour) b", "relation")
+        .select("a.identificador", "b.identificador", "relation", "a.height", "b.height")
+        .toDF("contour_a", "contour_b", "relation", "height_a", "height_b")
     )
 
 
+@releasing_scratch
 def contour_end_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.0
 ) -> DataFrame:
@@ -101,6 +106,7 @@ def merge_contour_pieces(
     )
 
 
+@releasing_scratch
 def fill_contour_heights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -136,6 +142,7 @@ def fill_contour_heights(
     )
 
 
+@releasing_scratch
 def contour_nesting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the tree of closed contours within one another, to reveal skipped or wrong levels."""
     contours = contour_heights(Database(spark, data_dir, output_dir).read("contours"))
@@ -180,11 +187,14 @@ def _with_heights(db: Database) -> DataFrame:
     return db.read("contours").selectExpr("identificador", height, "geometria")
 
 
-def _relations(lines: DataFrame, where: str, even: bool = False) -> DataFrame:
-    """The ``a_`` and ``b_`` columns of each pair of lines that meet, and their ``relation``."""
-    columns = lines.drop("geometria").columns
-    segments = plain_segments(lines, *columns)
-    common = segment_contacts(segments, segments, where, even=even)
+def _relations(lines: DataFrame) -> DataFrame:
+    """The keys of each pair of lines that meet, and how. One that ``is_copied`` meets itself."""
+    pair = ["a_identificador", "b_identificador"]
+    common = segment_contacts(
+        plain_segments(lines, "identificador", "is_copied"),
+        plain_segments(lines, "identificador"),
+        f"{' < '.join(pair)} OR ({' = '.join(pair)} AND a_is_copied)",
+    )
     ends = path_ends(explode_paths(lines)).select("identificador", "x", "y").distinct()
     for side in "ab":
         place = [f"{side}_identificador", "x", "y"]
@@ -192,15 +202,4 @@ def _relations(lines: DataFrame, where: str, even: bool = False) -> DataFrame:
         common = common.join(flagged, place, "left")
     relation = """CASE WHEN bool_or(runs_along) THEN 'overlap'
         WHEN bool_and((a_ends AND b_ends) IS true) THEN 'joint' ELSE 'crossing' END AS relation"""
-    return summarise(common, [f"{side}_{name}" for side in "ab" for name in columns], relation)
-
-
-def _relations_of_copies(contours: DataFrame) -> DataFrame:
-    """``_relations`` worked out once per distinct shape, and then handed to all its copies."""
-    shaped = contours.selectExpr("*", f"{geo.digest('geometria')} AS shape")
-    copies = stage(shaped.drop("geometria"))
-    shapes = summarise(shaped, ["shape"], "any_value(geometria)").toDF("identificador", "geometria")
-    pairs = _relations(stage(shapes), "true").toDF("a_shape", "b_shape", "relation")
-    half = stage(balanced_join(stage(pairs), with_prefix(copies, "a_"), ["a_shape"]))
-    whole = balanced_join(half, with_prefix(copies, "b_"), ["b_shape"])
-    return whole.where("a_identificador < b_identificador")
+    return summarise(common, pair, relation)

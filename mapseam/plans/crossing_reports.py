@@ -9,7 +9,7 @@ from mapseam.functions import geometry as geo
 from mapseam.functions.text import quoted
 from mapseam.model import MM_PER_METRE, SAME_PLACE, SNAP_TOLERANCE, SNAPPED_LAYERS
 from mapseam.operators.containment import masks_at
-from mapseam.operators.crossings import crossing_points, with_nearest_vertices
+from mapseam.operators.crossings import DistinctContours, crossing_points, with_nearest_vertices
 from mapseam.operators.ground import culverts
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import collect_points, point_layer
@@ -18,7 +18,7 @@ from mapseam.operators.snapping import CHANGES, contour_edits
 from mapseam.plans import eligibility
 from mapseam.plans.eligibility import FEATURE, GROUND_LINES
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import scratch_scope, stage
+from mapseam.sources.scratch import releasing_scratch, scratch_scope, stage
 
 SWEPT_TOLERANCES_MM = (1, 5, 10, 20, 50, 100)
 
@@ -29,7 +29,8 @@ def contour_crossing_points(
     """Dry run of snapping: publish and list every 3D point that would become a shared vertex."""
     db = Database(spark, data_dir, output_dir)
     with scratch_scope(spark):
-        points = _snapping_points(db, eligibility.eligible_stack(db, SNAPPED_LAYERS))
+        features = eligibility.eligible_stack(db, SNAPPED_LAYERS)
+        points = _snapping_points(db, features, db.read("contours"))
         db.publish({"crossing_points": point_layer(points)})
     point = geo.first_vertex("geometria")
     return db.read("crossing_points").selectExpr(
@@ -37,6 +38,7 @@ def contour_crossing_points(
     )
 
 
+@releasing_scratch
 def culvert_masked_crossings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,12 +76,14 @@ def crossing_points_per_contour(
     return multipoints.selectExpr(all_but("geometria"), f"{points}.x AS xs", f"{points}.y AS ys")
 
 
+@releasing_scratch
 def missing_shared_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The acceptance test: pairs of feature and contour that meet without a shared 3D vertex."""
+    db = Database(spark, data_dir, output_dir)
     pairs = summarise(
-        _audited_crossings(Database(spark, data_dir, output_dir)),
+        audited_crossings(db, eligibility.eligible_stack(db, SNAPPED_LAYERS), db.read("contours")),
         ["layer", "identificador", "cdn_identificador"],
         "int(count(*)) AS crossings",
         "int(count_if(feature_gap IS NULL)) AS missing_in_feature",
@@ -88,16 +92,20 @@ def missing_shared_vertices(
     return pairs.where("missing_in_feature > 0 OR missing_in_contour > 0")
 
 
+@releasing_scratch
 def lot_quality_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Summarise per layer and lot how much was delivered and how much still needs snapping."""
     db = Database(spark, data_dir, output_dir)
+    db.require("lot_id", *SNAPPED_LAYERS)
+    features = eligibility.eligible_stack(db, SNAPPED_LAYERS, "lot_id")
+    contours = DistinctContours.of(db.read("contours"))
     crossed = summarise(
-        _audited_crossings(db, "lot_id"),
+        contours.weighted(audited_crossings(db, features, contours.rows)),
         [*FEATURE, "lot_id"],
-        "count(*) AS crossings",
-        "count(feature_gap, contour_gap) AS shared",
+        "sum(copies) AS crossings",
+        "sum(IF(feature_gap IS NULL OR contour_gap IS NULL, 0, copies)) AS shared",
     )
     delivered = stack_layers(db.read_all(*SNAPPED_LAYERS), "lot_id").selectExpr(
         "layer", "lot_id", f"{geo.has_vertices('geometria')} AS is_drawn"
@@ -113,6 +121,7 @@ def lot_quality_scorecard(
     )
 
 
+@releasing_scratch
 def snap_change_report(
     spark: SparkSession,
     data_dir: str,
@@ -134,14 +143,16 @@ def snap_tolerance_sweep(
 ) -> DataFrame:
     """Show how many crossings would reuse an existing vertex at each of several tolerances."""
     db = Database(spark, data_dir, output_dir)
-    lines, contours = eligibility.eligible_stack(db, GROUND_LINES), db.read("contours")
+    lines = eligibility.eligible_stack(db, GROUND_LINES)
+    contours = DistinctContours.of(db.read("contours"))
     reach = max(SWEPT_TOLERANCES_MM) / MM_PER_METRE
-    gaps = with_nearest_vertices(crossing_points(lines, contours, FEATURE), lines, contours, reach)
-    every_layer = spark.sql(f"SELECT explode(array({quoted(GROUND_LINES)})) AS layer")
+    crossings = crossing_points(lines, contours.rows, FEATURE)
+    gaps = contours.weighted(with_nearest_vertices(crossings, lines, contours.rows, reach))
+    every_layer = spark.sql(f"SELECT explode(array({quoted(GROUND_LINES)})) AS layer, 0L AS copies")
     sweep = ", ".join(
-        f"""struct({mm} AS tolerance_mm, count(x) AS crossings,
-            count_if(feature_gap < {mm / MM_PER_METRE}D) AS near_feature_vertex,
-            count_if(contour_gap < {mm / MM_PER_METRE}D) AS near_contour_vertex)"""
+        f"""struct({mm} AS tolerance_mm, sum(copies) AS crossings,
+            sum(IF(feature_gap < {mm / MM_PER_METRE}D, copies, 0)) AS near_feature_vertex,
+            sum(IF(contour_gap < {mm / MM_PER_METRE}D, copies, 0)) AS near_contour_vertex)"""
         for mm in SWEPT_TOLERANCES_MM
     )
     listed = gaps.unionByName(every_layer, allowMissingColumns=True)
@@ -149,13 +160,12 @@ def snap_tolerance_sweep(
     return counted.selectExpr("layer", "inline(sweep)")
 
 
-def _snapping_points(db: Database, features: DataFrame) -> DataFrame:
-    keys = [name for name in features.columns if name != "geometria"]
-    return eligibility.clear_of_culverts(db, crossing_points(features, db.read("contours"), keys))
-
-
-def _audited_crossings(db: Database, *attributes: str) -> DataFrame:
+def audited_crossings(db: Database, features: DataFrame, contours: DataFrame) -> DataFrame:
     """The points to be snapped; a gap is null where that line lacks the 3D vertex."""
-    features = eligibility.eligible_stack(db, SNAPPED_LAYERS, *attributes)
-    points, contours = _snapping_points(db, features), db.read("contours")
+    points = _snapping_points(db, features, contours)
     return with_nearest_vertices(points, features, contours, SAME_PLACE, same_height=True)
+
+
+def _snapping_points(db: Database, features: DataFrame, contours: DataFrame) -> DataFrame:
+    keys = [name for name in features.columns if name != "geometria"]
+    return eligibility.clear_of_culverts(db, crossing_points(features, contours, keys))

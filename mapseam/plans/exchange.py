@@ -10,8 +10,8 @@ from mapseam.functions import geometry as geo
 from mapseam.model import ROAD_LEVEL
 from mapseam.operators.relational import latest, replace_geometry
 from mapseam.sources.area_index import MapWindow, by_area, search_layer
-from mapseam.sources.database import Database, Replace
-from mapseam.sources.geojson import export_layer, read_features
+from mapseam.sources.database import Database
+from mapseam.sources.geojson import as_map_layer, read_features
 from mapseam.sources.imports import import_uploads
 from mapseam.sources.scratch import scratch_scope
 
@@ -35,8 +35,8 @@ def export_layers_geojson(
 ) -> DataFrame:
     """Publish roads and water areas as line-delimited GeoJSON, and describe what reads back."""
     db = Database(spark, data_dir, output_dir)
-    layers = db.read_all("roads", "water_areas")
-    db.publish({f"{name}_geojson": Replace(layer, export_layer) for name, layer in layers.items()})
+    layers = db.read_all("roads", "water_areas") | db.require("nome", "roads")
+    db.publish({f"{name}_geojson": as_map_layer(layer) for name, layer in layers.items()})
     heights = f"array_compact({geo.vertices('geometria')}.z)"
     return union_all(
         read_features(spark, *db.folders(f"{name}_geojson"), layer.schema).selectExpr(
@@ -63,7 +63,7 @@ def write_and_search_by_area(
     db = Database(spark, data_dir, output_dir)
     db.publish({"road_edges_by_area": by_area(db.read("road_edges"))})
     found = search_layer(spark, *db.folders("road_edges_by_area"), MapWindow(*window))
-    return found.select("identificador", *MapWindow._fields)
+    return found.selectExpr("identificador", *geo.bounds("geometria"))
 
 
 def update_road_geometries(
@@ -72,6 +72,7 @@ def update_road_geometries(
     """Give each road the geometry of its latest sound correction, leaving all else as it is."""
     db = Database(spark, data_dir, output_dir)
     roads, edits = db.read_all("roads", "road_edits").values()
+    db.require("nome", "roads")
     corrections = edits.where(f"edit_kind = 'update' AND {edit_rules.IS_VALID}")
 
     def winning(*columns: str) -> DataFrame:

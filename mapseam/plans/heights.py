@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import all_but, summarise
 from mapseam.functions import geometry as geo
-from mapseam.operators.crossings import height_errors, path_profiles
+from mapseam.operators.crossings import every_height_error, height_errors, path_profiles
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import explode_paths, in_millimetres, path_ends
 from mapseam.plans.eligibility import FEATURE, GROUND_LINES, eligible_stack
@@ -39,9 +39,10 @@ def approx_height_error_quantiles(
 ) -> DataFrame:
     """Estimate the vertical accuracy of each layer and lot from the errors at its crossings."""
     db = Database(spark, data_dir, output_dir)
+    db.require("lot_id", *GROUND_LINES)
     lines = eligible_stack(db, GROUND_LINES, "lot_id")
     return summarise(
-        height_errors(lines, db.read("contours"), FEATURE, carry=["lot_id"]),
+        every_height_error(lines, db.read("contours"), FEATURE, carry=["lot_id"]),
         ["layer", "lot_id"],
         "count(*) AS crossings",
         "percentile_approx(abs(error), array(0.5, 0.9, 0.99)) AS q",

@@ -21,18 +21,19 @@ from mapseam.operators.shapes import (
     path_ends,
     path_segments,
 )
-from mapseam.operators.skew import lookup_join
+from mapseam.operators.skew import balanced_join, lookup_join
 from mapseam.operators.snapping import apply_edits
 from mapseam.plans.eligibility import eligible_features
 from mapseam.plans.linework import road_linework
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import scratch_scope, stage
+from mapseam.sources.scratch import releasing_scratch, scratch_scope, stage
 
 _CELL_SIZE_MM = CELL_SIZE * MM_PER_METRE
 _PATH = ("layer", "feature_id", "part")
 _SEGMENT = Segment.named()
 
 
+@releasing_scratch
 def linework_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 0.5
 ) -> DataFrame:
@@ -91,6 +92,7 @@ def close_line_end_gaps(
     return db.read("moved_line_ends")
 
 
+@releasing_scratch
 def unnoded_road_crossings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -106,10 +108,10 @@ def unnoded_road_crossings(
     corners = segments.selectExpr("identificador AS lacking", f"stack(2, {ends}) AS (x, y)")
     cuts = stage(interior_contacts(stage(segments.select(*_SEGMENT).distinct())).distinct())
     at_cuts = corners.join(cuts.select("x", "y"), ["x", "y"], "left_semi")
+    cut_roads = balanced_join(cuts, segments.toDF(*A, "lacking"), list(A))
+    lacking = stage(cut_roads.join(at_cuts, ["lacking", "x", "y"], "left_anti"))
     unnoded = (
-        cuts.join(segments.toDF(*A, "lacking"), list(A))
-        .join(at_cuts, ["lacking", "x", "y"], "left_anti")
-        .join(segments.toDF(*B, "meeting").hint("merge"), list(B))
+        balanced_join(lacking, segments.toDF(*B, "meeting"), list(B))
         .where("lacking != meeting")
         .selectExpr(
             "least(lacking, meeting) AS road_a", "greatest(lacking, meeting) AS road_b", "x", "y"
@@ -118,6 +120,7 @@ def unnoded_road_crossings(
     return summarise(unnoded, ["road_a", "road_b"], "int(count(DISTINCT x, y)) AS point_count")
 
 
+@releasing_scratch
 def road_network_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

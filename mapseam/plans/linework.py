@@ -13,7 +13,7 @@ from mapseam.operators.noding import merge_linework, node_lines, rounded_paths
 from mapseam.operators.relational import with_row_id
 from mapseam.operators.shapes import drop_degenerate, drop_z, explode_parts, path_vertices, quantize
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import scratch_scope
+from mapseam.sources.scratch import releasing_scratch, scratch_scope
 
 _STRETCH = Segment.named()
 
@@ -94,6 +94,7 @@ def build_road_faces(
     return db.read("road_faces").drop("geom")
 
 
+@releasing_scratch
 def dangles_and_cut_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from mapseam.operators.relational import exclude_codes
 from mapseam.operators.shapes import explode_paths
 from mapseam.operators.skew import lookup_join
 from mapseam.sources.database import Database
+from mapseam.sources.scratch import releasing_scratch
 
 
+@releasing_scratch
 def unlinked_edge_reasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def unlinked_edge_reasons(
     )
 
 
+@releasing_scratch
 def ambiguous_road_faces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def ambiguous_road_faces(
     )
 
 
+@releasing_scratch
 def unused_connectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +85,7 @@ def unused_connectors(
     )
 
 
+@releasing_scratch
 def road_surface_widths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from mapseam.operators.boxes import bbox_join
 from mapseam.operators.overlay import intersects_join, polygon_line_join, shared_boundary_join
 from mapseam.operators.shapes import bounding_boxes
 from mapseam.sources.database import Database
+from mapseam.sources.scratch import releasing_scratch
 
 
 def structure_road_box_pairs(
@@ -32,6 +33,7 @@ def breakline_contour_pairs(
     return intersects_join(*layers).toDF("identificador", "cdn_identificador", "runs_along")
 
 
+@releasing_scratch
 def water_area_contour_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def water_area_contour_pairs(
     return polygon_line_join(*layers).toDF("identificador", "cdn_identificador", "meets_boundary")
 
 
+@releasing_scratch
 def bank_breakline_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

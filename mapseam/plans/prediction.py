@@ -1,8 +1,8 @@
 """Models that suggest missing levels and links.
 
-Both hold out the features whose key is divisible by five, save the trained model in
-``<output_dir>/models``, and publish how it does on the held-out features. Given the
-location of a saved ``model``, they score a delivery with it instead of training.
+Both hold out the features whose key is divisible by five (other text keys go by their hash),
+save the trained model in ``<output_dir>/models``, and publish how it does on those. Given
+the location of a saved ``model``, they score a delivery with it instead of training.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from mapseam.functions import planar
 from mapseam.functions.text import quoted
 from mapseam.model import ROAD_LEVEL
 from mapseam.operators.contacts import A, B
-from mapseam.operators.crossings import height_errors
+from mapseam.operators.crossings import every_height_error
 from mapseam.operators.proximity import neighbouring_segments
 from mapseam.operators.shapes import explode_segments
 from mapseam.operators.skew import lookup_join
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 # The level codes of each label. A label's place here is its class in a saved model.
 LEVEL_CODES = {"ground": ("0",), "above": ("1", "2"), "below": ("-1",)}
-_HELD_OUT = "mod(identificador, 5) = 0"
+_HELD_OUT = "coalesce(try_cast(identificador AS bigint), xxhash64(identificador)) % 5 = 0"
 _LEVEL_FEATURES = ("crossings", "median_error", "least_error", "greatest_error", "step_length")
 _LINK_FEATURES = ("least_gap", "mean_gap", "excess_gap", "gap_spread", "coverage", "height_gap")
 
@@ -140,7 +140,7 @@ def _weighted(known: DataFrame) -> DataFrame:
 def _describe_roads(roads: DataFrame, contours: DataFrame) -> DataFrame:
     """Each road's ``target`` class, ``held_out`` and features."""
     errors = summarise(
-        height_errors(roads, contours, ["identificador"]),
+        every_height_error(roads, contours, ["identificador"]),
         ["identificador"],
         "count(*) AS crossings",
         "percentile_approx(error, 0.5, 100) AS median_error",

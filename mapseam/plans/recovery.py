@@ -26,6 +26,7 @@ def backup_layers(
     Nothing is written if any of the backups exists, unless ``replace_backups`` is set.
     """
     db = Database(spark, data_dir, output_dir)
+    db.require("lot_id", *EDITABLE_LAYERS)
     copies = backup_copies(db, EDITABLE_LAYERS, replace_backups)
     db.publish(copies)
     features = stack_layers(db.read_all(*copies), "lot_id").selectExpr(

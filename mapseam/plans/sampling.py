@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
 from mapseam.functions import planar
@@ -17,9 +15,9 @@ from mapseam.operators.crossings import contour_segments
 from mapseam.operators.noding import merge_linework
 from mapseam.operators.relational import stack_layers, with_row_id
 from mapseam.operators.shapes import explode_vertices, in_millimetres, plain_segments
-from mapseam.operators.skew import balanced_join, find_crowds, lookup_join
+from mapseam.operators.skew import balanced_join, lookup_join
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import scratch_scope, stage
+from mapseam.sources.scratch import releasing_scratch, scratch_scope, stage
 
 # An estimate is accepted when this many standard errors fit within the allowed error.
 _STANDARD_ERRORS = 4
@@ -27,6 +25,7 @@ _STANDARD_ERRORS = 4
 _SKETCH_BITS = 15
 
 
+@releasing_scratch
 def inspection_sample(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +39,7 @@ def inspection_sample(
     Features are ranked by a seeded hash. The ranking is range-partitioned, so a lot of
     any size is spread over many tasks.
     """
-    layers = Database(spark, data_dir, output_dir).read_all(*ALL_LAYERS)
+    layers = Database(spark, data_dir, output_dir).require("lot_id", *ALL_LAYERS)
     stratum = ["lot_id", "layer"]
     features = stack_layers(layers, "lot_id").selectExpr(
         *stratum, f"xxhash64({seed}L, layer, identificador) AS ticket", "identificador"
@@ -76,56 +75,66 @@ def estimate_crossing_counts(
     data_dir: str,
     output_dir: str | None = None,
     relative_error: float = 0.1,
-    first_sample: int = 5000,
+    absolute_error: float = 100.0,
+    first_sample: int = 200_000,
 ) -> DataFrame:
     """Estimate how many contour crossings each layer has, at the cost of a few scans.
 
-    The unit of sampling is the stretch of one feature in one grid cell, so a long line
-    is many units. The first sample amounts to ``first_sample`` features of each layer.
-    Where that is too little for ``relative_error``, the layer is sampled again more
-    densely, in the end completely.
+    One pass counts the segments of every layer in every grid cell. A cell is then drawn,
+    by its hash, with a chance in proportion to the pairs of segments in it, so that heavy
+    cells are certain. No drawn cell can then count for much, which bounds the error
+    whatever the undrawn ones hold. The first draw tests about ``first_sample`` pairs per
+    layer; a layer for which that cannot promise the larger of the two errors is drawn again.
     """
     db = Database(spark, data_dir, output_dir)
     levels = contour_segments(db.read_all("contours", *SNAPPED_LAYERS)["contours"])
-    counted = dict(stack_layers(db.read_all(*SNAPPED_LAYERS)).groupBy("layer").count().collect())
-    sizes = {name: counted.get(name, 0) for name in SNAPPED_LAYERS}
-    rates = {name: min(1.0, first_sample / max(size, 1)) for name, size in sizes.items()}
-    crowded = find_crowds([grid.cover(levels)], ["cell"])
+    features = stack_layers(db.read_all(*SNAPPED_LAYERS))
+    sizes = dict.fromkeys(SNAPPED_LAYERS, 0) | dict(features.groupBy("layer").count().collect())
     estimates = dict.fromkeys(sizes, 0)
-    while rates:
-        with scratch_scope(spark):
-            found = _sample_crossings(stack_layers(db.read_all(*rates)), levels, rates, crowded)
-        for layer, estimate, variance in found:
-            estimates[layer] = round(estimate)
-            if _STANDARD_ERRORS * math.sqrt(variance) <= relative_error * estimate:
-                del rates[layer]
-        rates = {name: min(1.0, 8 * rate) for name, rate in rates.items() if rate < 1}
+    with scratch_scope(spark):
+        cells = stage(_pairs_per_cell(features, levels))
+        totals = summarise(cells, ["layer"], "sum(pairs)").collect()
+        # A cell with this many pairs is certain to be drawn.
+        certain_at = {layer: max(pairs / first_sample, 1.0) for layer, pairs in totals}
+        while certain_at:
+            found = _sample_crossings(stack_layers(db.read_all(*certain_at)), levels, cells, certain_at)
+            for layer in list(certain_at):
+                estimates[layer], by_chance = found.get(layer, (0, 0))
+                allowed = max(absolute_error, estimates[layer] * relative_error / (1 + relative_error))
+                # A pair has at most two contacts, so the variance is at most twice the
+                # threshold times the crossings in uncertain cells.
+                enough = allowed**2 / (2 * _STANDARD_ERRORS**2 * (by_chance + allowed + 1))
+                if certain_at.pop(layer) > max(enough, 1.0):
+                    certain_at[layer] = max(enough / 2, 1.0)
     rows = ", ".join(f"('{name}', {size}L, {estimates[name]}L)" for name, size in sizes.items())
     return spark.sql(f"VALUES {rows} AS estimates(layer, features, estimated_crossings)")
 
 
-def _sample_crossings(
-    features: DataFrame, levels: DataFrame, rates: Mapping[str, float], crowded: DataFrame | None
-) -> list[Row]:
-    """The Horvitz-Thompson estimate and its variance for each layer with a sampled crossing.
+def _pairs_per_cell(features: DataFrame, levels: DataFrame) -> DataFrame:
+    """``layer, cell, pairs``: the layer's segments in the cell times the contours'."""
+    lines = summarise(grid.cover(plain_segments(features, "layer")), ["layer", "cell"], "count(*) n")
+    contours = summarise(grid.cover(levels), ["cell"], "count(*) AS m").hint("merge")
+    return lines.join(contours, "cell").selectExpr("layer", "cell", "n * m AS pairs")
 
-    Cells that are crowded with contours are taken whole, since missing one would matter.
-    """
-    units = grid.cover(plain_segments(features, "layer", "identificador"))
-    rate = "CASE layer " + " ".join(f"WHEN '{k}' THEN {v}D" for k, v in rates.items()) + " END"
-    if crowded is not None:
-        units = units.join(F.broadcast(crowded.selectExpr("cell", "true AS whole")), "cell", "left")
-        rate = f"IF(whole, 1D, {rate})"
-    draw = f"shiftrightunsigned(xxhash64(layer, identificador, cell), 11) / {2**53}D"
-    sampled = stage(units.selectExpr("*", f"{rate} AS rate").where(f"{draw} < rate"))
-    nearby = grid.cover(levels).join(sampled.select("cell").distinct(), "cell", "left_semi")
-    a, b = join_side(sampled, "a_", ["cell"]).rows, join_side(nearby, "b_", ["cell"]).rows
-    pairs = a.join(b.hint("merge"), "cell") if crowded is None else balanced_join(a, b, ["cell"])
-    contacts = contact_points(pairs.where(planar.boxes_meet(A, B)))
-    per_unit = summarise(
+
+def _sample_crossings(
+    features: DataFrame, levels: DataFrame, cells: DataFrame, certain_at: Mapping[str, float]
+) -> dict[str, tuple[int, int]]:
+    """Each layer's Horvitz-Thompson estimate, and the part of it from cells drawn by chance."""
+    thresholds = " ".join(f"WHEN '{layer}' THEN {pairs!r}D" for layer, pairs in certain_at.items())
+    rated = cells.selectExpr("layer", "cell", f"pairs / CASE layer {thresholds} END AS chance")
+    drawn = stage(rated.where(f"shiftrightunsigned(xxhash64(layer, cell), 11) / {2**53}D < chance"))
+    lines = grid.cover(plain_segments(features, "layer", "identificador"))
+    lines = stage(lines.join(drawn, ["cell", "layer"]))
+    nearby = stage(grid.cover(levels).join(drawn, "cell", "left_semi"))
+    a, b = join_side(lines, "a_", ["cell"]).rows, join_side(nearby, "b_", ["cell"]).rows
+    contacts = contact_points(balanced_join(a, b, ["cell"]).where(planar.boxes_meet(A, B)))
+    # Decimals add up to the same total in any order.
+    crossings = "count(DISTINCT a_identificador, b_identificador, x, y)"
+    per_cell = summarise(
         contacts.where(f"{grid.cell_of('x', 'y')} = cell"),
-        ["a_layer", "a_identificador", "cell", "a_rate"],
-        "count(DISTINCT b_identificador, x, y) / a_rate AS weighted",
+        ["a_layer", "cell", "a_chance"],
+        f"CAST({crossings} / least(a_chance, 1) AS decimal(24, 4)) AS weighted",
     )
-    totals = ("sum(weighted)", "sum((1 - a_rate) * weighted * weighted)")
-    return summarise(per_unit, ["a_layer"], *totals).collect()
+    totals = summarise(per_cell, ["a_layer"], "sum(weighted)", "sum(IF(a_chance < 1, weighted, 0))")
+    return {layer: (round(total), round(by_chance)) for layer, total, by_chance in totals.collect()}

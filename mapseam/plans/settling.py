@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapseam.frames import summarise, union_all
+from mapseam.errors import SettlingError
+from mapseam.frames import side_by_side, summarise, union_all
 from mapseam.model import EDITABLE_LAYERS, SAME_PLACE, SNAP_TOLERANCE, SNAPPED_LAYERS
-from mapseam.operators.crossings import crossing_points
+from mapseam.operators.containment import mask_points
+from mapseam.operators.crossings import DistinctContours, crossing_places
 from mapseam.operators.grid import Region
+from mapseam.operators.ground import culverts
 from mapseam.operators.relational import replace_geometry, stack_layers
-from mapseam.operators.shapes import plain_segments
+from mapseam.operators.shapes import plain_segments, point_layer
 from mapseam.operators.snapping import CHANGES, apply_edits, plan_edits
 from mapseam.plans import eligibility
+from mapseam.plans.crossing_reports import audited_crossings
 from mapseam.plans.eligibility import FEATURE
 from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
@@ -21,7 +26,8 @@ from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
 from mapseam.sources.scratch import stage, stage_measured
 
-_REPORT = "snapping_passes"
+_REPORT, _CONFLICTS = "snapping_passes", "height_conflicts"
+_STATE = "bit_xor(xxhash64(identificador, layer, geometria))"
 
 
 def snap_until_stable(
@@ -30,66 +36,78 @@ def snap_until_stable(
     output_dir: str | None = None,
     replace_backups: bool = False,
     tolerance: float = SNAP_TOLERANCE,
-    max_passes: int = 25,
 ) -> DataFrame:
     """Snap all five layers at once, again and again, until a pass finds nothing to change.
 
-    The six edited layers are backed up first and published together at the end. Returns,
+    The six edited layers are backed up first and published together at the end. If a pass
+    only restores an earlier state, the job fails and publishes no edited layer. Returns,
     per ``pass_number`` and ``layer``, the ``crossings`` examined and how many vertices
-    they caused to be ``inserted``, ``moved`` or changed in ``height_only``. ``is_stable``
-    is false only if ``max_passes`` ran out first.
+    they caused to be ``inserted``, ``moved`` or changed in ``height_only``.
+
+    One vertex cannot take two heights where contours of different heights meet. Such
+    crossings are counted as the last pass's ``height_conflicts``, and published under that name.
     """
     db = Database(spark, data_dir, output_dir)
     check_geometries(db.read_all(*eligibility.snapping_inputs(SNAPPED_LAYERS)))
     stages = {
         "backup": partial(backup_copies, db, EDITABLE_LAYERS, replace_backups),
-        "settle": partial(_settled, db, tolerance, max_passes),
+        "settle": partial(_settled, db, tolerance),
     }
     run_stages(db, "snap until stable", stages)
     return db.read(_REPORT)
 
 
-def _settled(db: Database, tolerance: float, max_passes: int) -> Outputs:
+def _settled(db: Database, tolerance: float) -> Outputs:
     shapes = eligibility.eligible_stack(db, SNAPPED_LAYERS)
     shapes = shapes.unionByName(stack_layers(db.read_all("contours")))
-    disturbed, events = None, []
-    for number in range(1, max_passes + 1):
+    disturbed, events, states = None, [], set()
+    for number in count(1):
         targets = stage(_targets(db, shapes, disturbed))
-        reached = shapes.join(targets, list(FEATURE), "left_semi") if disturbed else shapes
-        edits, count = stage_measured(
+        reached = shapes.join(targets, list(FEATURE), "left_semi")
+        edits, edit_count = stage_measured(
             plan_edits(reached, targets, FEATURE, tolerance, negligible=SAME_PLACE)
         )
-        seen = targets.select("layer", "crossings").unionByName(
-            edits.select("layer", "change"), allowMissingColumns=True
-        )
-        events.append(seen.selectExpr("*", f"{number} AS pass_number"))
-        if not count:
+        events.append(targets.selectExpr(str(number), "layer", "'crossings'", "1L"))
+        events.append(edits.selectExpr(str(number), "layer", "change", "1L"))
+        if not edit_count:
             break
-        shapes = stage(apply_edits(shapes, edits, FEATURE))
+        shapes, state = stage_measured(apply_edits(shapes, edits, FEATURE), _STATE)
+        if state in states:
+            raise SettlingError(f"pass {number} undoes earlier ones; try another tolerance")
+        states.add(state)
         disturbed = _around(shapes, edits, tolerance)
+    conflicts = stage(_unshared(db, shapes))
+    events.append(conflicts.selectExpr(str(number), "layer", f"'{_CONFLICTS}'", "copies"))
     report = summarise(
-        union_all(events),
+        union_all(rows.toDF("pass_number", "layer", "event", "n") for rows in events),
         ["pass_number", "layer"],
-        "sum(crossings) AS crossings",
-        *(f"count_if(change = '{kind}') AS {kind}" for kind in CHANGES),
-        f"{not count} AS is_stable",
+        *(f"sum(IF(event = '{e}', n, 0)) AS {e}" for e in ("crossings", *CHANGES, _CONFLICTS)),
     )
     layers = {
         name: replace_geometry(layer, shapes.where(f"layer = '{name}'"))
         for name, layer in db.read_all(*EDITABLE_LAYERS).items()
     }
-    return {**layers, _REPORT: report}
+    return {**layers, _REPORT: report, _CONFLICTS: point_layer(conflicts)}
 
 
 def _targets(db: Database, shapes: DataFrame, within: Region | None) -> DataFrame:
     """The crossings as targets of their feature and of their contour."""
-    features, contours = shapes.where("layer != 'contours'"), shapes.where("layer = 'contours'")
-    points = eligibility.clear_of_culverts(
-        db, crossing_points(features, contours, FEATURE, within=within)
-    )
-    owners = "stack(2, identificador, layer, cdn_identificador, 'contours')"
-    owned = points.selectExpr(f"{owners} AS ({', '.join(FEATURE)})", "x", "y", "z")
-    return summarise(owned, [*FEATURE, "x", "y"], "min(z) AS z", "count(*) AS crossings")
+    contours, is_bank = shapes.where("layer = 'contours'"), "layer = 'water_areas'"
+    searches = [
+        lambda rows=rows: stage(crossing_places(rows, contours, FEATURE, within=within))
+        for rows in (shapes.where(is_bank), shapes.where(f"layer != 'contours' AND NOT {is_bank}"))
+    ]
+    at_banks, others = side_by_side(db.spark, searches)
+    places = others.unionByName(mask_points(at_banks, culverts(db.read("structures"))))
+    return summarise(places.fillna({"layer": "contours"}), [*FEATURE, "x", "y"], "min(z) AS z")
+
+
+def _unshared(db: Database, shapes: DataFrame) -> DataFrame:
+    """The crossings that still lack a shared 3D vertex, once for all ``copies`` of a contour."""
+    contours = DistinctContours.of(shapes.where("layer = 'contours'"))
+    audited = audited_crossings(db, shapes.where("layer != 'contours'"), contours.rows)
+    unshared = audited.where("feature_gap IS NULL OR contour_gap IS NULL")
+    return contours.weighted(unshared.drop("feature_gap", "contour_gap"))
 
 
 def _around(shapes: DataFrame, edits: DataFrame, tolerance: float) -> Region:

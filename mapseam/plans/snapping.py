@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
 from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SNAPPED_LAYERS, SRID
-from mapseam.operators import ground
+from mapseam.operators.ground import SNAPPERS
 from mapseam.operators.linking import road_faces
 from mapseam.operators.proximity import segments_near_points
 from mapseam.operators.relational import stack_layers
@@ -28,14 +28,6 @@ from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
 
-_SNAPPERS = {
-    "roads": ground.snap_roads,
-    "road_edges": ground.snap_road_edges,
-    "breaklines": ground.snap_breaklines,
-    "water_axes": ground.snap_water_axes,
-    "water_areas": ground.snap_water_areas,
-}
-
 
 def snap_roads_to_contours(
     spark: SparkSession,
@@ -159,5 +151,5 @@ def snap_layers(
 
 
 def _snapped(db: Database, name: str, helpers: Sequence[str], tolerance: float) -> Outputs:
-    result = _SNAPPERS[name](*db.read_all(name, "contours", *helpers).values(), tolerance)
+    result = SNAPPERS[name](*db.read_all(name, "contours", *helpers).values(), tolerance)
     return {name: result.features, "contours": result.contours}

@@ -14,7 +14,7 @@ from mapseam.operators.relational import exclude_codes, without_links
 from mapseam.operators.shapes import path_midpoints, plain_segments
 from mapseam.operators.skew import lookup_join
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import releasing_scratch, stage
 
 # An edge further than this from a centreline does not belong to it, in metres.
 LINK_REACH = 25.0
@@ -44,6 +44,7 @@ def edges_without_stored_link(
 ) -> DataFrame:
     """List the road edges that the link table never mentions."""
     db = Database(spark, data_dir, output_dir)
+    db.require("lot_id", "road_edges")
     edges, links = db.read_all("road_edges", "road_links").values()
     sizes = edges.selectExpr(
         "identificador", "lot_id", f"{geo.vertex_count('geometria')} AS vertex_count"
@@ -51,6 +52,7 @@ def edges_without_stored_link(
     return without_links(sizes, links)
 
 
+@releasing_scratch
 def stored_link_integrity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = LINK_REACH
 ) -> DataFrame:
@@ -80,6 +82,7 @@ def stored_link_integrity(
     )
 
 
+@releasing_scratch
 def nearest_roads_for_edges(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapseam.frames import identifier, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
-from mapseam.model import ALL_LAYERS, LINE_KINDS, SRID, TABLES
+from mapseam.model import ALL_LAYERS, LINE_KINDS, NAMED_LAYERS, SRID, TABLES
 from mapseam.operators.contacts import own_contacts
 from mapseam.operators.containment import points_in_rings
 from mapseam.operators.relational import stack_layers
@@ -15,7 +15,7 @@ from mapseam.operators.shapes import drop_repeats, explode_paths, path_segments,
 from mapseam.operators.skew import lookup_join
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import releasing_scratch, stage
 
 _LINE_LAYERS = [name for name in ALL_LAYERS if TABLES[name].kinds == LINE_KINDS]
 _POLYGON_LAYERS = [name for name in ALL_LAYERS if name not in _LINE_LAYERS]
@@ -34,7 +34,7 @@ def validate_layers(spark: SparkSession, data_dir: str, output_dir: str | None =
     A missing column, a wrong geometry kind or a wrong srid fails the job.
     """
     db = Database(spark, data_dir, output_dir)
-    layers = db.read_all(*ALL_LAYERS)
+    layers = db.require("lot_id", *ALL_LAYERS) | db.require("nome", *NAMED_LAYERS)
     check_geometries(layers, SRID)
     db.publish({"layer_findings": union_all(_findings(*item) for item in layers.items())})
     return db.read("layer_findings")
@@ -56,6 +56,7 @@ def self_intersecting_lines(
     return summarise(clashes, path, "int(count(DISTINCT a_pos, b_pos)) AS clashes")
 
 
+@releasing_scratch
 def invalid_polygons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from mapseam.operators.shapes import boundaries, explode_paths, plain_segments
 from mapseam.operators.skew import lookup_join
 from mapseam.plans.eligibility import eligible_features
 from mapseam.sources.database import Database
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import releasing_scratch, stage
 
 _TILE_SIZE_MM = 4096 * MM_PER_METRE
 
@@ -81,6 +81,7 @@ def uphill_water_axes(
     )
 
 
+@releasing_scratch
 def water_axis_length_in_areas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +100,7 @@ def water_axis_length_in_areas(
     )
 
 
+@releasing_scratch
 def water_axis_outlets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,6 +133,7 @@ def water_axis_outlets(
     )
 
 
+@releasing_scratch
 def road_water_crossings_without_structure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

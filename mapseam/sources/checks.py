@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +12,12 @@ from mapseam.functions.text import quoted
 from mapseam.model import TABLES
 
 
-def check_columns(name: str, table: DataFrame) -> DataFrame:
-    """Return the table if it has every column that the jobs need from one of this name."""
+def check_columns(
+    name: str, table: DataFrame, required: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Return the table if it has the ``required`` columns, by default those of its name."""
     found = {column.name: column.dataType.simpleString() for column in table.schema}
-    for column, types in TABLES[name].required.items():
+    for column, types in (required or TABLES[name].required).items():
         if column not in found:
             raise LayerError(f"table {name} has no column {column}")
         if found[column] not in types:

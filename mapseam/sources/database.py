@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from mapseam.errors import LayerError
 from mapseam.frames import side_by_side, union_all
-from mapseam.model import TABLES
+from mapseam.model import DESCRIPTIVE_COLUMNS, TABLES
 from mapseam.operators.relational import apply_changes, latest
 from mapseam.sources import files
 from mapseam.sources.checks import check_columns
@@ -32,6 +32,11 @@ log = logging.getLogger(__name__)
 
 # A table is rewritten once this many batches of changes wait to be applied to it.
 MAX_PENDING_MERGES = 16
+# This many appended folders of one size are rewritten as one, so their number grows only
+# with the logarithm of the number of batches.
+APPENDS_PER_FOLDER = 8
+# A data location that starts with this names a schema of the session's catalog.
+CATALOG = "catalog:"
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -68,8 +73,9 @@ Outputs = Mapping[str, DataFrame | Replace | Append | Merge]
 class Database:
     """Reads ``<data_dir>/<name>.parquet`` unless a newer version is in ``output_dir``.
 
-    Without an ``output_dir``, results go to a fresh folder in the cluster's shared one.
-    One job at a time may publish to an output folder.
+    A ``data_dir`` of ``catalog:<schema>`` reads the tables or views ``<schema>.<name>``
+    instead. Without an ``output_dir``, results go to a fresh folder in the cluster's
+    shared one. One job at a time may publish to an output folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -93,8 +99,15 @@ class Database:
         """How far each unfinished job or stream had come at the last commit."""
         return self._commit["progress"]
 
+    @property
+    def in_catalog(self) -> bool:
+        """Whether the delivered tables are named tables and not files."""
+        return self.data_dir.startswith(CATALOG)
+
     def delivered(self, name: str) -> str:
-        """Where the delivered form of a table is."""
+        """Where the delivered form of a table is: its path, or its name in the catalog."""
+        if self.in_catalog:
+            return ".".join(filter(None, [self.data_dir.removeprefix(CATALOG), name]))
         return f"{self.data_dir}/{name}.parquet"
 
     def folders(self, name: str) -> list[str]:
@@ -115,9 +128,12 @@ class Database:
 
     def read_delivered(self, name: str) -> DataFrame:
         """A table as it was delivered, unchecked, whatever has been published over it."""
-        if not files.exists(self.spark, self.delivered(name)):
-            raise LayerError(f"there is no table {name} in {self.data_dir}")
-        return self.spark.read.parquet(self.delivered(name))
+        source = self.delivered(name)
+        if self.in_catalog and self.spark.catalog.tableExists(source):
+            return self.spark.table(source)
+        if not self.in_catalog and files.exists(self.spark, source):
+            return self.spark.read.parquet(source)
+        raise LayerError(f"there is no table {name} in {self.data_dir}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Known tables are checked for their required columns."""
@@ -136,6 +152,12 @@ class Database:
         side_by_side(self.spark, [partial(self.read, name) for name in unopened])
         return {name: self.read(name) for name in names}
 
+    def require(self, column: str, *names: str) -> dict[str, DataFrame]:
+        """``read_all`` for a job that also needs one of the ``DESCRIPTIVE_COLUMNS``."""
+        needed = {column: DESCRIPTIVE_COLUMNS[column]}
+        tables = self.read_all(*names)
+        return {name: check_columns(name, table, needed) for name, table in tables.items()}
+
     def publish(self, outputs: Outputs, progress: Mapping[str, Any] | None = None) -> None:
         """Make all outputs and the notes of progress current together, or none of them.
 
@@ -163,7 +185,6 @@ class Database:
         entry = self._commit["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         rows = self.spark.read.schema(schema).parquet(*self.folders(name))
-        rows = rows.drop(*set(rows.columns) - set(schema.names))
         if not entry["changes"]:
             return rows
         reader = self.spark.read.schema(schema.add("deleted", "boolean"))
@@ -181,8 +202,7 @@ class Database:
         location = f"{self.output_dir}/{folder}"
         entry = self._commit["tables"].get(name)
         if isinstance(output, Append) and entry:
-            write_parquet(output.rows, location)
-            return {**entry, "folders": [*entry["folders"], folder]}
+            return self._append(entry, output.rows, folder)
         if isinstance(output, Merge):
             if entry and len(entry["changes"]) < MAX_PENDING_MERGES:
                 write_parquet(output.rows, location)
@@ -198,3 +218,15 @@ class Database:
             "schema": output.rows.schema.jsonValue(),
             "bytes": files.size_of(self.spark, location),
         }
+
+    def _append(self, entry: dict[str, Any], rows: DataFrame, folder: str) -> dict[str, Any]:
+        """Write more rows, together with the newest folders if enough of them are of one tier."""
+        folders, tiers = entry["folders"], entry.get("tiers") or [0] * len(entry["folders"])
+        tier, peers = 0, APPENDS_PER_FOLDER - 1
+        while tiers[-peers:] == [tier] * peers:
+            tiers, tier = tiers[:-peers], tier + 1
+        if tier:
+            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+            rows = reader.parquet(*self._locate(folders[len(tiers) :])).unionByName(rows)
+        write_parquet(rows, *self._locate([folder]))
+        return {**entry, "folders": [*folders[: len(tiers)], folder], "tiers": [*tiers, tier]}

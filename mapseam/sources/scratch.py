@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mapseam.errors import StorageError
+from mapseam.frames import identifier
 from mapseam.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -97,6 +98,22 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     return staged, written.get["value"]
 
 
+def stage_exceptions(rows: DataFrame) -> DataFrame:
+    """``stage`` for rows that are usually few or none, so that Spark knows when there are none.
+
+    It then prunes every join and branch of a plan that only they could feed.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().maxRows().toString() == "Some(0)":
+        return _no_rows(rows)
+    staged, count = stage_measured(rows)
+    return staged if count else _no_rows(staged)
+
+
+def _no_rows(like: DataFrame) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in like.dtypes)
+    return like.sparkSession.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 @cache
 def _local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="mapseam-", ignore_cleanup_errors=True)

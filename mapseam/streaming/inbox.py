@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from mapseam.functions import edit_rules
-from mapseam.model import GEOMETRY_TYPE, ROAD_LEVEL, ROAD_TYPE
+from mapseam.model import EDIT_COLUMNS
 from mapseam.operators.relational import latest
 from mapseam.sources import files
-from mapseam.sources.database import Database, Outputs
+from mapseam.sources.database import Database, Merge, Outputs
 from mapseam.sources.scratch import scratch_scope, stage
 
-EDIT_SCHEMA = f"""edit_id bigint, identificador bigint, edit_kind string, edited_at timestamp,
-    received_at timestamp, editor string, {ROAD_LEVEL} string, {ROAD_TYPE} string,
-    geometria {GEOMETRY_TYPE}, lot_id bigint"""
+EDIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EDIT_COLUMNS.items())
 FILES_PER_BATCH = 10_000
 
 
 def read_edits(db: Database, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The stream of edits in ``road_edits.parquet``, be that a folder or a single file."""
-    reader = db.spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    """The stream of edits in ``road_edits``, be that a folder, a single file or a named table.
+
+    Its columns are checked first, unless it is a folder with no file yet.
+    """
+    reader = db.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     location = db.delivered("road_edits")
+    try:
+        db.read("road_edits")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    if db.in_catalog:
+        return reader.table(location).select(*EDIT_COLUMNS)
     if files.is_file(db.spark, location):
         # A stream's source must be a folder or a pattern.
         folder, _, name = location.rpartition("/")
         location = f"{folder}/{{{name}}}"
-    return reader.parquet(location)
+    return reader.schema(EDIT_SCHEMA).parquet(location)
 
 
 def once_each(edits: DataFrame) -> DataFrame:
@@ -36,9 +45,10 @@ def once_each(edits: DataFrame) -> DataFrame:
 
 
 def winning_edits(edits: DataFrame, *columns: str) -> DataFrame:
-    """For each road that a batch touches, its winning valid edit of all time.
+    """The winning valid edit of each road; on a stream, of each road that a batch touches.
 
-    A winning delete stays in the state, so an older edit cannot bring the road back.
+    There the ``columns`` are kept as state, so they should be small. A winning delete
+    stays too, so an older edit cannot bring the road back.
     """
     valid = edits.where(edit_rules.IS_VALID).selectExpr(
         "identificador", *edit_rules.PRECEDENCE, "edit_kind = 'delete' AS deleted", *columns
@@ -46,6 +56,33 @@ def winning_edits(edits: DataFrame, *columns: str) -> DataFrame:
     return latest(valid, ["identificador"], edit_rules.PRECEDENCE)
 
 
+def drain_winners(
+    db: Database,
+    name: str,
+    edits: DataFrame,
+    columns: Sequence[str],
+    apply: Callable[[DataFrame], Outputs],
+) -> None:
+    """``drain`` those ``winning_edits`` of each batch that also beat all earlier batches'.
+
+    Only the precedence of each road's winner is remembered, in a table that is committed
+    with the outputs. A geometry just passes through.
+    """
+    table, road = f"{name}_precedence", ["identificador"]
+    precedence = f"struct({', '.join(edit_rules.PRECEDENCE)})"
+
+    def apply_winners(batch: DataFrame) -> Outputs:
+        winners = winning_edits(batch, *columns)
+        if table in db.published:
+            known = db.read(table).join(batch, road, "left_semi")
+            winners = winners.join(known, road, "left").where(f"({precedence} <= best) IS NOT true")
+        winners = stage(winners.drop("best"))
+        remembered = winners.selectExpr(*road, f"{precedence} AS best", "false AS deleted")
+        return {**apply(winners), table: Merge(remembered, road)}
+
+    drain(db, name, edits, apply_winners)
+
+
 def drain(
     db: Database, name: str, stream: DataFrame, apply: Callable[[DataFrame], Outputs]
 ) -> None:

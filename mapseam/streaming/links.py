@@ -22,7 +22,7 @@ from mapseam.operators.noding import UNITS_PER_STEP, grid_segments
 from mapseam.operators.relational import apply_changes
 from mapseam.sources.database import Database, Merge, Outputs
 from mapseam.sources.scratch import stage
-from mapseam.streaming.inbox import FILES_PER_BATCH, drain, read_edits, winning_edits
+from mapseam.streaming.inbox import FILES_PER_BATCH, drain_winners, read_edits
 from mapseam.streaming.totals import accumulate
 
 _LINKS = "current_road_links"
@@ -63,7 +63,7 @@ def stream_relink_edited_roads(
         faces = side_by_side(spark, [partial(faces_of_linework, rows) for rows in (after, before)])
         return {_ROADS: Merge(changes, ["identificador"]), **_updates(db, *faces)}
 
-    drain(db, "links", winning_edits(read_edits(db, files_per_batch), *_ROAD_COLUMNS[1:]), relink)
+    drain_winners(db, "links", read_edits(db, files_per_batch), _ROAD_COLUMNS[1:], relink)
     return db.read(_LINKS).selectExpr(*PAIR, "int(face_count) AS face_count")
 
 
@@ -72,7 +72,10 @@ def _surroundings(db: Database, lines: DataFrame, edited: DataFrame) -> DataFram
     touched = stage(grid.cover(grid_segments(edited), _TILE_SIZE_MM).select("cell").distinct())
     spans = _tiles_of(db.read(_SPANS)).join(touched, "cell", "left_semi").select(*_SPAN).distinct()
     region = stage(_tiles_of(spans).select("cell").union(touched).distinct())
-    in_region = grid.cover(grid_segments(lines), _TILE_SIZE_MM).join(region, "cell", "left_semi")
+    cells = round(_TILE_SIZE_MM / MM_PER_METRE / grid.CELL_SIZE)
+    corner = (f"{index} * {cells}" for index in grid.cell_indexes("cell"))
+    near = grid.Region.of_cells(region, *corner).features(lines)
+    in_region = grid.cover(grid_segments(near), _TILE_SIZE_MM).join(region, "cell", "left_semi")
     wanted = stage(in_region.select(*_LINE).unionByName(db.read(_RIM)).distinct())
     return stage(lines.join(wanted, _LINE, "left_semi"))
 

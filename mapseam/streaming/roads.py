@@ -14,7 +14,7 @@ from mapseam.operators.shapes import explode_vertices, plain_segments, point_lay
 from mapseam.operators.snapping import snap_to_points
 from mapseam.sources.database import Append, Database, Merge, Outputs
 from mapseam.sources.scratch import stage
-from mapseam.streaming.inbox import FILES_PER_BATCH, drain, once_each, read_edits, winning_edits
+from mapseam.streaming.inbox import FILES_PER_BATCH, drain, drain_winners, once_each, read_edits
 
 _EDITED_COLUMNS = (ROAD_LEVEL, ROAD_TYPE, "geometria", "lot_id")
 
@@ -30,6 +30,7 @@ def stream_road_upserts(
     The stored layer gains the column ``edit_id``, the edit that last set each row.
     """
     db = Database(spark, data_dir, output_dir)
+    edits = read_edits(db, files_per_batch)
     if "edit_id" not in db.read("roads").columns:
         db.publish({"roads": db.read("roads").selectExpr("*", "bigint(NULL) AS edit_id")})
 
@@ -41,7 +42,7 @@ def stream_road_upserts(
         changes = winners.join(unedited, "identificador", "left").selectExpr(*columns, "deleted")
         return {"roads": Merge(changes, ["identificador"])}
 
-    drain(db, "upserts", winning_edits(read_edits(db, files_per_batch), *_EDITED_COLUMNS), upsert)
+    drain_winners(db, "upserts", edits, _EDITED_COLUMNS, upsert)
     return db.read("roads").selectExpr(
         "identificador", "edit_id", ROAD_LEVEL, ROAD_TYPE, *geo.size_columns("geometria")
     )

@@ -12,11 +12,11 @@ from tests.compare import assert_same_rows
 from tests.tables import EAST, NORTH, feature, line, write_database
 
 
-def test_components_of_a_chain_a_hub_and_scraps(spark):
+def test_components_of_a_chain_a_hub_and_scraps(spark, many_partitions):
     rng = random.Random(1)
     edges = [*pairwise(range(400)), *((500, n) for n in range(501, 800)), (900, 900)]
     edges += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(120)]
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), task_edges=40)
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), chunk_rows=40)
     found = {}
     for node, component in labels.collect():
         found.setdefault(component, []).append(node)

@@ -2,10 +2,10 @@
 
 import pytest
 
-from mapseam.errors import BackupError, LayerError
+from mapseam.errors import BackupError, LayerError, SettlingError
 from mapseam.model import EDITABLE_LAYERS
 from mapseam.operators.snapping import snap_to_contours, snap_to_points
-from mapseam.plans import snapping
+from mapseam.plans import settling, snapping
 from mapseam.plans.crossing_reports import contour_crossing_points, missing_shared_vertices
 from mapseam.plans.settling import snap_until_stable
 from mapseam.sources.database import Database
@@ -146,6 +146,24 @@ def test_settling_mends_a_crossing_that_snapping_creates(spark, tmp_path, output
         (2, 0, 1),
         (3, 0, 0),
     ]
-    assert all(row.is_stable for row in report)
+    assert not any(row.height_conflicts for row in report)
     assert missing_shared_vertices(spark, data, output).isEmpty()
-    assert not snap_until_stable(spark, data, max_passes=1).first().is_stable
+
+
+def test_settling_reports_where_contours_of_different_heights_meet(spark, tmp_path, output):
+    data = write_database(
+        tmp_path / "data",
+        breaklines=[feature(1, line("0 -10, 0 10"))],
+        contours=[feature(1, line("-5 -5, 5 5", z=10)), feature(2, line("-5 5, 5 -5", z=15))],
+    )
+    report = snap_until_stable(spark, data, output).where("height_conflicts > 0")
+    assert report.select("layer", "height_conflicts").collect() == [("breaklines", 1)]
+    (conflict,) = Database(spark, data, output).read("height_conflicts").collect()
+    assert (conflict.identificador, conflict.cdn_identificador) == (1, 2)
+
+
+def test_settling_that_goes_in_circles_publishes_no_layer(spark, scene, output, monkeypatch):
+    monkeypatch.setattr(settling, "apply_edits", lambda shapes, edits, keys: shapes)
+    with pytest.raises(SettlingError, match="pass 2"):
+        snap_until_stable(spark, scene, output)
+    assert not set(Database(spark, scene, output).published) & set(EDITABLE_LAYERS)

@@ -4,10 +4,12 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from mapseam.catalogue import all_jobs
 from mapseam.errors import BackupError, LayerError, StorageError
 from mapseam.model import EDITABLE_LAYERS, SRID
 from mapseam.plans.exchange import import_connectors_wkt
@@ -48,6 +50,7 @@ def test_a_second_writer_is_refused(spark, scene, output):
 
 def test_merges_and_appends_survive_compaction(spark, scene, output, monkeypatch):
     monkeypatch.setattr(database, "MAX_PENDING_MERGES", 2)
+    monkeypatch.setattr(database, "APPENDS_PER_FOLDER", 2)
     db, expected = Database(spark, scene, output), {}
     for number, (key, deleted) in enumerate([(1, 0), (None, 0), (None, 0), (1, 1), (1, 0), (2, 1)]):
         change = spark.range(1).selectExpr(
@@ -58,7 +61,8 @@ def test_merges_and_appends_survive_compaction(spark, scene, output, monkeypatch
         assert sorted(db.read("keyed").collect(), key=lambda row: row[1]) == sorted(
             expected.items(), key=lambda row: row[1]
         )
-    assert db.read("log").count() == 6
+    assert sorted(row.value for row in db.read("log").collect()) == list(range(6))
+    assert len(db.folders("log")) == 2
 
 
 def test_scratch_is_in_the_shared_folder_and_goes_with_its_scope(spark):
@@ -94,6 +98,40 @@ def test_missing_and_mistyped_columns_are_named(spark, scene, tmp_path):
         Database(spark, data).read("rivers")
 
 
+@pytest.mark.parametrize("retyped", [False, True])
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("validate_layers", "structures", "lot_id"),
+        ("validate_layers", "water_axes", "nome"),
+        ("backup_layers", "roads", "lot_id"),
+        ("unlinked_road_edges", "road_edges", "lot_id"),
+        ("export_layers_geojson", "roads", "nome"),
+        ("update_road_geometries", "roads", "nome"),
+        ("update_road_geometries", "road_edits", "edited_at"),
+        ("stream_road_upserts", "road_edits", "edit_kind"),
+    ],
+)
+def test_columns_are_checked_before_anything_is_written(
+    spark, tmp_path, output, job, table, column, retyped
+):
+    data = write_database(tmp_path / "data")
+    rows = pq.read_table(f"{data}/{table}.parquet").drop_columns(column)
+    if retyped:
+        rows = rows.append_column(column, pa.array([], pa.float64()))
+    pq.write_table(rows, f"{data}/{table}.parquet")
+    with pytest.raises(LayerError, match=f"{column} of table {table}|{table} has no column {column}"):
+        all_jobs()[job](spark, data, output)
+    assert not Path(output).exists()
+
+
+def test_a_report_keeps_only_its_result_in_the_shared_folder(spark, scene):
+    before = scratch_folders(spark)
+    report = all_jobs()["road_network_components"](spark, scene)
+    assert len(scratch_folders(spark) - before) == 1
+    assert report.count() > 0
+
+
 def test_backups_are_whole_copies_and_never_half_written(spark, tangle, output):
     with stop_before_commit(1), pytest.raises(Stopped):
         backup_layers(spark, tangle.folder, output)
@@ -128,14 +166,22 @@ def test_restore_is_repeatable_and_refuses_a_damaged_backup(spark, scene, output
         restore_layers(spark, scene, output)
 
 
-def test_a_search_opens_only_nearby_sheets_yet_finds_huge_features(spark, layer, output):
+def test_a_search_opens_only_nearby_files_yet_finds_huge_features(spark, layer, output):
     near, far, huge = line("0 0, 5 5"), line("90000 0, 90005 5"), line("-90000 -90000, 1 1")
-    write_layer(layer(near, far, huge, None, line()), output)
+    rows = layer(near, far, huge, None, line()).selectExpr("*", "'own' AS xmin", "7 AS sheet_x")
+    write_layer(rows, output, rows_per_file=1)
     assert spark.read.parquet(output).count() == 5
+    for file in Path(output).glob("part-*"):
+        if pq.read_table(file)["identificador"].to_pylist() not in ([0], [2]):
+            file.write_bytes(b"unreadable")
     search = search_layer(spark, output, MapWindow(EAST + 1, NORTH + 1, EAST + 2, NORTH + 2))
-    (far_file,) = Path(output).glob(f"sheet_x={(EAST + 90000) // 8192}/*/part-*")
-    far_file.write_bytes(b"unreadable")
-    assert geometries(search) == [near, huge]
+    assert sorted(search.collect()) == rows.where("identificador IN (0, 2)").collect()
+    assert len(search.inputFiles()) == 2
+
+
+def test_scattered_features_share_one_file(layer, output):
+    write_layer(layer(*(line([(9000 * n, 0), (9000 * n, 1)]) for n in range(50))), output)
+    assert len(list(Path(output).glob("part-*"))) == 1
 
 
 @pytest.mark.parametrize("shapes", [[], [None]])
