@@ -5,7 +5,8 @@ keyed by an anchor, so that equal windows meet in one task:
 
 1. Only the anchors are shuffled. A stretch whose anchor occurs once cannot repeat.
 2. The other stretches are cut out, and copies are reduced to the earliest as they are
-   shuffled. An anchor that still has too much text is replaced by longer anchors.
+   shuffled. If an anchor still has too much text, each task sorts its own share and
+   passes on only the first windows, under longer anchors.
 3. Each task sorts the suffixes of its stretches, a block at a time. Equal windows are
    neighbours in that order, and the earliest of each is reported.
 4. All other windows of the stretches from step 2 are repeats.
@@ -34,10 +35,13 @@ from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
 
 # Bytes of distinct stretches that one anchor may have before longer anchors divide them.
 ANCHOR_CAPACITY = 1 << 18
+# Bytes of stretches whose suffixes a task sorts together.
+_BLOCK_BYTES = 1 << 20
 # These columns identify a text and put the texts in order.
 _TEXT = ["doc", "variant"]
 # A span is a run of window starts in one number: start * 2 ** 32 + stop.
 _SPANS = "doc long, variant long, span long"
+_STRETCHES = "doc long, variant long, start long, text binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -94,7 +98,7 @@ def _suspect_spans(rows: DataFrame, length: int, anchor_bytes: int) -> DataFrame
 def _first_spans(sources: DataFrame, length: int, anchor_bytes: int, capacity: int) -> DataFrame:
     """The spans of those suspect windows that are the earliest with their content."""
     cut = partial(_cut_stretches, length=length, anchor_bytes=anchor_bytes)
-    copies = sources.mapInArrow(cut, "doc long, variant long, start long, anchor long, text binary")
+    copies = sources.mapInArrow(cut, f"{_STRETCHES}, anchor long")
     earliest = summarise(copies, ["anchor", "text"], "min(struct(doc, variant, start)) AS place")
     stretches = stage(earliest.select("anchor", "text", "place.*"))
     loads = summarise(stretches, ["anchor"], "sum(length(text)) AS bytes")
@@ -103,6 +107,7 @@ def _first_spans(sources: DataFrame, length: int, anchor_bytes: int, capacity: i
     # An anchor as long as the window stands for one window, and its copies are reduced.
     if count and anchor_bytes < length:
         crowd = stretches.join(crowded, "anchor", "left_semi")
+        crowd = crowd.mapInArrow(partial(_thin_out, length=length), _STRETCHES)
         found.append(_first_spans(crowd, length, length - (length - anchor_bytes) // 8, capacity))
         stretches = stretches.join(crowded, "anchor", "left_anti")
     blocks = stretches.repartition("anchor").sortWithinPartitions("anchor")
@@ -137,40 +142,56 @@ def _list_anchors(batches: Batches, length: int, anchor_bytes: int) -> Batches:
 def _cut_stretches(batches: Batches, length: int, anchor_bytes: int) -> Batches:
     """The bytes of each row's ``suspects``, or of all its stretches if it lists none."""
     # The longer the anchors, the more the stretches overlap.
-    for batch in text_groups(batches, (1 << 20) * (length - anchor_bytes + 1) // length):
-        text = from_binary(batch["text"])
-        found = find_stretches(text, length, anchor_bytes)
+    for batch in text_groups(batches, _BLOCK_BYTES * (length - anchor_bytes + 1) // length):
+        found = find_stretches(from_binary(batch["text"]), length, anchor_bytes)
         if "suspects" in batch.schema.names:
             owners = pc.list_parent_indices(batch["suspects"]).to_numpy()
             listed = owners << 32 | batch["suspects"].flatten().to_numpy() >> 32
             wanted = np.searchsorted(found.owner << 32 | found.start, listed)
             found = Stretches(*(column[wanted] for column in found))
-        sizes = found.stop - found.start + length - 1
-        content = text.values[ranges(text.offsets[found.owner] + found.start, sizes)]
-        yield _of_texts(
-            batch,
-            found.owner,
-            start=batch["start"].to_numpy()[found.owner] + found.start,
-            anchor=found.anchor,
-            text=Ragged(content, offsets_of(sizes)).to_binary(),
-        )
+        cut = _excerpts(batch, found.owner, found.start, found.stop + length - 1)
+        yield cut.append_column("anchor", pa.array(found.anchor))
+
+
+def _thin_out(batches: Batches, length: int) -> Batches:
+    """Any stretches to the parts of them whose windows are first within one block."""
+    for batch in text_groups(batches, _BLOCK_BYTES):
+        block, owner, start, stop = _first_windows(batch, length)
+        yield _excerpts(block, owner, start, stop + length - 1)
 
 
 def _sort_blocks(batches: Batches, length: int) -> Batches:
     """Stretches sorted by anchor to the spans of the windows that no equal window precedes."""
-    for table in whole_groups(batches, ["anchor"], 5_000):
-        in_order = table.sort_by([(key, "ascending") for key in (*_TEXT, "start")])
-        block = pa.concat_batches(in_order.to_batches())
-        text = from_binary(block["text"])
-        starts = ranges(text.offsets[:-1], np.diff(text.offsets) - length + 1)
-        windows, is_first = overlapping(text.values, f"S{length}"), np.zeros(len(text.values), bool)
-        for suffixes in sorted_buckets(text.values, starts):
-            runs = np.flatnonzero(run_starts(windows[suffixes]))
-            is_first[np.minimum.reduceat(suffixes, runs)] = True
-        start, stop = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
-        owner = text.owners(start)
-        shift = block["start"].to_numpy()[owner] - text.offsets[owner]
-        yield _of_texts(block, owner, span=(start + shift) << 32 | (stop + shift))
+    for table in whole_groups(batches, ["anchor"], _BLOCK_BYTES // (2 * length)):
+        block, owner, start, stop = _first_windows(pa.concat_batches(table.to_batches()), length)
+        shift = block["start"].to_numpy()[owner]
+        yield _of_texts(block, owner, span=(shift + start) << 32 | (shift + stop))
+
+
+def _first_windows(
+    stretches: pa.RecordBatch, length: int
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches in order, and the row, start and stop of each run of first windows."""
+    block = stretches.sort_by([(key, "ascending") for key in (*_TEXT, "start")])
+    text = from_binary(block["text"])
+    starts = ranges(text.offsets[:-1], np.diff(text.offsets) - length + 1)
+    windows, is_first = overlapping(text.values, f"S{length}"), np.zeros(len(text.values), bool)
+    for suffixes in sorted_buckets(text.values, starts):
+        runs = np.flatnonzero(run_starts(windows[suffixes]))
+        is_first[np.minimum.reduceat(suffixes, runs)] = True
+    start, stop = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+    owner = text.owners(start)
+    return block, owner, start - text.offsets[owner], stop - text.offsets[owner]
+
+
+def _excerpts(
+    batch: pa.RecordBatch, owner: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> pa.RecordBatch:
+    """Byte ranges of the rows' texts, as stretches that know their place in the document."""
+    text = from_binary(batch["text"])
+    content = text.values[ranges(text.offsets[owner] + start, end - start)]
+    excerpts = Ragged(content, offsets_of(end - start)).to_binary()
+    return _of_texts(batch, owner, start=batch["start"].to_numpy()[owner] + start, text=excerpts)
 
 
 def _subtract_firsts(batches: Batches, length: int) -> Batches:
