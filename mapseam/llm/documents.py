@@ -51,7 +51,8 @@ def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
 def with_new_text(rows: DataFrame) -> DataFrame:
     """The fields of ``document``, with ``text`` in place of its own and ``n_chars`` to match."""
-    changed = {"text": "text", "n_chars": "IF(text != document.text, length(text), document.n_chars)"}
+    n_chars = "IF(text != document.text, length(text), document.n_chars)"
+    changed = {"text": "text", "n_chars": n_chars}
     return rows.selectExpr(
         *(
             f"{changed.get(name, f'document.{identifier(name)}')} AS {identifier(name)}"

@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 from mapseam.llm.ragged import Ragged, distinct_pieces, from_binary
 
+T = TypeVar("T")
+
 # Memory that a worker may spend on remembered words, and the overhead of one of them.
 _MEMORY_BYTES = 128 << 20
 _WORD_BYTES = 130
@@ -39,7 +41,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def once_per_worker[T](spark: SparkSession, load: Callable[[bytes], T], path: str) -> Callable[[], T]:
+def once_per_worker(spark: SparkSession, load: Callable[[bytes], T], path: str) -> Callable[[], T]:
     """A function that gives a task ``load(content)`` of a vocabulary file on this machine.
 
     The content is broadcast. A worker keeps what it loaded for the next tasks of the job.

@@ -34,7 +34,8 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], **amounts: st
     def total(amount: str, window: Window) -> Column:
         return F.coalesce(F.sum(F.expr(amount)).over(window), F.lit(0))
 
-    sums = summarise(ranges, ["_range"], *(f"sum({sql}) AS _{name}" for name, sql in amounts.items()))
+    per_range = (f"sum({sql}) AS _{name}" for name, sql in amounts.items())
+    sums = summarise(ranges, ["_range"], *per_range)
     starts = sums.withColumns({f"_{name}": total(f"_{name}", across) for name in amounts})
     return ranges.join(F.broadcast(starts), "_range").select(
         *rows.columns,

@@ -50,7 +50,7 @@ RULES = (
     Rule("capitals", "try_divide(n_capitals, n_letters)", "<= 0.15", "> 0.5"),
     Rule("digits", "try_divide(n_digits, word_chars)", "<= 0.1", "> 0.5"),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", "<= 0.05", "> 0.3"),
-    Rule("word length", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 7", "NOT BETWEEN 2 AND 12"),
+    Rule("word size", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 7", "NOT BETWEEN 2 AND 12"),
     Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.4"),
     Rule("repeated phrases", "try_divide(n_repeat_words, n_words)", "<= 0.05", "> 0.4"),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", ">= 0.85", "< 0.7"),
@@ -200,9 +200,9 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     may_repeat = f"size(array_distinct({windows(f'xxhash64({members})')})) < {count}"
     phrases = windows(f"named_struct('phrase', concat_ws(' ', {members}), 'at', at)")
     has_twin = " OR ".join(f"one.phrase <=> get(sorted, n + {step}).phrase" for step in (-1, 1))
-    return rows.selectExpr(
-        "*", f"IF({may_repeat}, sort_array({phrases}), array()) AS sorted"
-    ).selectExpr(*rows.columns, f"sort_array(filter(sorted, (one, n) -> {has_twin}).at) AS repeated")
+    in_order = f"IF({may_repeat}, sort_array({phrases}), array()) AS sorted"
+    repeated = f"sort_array(filter(sorted, (one, n) -> {has_twin}).at) AS repeated"
+    return rows.selectExpr("*", in_order).selectExpr(*rows.columns, repeated)
 
 
 def _smoothed(hits: float, total: float, prior: float) -> float:

@@ -221,7 +221,8 @@ def _cut_out(batches: Batches) -> Batches:
     for batch in text_groups(batches):
         text = from_binary(batch["text"])
         owner = pc.list_parent_indices(batch["removed"]).to_numpy()
-        start, end = (text.offsets[owner] + x.to_numpy() for x in batch["removed"].flatten().flatten())
+        fields = batch["removed"].flatten().flatten()
+        start, end = (text.offsets[owner] + field.to_numpy() for field in fields)
         runs = np.diff(np.c_[start, end].ravel(), prepend=0, append=len(text.values))
         stays = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
         lost = offsets_of(end - start)[np.searchsorted(owner, np.arange(len(batch) + 1))]

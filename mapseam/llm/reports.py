@@ -130,8 +130,9 @@ def sequence_packing(
 ) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    checksum = "crc32(ids) AS ids_crc32"
     return pack_sequences(read_table(spark, data_dir), tokenizer, END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -21,7 +21,14 @@ from sentencepiece import SentencePieceProcessor
 
 from mapseam.llm.documents import texts
 from mapseam.llm.encoding import once_per_worker
-from mapseam.llm.ragged import Batches, Ragged, distinct_pieces, from_binary, offsets_of, text_groups
+from mapseam.llm.ragged import (
+    Batches,
+    Ragged,
+    distinct_pieces,
+    from_binary,
+    offsets_of,
+    text_groups,
+)
 
 # A sequence takes as many steps as it has merges. One longer than this, such as a page of
 # one letter, makes the same merges from a heap instead, so that it costs n log n.

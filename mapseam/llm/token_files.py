@@ -72,7 +72,8 @@ def write_tokens(
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of all documents; ids are little-endian 32-bit numbers."""
     blocks = _placed(_blocks(spark, folder), spark.read.parquet(f"{folder}/index"))
-    return blocks.mapInArrow(_unpack_documents, "doc_id long, start long, n_tokens long, ids binary")
+    columns = "doc_id long, start long, n_tokens long, ids binary"
+    return blocks.mapInArrow(_unpack_documents, columns)
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -95,7 +96,7 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
-    """Numbers below ``2 ** width`` as a stream of bits. Every eight of them fill ``width`` bytes."""
+    """Numbers below ``2 ** width`` as a stream of bits. Every eight fill ``width`` bytes."""
     lanes = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     lanes.ravel()[: len(ids)] = ids
     packed = np.zeros((len(lanes), width), np.uint8)
@@ -123,7 +124,7 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _placed(blocks: DataFrame, index: DataFrame) -> DataFrame:
-    """Blocks with their ``start`` in the whole stream. The index has at most ``MAX_SHARDS`` rows."""
+    """Blocks with their ``start`` in the stream. The index has at most ``MAX_SHARDS`` rows."""
     joined = blocks.join(F.broadcast(index.select("shard", "start")), "shard")
     return joined.withColumn("start", F.expr("start + first"))
 

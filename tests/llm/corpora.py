@@ -62,7 +62,8 @@ def to_frame(spark, rows):
     kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     table = pa.Table.from_pylist([row._asdict() for row in rows], pa.schema(kinds))
     extras = (F.lit("extra").alias(name) for name in CLASHING.split())
-    return spark.createDataFrame(table).select("*", F.length("text").cast("long").alias("n_chars"), *extras)
+    n_chars = F.expr("bigint(length(text)) AS n_chars")
+    return spark.createDataFrame(table).select("*", n_chars, *extras)
 
 
 def to_docs(frame):

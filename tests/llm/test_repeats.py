@@ -54,7 +54,8 @@ def test_the_cover_has_every_difference():
 )
 def test_buckets_make_up_the_suffix_array(text):
     buckets = sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), 128)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected
 
 
 def test_odd_rows_and_passages_at_the_limit(spark):
@@ -87,9 +88,10 @@ def test_crowded_anchors_are_divided_without_changing_the_result(spark, many_par
 
 def test_the_report_digests_the_plain_result(spark, corpus_dir, corpus):
     keys = sorted(corpus)
+    results = plain_removal((corpus[key]["text"] for key in keys), 100)
     expected = [
         (key, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for key, (size, runs, kept) in zip(keys, plain_removal((corpus[k]["text"] for k in keys), 100))
+        for key, (size, runs, kept) in zip(keys, results)
     ]
     assert sorted(map(tuple, suffix_array_dedup(spark, corpus_dir).collect())) == expected
 

@@ -53,7 +53,8 @@ def test_the_report_equals_all_pairs(spark, corpus_dir, corpus):
 def test_crowded_buckets_are_divided_without_losing_a_link(spark, many_partitions):
     rng = random.Random(5)
     centre = rng.getrandbits(63)
-    prints = {centre ^ sum(1 << b for b in rng.sample(range(30), rng.randint(4, 5))) for _ in range(900)}
+    flips = (rng.sample(range(30), rng.randint(4, 5)) for _ in range(900))
+    prints = {centre ^ sum(1 << bit for bit in flipped) for flipped in flips}
     frame = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     links = [tuple(row) for row in simhash.fingerprint_links(frame, capacity=8).collect()]
     found = {member: min(group) for group in components(prints, links) for member in group}

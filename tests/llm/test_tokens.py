@@ -27,8 +27,8 @@ def scrambled_texts():
     """Deliberately garbled texts, made up for the test."""
     rng = random.Random(8)
     texts = ["".join(rng.choices(SCRAPS, k=rng.randrange(14))) for _ in range(6000)]
-    runs = ["".join(rng.choices(letters, k=900)) for letters in ("a", " ", "=-", "ab", "etaoin", "漢")]
-    return texts + runs
+    alphabets = ("a", " ", "=-", "ab", "etaoin", "漢")
+    return texts + ["".join(rng.choices(letters, k=900)) for letters in alphabets]
 
 
 def library_ids(tokenizer, text):
@@ -60,7 +60,7 @@ def test_bits_round_trip_from_any_position(width):
     assert len(packed) == -(-77 * width // 8)
     assert int.from_bytes(packed, "little") == sum(int(x) << n * width for n, x in enumerate(ids))
     for start, stop in ((0, 77), (0, 0), (5, 6), (8, 16), (13, 70), (76, 77)):
-        assert token_files.unpack_bits(packed, width, start, stop).tolist() == ids[start:stop].tolist()
+        assert np.array_equal(token_files.unpack_bits(packed, width, start, stop), ids[start:stop])
 
 
 def test_odd_rows_round_trip_through_many_shards_and_blocks(spark, odd_docs, output):

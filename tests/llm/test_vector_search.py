@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -29,7 +30,7 @@ def plain_search(rows, k):
     ]
     found = Counter()
     for query_id, query in {row for row in usable if row[0] % 5 == 0}:
-        scored = [(-sum(a * b for a, b in zip(query, v)), key) for key, v in usable if key != query_id]
+        scored = [(-sum(map(mul, query, vector)), key) for key, vector in usable if key != query_id]
         found.update((query_id, n, key, -s) for n, (s, key) in enumerate(sorted(scored)[:k], 1))
     return found
 
@@ -38,10 +39,11 @@ def plain_search(rows, k):
 def test_ties_copies_and_odd_vectors_in_many_blocks(spark, count, k):
     rng = random.Random(count)
     common = [0.9, -0.9, 0.9, 0.9]
-    rows = [(n, common if n % 3 == 0 else [rng.uniform(-1, 1) for _ in common]) for n in range(count)]
+    rows = [(n, [rng.uniform(-1, 1) for _ in common] if n % 3 else common) for n in range(count)]
     if count > 1:
-        rows += [(400, None), (405, [0.1, None]), (410, [math.nan]), (415, [-math.inf]), (None, common)]
-        rows += [(420, []), (425, [0.5]), (430, [0.0] * 4), (-5, [1e6, 0.0, 0.0, 0.0, 7.0]), rows[5], (10, common)]
+        rows += [(400, None), (405, [0.1, None]), (410, [math.nan]), (415, [-math.inf])]
+        rows += [(420, []), (425, [0.5]), (430, [0.0] * 4), (-5, [1e6, 0.0, 0.0, 0.0, 7.0])]
+        rows += [(None, common), rows[5], (10, common)]
     assert search(spark, rows, k=k, block_rows=40) == plain_search(rows, k)
 
 
@@ -51,7 +53,8 @@ def test_fewer_vectors_than_k_are_all_returned(spark):
 
 
 def test_the_bounds_spare_most_exact_vectors():
-    vectors, ids = np.random.default_rng(1).normal(0, 128, (2000, 64)).astype(np.int64), np.arange(2000)
+    vectors = np.random.default_rng(1).normal(0, 128, (2000, 64)).astype(np.int64)
+    ids = np.arange(len(vectors))
     page = vector_search.read_page(vector_search.write_page(ids, vectors))
     assert (np.abs(vectors - page.centre) <= page.radius).all()
     leaders = vector_search.Leaders(ids[:50], vectors[:50], 10)
