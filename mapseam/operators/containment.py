@@ -52,7 +52,8 @@ def points_in_rings(
         f"explode(array({', '.join(map(str, shifts or [0]))})) AS _shift",
     )
     block = grid.cell_key(f"floor(x / {cell_size}D)", "shiftright(_row, _shift)")
-    pairs = balanced_join(placed.selectExpr("*", f"{block} AS cell"), blocks, ["cell", "_shift", *on])
+    placed = placed.selectExpr("*", f"{block} AS cell")
+    pairs = balanced_join(placed, blocks, ["cell", "_shift", *on])
     pairs = pairs.where("_row BETWEEN _first AND _last")
     sided = with_cross_products(pairs, _side=(_EDGE, Segment("x1", "y1", "x", "y")))
     slack = f"IF({computed}, {planar.rounding_slack('x', 'y')} * {_EDGE.length}, 0D)"

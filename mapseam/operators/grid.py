@@ -70,8 +70,10 @@ class Region(NamedTuple):
         west, south = (f"floor((_box.{axis}min - 1) / {CELL_SIZE}D)" for axis in "xy")
         across = f"(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin) + 2) / {CELL_SIZE}D"
         bits = f"int(greatest(2 * ceil(log2({across}) / 2), {_ZONE_BITS[0]}))"
+        # A generator keeps Spark from working the box out again for each use.
+        box = f"explode(array(struct({', '.join(geo.bounds('geometria'))}))) AS _box"
         return (
-            layer.selectExpr("*", f"explode(array(struct({', '.join(geo.bounds('geometria'))}))) _box")
+            layer.selectExpr("*", box)
             .selectExpr("*", f"{bits} AS _bits")
             .selectExpr("*", f"{_square(west, south, '_bits')} AS _square")
             .join(self.zones, ["_square", "_bits"], "left_semi")
@@ -226,7 +228,9 @@ def _square(column: str, row: str, bits: int | str) -> str:
     return cell_key(f"shiftright({column}, {bits})", f"shiftright({row}, {bits})")
 
 
-def _merge_join(a: DataFrame, b: DataFrame, condition: str, on: Sequence[str], how: str) -> DataFrame:
+def _merge_join(
+    a: DataFrame, b: DataFrame, condition: str, on: Sequence[str], how: str
+) -> DataFrame:
     """A sort-merge join of two covers. That spills, and exploded rows are far more numerous
     than the estimate by which Spark would broadcast them."""
     renamed = {key: f"_right_{key}" for key in ("cell", *on)}

@@ -48,7 +48,8 @@ def balanced_join(
     block of the other under a key of its own. A right side with unique keys is not sampled.
     """
     keys = list(keys)
-    crowded = find_crowds([sample_of(left), sample_of(right.where(F.lit(not right_is_unique)))], keys)
+    samples = [sample_of(left), right.limit(0) if right_is_unique else sample_of(right)]
+    crowded = find_crowds(samples, keys)
     blocks = crowded.selectExpr(*keys, *(f"int(load_{n}) + 1 AS _blocks_{n}" for n in (0, 1)))
 
     def deal(rows: DataFrame, own: int) -> DataFrame:

@@ -97,22 +97,31 @@ def estimate_crossing_counts(
         # A cell with this many pairs is certain to be drawn.
         certain_at = {layer: max(pairs / first_sample, 1.0) for layer, pairs in totals}
         while certain_at:
-            found = _sample_crossings(stack_layers(db.read_all(*certain_at)), levels, cells, certain_at)
+            open_layers = stack_layers(db.read_all(*certain_at))
+            found = _sample_crossings(open_layers, levels, cells, certain_at)
             for layer in list(certain_at):
                 estimates[layer], by_chance = found.get(layer, (0, 0))
-                allowed = max(absolute_error, estimates[layer] * relative_error / (1 + relative_error))
-                # A pair has at most two contacts, so the variance is at most twice the
-                # threshold times the crossings in uncertain cells.
-                enough = allowed**2 / (2 * _STANDARD_ERRORS**2 * (by_chance + allowed + 1))
+                least = estimates[layer] / (1 + relative_error)
+                enough = _safe_threshold(by_chance, max(absolute_error, relative_error * least))
                 if certain_at.pop(layer) > max(enough, 1.0):
                     certain_at[layer] = max(enough / 2, 1.0)
     rows = ", ".join(f"('{name}', {size}L, {estimates[name]}L)" for name, size in sizes.items())
     return spark.sql(f"VALUES {rows} AS estimates(layer, features, estimated_crossings)")
 
 
+def _safe_threshold(by_chance: int, allowed_error: float) -> float:
+    """The most pairs that an uncertain cell may have, for the error to be within the allowed.
+
+    A pair has at most two contacts, so the variance is at most twice the threshold times
+    the crossings in uncertain cells.
+    """
+    return allowed_error**2 / (2 * _STANDARD_ERRORS**2 * (by_chance + allowed_error + 1))
+
+
 def _pairs_per_cell(features: DataFrame, levels: DataFrame) -> DataFrame:
     """``layer, cell, pairs``: the layer's segments in the cell times the contours'."""
-    lines = summarise(grid.cover(plain_segments(features, "layer")), ["layer", "cell"], "count(*) n")
+    covered = grid.cover(plain_segments(features, "layer"))
+    lines = summarise(covered, ["layer", "cell"], "count(*) AS n")
     contours = summarise(grid.cover(levels), ["cell"], "count(*) AS m").hint("merge")
     return lines.join(contours, "cell").selectExpr("layer", "cell", "n * m AS pairs")
 

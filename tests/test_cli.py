@@ -12,7 +12,7 @@ def test_options_follow_the_job():
     link = parse(["link_roads_to_edges", "in", "out", "--connectors", "a.csv", "b.geojson"])
     assert link.connectors == ["a.csv", "b.geojson"]
     named = parse(["snap_tables_in_place", "topo", "roads", "--tables", "contours=levels"])
-    assert (named.schema, named.layer, dict(named.tables)) == ("topo", "roads", {"contours": "levels"})
+    assert (named.schema, named.layer, named.tables) == ("topo", "roads", [["contours", "levels"]])
     assert parse(["restore_layers", "in", "out", "--layers", "roads"]).layers == ["roads"]
     search = parse(["write_and_search_by_area", "in", "out", "--window", "1", "2", "3", "4.5"])
     assert search.window == [1, 2, 3, 4.5]

@@ -120,7 +120,8 @@ def test_columns_are_checked_before_anything_is_written(
     if retyped:
         rows = rows.append_column(column, pa.array([], pa.float64()))
     pq.write_table(rows, f"{data}/{table}.parquet")
-    with pytest.raises(LayerError, match=f"{column} of table {table}|{table} has no column {column}"):
+    message = f"{column} of table {table}" if retyped else f"{table} has no column {column}"
+    with pytest.raises(LayerError, match=message):
         all_jobs()[job](spark, data, output)
     assert not Path(output).exists()
 
