@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
+from mapseam.frames import side_by_side
 from mapseam.sources.database import Database, Outputs
 from mapseam.sources.scratch import scratch_scope
 
@@ -13,13 +15,23 @@ _NOTE = "job "
 def run_stages(db: Database, job: str, stages: Mapping[str, Callable[[], Outputs]]) -> None:
     """Publish the outputs of each stage in turn, skipping those that a stopped run finished.
 
-    A stage's outputs go into one commit with the note that it is done.
+    A stage's outputs go into one commit with the note that it is done. A stage called
+    'backup' changes nothing that the next one reads, so it is written while that is worked out.
     """
     names = list(stages)
-    for done in range(len(db.progress.get(_NOTE + job, [])) + 1, len(names) + 1):
-        note = names[:done] if done < len(names) else None
+
+    def publish(number: int, outputs: Outputs) -> None:
+        db.publish(outputs, {_NOTE + job: names[: number + 1] if names[number + 1 :] else None})
+
+    meanwhile = []
+    for number in range(len(db.progress.get(_NOTE + job, [])), len(names)):
+        work = stages[names[number]]
+        if names[number] == "backup":
+            meanwhile = [partial(publish, number, work())]
+            continue
         with scratch_scope(db.spark):
-            db.publish(stages[names[done - 1]](), {_NOTE + job: note})
+            publish(number, side_by_side(db.spark, [*meanwhile, work])[-1])
+        meanwhile = []
 
 
 def abandon_runs(db: Database) -> dict[str, None]:

@@ -101,9 +101,11 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
 def stage_exceptions(rows: DataFrame) -> DataFrame:
     """``stage`` for rows that are usually few or none, so that Spark knows when there are none.
 
-    It then prunes every join and branch of a plan that only they could feed.
+    It then prunes every join and branch of a plan that only they could feed. No job runs
+    for rows whose own plan has been pruned to nothing, so they must not be a grand total.
     """
-    if rows._jdf.queryExecution().optimizedPlan().maxRows().toString() == "Some(0)":
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    if all(sources.apply(n).maxRows().toString() == "Some(0)" for n in range(sources.size())):
         return _no_rows(rows)
     staged, count = stage_measured(rows)
     return staged if count else _no_rows(staged)
