@@ -103,15 +103,19 @@ def _count_by_language(batches: Batches) -> Batches:
 def _gram_counts(text: str, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text in order, and their counts. Long texts go in chunks."""
     padded = f"  {text.lower()} "
-    chunks = (
-        np.unique(_grams(padded[at : at + _CHUNK_CHARACTERS + 2], is_letter), return_counts=True)
-        for at in range(0, len(padded) - 2, _CHUNK_CHARACTERS)
-    )
-    grams, counts = next(chunks)
-    for more_grams, more_counts in chunks:
-        grams, which = np.unique(np.r_[grams, more_grams], return_inverse=True)
-        counts = np.bincount(which, np.r_[counts, more_counts]).astype(np.int64)
-    return grams, counts
+    counted = []
+    for at in range(0, len(padded) - 2, _CHUNK_CHARACTERS):
+        grams = _grams(padded[at : at + _CHUNK_CHARACTERS + 2], is_letter)
+        counted.append(np.unique(grams, return_counts=True))
+        if sum(len(grams) for grams, _ in counted) > 4 * len(counted[0][0]):
+            counted = [_added_up(counted)]
+    return _added_up(counted) if counted[1:] else counted[0]
+
+
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    listed, counts = map(np.concatenate, zip(*counted))
+    grams, which = np.unique(listed, return_inverse=True)
+    return grams, np.bincount(which, counts).astype(np.int64)
 
 
 def _grams(chunk: str, is_letter: np.ndarray) -> np.ndarray:

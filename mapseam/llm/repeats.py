@@ -35,8 +35,8 @@ from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
 
 # Bytes of distinct stretches that one anchor may have before longer anchors divide them.
 ANCHOR_CAPACITY = 1 << 18
-# Bytes of stretches whose suffixes a task sorts together.
-_BLOCK_BYTES = 1 << 20
+# How much a task cuts out or sorts together.
+_BLOCK_STRETCHES, _BLOCK_BYTES = 5000, 1 << 20
 # These columns identify a text and put the texts in order.
 _TEXT = ["doc", "variant"]
 # A span is a run of window starts in one number: start * 2 ** 32 + stop.
@@ -141,16 +141,18 @@ def _list_anchors(batches: Batches, length: int, anchor_bytes: int) -> Batches:
 
 def _cut_stretches(batches: Batches, length: int, anchor_bytes: int) -> Batches:
     """The bytes of each row's ``suspects``, or of all its stretches if it lists none."""
-    # The longer the anchors, the more the stretches overlap.
-    for batch in text_groups(batches, _BLOCK_BYTES * (length - anchor_bytes + 1) // length):
+    for batch in text_groups(batches):
         found = find_stretches(from_binary(batch["text"]), length, anchor_bytes)
         if "suspects" in batch.schema.names:
             owners = pc.list_parent_indices(batch["suspects"]).to_numpy()
             listed = owners << 32 | batch["suspects"].flatten().to_numpy() >> 32
             wanted = np.searchsorted(found.owner << 32 | found.start, listed)
             found = Stretches(*(column[wanted] for column in found))
-        cut = _excerpts(batch, found.owner, found.start, found.stop + length - 1)
-        yield cut.append_column("anchor", pa.array(found.anchor))
+        # Stretches overlap, so together they can be many times as long as their text.
+        for first in range(0, len(found.owner), _BLOCK_STRETCHES):
+            some = Stretches(*(column[first : first + _BLOCK_STRETCHES] for column in found))
+            cut = _excerpts(batch, some.owner, some.start, some.stop + length - 1)
+            yield cut.append_column("anchor", pa.array(some.anchor))
 
 
 def _thin_out(batches: Batches, length: int) -> Batches:
@@ -162,7 +164,7 @@ def _thin_out(batches: Batches, length: int) -> Batches:
 
 def _sort_blocks(batches: Batches, length: int) -> Batches:
     """Stretches sorted by anchor to the spans of the windows that no equal window precedes."""
-    for table in whole_groups(batches, ["anchor"], _BLOCK_BYTES // (2 * length)):
+    for table in whole_groups(batches, ["anchor"], _BLOCK_STRETCHES):
         block, owner, start, stop = _first_windows(pa.concat_batches(table.to_batches()), length)
         shift = block["start"].to_numpy()[owner]
         yield _of_texts(block, owner, span=(shift + start) << 32 | (shift + stop))
