@@ -119,9 +119,19 @@ def without_repeats(path: str) -> str:
     return f"filter({path}, (_here, _at) -> IF(_at = 0, true, {moved}))"
 
 
+def grid_steps(coordinate: str, steps_per_metre: float) -> str:
+    """A coordinate in whole grid steps, as a double. Ties go to the even neighbour.
+
+    The double nearest to a half step counts as that tie, wherever on the map it is.
+    """
+    halves = f"rint({coordinate} * {2 * steps_per_metre}D)"
+    is_exact = f"{halves} / {2 * steps_per_metre}D = {coordinate}"
+    return f"rint(IF({is_exact}, {halves} * 0.5D, {coordinate} * {steps_per_metre}D))"
+
+
 def millimetres(coordinate: str) -> str:
-    """A coordinate in whole millimetres, as a double. Ties go to the even neighbour."""
-    return f"rint({coordinate} * {MM_PER_METRE})"
+    """A coordinate in whole millimetres, as a double."""
+    return grid_steps(coordinate, MM_PER_METRE)
 
 
 def collapses(path: str) -> str:
@@ -147,7 +157,7 @@ def rounded_path(path: str, steps_per_metre: float, unit: float = 1) -> str:
 
     Adding zero turns a negative zero into a plain one.
     """
-    x, y = (f"rint(_raw.{axis} * {steps_per_metre}D) / {unit}D + 0D" for axis in "xy")
+    x, y = (f"{grid_steps(f'_raw.{axis}', steps_per_metre)} / {unit}D + 0D" for axis in "xy")
     moved = f"transform({path}, _raw -> {vertex(x, y, '_raw.z')})"
     return let("_rounded", moved, without_repeats("_rounded"))
 

@@ -103,7 +103,7 @@ def rounded_paths(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Data
 
 def grid_segments(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
     """The segments, with their ``part``, that keep a positive length in whole grid steps."""
-    rounded = Segment(*(f"rint({name} * {steps_per_metre}) + 0D" for name in _SEGMENT))
+    rounded = Segment(*(f"{geo.grid_steps(name, steps_per_metre)} + 0D" for name in _SEGMENT))
     return (
         explode_segments(lines)
         .selectExpr(*rounded.columns(), all_but(*_SEGMENT, "ring", "pos", "z1", "z2"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from mapseam.functions import geometry as geo
 from mapseam.model import SRID
 from mapseam.operators import relational, shapes
 from tests.tables import EAST, NORTH, geometries, line, path, polygon
@@ -18,6 +19,12 @@ def test_quantize_takes_ties_to_even_and_keeps_the_first_height(layer):
     assert geometries(shapes.quantize(rounded)) == geometries(rounded)
 
 
+@pytest.mark.parametrize("metres", [0, 300_000, 530_000, 4_200_000])
+def test_written_ties_go_to_even_anywhere_on_the_map(spark, metres):
+    ties = spark.range(1000 * metres, 1000 * (metres + 2)).selectExpr("id", "(id + 0.5D) / 1000 x")
+    assert ties.where(f"{geo.millimetres('x')} != id + id % 2").isEmpty()
+
+
 def test_quantize_drops_what_collapses(layer):
     given = [line("0 0, 0.0004 0"), line(SPECK, "0 0, 1 1"), polygon(SQUARE, SPECK), polygon(SPECK)]
     assert [g and g["parts"] for g in geometries(shapes.quantize(layer(*given, None)))] == [
