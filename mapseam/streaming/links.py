@@ -1,11 +1,11 @@
 """Keeping the computed road links current without rebuilding every face for every batch.
 
 An edit can only alter the faces that its old or new line touches. So a batch takes the
-lines within the boxes of those faces, and the lines on the rim of the network, where an
-edit may enclose part of the outside. It links these lines twice, without and with the
-edits. Faces that come out wrong, because some of their lines were left out, are far from
-the edits and the same both times. The difference is therefore exact, and is added to
-the stored counts.
+lines within the boxes of those faces, and links them twice, without and with the edits.
+Faces that come out wrong, because some of their lines were left out, are far from the
+edits and the same both times. The difference is therefore exact, and is added to the
+stored counts. Only an edit that borders the outside can enclose or open a part of it;
+then the lines on the rim of the network are taken as well.
 """
 
 from __future__ import annotations
@@ -54,30 +54,39 @@ def stream_relink_edited_roads(
             edited = apply_changes(roads.select(*_ROAD_COLUMNS), changes, ["identificador"])
             edited = stage(edited)
             faces = faces_of_linework(tag_linework(edited, road_edges=edges, connectors=connectors))
-            return {_ROADS: edited, **_updates(db, faces)}
+            return {_ROADS: edited, _RIM: faces.faces.rim(*_LINE), **_updates(db, faces)}
         lines = tag_linework(db.read(_ROADS), road_edges=edges, connectors=connectors)
         old = stage(tag_linework(db.read(_ROADS).join(changes, "identificador", "left_semi")))
         new = tag_linework(changes.where("NOT deleted"))
-        before = _surroundings(db, lines, old.union(new))
-        after = stage(before.join(old, _LINE, "left_anti").unionByName(new))
-        faces = side_by_side(spark, [partial(faces_of_linework, rows) for rows in (after, before)])
-        return {_ROADS: Merge(changes, ["identificador"]), **_updates(db, *faces)}
+        rim, near = db.read(_RIM), _surroundings(db, lines, old.union(new))
+
+        def link_twice(before: DataFrame) -> list[RoadFaces]:
+            after = stage(before.join(old, _LINE, "left_anti").unionByName(new))
+            return side_by_side(spark, [partial(faces_of_linework, x) for x in (after, before)])
+
+        outputs = {_ROADS: Merge(changes, ["identificador"])}
+        if old.join(rim, _LINE, "left_semi").isEmpty():
+            after, before = link_twice(near)
+            if new.join(after.faces.rim(*_LINE), _LINE, "left_semi").isEmpty():
+                return outputs | _updates(db, after, before)
+        far_rim = lines.join(rim.join(near, _LINE, "left_anti"), _LINE, "left_semi")
+        after, before = link_twice(stage(near.unionByName(far_rim)))
+        return outputs | _updates(db, after, before) | {_RIM: after.faces.rim(*_LINE)}
 
     drain_winners(db, "links", read_edits(db, files_per_batch), _ROAD_COLUMNS[1:], relink)
     return db.read(_LINKS).selectExpr(*PAIR, "int(face_count) AS face_count")
 
 
 def _surroundings(db: Database, lines: DataFrame, edited: DataFrame) -> DataFrame:
-    """The lines on the rim, at the edited lines, or in the box of a face that these may touch."""
+    """The lines at the edited lines, or in the box of a face that these may touch."""
     touched = stage(grid.cover(grid_segments(edited), _TILE_SIZE_MM).select("cell").distinct())
     spans = _tiles_of(db.read(_SPANS)).join(touched, "cell", "left_semi").select(*_SPAN).distinct()
     region = stage(_tiles_of(spans).select("cell").union(touched).distinct())
     cells = round(_TILE_SIZE_MM / MM_PER_METRE / grid.CELL_SIZE)
     corner = (f"{index} * {cells}" for index in grid.cell_indexes("cell"))
-    near = grid.Region.of_cells(region, *corner).features(lines)
+    near = stage(grid.Region.of_cells(region, *corner).features(lines))
     in_region = grid.cover(grid_segments(near), _TILE_SIZE_MM).join(region, "cell", "left_semi")
-    wanted = stage(in_region.select(*_LINE).unionByName(db.read(_RIM)).distinct())
-    return stage(lines.join(wanted, _LINE, "left_semi"))
+    return stage(near.join(in_region.select(*_LINE).distinct(), _LINE, "left_semi"))
 
 
 def _tiles_of(spans: DataFrame) -> DataFrame:
@@ -100,5 +109,4 @@ def _updates(db: Database, added: RoadFaces, removed: RoadFaces | None = None) -
     return {
         **accumulate(db, _LINKS, links, PAIR, {"face_count": "sum"}, drop_when="face_count = 0"),
         **accumulate(db, _SPANS, spans, _SPAN, {"faces": "sum"}, drop_when="faces = 0"),
-        _RIM: added.faces.rim(*_LINE),
     }

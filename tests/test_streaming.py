@@ -119,8 +119,13 @@ def test_relinking_follows_faces_that_reach_far_from_the_edit(spark, tmp_path, o
         [edit(1, 0, "update", 1, line("0 0, 0 400"), road_type="6")],
         [edit(2, 200, "insert", 2, line("5000 0, 5010 0")), edit(3, 33, "delete", 2)],
         [edit(4, 3, "delete", 3), edit(5, 201, "insert", 3, line("800 1210, 810 1200"))],
+        [edit(6, 42, "update", 4, line("1600 800, 1700 1000, 1600 1200"))],
     ]
+    rims = []
     for batch in batches:
         inbox.deliver(*batch)
         links = stream_relink_edited_roads(spark, inbox.data_dir, output).toArrow()
         assert_job_is_right("stream_relink_edited_roads", links, World(inbox.data_dir))
+        rims.append(Database(spark, inbox.data_dir, output).folders("linked_rim_lines"))
+    # Only the last edit lies wholly inside the network.
+    assert rims[-3] != rims[-2] == rims[-1]
