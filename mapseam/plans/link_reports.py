@@ -100,7 +100,7 @@ def road_surface_widths(
         "int(count(*)) AS faces",
         "sum(area) AS area",
     )
-    kerbs = summarise(faces.links(), road, "int(count(DISTINCT via_rodov_limite_id)) AS edges")
+    kerbs = faces.edge_counts()
     length = f"aggregate(flatten(geometria.parts), 0D, (sum, p) -> sum + {_rounded_length('p')})"
     return (
         exclude_codes(layers["roads"], ROAD_TYPE, UNLINKED_ROAD_TYPES)
