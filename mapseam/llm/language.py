@@ -73,7 +73,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     The score runs from 0, for no n-gram in common, to 1, for the same order. Ties go to
     the first language by name. A text that is null or has no letter gets ``und`` and 0,
-    and so does every text if there are no profiles. Nothing is shuffled.
+    and so does every text if there are no profiles. Repeated rows each get a result, an
+    empty table gives none, and other columns are ignored. Nothing is shuffled.
     """
 
     def identify(batches: Batches) -> Batches:

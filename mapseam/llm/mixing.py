@@ -34,8 +34,10 @@ def plan_mix(
     times its source, and the excess is shared among the others by weight. The words
     ``taken`` from a source, repeats counted, add up to its rounded target.
 
-    A null text has size 0, a null source is a source of its own, and every repeated row
-    counts. The same rows and seed give the same plan, however they are partitioned.
+    A null or empty text has size 0, a null source is a source of its own, and every repeated
+    row counts. Rows with equal or null ids are ordered by a hash of all their columns. An
+    empty table gives an empty plan. The same rows and seed give the same plan, however they
+    are partitioned.
     """
     size = f"bigint(coalesce(regexp_count(text, r'{WORD}'), 0)) AS size"
     sized = stage(docs.selectExpr("doc_id", "source", size, row_key(docs)))
@@ -60,7 +62,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of a plan made from them, each as often as it is taken, with its own id.
 
     The one copy per source at which the budget runs out is cut after its last word
-    taken. Documents without words are left out.
+    taken. Documents without words are left out, and all columns pass through.
     """
     chosen = with_documents(plan.where("taken > 0").select("row_key", "size", "taken"), docs)
     copies = chosen.selectExpr("document", "size", "explode(sequence(taken, 1L, -size)) AS wanted")

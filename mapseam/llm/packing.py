@@ -53,7 +53,8 @@ def pack_sequences(
 
     Documents follow the integer SQL expression ``order_by``, returned as ``doc_order``;
     nulls come last and ties go by a hash of id and text. A null or empty text is the end
-    id alone. Repeated rows are each packed.
+    id alone, and a long one fills many sequences. Repeated rows are each packed, other
+    columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -97,7 +97,8 @@ def assess_quality(
 
     A row is kept if it passes the base test and ``p_good`` reaches the threshold. A null
     or empty text has no words: all rules abstain and it fails the base test. Repeated
-    rows each count, and get the same verdict. The texts are read once and not shuffled.
+    rows each count, and get the same verdict. Ids, null or not, and other columns play no
+    part in it, and an empty table gives no rows. The texts are read once and not shuffled.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be between 1 and {MAX_RULES} rules")

@@ -57,6 +57,7 @@ def remove_repeats(
 
     A null text is empty. Null ids come last. Different texts under one id are ordered by
     a hash, and rows with the same id and text are one document with one result each.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if length < 8:
         raise ValueError("a repeat must be at least 8 bytes long")

@@ -20,7 +20,7 @@ from mapseam.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from mapseam.llm.simhash import near_duplicate_groups
 from mapseam.llm.token_counts import count_tokens
 from mapseam.llm.token_files import read_documents, write_tokens
-from mapseam.llm.vector_search import quantise, top_inner_products
+from mapseam.llm.vector_search import approximation_file, quantise, top_inner_products
 from mapseam.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -139,4 +139,4 @@ def sequence_packing(
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, among all embeddings, of each one whose id is divisible by 100."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"))
-    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+    return top_inner_products(approximation_file(vectors), vectors.where("vec_id % 100 = 0"))

@@ -33,8 +33,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0) ->
     Spans are sorted by start, then in the order of ``KINDS``. Each pattern is matched on
     its own, leftmost first, so different kinds may overlap. A run of 16 or more key
     characters is added as ``random`` if its log-likelihood ratio reaches ``min_bits`` and
-    no other span contains it. A null or empty text has no spans, and repeated rows each
-    get their own result.
+    no other span contains it. Texts are scanned whole, and a null or empty one has no spans.
+    Repeated rows and rows without an id each get their own result. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _with_spans(texts(docs), model, min_bits).select("doc_id", "spans")
 

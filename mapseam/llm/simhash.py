@@ -43,7 +43,9 @@ def near_duplicate_groups(
     Fingerprints link at ``radius`` or fewer differing bits. ``component_id`` is the least
     id that links lead to, the row's own included, and ``is_first`` marks that row. It is
     null only if all ids in the group are. Texts without a word, null included, have the
-    fingerprint 0 and link like any other. Repeated rows get the same result.
+    fingerprint 0 and link like any other; long ones count whole. Repeated rows get the same
+    result. Other columns only break ties between equal ids, by their hash. An empty table
+    gives no rows.
     """
     prints = stage(fingerprints(docs, shingle_words))
     links = fingerprint_links(prints.select("fingerprint").distinct(), radius, capacity)

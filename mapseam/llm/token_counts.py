@@ -40,8 +40,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row, as SentencePiece encodes its whole text.
 
     No begin or end token is counted, and special strings are ordinary text. A null or
-    empty text has no bytes and no tokens. Repeated rows are each counted, and nothing
-    is shuffled. A model that is not byte-pair encoding with byte fallback is refused.
+    empty text has no bytes and no tokens. Repeated rows and rows without an id are each
+    counted, other columns are ignored, and an empty table gives no rows. Nothing is
+    shuffled. A model that is not byte-pair encoding with byte fallback is refused.
     """
     PieceCounter(Path(model_path).read_bytes()).check_model()
     counter = once_per_worker(docs.sparkSession, PieceCounter, model_path)

@@ -54,8 +54,8 @@ def write_tokens(
     """Encode every row, append the end id, and write all ids to a new folder by ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come last. Rows with the same id
-    are all written, in the order of a hash of their texts. An empty table gives a folder
-    that reads back as empty.
+    are all written, in the order of a hash of their texts. A long text makes a long block.
+    Other columns are ignored, and an empty table gives a folder that reads back as empty.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, WordEncoder, tokenizer_path)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mapseam.llm.ragged import Batches
-from mapseam.sources.scratch import releasing_scratch, stage_measured
+from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
 
 CELLS = 256
 PAGE_ROWS = 2048
@@ -37,21 +37,25 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return embeddings.where(usable).selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
+def approximation_file(vectors: DataFrame) -> DataFrame:
+    """The pages that hold all rows of ``quantise``. They can be saved, and searched many times."""
+    return stage(vectors.select("vec_id", "vector").mapInArrow(_build_pages, _PAGES))
+
+
 @releasing_scratch
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
+    pages: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 
-    Both tables are as ``quantise`` returns them. A query never finds its own id, and ties
+    The queries are as ``quantise`` returns them. A query never finds its own id, and ties
     go to the smaller id. A shorter vector counts as padded with zeros. Repeated vectors
     each take a rank. A repeated query is answered once, and different queries under one
-    id each get their own ranks. A score beyond 64 bits is an error.
+    id each get their own ranks. An empty table gives no rows. A score beyond 64 bits is an error.
 
     Every block of queries meets every block of pages, and only the best ``k`` leave a task.
     """
-    paged = vectors.select("vec_id", "vector").mapInArrow(_build_pages, _PAGES)
-    pages, vector_count = stage_measured(paged, "coalesce(sum(rows), 0)")
+    (vector_count,) = pages.selectExpr("coalesce(sum(rows), 0)").first()
     asked = queries.selectExpr("vec_id AS query_id", "xxhash64(vector) AS variant", "vector")
     asked, query_count = stage_measured(asked.distinct())
     across, down = vector_count // block_rows + 1, query_count // block_rows + 1

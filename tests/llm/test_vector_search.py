@@ -18,7 +18,8 @@ SCHEMA = "vec_id long, embedding array<double>, vector string"
 def search(spark, rows, **options):
     table = spark.createDataFrame([(*row, "extra") for row in rows], SCHEMA)
     vectors = vector_search.quantise(table)
-    found = vector_search.top_inner_products(vectors, vectors.where("vec_id % 5 = 0"), **options)
+    pages = vector_search.approximation_file(vectors)
+    found = vector_search.top_inner_products(pages, vectors.where("vec_id % 5 = 0"), **options)
     return Counter(map(tuple, found.collect()))
 
 
