@@ -43,10 +43,15 @@ class Rule(NamedTuple):
         return f"CASE WHEN {value} {self.bad} THEN -1 WHEN {value} {self.good} THEN 1 ELSE 0 END"
 
 
+def _lenient_share(part: str, whole: str, benefit: int) -> str:
+    """A share as if the text had some more good items, so one number does not sink a short text."""
+    return f"({part} + {benefit}) / (nullif({whole}, 0) + {benefit})"
+
+
 RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", "<= 0.02", "> 0.1"),
-    Rule("letters", "try_divide(n_letters, word_chars)", ">= 0.9", "< 0.75"),
-    Rule("words with a letter", "try_divide(n_letter_words, n_words)", ">= 0.9", "< 0.7"),
+    Rule("letters", _lenient_share("n_letters", "word_chars", 100), ">= 0.9", "< 0.75"),
+    Rule("words with a letter", _lenient_share("n_letter_words", "n_words", 10), ">= 0.9", "< 0.7"),
     Rule("capitals", "try_divide(n_capitals, n_letters)", "<= 0.15", "> 0.5"),
     Rule("digits", "try_divide(n_digits, word_chars)", "<= 0.1", "> 0.5"),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", "<= 0.05", "> 0.3"),

@@ -60,6 +60,8 @@ def test_accuracies_are_recovered_from_votes_alone():
 def test_one_vote_against_is_not_enough_but_several_are(spark):
     clean = [Doc(n, prose(n, 60)) for n in range(60)]
     clean += [Doc(None, prose(70, 9).replace("\n", " ") + " and no full stop"), clean[0]]
+    # The numbers are made up for the test.
+    clean.append(Doc(71, f"{prose(71, 8)} +1 (555) 555-0100 4000000000000002 ko."))
     # Deliberately corrupted text, made up for the test. One shares its id with a clean row.
     junk = [Doc(n, prose(n, 60).replace(" ", " | ")) for n in (1, 81, 82)]
     junk += [Doc(90, prose(90, 60).upper().replace(" ", "!! ")), Doc(91, None)]
