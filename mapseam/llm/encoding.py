@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable
-from itertools import batched
 from pathlib import Path
 from typing import NamedTuple, TypeVar
 
@@ -22,6 +22,8 @@ T = TypeVar("T")
 _MEMORY_BYTES = 128 << 20
 _WORD_BYTES = 130
 _BETWEEN, _BEFORE = 1, 2
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
 # Contexts in which a tokenizer must not notice that a text was cut into words.
 _PROBES = (
     "It's one of the best,  isn't it?\n\nYes... 12 345, e.g. ΟΔΟΣ e\u0301 \u0301!\r\n\tEnd; ",
@@ -71,15 +73,19 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition.decode())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.largest_id = max(self._tokenizer.get_vocab().values())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _word_cuts(added)
+        self._spellings = self._letter_spellings(added)
+        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._known: dict[str, bytes] = {}
         self._spent = 0
         self.cuts_words = True
         probes = [*_PROBES, *(f"a  {token}\n {token} b{token}." for token in added)]
         ids = self.encode(pa.array(probes), 0).ids.to_binary().to_pylist()
-        self.cuts_words = [with_end[:-4] for with_end in ids] == self._library_ids(probes)
+        self.cuts_words = all(own[:-4] == self._text_ids(text) for own, text in zip(ids, probes))
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Each text's ids followed by the end id, as little-endian 32-bit numbers."""
@@ -88,7 +94,8 @@ class WordEncoder:
         is_cut = allowed == _BETWEEN
         is_cut[:-1] |= allowed[1:] == _BEFORE
         words, indexes, starts = distinct_pieces(text, is_cut & self.cuts_words)
-        table = [*self._word_ids(words.to_pylist()), end_id.to_bytes(4, "little")]
+        table = self._word_ids(words.to_numpy(zero_copy_only=False).tolist())
+        table.append(end_id.to_bytes(4, "little"))
         text_ends = indexes.offsets[1:]
         chosen = np.insert(indexes.values, text_ends, len(words))
         ids = from_binary(pa.array(table, pa.large_binary()).take(chosen), "<u4")
@@ -105,19 +112,39 @@ class WordEncoder:
         if self._spent > 8 * _MEMORY_BYTES:
             self._known, self._spent = {}, 0
         found = list(map(self._known.get, words))
-        for places in batched((n for n, ids in enumerate(found) if ids is None), 512):
-            new = [words[n] for n in places]
-            encoded = self._library_ids(new)
-            for n, ids in zip(places, encoded):
-                found[n] = ids
-            self._spent += _WORD_BYTES * len(new) + sum(map(len, (*new, *encoded)))
+        for n in [n for n, ids in enumerate(found) if ids is None]:
+            word = words[n]
+            found[n] = self._plain_ids(word) if self._is_plain(word) else self._text_ids(word)
+            self._spent += _WORD_BYTES + len(word) + len(found[n])
             if self._spent < _MEMORY_BYTES:
-                self._known.update(zip(new, encoded))
+                self._known[word] = found[n]
         return found
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _text_ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _plain_ids(self, word: str) -> bytes:
+        """A run of letters is one pre-token, so it can go straight to the library's model."""
+        tokens = self._model.tokenize(word.translate(self._spellings))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def _letter_spellings(self, added_tokens: list[str]) -> dict[int, str]:
+        """How the model sees each letter and a leading blank, unless that depends on context."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None or any(token.strip().isalpha() for token in added_tokens):
+            return {}
+
+        def pre_tokens(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        spelled = {ord(c): "".join(pre_tokens(c)) for c in letters if len(pre_tokens(c + c)) == 1}
+        word = "".join(map(chr, spelled))
+        spelled[ord(" ")] = pre_tokens(" a")[-1].removesuffix(pre_tokens("a")[0])
+        probes = (word, f" {word[::-1]}", f" {'a'.join(word)}")
+        return spelled if all(pre_tokens(p) == [p.translate(spelled)] for p in probes) else {}
 
 
 def _word_cuts(added_tokens: list[str]) -> np.ndarray:

@@ -56,8 +56,8 @@ def pack_sequences(
     id alone, and a long one fills many sequences. Repeated rows are each packed, other
     columns are ignored, and an empty table gives no rows.
     """
-    if length < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if length < 1 or min(penalties) < 0:
+        raise ValueError("a sequence must hold at least one token, and no penalty be negative")
     encoder = once_per_worker(docs.sparkSession, WordEncoder, tokenizer_path)
     pack = partial(_pack_shard, encoder=encoder, end_id=end_id, length=length, penalties=penalties)
     return ordered_shards(docs, order_by, shard_bytes).mapInArrow(pack, _PIECES)
@@ -88,15 +88,16 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
 
 def _possible_cuts(encoded: Encoded, length: int, penalties: Penalties) -> tuple[list, list]:
     documents = encoded.ids.offsets
-    natural = np.union1d(documents, encoded.sentence_ends)
+    costs = np.full(documents[-1] + 1, -1, np.int32)
+    costs[encoded.sentence_ends] = penalties.between_sentences
+    costs[documents] = 0
+    natural = np.flatnonzero(costs >= 0)
     grid = np.arange(0, documents[-1], max(length // _FORCED_CUTS, 1))
     sentence_length = np.diff(natural)[np.searchsorted(natural, grid, "right") - 1]
-    forced = grid[sentence_length > min(length, penalties.within_sentence)]
-    positions = np.union1d(natural, forced)
-    costs = np.full(len(positions), penalties.within_sentence)
-    costs[np.searchsorted(positions, natural)] = penalties.between_sentences
-    costs[np.searchsorted(positions, documents)] = 0
-    return positions.tolist(), costs.tolist()
+    is_long = sentence_length > min(length, penalties.within_sentence)
+    costs[grid[is_long & (costs[grid] < 0)]] = penalties.within_sentence
+    positions = np.flatnonzero(costs >= 0)
+    return positions.tolist(), costs[positions].tolist()
 
 
 def _pack_shard(

@@ -27,6 +27,8 @@ def scrambled_texts():
     """Deliberately garbled texts, made up for the test."""
     rng = random.Random(8)
     texts = ["".join(rng.choices(SCRAPS, k=rng.randrange(14))) for _ in range(6000)]
+    european = [chr(code) for code in range(0x530) if chr(code).isalpha()]
+    texts += [f"{letter} {''.join(rng.choices(european, k=3))}{letter}" for letter in european]
     alphabets = ("a", " ", "=-", "ab", "etaoin", "漢")
     return texts + ["".join(rng.choices(letters, k=900)) for letters in alphabets]
 
