@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import all_but, summarise, union_all
+from mapseam.frames import all_but, summarise
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
@@ -16,7 +16,7 @@ from mapseam.operators.contacts import A, B, contact_points, join_side, segment_
 from mapseam.operators.grid import CELL_SIZE, Region, Shapes, plain_cell_join
 from mapseam.operators.shapes import explode_segments, explode_vertices, plain_segments
 from mapseam.operators.skew import lookup_join
-from mapseam.sources.scratch import stage_exceptions
+from mapseam.sources.scratch import plus_exceptions, stage, stage_exceptions
 
 _SEGMENT = Segment.named()
 
@@ -101,30 +101,31 @@ def crossing_places(
     """
     segments = _segments_within(features, contours, keys, within)
     sides = [join_side(*side)._replace(within=within) for side in zip(segments, ("a_", "b_"))]
-    lines, levels = grid.part_covers(sides, cell_size)
+    crowded = grid.crowded_cells(sides, cell_size)
+    lines, levels = grid.part_covers(sides, crowded, cell_size)
     feature, meet = [f"a_{key}" for key in keys], planar.boxes_meet(A, B)
-    where = levels.crowded.drop("b_identificador", "b_height").columns
-    stand_ins = (
-        lines._replace(crowded=lines.crowded.drop(*feature).distinct()),
-        levels._replace(crowded=summarise(levels.crowded, where, "min(b_height) AS b_height")),
-    )
-    shared = stage_exceptions(contact_points(grid.crowded_pairs(*stand_ins, meet)))
-    piled_lines = lines.crowded.select(*A, *feature).distinct().hint("merge")
-    piled_levels = levels.crowded.select(*B, "b_identificador", "b_height").distinct().hint("merge")
+    by_feature = ", ".join([*feature, "false"])
+    by_contour = ", ".join(["b_identificador", *["NULL"] * (len(keys) - 1), "true"])
 
     def owned(contacts: DataFrame, *owners: str) -> DataFrame:
         each = f"stack({len(owners)}, {', '.join(owners)}) AS ({', '.join(keys)}, is_contour)"
         return contacts.selectExpr(each, "x", "y", "b_height", "crosses")
 
-    by_feature = ", ".join([*feature, "false"])
-    by_contour = ", ".join(["b_identificador", *["NULL"] * (len(keys) - 1), "true"])
-    contacts = union_all(
-        [
-            owned(contact_points(grid.quiet_pairs(lines, levels, meet)), by_feature, by_contour),
-            owned(shared.join(piled_lines, list(A)), by_feature),
-            owned(shared.drop("b_height").join(piled_levels, list(B)), by_contour),
-        ]
-    )
+    def among_copies() -> DataFrame:
+        where = levels.crowded.drop("b_identificador", "b_height").columns
+        stand_ins = (
+            lines._replace(crowded=lines.crowded.drop(*feature).distinct()),
+            levels._replace(crowded=summarise(levels.crowded, where, "min(b_height) AS b_height")),
+        )
+        shared = stage(contact_points(grid.crowded_pairs(*stand_ins, meet)))
+        piled_lines = lines.crowded.select(*A, *feature).distinct()
+        piled_levels = levels.crowded.select(*B, "b_identificador", "b_height").distinct()
+        to_lines = shared.join(piled_lines.hint("merge"), list(A))
+        to_levels = shared.drop("b_height").join(piled_levels.hint("merge"), list(B))
+        return owned(to_lines, by_feature).unionByName(owned(to_levels, by_contour))
+
+    quiet = owned(contact_points(grid.quiet_pairs(lines, levels, meet)), by_feature, by_contour)
+    contacts = plus_exceptions(quiet, crowded, among_copies)
     totals = ("min(b_height) AS z", "bool_and(crosses) AS computed")
     places = summarise(contacts, [*keys, "is_contour", "x", "y"], *totals)
     return within.points(places) if within else places

@@ -18,7 +18,7 @@ from mapseam.frames import all_but
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.operators.skew import balanced_join, find_crowds, sample_of
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import plus_exceptions, stage
 
 # About two segments long in topographic data, in metres.
 CELL_SIZE = 32.0
@@ -126,15 +126,13 @@ def cell_join(
     reach, and otherwise once per shared cell. A caller who has the ``crowded_cells``
     already can pass them.
     """
-    sides = part_covers([left, right], cell_size, crowded)
-    return quiet_pairs(*sides, condition, on).unionByName(crowded_pairs(*sides, condition, on))
+    crowded = crowded_cells([left, right], cell_size) if crowded is None else crowded
+    join = *part_covers([left, right], crowded, cell_size), condition, on
+    return plus_exceptions(quiet_pairs(*join), crowded, lambda: crowded_pairs(*join))
 
 
-def part_covers(
-    sides: Sequence[Shapes], cell_size: float = CELL_SIZE, crowded: DataFrame | None = None
-) -> list[Cover]:
-    """The cover of each side, parted by the cells that are crowded on any of them."""
-    crowded = crowded_cells(sides, cell_size) if crowded is None else crowded
+def part_covers(sides: Sequence[Shapes], crowded: DataFrame, cell_size: float) -> list[Cover]:
+    """The cover of each side, parted by their ``crowded_cells``."""
     covers = (_cover(side, cell_size) for side in sides)
     return [
         Cover(side, cell_size, rows.join(crowded, "cell", "left_anti"), rows.join(crowded, "cell"))

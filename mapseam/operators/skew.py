@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapseam.frames import all_but, identifier, summarise, union_all
-from mapseam.sources.scratch import stage_exceptions
+from mapseam.sources.scratch import plus_exceptions, stage_exceptions
 
 # Rows of one side that a single join key may hold before it counts as crowded.
 KEY_CAPACITY = 2048
@@ -60,10 +60,12 @@ def balanced_join(
             f"explode(sequence(0, _blocks_{1 - own} - 1)) AS _block_{1 - own}",
         )
 
+    def salted() -> DataFrame:
+        pairs = deal(left, 0).join(deal(right, 1).hint("merge"), [*keys, "_block_0", "_block_1"])
+        return pairs.drop("_block_0", "_block_1")
+
     quiet_left, quiet_right = (rows.join(crowded, keys, "left_anti") for rows in (left, right))
-    salted = deal(left, 0).join(deal(right, 1).hint("merge"), [*keys, "_block_0", "_block_1"])
-    plain = quiet_left.join(quiet_right.hint("merge"), keys)
-    return plain.unionByName(salted.drop("_block_0", "_block_1"))
+    return plus_exceptions(quiet_left.join(quiet_right.hint("merge"), keys), crowded, salted)
 
 
 def sample_of(rows: DataFrame) -> DataFrame:

@@ -104,13 +104,27 @@ def stage_exceptions(rows: DataFrame) -> DataFrame:
     It then prunes every join and branch of a plan that only they could feed. No job runs
     for rows whose own plan has been pruned to nothing, so they must not be a grand total.
     """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    if all(sources.apply(n).maxRows().toString() == "Some(0)" for n in range(sources.size())):
+    if _is_pruned(rows):
         return _no_rows(rows)
     staged, count = stage_measured(rows)
     return staged if count else _no_rows(staged)
 
 
+def plus_exceptions(
+    usual: DataFrame, exceptions: DataFrame, branch: Callable[[], DataFrame]
+) -> DataFrame:
+    """The usual rows, and those of a branch that only some staged exceptions feed.
+
+    If Spark would prune the whole branch, the time to describe it is saved as well.
+    """
+    return usual if _is_pruned(exceptions) else usual.unionByName(branch())
+
+
+def _is_pruned(rows: DataFrame) -> bool:
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return all(sources.apply(n).maxRows().toString() == "Some(0)" for n in range(sources.size()))
+
+
 def _no_rows(like: DataFrame) -> DataFrame:
     nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in like.dtypes)
     return like.sparkSession.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
