@@ -36,7 +36,7 @@ class DistinctContours(NamedTuple):
         firsts = ("min(identificador) AS cdn_identificador", "count(*) AS copies")
         piles = stage_exceptions(summarise(shapes, ["shape"], *firsts).where("copies > 1"))
         spare = shapes.join(piles, "shape").where("identificador != cdn_identificador")
-        spare = stage_exceptions(spare.select("identificador"))
+        spare = stage_exceptions(spare.select("identificador"), stem_from=piles)
         return cls(contours.join(spare, "identificador", "left_anti"), piles.drop("shape"))
 
     def weighted(self, crossings: DataFrame) -> DataFrame:

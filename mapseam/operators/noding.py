@@ -125,11 +125,11 @@ def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network
     segments = grid_segments(lines, steps_per_metre)
     tile = _tile_of("bigint(x1)", "bigint(y1)", _TILE_SIZE * steps_per_metre)
     tiles = sample_of(segments).selectExpr(*tile)
-    surveys = [
+    searches = [
         partial(grid.crowded_cells, [grid.Shapes(segments)], cell_size),
         partial(find_crowds, [tiles], tiles.columns, capacities=_TILE_CAPACITIES),
     ]
-    crowded, busy_tiles = side_by_side(lines.sparkSession, surveys)
+    crowded, busy_tiles = side_by_side(lines.sparkSession, searches)
     paths, owners = _without_piles(rounded_paths(lines, steps_per_metre), crowded, cell_size)
     keys = paths.drop("path").columns
     # A path is known either by its line or by its parent segment; the other keys are null.
@@ -159,9 +159,10 @@ def _without_piles(
     """The paths, with those in crowded cells reduced to distinct segments, and their owners."""
     keys = paths.drop("path").columns
     in_crowd = grid.cover(path_segments(paths), cell_size).join(crowded, "cell", "left_semi")
-    piled = stage_exceptions(in_crowd.select(*keys).distinct())
+    piled = stage_exceptions(in_crowd.select(*keys).distinct(), stem_from=crowded)
     segments = ascending(path_segments(paths.join(piled, keys, "left_semi")))
-    owners = stage_exceptions(segments.selectExpr(*_SEGMENT.columns("parent_"), *keys))
+    owners = segments.selectExpr(*_SEGMENT.columns("parent_"), *keys)
+    owners = stage_exceptions(owners, stem_from=piled)
     ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
     stand_ins = owners.select(*_PARENT).distinct().selectExpr("*", ends)
     others = paths.join(piled, keys, "left_anti")

@@ -98,13 +98,13 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     return staged, written.get["value"]
 
 
-def stage_exceptions(rows: DataFrame) -> DataFrame:
+def stage_exceptions(rows: DataFrame, stem_from: DataFrame | None = None) -> DataFrame:
     """``stage`` for rows that are usually few or none, so that Spark knows when there are none.
 
-    It then prunes every join and branch of a plan that only they could feed. No job runs
-    for rows whose own plan has been pruned to nothing, so they must not be a grand total.
+    It then prunes every join and branch of a plan that only they could feed. If all rows
+    ``stem_from`` other staged exceptions, of which there are none, no job runs.
     """
-    if _is_pruned(rows):
+    if stem_from is not None and _are_none(stem_from):
         return _no_rows(rows)
     staged, count = stage_measured(rows)
     return staged if count else _no_rows(staged)
@@ -117,12 +117,11 @@ def plus_exceptions(
 
     If Spark would prune the whole branch, the time to describe it is saved as well.
     """
-    return usual if _is_pruned(exceptions) else usual.unionByName(branch())
+    return usual if _are_none(exceptions) else usual.unionByName(branch())
 
 
-def _is_pruned(rows: DataFrame) -> bool:
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return all(sources.apply(n).maxRows().toString() == "Some(0)" for n in range(sources.size()))
+def _are_none(exceptions: DataFrame) -> bool:
+    return not exceptions.inputFiles()
 
 
 def _no_rows(like: DataFrame) -> DataFrame:

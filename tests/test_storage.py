@@ -75,6 +75,16 @@ def test_scratch_is_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert scratch_folders(spark) <= before
 
 
+def test_only_exceptions_that_exist_cost_a_job_or_a_branch(spark):
+    usual, failing = spark.range(2), spark.range(1).selectExpr("bigint(raise_error('ran')) AS id")
+    none, some = (scratch.stage_exceptions(spark.range(5, end)) for end in (5, 6))
+    assert scratch.stage_exceptions(failing, stem_from=none).count() == 0
+    assert scratch.plus_exceptions(usual, none, lambda: failing) is usual
+    more = scratch.stage_exceptions(spark.range(7, 8), stem_from=some)
+    both = scratch.plus_exceptions(usual, more, lambda: more)
+    assert sorted(row.id for row in both.collect()) == [0, 1, 7]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
