@@ -4,14 +4,17 @@ Each rule votes for or against a document, or abstains. No labels say how far a
 be trusted: expectation-maximisation estimates that from how the rules agree over the
 whole corpus (Dawid and Skene, 1979). A document is kept if it is then more likely good
 than bad, so one vote against it need not be the end.
+
+Bad documents come in several kinds, each caught by other rules. With a single class for
+them all, a flood of one kind would teach the model that the other kinds are good.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from mapseam.llm.documents import SPACE, WORD, row_key, texts, without_rows
@@ -24,8 +27,12 @@ BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 MAX_RULES = 12
 # What is assumed of a corpus and of a rule before any votes, and how many votes that is worth.
 _PRIOR_GOOD, _PRIOR_CATCH, _PRIOR_ALARM, _PRIOR_VOTES = 0.8, 0.3, 0.01, 20
+# Each rule starts with a kind of bad document of its own, which it catches this often.
+_PRIOR_OWN_CATCH = 0.9
 # However large the corpus, no rule is taken to be surer than this.
 _LEAST_ERROR = 0.002
+# Any rule may catch any kind. A lone vote is therefore better explained as a false alarm.
+_LEAST_CATCH = 0.1
 
 
 class Rule(NamedTuple):
@@ -64,35 +71,43 @@ RULES = (
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and the accuracy of each rule on bad and on good ones.
+    """The ``shares`` of good documents and of each kind of bad one, the good ones first.
 
-    ``catch`` is how often a rule that votes on a bad document votes against it, and
-    ``alarm`` how often it does so on a good one.
+    ``objections[kind, rule]`` is how often a rule that votes on that kind votes against it.
     """
 
-    good_share: float
-    catch: tuple[float, ...]
-    alarm: tuple[float, ...]
+    shares: np.ndarray
+    objections: np.ndarray
 
     @property
-    def prior(self) -> float:
-        """The log odds that a document without votes is good."""
-        return math.log(self.good_share / (1 - self.good_share))
+    def good_share(self) -> float:
+        """The share of all documents that are good."""
+        return float(self.shares[0])
 
-    def evidence(self) -> list[tuple[float, float, float]]:
-        """What each rule's votes -1, 0 and 1 add to the log odds."""
-        return [
-            (math.log(alarm / catch), 0.0, math.log((1 - alarm) / (1 - catch)))
-            for catch, alarm in zip(self.catch, self.alarm)
-        ]
+    @property
+    def alarm(self) -> np.ndarray:
+        """How often each rule is wrong about a good document."""
+        return self.objections[0]
+
+    @property
+    def catch(self) -> np.ndarray:
+        """How often each rule is right about a bad document of any kind."""
+        return np.average(self.objections[1:], axis=0, weights=self.shares[1:])
 
     def probability(self) -> str:
-        """SQL for the probability that a document with these ``votes`` is good."""
-        terms = [
-            f"array({', '.join(f'{weight!r}D' for weight in weights)})[votes[{n}] + 1]"
-            for n, weights in enumerate(self.evidence())
-        ]
-        return f"1 / (1 + exp(-({' + '.join([f'{self.prior!r}D', *terms])})))"
+        """SQL for the probability that a document with these ``votes`` is good.
+
+        A rule that does worse than chance on some kind is ignored rather than read backwards.
+        """
+        alarm, catch = self.alarm, np.maximum(self.objections[1:], self.alarm)
+        factors = np.dstack([catch / alarm, np.ones_like(catch), (1 - catch) / (1 - alarm)])
+        kinds = ", ".join(
+            f"named_struct('odds', {_literal(share / self.good_share)}, 'factors', {_literal(own)})"
+            for share, own in zip(self.shares[1:], factors)
+        )
+        cast = "zip_with(votes, kind.factors, (vote, factors) -> factors[vote + 1])"
+        odds = f"aggregate({cast}, kind.odds, (odds, factor) -> odds * factor)"
+        return f"1 / aggregate(array({kinds}), 1D, (total, kind) -> total + {odds})"
 
 
 def assess_quality(
@@ -123,28 +138,25 @@ def drop_low_quality(docs: DataFrame, **options: object) -> DataFrame:
 
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) -> LabelModel:
     """Expectation-maximisation on the number of documents with each pattern of votes."""
-    counted = sorted(patterns.items())
-    model = LabelModel(_PRIOR_GOOD, (_PRIOR_CATCH,) * rule_count, (_PRIOR_ALARM,) * rule_count)
-
-    def against_rate(rule: int, documents: list[float], prior: float) -> float:
-        cast = [(votes[rule], n) for (votes, _), n in zip(counted, documents) if votes[rule]]
-        return _smoothed(sum(n for vote, n in cast if vote < 0), sum(n for _, n in cast), prior)
-
+    votes = np.array(sorted(patterns)).reshape(-1, rule_count)
+    documents = np.array([patterns[cast] for cast in sorted(patterns)])
+    against, in_favour = (votes < 0).astype(float), (votes > 0).astype(float)
+    catch = np.where(np.eye(rule_count), _PRIOR_OWN_CATCH, _PRIOR_CATCH)
+    model = prior = LabelModel(
+        np.r_[_PRIOR_GOOD, np.full(rule_count, (1 - _PRIOR_GOOD) / rule_count)],
+        np.vstack([np.full(rule_count, _PRIOR_ALARM), catch]),
+    )
+    least = np.r_[_LEAST_ERROR, np.full(rule_count, _LEAST_CATCH)][:, None]
     while True:
-        evidence = model.evidence()
-        good = [
-            n / (1 + math.exp(-model.prior - sum(e[vote + 1] for e, vote in zip(evidence, votes))))
-            for votes, n in counted
-        ]
-        bad = [n - expected for (_, n), expected in zip(counted, good)]
-        alarm = [against_rate(rule, good, _PRIOR_ALARM) for rule in range(rule_count)]
-        catch = [against_rate(rule, bad, _PRIOR_CATCH) for rule in range(rule_count)]
-        share = _smoothed(sum(good), sum(patterns.values()), _PRIOR_GOOD)
-        moved = math.dist([share, *catch, *alarm], [model.good_share, *model.catch, *model.alarm])
-        model = LabelModel(share, tuple(catch), tuple(alarm))
-        if moved < 1e-6:
-            # A rule that does worse than chance is ignored rather than read backwards.
-            return model._replace(catch=tuple(map(max, catch, alarm)))
+        fit = against @ np.log(model.objections.T) + in_favour @ np.log1p(-model.objections.T)
+        joint = model.shares * np.exp(fit)
+        members = joint.T * documents / joint.sum(axis=1)
+        shares = _smoothed(members.sum(axis=1), documents.sum(), prior.shares)
+        rates = _smoothed(members @ against, members @ (against + in_favour), prior.objections)
+        before, model = model, LabelModel(shares, rates.clip(least, 1 - _LEAST_ERROR))
+        moved = abs(shares - before.shares) + shares * abs(model.objections - before.objections).T
+        if moved.max() < 1e-6:
+            return model
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -211,6 +223,9 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", in_order).selectExpr(*rows.columns, repeated)
 
 
-def _smoothed(hits: float, total: float, prior: float) -> float:
-    rate = (hits + _PRIOR_VOTES * prior) / (total + _PRIOR_VOTES)
-    return min(max(rate, _LEAST_ERROR), 1 - _LEAST_ERROR)
+def _smoothed(hits: np.ndarray, total: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return (hits + _PRIOR_VOTES * prior) / (total + _PRIOR_VOTES)
+
+
+def _literal(values: np.ndarray) -> str:
+    return f"array({', '.join(map(_literal, values))})" if values.ndim else f"{float(values)!r}D"

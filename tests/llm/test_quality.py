@@ -68,5 +68,14 @@ def test_one_vote_against_is_not_enough_but_several_are(spark):
     assert Counter(to_docs(drop_low_quality(to_frame(spark, clean + junk)))) == Counter(clean)
 
 
+def test_a_flood_of_one_kind_of_junk_does_not_hide_the_others(spark):
+    clean = [Doc(n, prose(n, 40)) for n in range(1900)]
+    # Deliberately corrupted text, made up for the test.
+    flood = [Doc(n, "BUY!! NOW!! CHEAP!! " * 12) for n in range(2000, 3000)]
+    barred = [Doc(n, prose(n, 40).replace(" ", " | ")) for n in range(3000, 3100)]
+    verdicts = assess_quality(to_frame(spark, clean + flood + barred))
+    assert sorted(row.doc_id for row in verdicts.where("kept").collect()) == list(range(1900))
+
+
 def test_an_empty_table_has_no_verdicts(no_docs):
     assert to_docs(drop_low_quality(no_docs)) == []
