@@ -40,8 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/mapseam-{label}-{uuid4().hex}"
+    """A new location in the shared folder. Its name says which application it belongs to."""
+    owner = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/mapseam-{label}-{owner}-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -37,6 +37,7 @@ def stop_after_commit(number):
 
 
 def scratch_folders(spark):
-    """The intermediate tables that are in the shared folder now."""
-    names = files.names_in(spark, shared_folder(spark))
-    return {name for name in names if name.startswith(("mapseam-scratch", "mapseam-staged"))}
+    """The intermediate tables that this application has in the shared folder now."""
+    owner = spark.sparkContext.applicationId
+    own = (f"mapseam-scratch-{owner}-", f"mapseam-staged-{owner}-")
+    return {name for name in files.names_in(spark, shared_folder(spark)) if name.startswith(own)}
