@@ -2,7 +2,8 @@
 
 A page of the file holds one byte per component: the cell in which it lies. The cells
 bound a vector's score from both sides. Exact vectors are then read from the most
-promising bound down, until no unread one can beat the k-th score found.
+promising bound down, until no unread one can beat the k-th score found. Bounds cannot
+part copies of a vector, so a page also says which copies lose every tie, and those are skipped.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mapseam.llm.ragged import Batches
+from mapseam.functions.kernels import run_starts
+from mapseam.llm.ragged import Batches, Ragged
 from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
 
 CELLS = 256
 PAGE_ROWS = 2048
-# About this many vectors meet about this many queries in one task.
-BLOCK_ROWS = 16_384
+# At most about this many bytes of pages meet as many of queries in one task.
+BLOCK_BYTES = 32 << 20
+_HIT_BYTES = 24
 _QUERIES_AT_ONCE = 128
 _MAX_READS_AT_ONCE = 256
-_PAGES = "rows long, ids binary, marks binary, cells binary, exact binary"
+_PAGES = "bytes long, width int, ids binary, twins binary, marks binary, cells binary, exact binary"
 _HITS = "query_id long, variant long, vec_id long, score long"
 
 
@@ -39,12 +42,13 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 def approximation_file(vectors: DataFrame) -> DataFrame:
     """The pages that hold all rows of ``quantise``. They can be saved, and searched many times."""
-    return stage(vectors.select("vec_id", "vector").mapInArrow(_build_pages, _PAGES))
+    pages = vectors.select("vec_id", "vector").mapInArrow(_build_pages, _PAGES)
+    return stage(pages.selectExpr("monotonically_increasing_id() AS page", "*"))
 
 
 @releasing_scratch
 def top_inner_products(
-    pages: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
+    pages: DataFrame, queries: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 
@@ -54,13 +58,19 @@ def top_inner_products(
     id each get their own ranks. An empty table gives no rows. A score beyond 64 bits is an error.
 
     Every block of queries meets every block of pages, and only the best ``k`` leave a task.
+    Blocks are measured in bytes, so longer vectors make more blocks and not larger ones.
     """
-    (vector_count,) = pages.selectExpr("coalesce(sum(rows), 0)").first()
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    (page_bytes,) = pages.selectExpr("coalesce(sum(bytes), 0)").first()
     asked = queries.selectExpr("vec_id AS query_id", "xxhash64(vector) AS variant", "vector")
-    asked, query_count = stage_measured(asked.distinct())
-    across, down = vector_count // block_rows + 1, query_count // block_rows + 1
+    held = f"coalesce(sum(8L * size(vector) + {_HIT_BYTES * k}), 0)"
+    asked, query_bytes = stage_measured(asked.distinct(), held)
+    down = query_bytes // block_bytes + 1
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    across = max(page_bytes // block_bytes + 1, cores // down)
     pages = pages.selectExpr(
-        "*", f"pmod(xxhash64(ids), {across}) AS x", f"explode(sequence(0L, {down - 1})) AS y"
+        "*", f"pmod(xxhash64(page), {across}) AS x", f"explode(sequence(0L, {down - 1})) AS y"
     )
     asked = asked.selectExpr(
         "*",
@@ -102,7 +112,7 @@ class Leaders:
         doubt = np.abs(vectors.astype(float)) @ page.radius[:, shared].T
         is_other = self._ids[:, None] != page.ids
         floor = self._kth
-        if len(page.ids) >= self._k:
+        if len(page.ids) >= self._k and np.isinf(floor).any():
             least = np.where(is_other, estimate - doubt, -np.inf)
             floor = np.maximum(floor, np.partition(least, -self._k)[:, -self._k])
         query, row = np.nonzero(is_other & (estimate + doubt >= floor[:, None]))
@@ -130,24 +140,48 @@ class Leaders:
 
 
 def write_page(ids: np.ndarray, exact: np.ndarray) -> dict[str, object]:
-    """A row of the file. The marks divide each dimension into equally full cells."""
+    """A row of the file. The marks divide each dimension into equally full cells.
+
+    Marks and exact components take the least ``width`` in bytes that holds them all.
+    """
+    kind = np.min_scalar_type(min(exact.min(initial=0), ~exact.max(initial=0)))
+    exact = exact.astype(kind)
     marks = np.sort(exact, axis=0)[np.linspace(0, len(ids) - 1, CELLS + 1).astype(int)]
     cells = np.empty(exact.shape, np.uint8)
     for axis in range(exact.shape[1]):
         cells[:, axis] = np.searchsorted(marks[1:-1, axis], exact[:, axis])
-    arrays = {"ids": ids, "marks": marks, "cells": cells, "exact": exact}
-    return {"rows": len(ids)} | {name: values.tobytes() for name, values in arrays.items()}
+    twins = _smaller_twins(ids, exact)
+    arrays = {"ids": ids, "twins": twins, "marks": marks, "cells": cells, "exact": exact}
+    stored = {name: values.tobytes() for name, values in arrays.items()}
+    return {"bytes": sum(map(len, stored.values())), "width": np.int32(kind.itemsize)} | stored
+
 
+def read_page(stored: dict[str, object], k: int) -> Page:
+    """Decode a row of the file, without the copies that cannot be among any query's best ``k``.
 
-def read_page(stored: dict[str, object]) -> Page:
-    """Decode a row of the file. Radii are widened by far more than any rounding error."""
-    ids, marks, exact = (np.frombuffer(stored[key], np.int64) for key in ("ids", "marks", "exact"))
+    Radii are widened by far more than any rounding error.
+    """
+    ids, cells = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["cells"], np.uint8)
+    marks, exact = (np.frombuffer(stored[key], f"i{stored['width']}") for key in ("marks", "exact"))
+    # One of the smaller ids may be the query's own.
+    wanted = np.frombuffer(stored["twins"], np.uint16) <= k
     shape = len(ids), len(exact) // len(ids)
-    cells = np.frombuffer(stored["cells"], np.uint8).reshape(shape)
+    cells, exact = cells.reshape(shape)[wanted], exact.reshape(shape)[wanted]
     marks, axes = marks.reshape(CELLS + 1, shape[1]).astype(float), np.arange(shape[1])
     low, high = marks[:-1], marks[1:]
     centre, radius = (low + high) / 2, (high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high))
-    return Page(ids, exact.reshape(shape), centre[cells, axes], radius[cells, axes])
+    return Page(ids[wanted], exact, centre[cells, axes], radius[cells, axes])
+
+
+def _smaller_twins(ids: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """For each row, how many distinct smaller ids have the same vector."""
+    rows = Ragged(exact.ravel(), np.arange(len(ids) + 1) * exact.shape[1])
+    vector = rows.to_binary().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, vector))
+    vector, twins = vector[order], np.empty(len(ids), np.uint16)
+    distinct = np.cumsum(run_starts(vector, ids[order]))
+    twins[order] = distinct - distinct[np.searchsorted(vector, vector)]
+    return twins
 
 
 def _build_pages(batches: Batches) -> Batches:
@@ -164,7 +198,8 @@ def _search_block(pages: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         first: Leaders(*(x[first : first + _QUERIES_AT_ONCE] for x in (ids, vectors)), k)
         for first in range(0, len(ids), _QUERIES_AT_ONCE)
     }
-    for page in map(read_page, pages.to_pylist()):
+    for n in range(len(pages)):
+        page = read_page(*pages.slice(n, 1).to_pylist(), k)
         for leaders in groups.values():
             leaders.scan(page)
     found = [[first + best.query, best.vec_id, best.score] for first, best in groups.items()]

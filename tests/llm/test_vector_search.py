@@ -45,7 +45,7 @@ def test_ties_copies_and_odd_vectors_in_many_blocks(spark, count, k):
         rows += [(400, None), (405, [0.1, None]), (410, [math.nan]), (415, [-math.inf])]
         rows += [(420, []), (425, [0.5]), (430, [0.0] * 4), (-5, [1e6, 0.0, 0.0, 0.0, 7.0])]
         rows += [(None, common), rows[5], (10, common)]
-    assert search(spark, rows, k=k, block_rows=40) == plain_search(rows, k)
+    assert search(spark, rows, k=k, block_bytes=2000) == plain_search(rows, k)
 
 
 def test_fewer_vectors_than_k_are_all_returned(spark):
@@ -56,13 +56,34 @@ def test_fewer_vectors_than_k_are_all_returned(spark):
 def test_the_bounds_spare_most_exact_vectors():
     vectors = np.random.default_rng(1).normal(0, 128, (2000, 64)).astype(np.int64)
     ids = np.arange(len(vectors))
-    page = vector_search.read_page(vector_search.write_page(ids, vectors))
+    page = vector_search.read_page(vector_search.write_page(ids, vectors), 10)
     assert (np.abs(vectors - page.centre) <= page.radius).all()
     leaders = vector_search.Leaders(ids[:50], vectors[:50], 10)
     leaders.scan(page)
     assert leaders.reads < 0.02 * 50 * 2000
 
 
+def test_only_the_first_eleven_of_a_pile_of_copies_are_read():
+    vectors = np.random.default_rng(2).normal(0, 128, (1500, 64)).astype(np.int64)
+    vectors[::3] = vectors[0]
+    ids = np.arange(len(vectors))[::-1].copy()
+    asked = np.array([2, 32, 1499])
+    leaders = vector_search.Leaders(asked, vectors[[0, 0, 0]], 10)
+    leaders.scan(vector_search.read_page(vector_search.write_page(ids, vectors), 10))
+    winners = [[key for key in range(2, 1500, 3) if key != own][:10] for own in asked]
+    assert leaders.vec_id.reshape(3, 10).tolist() == winners
+    assert leaders.reads == 10 + 10 + 11
+
+
+@pytest.mark.parametrize(
+    "low, high, width", [(-128, 127, 1), (0, 128, 2), (-32769, 0, 4), (-(2**63), 2**63 - 1, 8)]
+)
+def test_components_are_stored_in_the_least_width(low, high, width):
+    stored = vector_search.write_page(np.arange(2), np.array([[low], [high]]))
+    assert len(stored["exact"]) == 2 * width
+    assert vector_search.read_page(stored, 1).exact.tolist() == [[low], [high]]
+
+
 def test_the_report_equals_its_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/embeddings.parquet").create_view("embeddings")
