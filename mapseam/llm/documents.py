@@ -10,6 +10,8 @@ from mapseam.frames import identifier
 # Words are separated by ASCII white space: blank, tab, and line, page and vertical breaks.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
+# What tells apart two rows of ``texts``.
+CONTENT = "xxhash64(doc_id, text)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -22,9 +24,9 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *more)
 
 
-def total_order(number: str) -> tuple[str, str]:
+def total_order(number: str, content: str = CONTENT) -> tuple[str, str]:
     """Two SQL integers that sort ``texts`` by a number, nulls last, and ties by a hash."""
-    tie = f"(xxhash64(doc_id, text) & {2**62 - 1}) + IF({number} IS NULL, {2**62}, 0)"
+    tie = f"({content} & {2**62 - 1}) + IF({number} IS NULL, {2**62}, 0)"
     return f"coalesce({number}, {2**63 - 1})", tie
 
 

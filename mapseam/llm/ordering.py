@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapseam.frames import summarise
-from mapseam.llm.documents import texts, total_order
+from mapseam.llm.documents import CONTENT, texts, total_order
 from mapseam.llm.ragged import ROW_BYTES
 from mapseam.sources.scratch import scratch_scope, stage, stage_measured
 
@@ -43,20 +43,28 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], **amounts: st
     )
 
 
-def ordered_shards(docs: DataFrame, order_by: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def ordered_shards(
+    docs: DataFrame, order_by: str | None, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """``shard, doc_id, doc_order, text``, with partition n holding shard n in order.
 
     ``order_by`` is an integer SQL expression. Nulls come last, and ties are ordered by a
-    hash of id and text. Shards are cut by exact byte counts, so they are the same on
-    every run, however the input is partitioned.
+    hash of id and text. ``None`` is a hash order in which every repeat of a row has a place
+    of its own. Shards are cut by exact byte counts, so they are the same on every run,
+    however the input is partitioned. Finding the cuts shuffles no text.
     """
     spark = docs.sparkSession
-    signed, tie = total_order("doc_order")
+    placed = texts(docs, f"bigint({order_by or 'NULL'}) AS doc_order").selectExpr(
+        "*", f"{CONTENT} AS content", f"octet_length(text) + {ROW_BYTES}L AS bytes"
+    )
+    if order_by is None:
+        repeat = "row_number() OVER (PARTITION BY content ORDER BY doc_id)"
+        placed = placed.withColumn("doc_order", F.expr(f"xxhash64(content, {repeat})"))
+    signed, tie = total_order("doc_order", "content")
     digits = " || ".join(f"lpad(hex({n}), 16, '0')" for n in (f"{signed} ^ {-(2**63)}", tie))
-    placed = texts(docs, f"bigint({order_by}) AS doc_order")
-    placed = placed.selectExpr("*", f"unhex({digits}) AS place")
+    placed = placed.selectExpr("*", f"unhex({digits}) AS place").drop("content")
     with scratch_scope(spark):
-        weighed = placed.selectExpr("place", f"octet_length(text) + {ROW_BYTES}L AS bytes")
+        weighed = placed.select("place", "bytes")
         weighed, total = stage_measured(weighed, "coalesce(sum(bytes), 0)")
         size = max(shard_bytes, total // MAX_SHARDS + 1)
         summed = running_totals(weighed, ["place"], before="bytes")
@@ -70,5 +78,5 @@ def ordered_shards(docs: DataFrame, order_by: str, shard_bytes: int = SHARD_BYTE
         placed.withColumn("shard", F.arrow_udf(shard_of, "int")("place"))
         .repartitionById(len(borders) + 1, "shard")
         .sortWithinPartitions("place")
-        .drop("place")
+        .drop("place", "bytes")
     )

@@ -42,7 +42,7 @@ def pack_sequences(
     end_id: int,
     length: int = 2048,
     penalties: Penalties = Penalties(),
-    order_by: str = "doc_id",
+    order_by: str | None = "doc_id",
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """One row per piece of a document; every id of every row lies in exactly one piece.
@@ -52,9 +52,10 @@ def pack_sequences(
     rise with the order but are not consecutive, and are the same on every run.
 
     Documents follow the integer SQL expression ``order_by``, returned as ``doc_order``;
-    nulls come last and ties go by a hash of id and text. A null or empty text is the end
-    id alone, and a long one fills many sequences. Repeated rows are each packed, other
-    columns are ignored, and an empty table gives no rows.
+    nulls come last and ties go by a hash of id and text. With ``None`` they follow a hash
+    order that scatters repeated rows. A null or empty text is the end id alone, and a long
+    one fills many sequences. Repeated rows are each packed, other columns are ignored, and
+    an empty table gives no rows.
     """
     if length < 1 or min(penalties) < 0:
         raise ValueError("a sequence must hold at least one token, and no penalty be negative")

@@ -69,6 +69,19 @@ def test_odd_rows_come_out_whole_and_in_order(odd_docs, path, tokenizer):
     assert keys == sorted(keys, key=lambda key: (key is None, key))
 
 
+def test_a_hash_order_scatters_repeats_alike_on_every_run(spark, path):
+    docs = to_frame(spark, [Doc(n, prose(n, 12)) for n in range(60) for _ in range(3)])
+    packed = (
+        pack_sequences(rows, path, 1, 128, order_by=None, shard_bytes=4000)
+        for rows in (docs, docs.repartition(5))
+    )
+    first, second = (in_stream_order(pieces.collect(), 128) for pieces in packed)
+    assert first == second
+    keys = [row.doc_id for row in first if row.start == 0]
+    assert Counter(keys) == dict.fromkeys(range(60), 3)
+    assert sum(a == b for a, b in pairwise(keys)) < 10
+
+
 def test_short_sentences_are_never_cut(spark, path, tokenizer):
     rows = [Doc(n, " ".join(prose(40 * n + k, 4) for k in range(40))) for n in range(10)]
     for row in pack_sequences(to_frame(spark, rows), path, 1, 256).collect():
