@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapseam.llm.documents import read_table, texts
+from mapseam.llm.documents import read_table
 from mapseam.llm.encoding import tokenizer_file
 from mapseam.llm.mixing import apply_mix, plan_mix
 from mapseam.llm.packing import pack_sequences
@@ -50,10 +50,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each repeat of a document gets a ``doc_order`` of its own, so that the repeats do not
     end up side by side.
     """
-    repeat = "row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id) AS repeat"
-    numbered = texts(docs).selectExpr("*", repeat)
-    tokenizer = tokenizer_file(PACKING_TOKENIZER)
-    pieces = pack_sequences(numbered, tokenizer, END_ID, order_by="xxhash64(doc_id, repeat, text)")
+    pieces = pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, order_by=None)
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
