@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapseam.llm.documents import read_table
+from mapseam.llm.documents import WORD, read_table
 from mapseam.llm.encoding import tokenizer_file
+from mapseam.llm.infilling import arrange_for_infilling, restore_texts
 from mapseam.llm.language import identify_languages, train_profiles
+from mapseam.llm.likelihood import score_texts, train_language_model
 from mapseam.llm.mixing import plan_mix
 from mapseam.llm.packing import pack_sequences
+from mapseam.llm.periodic_runs import find_periodic_runs
 from mapseam.llm.quality import assess_quality
 from mapseam.llm.repeats import remove_repeats
 from mapseam.llm.secret_model import labelled_samples, train_secret_model
@@ -21,12 +24,12 @@ from mapseam.llm.simhash import near_duplicate_groups
 from mapseam.llm.token_counts import count_tokens
 from mapseam.llm.token_files import read_documents, write_tokens
 from mapseam.llm.vector_search import approximation_file, quantise, top_inner_products
-from mapseam.sources.scratch import scratch_folder
+from mapseam.sources.scratch import releasing_scratch, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
 TOKEN_LIMIT = 4096
-COUNTING_MODEL = "piece_bpe_32k.model"
+COUNTING_MODEL = SCORING_VOCABULARY = "piece_bpe_32k.model"
 STORAGE_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
@@ -47,6 +50,35 @@ FROM scores
 QUALIFY rank <= 10
 """
 
+# What ``fill_in_middle`` returns for documents with ids, in plain DuckDB SQL.
+FILL_IN_MIDDLE_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           len(units) AS n,
+           [('0x' || sha256('42:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), parted AS (
+    SELECT doc_id, whole, n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(units[1:low], ''), '') AS head,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:n], ''), '') AS tail,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form != 'plain' THEN length(head) END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parted
+"""
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters that are not held out."""
@@ -140,3 +172,53 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, among all embeddings, of each one whose id is divisible by 100."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"))
     return top_inner_products(approximation_file(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+@releasing_scratch
+def lattice_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How probable every document is, learned from the nine tenths that are not held out."""
+    docs, held_out = read_table(spark, data_dir), "crc32(string(doc_id)) % 10 <=> 0"
+    vocabulary = tokenizer_file(SCORING_VOCABULARY, tokenizer_dir)
+    model = train_language_model(docs.where(f"NOT ({held_out})"), vocabulary)
+    return score_texts(docs, model).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, with digests of all its runs and of the kept words."""
+    longest = "array_min(transform(runs, r -> struct(-r.length, r.start, r.period, r))).r"
+    listed = r"transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')"
+    kept = f"array_join(regexp_extract_all(collapsed, r'{WORD}', 0), ' ')"
+    found = find_periodic_runs(docs).selectExpr("*", f"{longest} AS longest")
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        f"sha2({kept}, 256) AS collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged, with digests of the output and of the text it restores."""
+    restored = restore_texts(arrange_for_infilling(read_table(spark, data_dir)))
+    return restored.selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        "restored_sha256",
+    )
