@@ -113,6 +113,12 @@ def is_closed(path: str) -> str:
     return f"({path}[0].x = element_at({path}, -1).x AND {path}[0].y = element_at({path}, -1).y)"
 
 
+def is_finite(vertex: str) -> str:
+    """Whether x, y and any z of a vertex are finite; null if it lacks x or y."""
+    values = f"{vertex}.x", f"{vertex}.y", f"coalesce({vertex}.z, 0D)"
+    return " AND ".join(f"abs({value}) < double('Infinity')" for value in values)
+
+
 def without_repeats(path: str) -> str:
     """The path with only the first of each run of vertices that are equal in XY."""
     moved = f"_here.x != {path}[_at - 1].x OR _here.y != {path}[_at - 1].y"

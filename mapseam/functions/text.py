@@ -42,7 +42,7 @@ def line_from_wkt(text: str, srid: str) -> str:
     point = geo.let("_numbers", f"CAST({numbers} AS array<double>)", _position("_numbers"))
     parts = f"transform({paths}, _list -> array(transform(split(_list, ','), _item -> {point})))"
     line = geo.build("IF(_wkt.multi, 'MultiLineString', 'LineString')", srid, parts)
-    return _if_usable(geo.let("_wkt", head, line))
+    return if_usable(geo.let("_wkt", head, line))
 
 
 def line_from_geojson(text: str, srid: str) -> str:
@@ -62,7 +62,7 @@ def line_from_geojson(text: str, srid: str) -> str:
         rf""" AND {text} RLIKE r'"coordinates"\s*:\s*\['"""
     )
     line = f"IF({plain}, {from_geojson(kind, coordinates, srid)}, NULL)"
-    return _if_usable(geo.let("_json", parsed, line))
+    return if_usable(geo.let("_json", parsed, line))
 
 
 def from_geojson(kind: str, coordinates: str, srid: int | str) -> str:
@@ -107,11 +107,9 @@ def _map_vertices(parts: str, body: str) -> str:
     return f"transform({parts}, _part -> transform(_part, {each_path}))"
 
 
-def _if_usable(line: str) -> str:
+def if_usable(line: str) -> str:
     """The line if every path has two or more finite vertices, all 2D or all 3D."""
-    finite = " AND ".join(
-        f"abs({value}) < double('Infinity')" for value in ("_v.x", "_v.y", "coalesce(_v.z, 0D)")
-    )
+    finite = geo.is_finite("_v")
     same_dimension = f"(_v.z IS NULL) = ({geo.height('_shape')} IS NULL)"
     usable = (
         "array_size(_shape.parts) > 0"

@@ -103,6 +103,8 @@ TABLES = {
     ),
 }
 
+# A table's backup has its name with this ending.
+BACKUP_SUFFIX = "_bk"
 # The layers that are snapped to the contours, in the order of a full run.
 SNAPPED_LAYERS = ("breaklines", "roads", "road_edges", "water_axes", "water_areas")
 EDITABLE_LAYERS = ("contours", *SNAPPED_LAYERS)

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mapseam.errors import LayerError
 from mapseam.frames import summarise
 from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SNAPPED_LAYERS, SRID
 from mapseam.operators.ground import SNAPPERS
@@ -100,6 +101,27 @@ def snap_all_layers(
     return snap_layers(db, SNAPPED_LAYERS, replace_backups, tolerance)
 
 
+def snap_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replace_backups: bool = False,
+    layer: str = "water_areas",
+    plain_srid: int = 0,
+    tolerance: float = SNAP_TOLERANCE,
+) -> DataFrame:
+    """Snap one layer of a spatial database's export, whose geometry is well-known binary.
+
+    It may be bytes or hexadecimal text, and must be in srid 5016. Give ``plain_srid`` if it
+    does not say so itself. The backups hold the very same bytes. The edited layers are
+    written as little-endian extended well-known binary, in columns of the same type.
+    """
+    if layer not in SNAPPERS:
+        raise LayerError(f"the layer must be one of {', '.join(SNAPPERS)}, not {layer}")
+    db = Database(spark, data_dir, output_dir, plain_srid)
+    return snap_layers(db, [layer], replace_backups, tolerance, SRID)
+
+
 def link_then_snap_road_edges(
     spark: SparkSession,
     data_dir: str,
@@ -138,15 +160,20 @@ def snap_breaklines_to_banks(
 
 
 def snap_layers(
-    db: Database, layers: Sequence[str], replace_backups: bool, tolerance: float
+    db: Database,
+    layers: Sequence[str],
+    replace_backups: bool,
+    tolerance: float,
+    srid: int | None = None,
 ) -> DataFrame:
     """Back up some layers and the contours once, then snap the layers in the given order."""
     edited = (*layers, "contours")
-    check_geometries(db.read_all(*snapping_inputs(layers)))
     stages = {"backup": partial(backup_copies, db, edited, replace_backups)}
     for name in layers:
         stages[name] = partial(_snapped, db, name, HELPER_TABLES.get(name, ()), tolerance)
-    run_stages(db, f"snap {' '.join(layers)}", stages)
+    with db.decoding_once():
+        check_geometries(db.read_all(*snapping_inputs(layers)), srid)
+        run_stages(db, f"snap {' '.join(layers)}", stages)
     return explode_vertices(stack_layers(db.read_all(*edited)))
 
 

@@ -7,25 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mapseam.errors import BackupError
+from mapseam.model import BACKUP_SUFFIX
 from mapseam.sources.database import Database
 
 
 def backup_name(name: str) -> str:
     """The table that holds the backup of a layer."""
-    return f"{name}_bk"
+    return name + BACKUP_SUFFIX
 
 
 def backup_copies(
     db: Database, names: Sequence[str], replace: bool = False
 ) -> dict[str, DataFrame]:
-    """The tables to publish in order to back up some layers.
+    """The tables to publish in order to back up some layers, each exactly as it is stored.
 
     Refuses if any of the backups exists, unless told to ``replace`` them.
     """
     taken = [backup_name(name) for name in names if backup_name(name) in db.published]
     if taken and not replace:
         raise BackupError(f"backups exist and are not to be replaced: {', '.join(taken)}")
-    return {backup_name(name): layer for name, layer in db.read_all(*names).items()}
+    return {backup_name(name): db.read_stored(name) for name in db.read_all(*names)}
 
 
 def restored_copies(db: Database, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -33,4 +34,4 @@ def restored_copies(db: Database, names: Sequence[str]) -> dict[str, DataFrame]:
     unusable = [backup_name(name) for name in names if not db.is_intact(backup_name(name))]
     if unusable:
         raise BackupError(f"backups are missing or incomplete: {', '.join(unusable)}")
-    return {name: db.read(backup_name(name)) for name in names}
+    return {name: db.read_stored(backup_name(name)) for name in names}

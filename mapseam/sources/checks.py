@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from mapseam.errors import LayerError
 from mapseam.frames import union_all
 from mapseam.functions.text import quoted
 from mapseam.model import TABLES
+from mapseam.sources.scratch import measured
 
 
 def check_columns(
@@ -27,10 +29,14 @@ def check_columns(
     return table
 
 
-def check_geometries(layers: Mapping[str, DataFrame], srid: int | None = None) -> None:
+def check_geometries(
+    layers: Mapping[str, DataFrame],
+    srid: int | None = None,
+    tables: Mapping[str, str] | None = None,
+) -> None:
     """Fail on a wrong geometry kind, on mixed systems, or on any system but a given ``srid``.
 
-    Only the kind and srid fields are scanned.
+    Only the kind and srid fields are scanned. ``tables`` says what to call a layer in an error.
     """
     headers = []
     for name, layer in layers.items():
@@ -44,12 +50,19 @@ def check_geometries(layers: Mapping[str, DataFrame], srid: int | None = None) -
                     f"coalesce({spec.geometry}.srid, 0) AS srid",
                 )
             )
-    # A sound layer has one distinct header, so one more than there are layers shows any fault.
-    found = union_all(headers).distinct().orderBy("layer", "srid").limit(len(headers) + 1)
-    for name, wrong_kind, found_srid in found.collect():
+    names = sorted(layers)
+    extremes = (
+        f"string({pick}(IF(layer = '{name}', {column}, NULL)))"
+        for name in names
+        for pick, column in (("min", "wrong_kind"), ("min", "srid"), ("max", "srid"))
+    )
+    _, found = measured(union_all(headers), f"array({', '.join(extremes)})")
+    for name, (wrong_kind, *systems) in zip(names, batched(found, 3)):
+        table = tables[name] if tables else name
         if wrong_kind is not None:
             kinds = " or ".join(TABLES[name].kinds)
-            raise LayerError(f"table {name} holds a geometry of kind {wrong_kind}, not {kinds}")
-        srid = found_srid if srid is None else srid
-        if found_srid != srid:
-            raise LayerError(f"table {name} holds a geometry in srid {found_srid}, not {srid}")
+            raise LayerError(f"table {table} holds a geometry of kind {wrong_kind}, not {kinds}")
+        for system in map(int, filter(None, systems)):
+            srid = system if srid is None else srid
+            if system != srid:
+                raise LayerError(f"table {table} holds a geometry in srid {system}, not {srid}")

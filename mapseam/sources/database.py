@@ -5,14 +5,19 @@ writes each table to a folder of its own, and then adds one numbered commit file
 names the current folders of all tables. Until that file appears, readers see none of
 the new data; afterwards they see all of it. Delivered tables and superseded versions
 are never changed or removed.
+
+A layer whose geometry is well-known binary is decoded when it is read, and published in
+that form again, so that jobs need not know of it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -21,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mapseam.errors import LayerError
-from mapseam.frames import side_by_side, union_all
-from mapseam.model import DESCRIPTIVE_COLUMNS, TABLES
+from mapseam.frames import identifier, side_by_side, union_all
+from mapseam.model import BACKUP_SUFFIX, DESCRIPTIVE_COLUMNS, TABLES
 from mapseam.operators.relational import apply_changes, latest
 from mapseam.sources import files
+from mapseam.sources.binary_layers import Measure, checked_layer, in_form_of
 from mapseam.sources.checks import check_columns
-from mapseam.sources.scratch import fresh_folder
+from mapseam.sources.scratch import fresh_folder, measured, scratch_scope, stage_measured
+from mapseam.sources.sorted_files import SortedFiles
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +74,18 @@ class Merge:
     key: Sequence[str]
 
 
-Outputs = Mapping[str, DataFrame | Replace | Append | Merge]
+@dataclass(frozen=True)
+class Patch:
+    """A new version of a table of ``SortedFiles`` that shares most files with the current one.
+
+    ``writer`` takes the current folder and a new one, and names the earlier ones still needed.
+    """
+
+    writer: Callable[[str, str], set[str]]
+
+
+Output = DataFrame | Replace | Append | Merge | Patch
+Outputs = Mapping[str, Output]
 
 
 class Database:
@@ -75,13 +93,23 @@ class Database:
 
     A ``data_dir`` of ``catalog:<schema>`` reads the tables or views ``<schema>.<name>``
     instead. Without an ``output_dir``, results go to a fresh folder in the cluster's
-    shared one. One job at a time may publish to an output folder.
+    shared one. One job at a time may publish to an output folder. Binary geometries that
+    state no srid are taken to be in ``plain_srid``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        plain_srid: int | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.output_dir = str(output_dir or fresh_folder(spark, "output")).rstrip("/")
+        self._plain_srid = plain_srid
+        self._measure: Measure | None = None
+        self._stored: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
         self._commit = {"number": 0, "tables": {}, "progress": {}}
         folder = f"{self.output_dir}/_commits"
@@ -117,7 +145,7 @@ class Database:
     def versions(self, name: str) -> dict[str, bool]:
         """Every folder written for a published table, and whether the table still needs it."""
         entry, home = self._commit["tables"][name], f"{self.output_dir}/{name}"
-        needed = self._locate([*entry["folders"], *entry["changes"]])
+        needed = self._locate([*entry["folders"], *entry["changes"], *entry.get("shared", ())])
         folders = (f"{home}/{version}" for version in sorted(files.names_in(self.spark, home)))
         return {folder: folder in needed for folder in folders}
 
@@ -135,13 +163,36 @@ class Database:
             return self.spark.read.parquet(source)
         raise LayerError(f"there is no table {name} in {self.data_dir}")
 
+    def read_stored(self, name: str) -> DataFrame:
+        """The current rows of a table, unchecked and with any geometry as it is stored."""
+        if name not in self._stored:
+            read = self._read_published if name in self.published else self.read_delivered
+            self._stored[name] = read(name)
+        return self._stored[name]
+
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Known tables are checked for their required columns."""
+        """The current rows of a table. Known tables and their backups are checked and decoded."""
         if name not in self._frames:
-            rows = (self._read_published if name in self.published else self.read_delivered)(name)
-            self._frames[name] = check_columns(name, rows) if name in TABLES else rows
+            rows, spec = self.read_stored(name), TABLES.get(name.removesuffix(BACKUP_SUFFIX))
+            if spec:
+                # What a job has published was checked when that job read it.
+                measure = self._measure or (None if name in self.published else measured)
+                rows = checked_layer(name, rows, spec, self._plain_srid, measure)
+            self._frames[name] = rows
         return self._frames[name]
 
+    @contextmanager
+    def decoding_once(self) -> Iterator[None]:
+        """Within the block, stage a layer as it is decoded, for a job that reads it often."""
+        with scratch_scope(self.spark):
+            inside = copy_context()
+            self._measure = lambda *given: inside.copy().run(stage_measured, *given)
+            try:
+                yield
+            finally:
+                self._measure = None
+                self._frames.clear()
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A published table or, before its first version, no rows with the columns of ``like``."""
         return self.read(name) if name in self.published else like.limit(0)
@@ -175,6 +226,7 @@ class Database:
         files.create_text(self.spark, location, json.dumps(commit))
         self._commit = commit
         for name in outputs:
+            self._stored.pop(name, None)
             self._frames.pop(name, None)
             log.info("published %s in %s", name, self.folders(name)[-1])
 
@@ -184,6 +236,9 @@ class Database:
     def _read_published(self, name: str) -> DataFrame:
         entry = self._commit["tables"][name]
         schema = StructType.fromJson(entry["schema"])
+        if "shared" in entry:
+            rows = SortedFiles.open(self.spark, *self.folders(name)).read()
+            return rows.selectExpr(*map(identifier, schema.names))
         rows = self.spark.read.schema(schema).parquet(*self.folders(name))
         if not entry["changes"]:
             return rows
@@ -196,21 +251,29 @@ class Database:
             changes = latest(changes, entry["key"], ["_merge"])
         return apply_changes(rows, changes.drop("_merge"), entry["key"])
 
-    def _write(self, name: str, output: DataFrame | Replace | Append | Merge) -> dict[str, Any]:
+    def _write(self, name: str, output: Output) -> dict[str, Any]:
         """Write one output to a new folder and return the table's entry for the commit."""
         folder = f"{name}/v{self._commit['number'] + 1}-{uuid4().hex[:12]}"
         location = f"{self.output_dir}/{folder}"
         entry = self._commit["tables"].get(name)
+        if isinstance(output, Patch):
+            earlier = sorted(output.writer(*self.folders(name), location))
+            shared, size = [f"{name}/{v}" for v in earlier], files.size_of(self.spark, location)
+            return {**entry, "folders": [folder], "shared": shared, "bytes": size}
+        output = Replace(output) if isinstance(output, DataFrame) else output
+        if name in TABLES and name in self._stored:
+            rows = in_form_of(self._stored[name], output.rows, TABLES[name].geometry)
+            output = replace(output, rows=rows)
         if isinstance(output, Append) and entry:
             return self._append(entry, output.rows, folder)
         if isinstance(output, Merge):
             if entry and len(entry["changes"]) < MAX_PENDING_MERGES:
                 write_parquet(output.rows, location)
                 return {**entry, "key": list(output.key), "changes": [*entry["changes"], folder]}
-            stored = self.read(name) if entry else output.rows.drop("deleted").limit(0)
-            output = apply_changes(stored, output.rows, output.key)
-        if not isinstance(output, Replace):
-            output = Replace(output.rows if isinstance(output, Append) else output)
+            stored = self.read_stored(name) if entry else output.rows.drop("deleted").limit(0)
+            output = Replace(apply_changes(stored, output.rows, output.key))
+        if isinstance(output, Append):
+            output = Replace(output.rows)
         output.writer(output.rows, location)
         return {
             "folders": [folder],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literally(location: str) -> str:
+    """A location as Spark's readers must be given it, lest they take it for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = resolve(spark, location)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A staged table cuts lineage, outlives any executor, and gives Spark a true size to
-plan joins with.
+plan joins with. Staged in ``Buckets``, it also keeps its partitioning and its order.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, wraps
 from tempfile import TemporaryDirectory
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mapseam.errors import StorageError
@@ -22,6 +22,48 @@ from mapseam.frames import identifier
 from mapseam.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# Rows that are worth a task of their own, rows that one task should not exceed, and the most
+# buckets that Spark allows.
+_FEW_ROWS, _MANY_ROWS, _MAX_BUCKETS = 20_000, 4_000_000, 100_000
+
+
+class Buckets(NamedTuple):
+    """A division of rows by a key that outlasts staging.
+
+    Tables that are staged in the same buckets are joined and grouped by that key without
+    another shuffle or sort. A key that may hold a large share of all rows must be kept out.
+    """
+
+    key: str
+    count: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, key: str, rows: int) -> Buckets:
+        """As many buckets as suit tables of about so many rows."""
+        worthwhile = min(rows // _FEW_ROWS, spark.sparkContext.defaultParallelism)
+        return cls(key, min(max(worthwhile, rows // _MANY_ROWS, 2), _MAX_BUCKETS))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with one bucket in each partition."""
+        return rows.repartition(self.count, self.key)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``stage`` what was made of dealt rows, as one sorted file per bucket.
+
+        Only a catalog can tell Spark about buckets, so the files are a table of the schema
+        ``mapseam.scratch.schema`` for as long as it takes to open them.
+        """
+        spark = rows.sparkSession
+        schema = spark.conf.get("mapseam.scratch.schema", "spark_catalog.default")
+        name = f"{schema}.mapseam_staged_{uuid4().hex}"
+        # Without this, a scan does not report that the files are sorted.
+        spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+        writer = _writer(rows).bucketBy(self.count, self.key).sortBy(self.key)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark))
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,7 +130,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to a ``scratch_folder`` and read them back, by default in their session."""
     spark = spark or rows.sparkSession
     own_folder = scratch_folder(spark)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(own_folder, mode="append")
+    _writer(rows).parquet(own_folder, mode="append")
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
@@ -99,16 +141,23 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     return staged, written.get["value"]
 
 
+def measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """The rows as they are, and one aggregate over them that takes one job and no shuffle."""
+    seen = Observation()
+    rows.observe(seen, F.expr(f"{aggregate} AS value")).write.save(format="noop", mode="append")
+    return rows, seen.get["value"]
+
+
 def stage_exceptions(rows: DataFrame, stem_from: DataFrame | None = None) -> DataFrame:
     """``stage`` for rows that are usually few or none, so that Spark knows when there are none.
 
     It then prunes every join and branch of a plan that only they could feed. If all rows
     ``stem_from`` other staged exceptions, of which there are none, no job runs.
     """
-    if stem_from is not None and _are_none(stem_from):
-        return _no_rows(rows)
+    if stem_from is not None and are_none(stem_from):
+        return no_rows(rows)
     staged, count = stage_measured(rows)
-    return staged if count else _no_rows(staged)
+    return staged if count else no_rows(staged)
 
 
 def plus_exceptions(
@@ -118,16 +167,22 @@ def plus_exceptions(
 
     If Spark would prune the whole branch, the time to describe it is saved as well.
     """
-    return usual if _are_none(exceptions) else usual.unionByName(branch())
+    return usual if are_none(exceptions) else usual.unionByName(branch())
 
 
-def _are_none(exceptions: DataFrame) -> bool:
+def no_rows(like: DataFrame) -> DataFrame:
+    """A table with the same columns, which Spark knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in like.dtypes)
+    return like.sparkSession.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def are_none(exceptions: DataFrame) -> bool:
+    """Whether ``stage_exceptions`` found no rows."""
     return not exceptions.inputFiles()
 
 
-def _no_rows(like: DataFrame) -> DataFrame:
-    nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in like.dtypes)
-    return like.sparkSession.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("parquet.enable.dictionary", "false")
 
 
 @cache
