@@ -32,7 +32,7 @@ def label_components(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     for chunk in whole_groups(batches, ("rank_a", "rank_b"), chunk_rows):
         coded = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
         ends, ranks = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-        ranks[ends] = np.concatenate(_arrays(chunk, "rank_a", "rank_b"))
+        ranks[ends] = np.concatenate(arrays(chunk, "rank_a", "rank_b"))
         order = np.argsort(ranks)
         nodes = coded.dictionary.take(order)
         roots = component_roots(len(nodes), *np.split(np.argsort(order)[ends], 2))
@@ -68,22 +68,60 @@ def label_trails(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     Rows come sorted by node and then anticlockwise. The corner to the right of a
     half-edge is the corner to the left of its clockwise neighbour, and it runs on as
     the left of its twin. A half-edge whose twin is in another chunk is ``loose``.
-    Backward halves are returned only if they are loose.
+
+    One row of each connected piece has a ``probe``: the westernmost vertex from which the piece
+    only leads east, and the trail there. That trail and all that run loose get negative names.
+    Every other is the whole shell of a face. Backward halves are returned only if they are
+    loose or have a probe.
     """
     for chunk in whole_groups(batches, ("x", "y"), chunk_rows):
-        columns = _arrays(chunk, "x", "y", "angle", "serial", "x1", "y1", "angle1", "backward")
+        columns = arrays(chunk, "x", "y", "angle", "serial", "x1", "y1", "angle1", "backward")
         is_new = run_starts(*columns[:3])
-        x, y, _, serial, *chain, backward = (column[is_new] for column in columns)
+        x, y, angle, serial, *chain, backward = (column[is_new] for column in columns)
         twin = _equal_partner(*chain)
         clockwise = _previous_in_run(run_starts(x, y))
         paired = twin >= 0
-        left = serial[component_roots(len(x), clockwise[paired], twin[paired])]
-        half = np.cumsum(is_new) - 1
-        labels = {"on_left": left, "on_right": left[clockwise], "loose": ~paired}
+        left = component_roots(len(x), clockwise[paired], twin[paired])
+        right = left[clockwise]
+        points = chunk["points"].filter(is_new).combine_chunks()
+        at, tip_x, tip_y, faces_left = _western_tips(x, y, angle, clockwise, points)
+        piece = component_roots(len(x), left, right)[left[at]]
+        order = np.lexsort((tip_y, tip_x))
+        first = order[np.unique(piece[order], return_index=True)[1]]
+        probed = np.where(faces_left, left[at], right[at])[first]
+        unfinished = np.r_[left[~paired], right[~paired], probed]
+        serial[unfinished] = ~serial[unfinished]
+        probes = pa.StructArray.from_arrays(
+            [tip_x[first], tip_y[first], serial[probed]], ["x", "y", "trail"]
+        )
+        half, probe = np.cumsum(is_new) - 1, np.full(len(is_new), -1)
+        probe[np.flatnonzero(is_new)[at[first]]] = np.arange(len(first))
+        labels = {"on_left": serial[left], "on_right": serial[right], "loose": ~paired}
         for name, values in labels.items():
             chunk = chunk.append_column(name, pa.array(values[half]))
         chunk = chunk.append_column("is_copy", pa.array(~is_new))
-        yield from chunk.filter(~(backward & paired)[half]).to_batches()
+        chunk = chunk.append_column("probe", probes.take(pa.array(probe, mask=probe < 0)))
+        yield from chunk.filter(~(backward & paired)[half] | (probe >= 0)).to_batches()
+
+
+def _western_tips(
+    x: np.ndarray, y: np.ndarray, angle: np.ndarray, clockwise: np.ndarray, points: pa.Array
+) -> list[np.ndarray]:
+    """The nodes and inner vertices from which every line leads to a greater position.
+
+    Returns a half-edge at each, its ``x`` and ``y``, and whether the west is on that one's left.
+    """
+    firsts = np.flatnonzero(run_starts(x, y))
+    nodes = clockwise[firsts][(angle[firsts] > -1) & (angle[clockwise[firsts]] <= 1)]
+    along_x, along_y = (axis.to_numpy() for axis in points.flatten().flatten())
+    owner = np.repeat(np.arange(len(points)), points.value_lengths().fill_null(0))
+    dx, dy = np.diff(along_x).astype(float), np.diff(along_y).astype(float)
+    rises = np.where(dx == 0, dy, dx) > 0
+    tips = np.flatnonzero(~rises[:-1] & rises[1:] & (owner[:-2] == owner[2:])) + 1
+    turns_right = dx[tips - 1] * dy[tips] < dy[tips - 1] * dx[tips]
+    at_nodes = nodes, x[nodes], y[nodes], np.ones(len(nodes), bool)
+    inner = owner[tips], along_x[tips], along_y[tips], turns_right
+    return [np.concatenate(pair) for pair in zip(at_nodes, inner)]
 
 
 def close_rings(batches: Batches, units_per_metre: int) -> Batches:
@@ -95,7 +133,7 @@ def close_rings(batches: Batches, units_per_metre: int) -> Batches:
     """
     for chunk in whole_groups(batches, ("face_id",), CHUNK_ROWS):
         names = ("face_id", "x", "y", "angle", "to_x", "to_y", "to_angle")
-        face, x, y, angle, to_x, to_y, to_angle = _arrays(chunk, *names)
+        face, x, y, angle, to_x, to_y, to_angle = arrays(chunk, *names)
         count = len(face)
         node = np.tile(face, 2), np.r_[to_x, x], np.r_[to_y, y]
         around = np.lexsort((np.r_[to_angle, angle], *node[::-1]))
@@ -118,7 +156,7 @@ def order_pieces(batches: Batches) -> Batches:
     other. A line starts at its first free end; a loop is opened at its first end.
     """
     for chunk in whole_groups(batches, ("line",), CHUNK_ROWS):
-        line, x, y, sewn = _arrays(chunk, "line", "x", "y", "sewn")
+        line, x, y, sewn = arrays(chunk, "line", "x", "y", "sewn")
         is_first, index = run_starts(line), np.arange(len(line))
         line = np.cumsum(is_first) - 1
         mate = _equal_partner(line, x, y, np.where(sewn, -1, index))
@@ -131,7 +169,7 @@ def order_pieces(batches: Batches) -> Batches:
 
 
 def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -> pa.RecordBatch:
-    """``face_id, rings, perimeter`` in metres, from chains of points in order around each ring."""
+    """Each face's rings and measures in metres, from chains of points in order around each."""
     opens = run_starts(ring)
     offsets = chains.offsets.to_numpy()
     # A chain starts where the one before it ended, so only a ring's first keeps that point.
@@ -145,9 +183,15 @@ def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -
     face = face[opens]
     rings = _lists(starts, points).take(np.lexsort((-area, face)))
     shells = np.flatnonzero(run_starts(face))
-    perimeter = np.add.reduceat(np.hypot(dx, dy), starts[shells])
     return pa.record_batch(
-        {"face_id": face[shells], "rings": _lists(shells, rings), "perimeter": perimeter}
+        {
+            "face_id": face[shells],
+            "area": np.add.reduceat(area, shells),
+            "perimeter": np.add.reduceat(np.hypot(dx, dy), starts[shells]),
+            "xmin": np.minimum.reduceat(x, starts[shells]) / unit,
+            "ymin": np.minimum.reduceat(y, starts[shells]) / unit,
+            "rings": _lists(shells, rings),
+        }
     )
 
 
@@ -156,7 +200,7 @@ def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[p
     held, count = [], 0
     for batch in batches:
         if count + batch.num_rows >= rows and batch.num_rows:
-            cut = np.flatnonzero(run_starts(*_arrays(batch, *keys)))[-1]
+            cut = np.flatnonzero(run_starts(*arrays(batch, *keys)))[-1]
             if cut:
                 yield pa.Table.from_batches([*held, batch.slice(0, cut)])
                 held, count, batch = [], 0, batch.slice(cut)
@@ -166,7 +210,8 @@ def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def _arrays(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+def arrays(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Some columns as numpy arrays."""
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 

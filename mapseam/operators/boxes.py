@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,21 +35,6 @@ def bbox_join(left: DataFrame, right: DataFrame, cell_size: float = BOX_CELL_SIZ
     return balanced_join(a, b, _CELL).where(_OVERLAP).drop(*_CELL)
 
 
-def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, longest: float, cell_size: float
-) -> DataFrame:
-    """``bbox_join`` of points ``x, y`` with boxes whose ``longest`` side is known.
-
-    That spares a pass over the boxes.
-    """
-    top = math.ceil(math.log2(max(longest / cell_size, 1)) / _LEVEL_BITS)
-    hosts = [("b", level) for level in range(top + 1)]
-    corners = (f"{axis} AS {axis}{end}" for axis in "xy" for end in ("min", "max"))
-    a = _cover(points.selectExpr("*", *corners, "0 AS _level"), "a", hosts, cell_size)
-    b = _cover(boxes.selectExpr("*", f"{_level(cell_size)} AS _level"), "b", hosts, cell_size)
-    return balanced_join(a, b, _CELL).where(_OVERLAP).drop(*_CELL)
-
-
 def _level(cell_size: float) -> str:
     across = f"greatest(xmax - xmin, ymax - ymin, {cell_size}D) / {cell_size}D"
     return f"int(log2({across}) / {_LEVEL_BITS})"

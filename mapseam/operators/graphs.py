@@ -19,38 +19,43 @@ def place_key(x: str, y: str, tile_size: float) -> str:
     return f"concat_ws(' ', {tile}, {x} + 0, {y} + 0)"
 
 
-def connected_components(edges: DataFrame, chunk_rows: int = kernels.CHUNK_ROWS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_rows: int = kernels.CHUNK_ROWS, leads: str = "false"
+) -> DataFrame:
     """``node, component`` for the nodes that edges ``a, b`` join to another.
 
-    A component is named after one of its nodes. Each task first reduces its edges to
-    stars, a chunk at a time. Each node is then merged into the centre with the least
-    hash, which removes a fixed share of the nodes per step whatever the diameter
-    (Bögeholz, Brand and Todor, 2020). This repeats until no edge is left. The choice is
-    an aggregate, so a hub is reduced before it is shuffled.
+    A component is named after one of its nodes: if it has one for which the SQL condition
+    ``leads`` holds, with ``{}`` for the node, after that. Each task first reduces its edges to
+    stars, a chunk at a time, so a hub has one row per chunk. Each node is then merged into the
+    centre with the least hash, which removes a fixed share of the nodes per step whatever the
+    diameter (Bögeholz, Brand and Todor, 2020). This repeats until no edge is left.
     """
+
+    def rank(node: str, seed: int) -> str:
+        return f"IF({leads.format(node)}, {-(2**63)}L, xxhash64({seed}, {node}))"
+
     schema = f"node {(kind := dict(edges.dtypes)['a'])}, component {kind}"
     combine = partial(kernels.label_components, chunk_rows=chunk_rows)
     merges = []
     for seed in count():
         ranked = edges.where("a != b").hint("rebalance", "a")
-        ranks = (f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab")
-        stars = stage(ranked.selectExpr("a", "b", *ranks).mapInArrow(combine, schema))
-        choices = summarise(
-            stars,
-            ["node"],
-            f"min_by(component, xxhash64({seed}, component)) AS component",
-            "min(component) != max(component) AS is_shared",
+        ranked = ranked.selectExpr("a", "b", *(f"{rank(end, seed)} AS rank_{end}" for end in "ab"))
+        stars = ranked.mapInArrow(combine, schema).toDF("node", "centre")
+        stars = stars.selectExpr("*", f"{rank('centre', seed)} AS rank")
+        by_rank = "OVER (PARTITION BY node ORDER BY rank ROWS UNBOUNDED PRECEDING)"
+        chosen = f"first(centre) {by_rank} AS component", f"row_number() {by_rank} = 1 AS is_first"
+        stars, shared = stage_measured(
+            stars.selectExpr("node", "centre", *chosen), "count_if(centre != component)"
         )
-        merge, shared = stage_measured(choices, "count_if(is_shared)")
-        merges.append(merge.drop("is_shared"))
+        merges.append(merge := stars.where("is_first").select("node", "component"))
         if not shared:
             break
-        merged = relabel(relabel(stars.toDF("a", "b"), "a", merge), "b", merge)
+        merged = relabel(stars.selectExpr("component AS a", "centre AS b"), "b", merge)
         edges = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = stage(relabel(merge, "component", labels))
-    return labels
+        labels = relabel(merge, "component", labels)
+    return stage(labels) if merges else labels
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

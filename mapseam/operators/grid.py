@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapseam.frames import all_but
+from mapseam.frames import all_but, with_prefix
 from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.operators.skew import balanced_join, find_crowds, sample_of
@@ -24,6 +24,9 @@ from mapseam.sources.scratch import plus_exceptions, stage
 CELL_SIZE = 32.0
 # A block of a region is 2 ** 3 cells across.
 _BLOCK_BITS = 3
+# A cell of a corridor is 2 ** 6 times smaller.
+_FINE_BITS = 6
+_FINE_SIZE = CELL_SIZE / 2**_FINE_BITS
 # Whole features are matched to a region on grids of 2 ** 4, 2 ** 6, ... cells.
 _ZONE_BITS = range(4, 34, 2)
 # No cell is divided more finely than this; what is still crowded then is salted.
@@ -80,6 +83,15 @@ class Region(NamedTuple):
             .drop("_box", "_bits", "_square")
         )
 
+    def boxes(self) -> DataFrame:
+        """``xmin, ymin, xmax, ymax`` of each block, with a metre's margin."""
+        size = CELL_SIZE * 2**_BLOCK_BITS
+        indexes = list(zip("xy", cell_indexes("_square")))
+        return self.blocks.selectExpr(
+            *(f"{index} * {size}D - 1 AS {axis}min" for axis, index in indexes),
+            *(f"({index} + 1) * {size}D + 1 AS {axis}max" for axis, index in indexes),
+        )
+
     def points(self, points: DataFrame) -> DataFrame:
         """The points in the region."""
         return self.keep(points, f"floor(x / {CELL_SIZE}D)", f"floor(y / {CELL_SIZE}D)")
@@ -90,6 +102,34 @@ class Region(NamedTuple):
         return placed.join(self.blocks, "_square", "left_semi").drop("_square")
 
 
+class Corridor(NamedTuple):
+    """The fine cells along some segments, as a staged table, and the region around them."""
+
+    cells: DataFrame
+    region: Region
+
+    @classmethod
+    def along(cls, segments: DataFrame, reach: float) -> Corridor:
+        """A corridor that holds everything within reach of the segments."""
+        cells = stage(_cover(Shapes(segments, reach=reach), _FINE_SIZE).select("cell").distinct())
+        coarse = (f"shiftright({index}, {_FINE_BITS})" for index in cell_indexes("cell"))
+        return cls(cells, Region.of_cells(cells, *coarse))
+
+    def segments(self, segments: DataFrame, reach: float) -> DataFrame:
+        """The distinct segments within reach of the corridor. A short one is broadcast."""
+        coarse = cell_key(*(f"shiftright({index}, {_FINE_BITS})" for index in cell_indexes("cell")))
+        for size, cell in ((CELL_SIZE, coarse), (_FINE_SIZE, "cell")):
+            covered = _cover(Shapes(segments, reach=reach), size)
+            near = covered.join(self.cells.selectExpr(f"{cell} AS cell"), "cell", "left_semi")
+            segments = near.select(*segments.columns)
+        return segments.distinct()
+
+    def points(self, points: DataFrame) -> DataFrame:
+        """The points in the corridor."""
+        placed = points.selectExpr("*", f"{cell_of('x', 'y', _FINE_SIZE)} AS cell")
+        return placed.join(self.cells, "cell", "left_semi").drop("cell")
+
+
 class Shapes(NamedTuple):
     """One side of a spatial join: rows, the segment or point in each, its reach and region."""
 
@@ -102,6 +142,10 @@ class Shapes(NamedTuple):
     def has_one_cell(self) -> bool:
         return self.segment.is_point and not self.reach
 
+    @property
+    def extent(self) -> str:
+        return f"greatest(abs({self.segment.dx}), abs({self.segment.dy}))"
+
 
 class Cover(NamedTuple):
     """One side's rows, once for each ``cell`` they reach, parted by whether that is crowded."""
@@ -145,6 +189,12 @@ def quiet_pairs(left: Cover, right: Cover, condition: str, on: Sequence[str] = (
     return _merge_join(left.quiet, right.quiet, condition, on, "inner").drop("cell")
 
 
+def own_quiet_pairs(side: Cover, condition: str) -> DataFrame:
+    """``quiet_pairs`` of one cover with itself, as ``a_`` and ``b_``, with each pair's ``cell``."""
+    a, b = (with_prefix(side.quiet, prefix, ["cell", "_column", "_row"]) for prefix in ("a_", "b_"))
+    return _merge_join(a, b, condition, (), "inner")
+
+
 def crowded_pairs(left: Cover, right: Cover, condition: str, on: Sequence[str] = ()) -> DataFrame:
     """The part of ``cell_join`` that lies in the crowded cells, spread over many tasks."""
     pairs = balanced_join(_divided(left), _divided(right), ["cell", *on])
@@ -169,12 +219,24 @@ def plain_cell_join(
 def crowded_cells(sides: Sequence[Shapes], cell_size: float = CELL_SIZE) -> DataFrame:
     """Each ``cell`` that too many shapes reach, and the ``_ways`` to divide it on both axes."""
     samples = [_cover(side._replace(rows=sample_of(side.rows)), cell_size) for side in sides]
-    extents = [f"greatest(abs({side.segment.dx}), abs({side.segment.dy}))" for side in sides]
+    crowds = find_crowds(samples, ["cell"], [side.extent for side in sides])
+    return divisions(crowds, sides, cell_size)
+
+
+def divisions(crowds: DataFrame, sides: Sequence[Shapes], cell_size: float) -> DataFrame:
+    """``crowded_cells``, from what ``find_crowds`` says about the sides' covers and extents."""
     # A power of two that leaves room in each part for a typical shape of any side.
     least = max(cell_size / _FINEST_DIVISION, *(2 * side.reach for side in sides))
     typical = f"greatest({least}D, {', '.join(f'extent_{n}' for n in range(len(sides)))})"
     ways = f"shiftleft(1, int(greatest(floor(log2({cell_size}D / {typical})), 0))) AS _ways"
-    return find_crowds(samples, ["cell"], extents).selectExpr("cell", ways)
+    return crowds.selectExpr("cell", ways)
+
+
+def crowded_squares(side: Cover) -> DataFrame:
+    """The crowded part of a cover, in divided cells of a ``size`` that start at ``west, south``."""
+    size = f"{side.cell_size}D / _ways"
+    corner = f"_subcolumn * {size} AS west", f"_subrow * {size} AS south"
+    return _divided(side, *corner, f"{size} AS size")
 
 
 def cover(segments: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -258,7 +320,7 @@ def _cover(shapes: Shapes, cell_size: float) -> DataFrame:
     return cells.selectExpr("*", f"{cell_key('_column', '_row')} AS cell")
 
 
-def _divided(side: Cover) -> DataFrame:
+def _divided(side: Cover, *more: str) -> DataFrame:
     """The crowded part of a cover, on a grid in which each cell is divided ``_ways`` ways."""
     shapes, ways = side.shapes, "_ways"
     segment, reach, size = shapes.segment, shapes.reach, f"({side.cell_size}D / {ways})"
@@ -279,5 +341,6 @@ def _divided(side: Cover) -> DataFrame:
         .selectExpr(
             all_but("cell", "_column", "_row", "_ways", "_subcolumn", "_subrow"),
             "xxhash64(cell, _subcolumn, _subrow) AS cell",
+            *more,
         )
     )

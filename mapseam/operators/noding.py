@@ -3,37 +3,41 @@
 Vertices are whole grid steps. A crossing is worked out in integers and stored in
 hundred-millionths of a step, so three lines through one point agree on its node,
 which doubles would not guarantee. The integers suffice for segments of up to 2,000 km.
+
+The segments of a grid cell are joined pair by pair. Those of a crowded cell are swept instead,
+so that any number of them through one point cost one row each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapseam.frames import all_but, side_by_side, summarise, union_all
+from mapseam.frames import all_but, summarise, union_all
 from mapseam.functions import geometry as geo
+from mapseam.functions import planar, sweeps
 from mapseam.functions.planar import Segment
 from mapseam.functions.text import quoted
 from mapseam.model import MM_PER_METRE, TABLES, TableSpec
 from mapseam.operators import grid
-from mapseam.operators.contacts import A, B, segment_contacts
+from mapseam.operators.contacts import A, B, contact_points, segment_contacts
 from mapseam.operators.shapes import ascending, explode_paths, explode_segments, path_segments
-from mapseam.operators.skew import find_crowds, sample_of
-from mapseam.sources.scratch import stage_exceptions
+from mapseam.operators.skew import find_crowds, paired_blocks, sample_of
+from mapseam.sources.scratch import are_none, no_rows, plus_exceptions, stage, stage_exceptions
 
 UNITS_PER_STEP = 10**8
 # The nodes in a square of this size, in metres, are worked on together, unless the square
 # holds more segments than this many join keys may.
 _TILE_SIZE, _TILE_CAPACITIES = 2048, 64
+# A cell is swept if it fills this share of a join key's capacity, and one sweep takes the
+# segments of about this many capacities.
+_PAIRED_CAPACITIES, _SWEPT_CAPACITIES = 1 / 8, 32
 _SEGMENTS_PER_CHAIN = 64
 _SEGMENT = Segment.named()
-_PARENT = Segment.named("parent_")
-_AT_LESSER_END, _AT_GREATER_END = (f"(x = a_x{end} AND y = a_y{end})" for end in (1, 2))
-_INSIDE = f"NOT {_AT_LESSER_END} AND NOT {_AT_GREATER_END}"
+PARENT = Segment.named("parent_")
 
 
 @dataclass(frozen=True)
@@ -49,16 +53,20 @@ class Network:
     chains: DataFrame
     owners: DataFrame
     units_per_metre: int
-    # ``band, column, load_0`` for the tiles that are too much for one task.
+    # ``band, column, load`` for the tiles that are too much for one task.
     busy_tiles: DataFrame
 
+    @property
+    def tile_size(self) -> int:
+        return _TILE_SIZE * self.units_per_metre
+
     def tiled(self, nodes: DataFrame) -> DataFrame:
         """Rows at nodes ``x, y`` with a ``band``, partitioned so that neighbours mostly meet.
 
         A busy tile is divided into as many squares as its load asks for.
         """
-        size = _TILE_SIZE * self.units_per_metre
-        square = f"{size} DIV coalesce(ceil(2 * sqrt(load_0)), 1)"
+        size = self.tile_size
+        square = f"{size} DIV coalesce(ceil(2 * sqrt(load)), 1)"
         return (
             nodes.selectExpr("*", *_tile_of("x", "y", size))
             .join(self.busy_tiles, ["band", "column"], "left")
@@ -69,8 +77,12 @@ class Network:
 
     def with_owners(self, chains: DataFrame) -> DataFrame:
         """Rows that stem from ``self.chains``, once for each line that covers them."""
-        piled = chains.drop(*self.owners.drop(*_PARENT).columns).join(self.owners, list(_PARENT))
-        return chains.where(f"{_PARENT.x1} IS NULL").unionByName(piled)
+        own = chains.where(f"{PARENT.x1} IS NULL")
+        return plus_exceptions(own, self.owners, lambda: self.piled(chains))
+
+    def piled(self, chains: DataFrame) -> DataFrame:
+        """The part of ``with_owners`` that lies in crowded places."""
+        return chains.drop(*self.owners.drop(*PARENT).columns).join(self.owners, list(PARENT))
 
     def stretches(self, *owner: str) -> DataFrame:
         """The straight pieces of the chains, the lesser end first, with their ``owner`` columns."""
@@ -122,23 +134,57 @@ def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network
     The columns other than ``geometria`` must tell the lines apart.
     """
     cell_size = grid.CELL_SIZE * steps_per_metre
-    segments = grid_segments(lines, steps_per_metre)
-    tile = _tile_of("bigint(x1)", "bigint(y1)", _TILE_SIZE * steps_per_metre)
-    tiles = sample_of(segments).selectExpr(*tile)
-    searches = [
-        partial(grid.crowded_cells, [grid.Shapes(segments)], cell_size),
-        partial(find_crowds, [tiles], tiles.columns, capacities=_TILE_CAPACITIES),
-    ]
-    crowded, busy_tiles = side_by_side(lines.sparkSession, searches)
-    paths, owners = _without_piles(rounded_paths(lines, steps_per_metre), crowded, cell_size)
-    keys = paths.drop("path").columns
-    # A path is known either by its line or by its parent segment; the other keys are null.
-    same_path = F.expr(" AND ".join(f"{key} <=> a_{key}" for key in keys))
-    cut = paths.join(_cuts(paths, keys, cell_size, crowded).hint("merge"), same_path, "left")
-    chains = _chains(cut.select(*paths.columns, "cuts"))
+    numbered = "monotonically_increasing_id() AS stroke"
+    paths = stage(rounded_paths(lines, steps_per_metre).selectExpr(numbered, "*"))
+    crowded, busy_tiles = _crowds(path_segments(paths), cell_size)
+    paths, owners = _without_piles(paths, crowded, cell_size)
+    carried = paths.drop("stroke").columns
+    cuts = cut_points(paths, cell_size, crowded).selectExpr("stroke", "struct(pos, x, y) AS cut")
+    gathered = summarise(
+        paths.unionByName(cuts, allowMissingColumns=True).repartition("stroke"),
+        ["stroke"],
+        *(f"any_value({name}, true) AS {name}" for name in carried),
+        "collect_set(cut) AS cuts",
+    )
+    chains = _chains(gathered.drop("stroke"))
     return Network(chains, owners, steps_per_metre * UNITS_PER_STEP, busy_tiles)
 
 
+def cut_points(paths: DataFrame, cell_size: float, crowded: DataFrame) -> DataFrame:
+    """The nodes ``x, y`` at which anything meets the path of a ``stroke`` between its ends.
+
+    A node is at the start of the segment ``pos`` or inside it, and may be repeated. Both sides
+    of the join read one shuffle. Paths in ``crowded`` cells are single segments.
+    """
+    segments = path_segments(paths.select("stroke", "path")).drop("z1", "z2")
+    segments = ascending(segments.selectExpr("*", "IF(x1 = x2, y1 < y2, x1 < x2) AS ascends"))
+    (cover,) = grid.part_covers([grid.Shapes(segments)], crowded, cell_size)
+    in_order = "IF(a_stroke = b_stroke, a_pos < b_pos, a_stroke < b_stroke)"
+    pairs = grid.own_quiet_pairs(cover, f"{in_order} AND {planar.boxes_meet(A, B)}")
+    merely_follows = "a_stroke = b_stroke AND b_pos = a_pos + 1 AND NOT runs_along"
+    contacts = contact_points(pairs).where(
+        f"cell = {grid.cell_of('x', 'y', cell_size)} AND NOT ({merely_follows})"
+    )
+
+    def is_cut(side: str) -> str:
+        lesser, greater = (f"(x = {side}_x{end} AND y = {side}_y{end})" for end in (1, 2))
+        at_start = f"{lesser} = {side}_ascends AND {side}_pos > 0"
+        return f"NOT ({lesser} OR {greater}) OR ({at_start}) AS {side}_is_cut"
+
+    either = "stack(2, a_stroke, a_pos, a_is_cut, b_stroke, b_pos, b_is_cut)"
+    nodes = _as_nodes(contacts.selectExpr("*", is_cut("a"), is_cut("b")))
+    paired = nodes.selectExpr(f"{either} AS (stroke, pos, is_cut)", "x", "y").where("is_cut")
+
+    def swept() -> DataFrame:
+        group = ["cell", "_pairing"]
+        cells = paired_blocks(grid.crowded_squares(cover), ["cell"], _SWEPT_CAPACITIES)
+        sweep = partial(sweeps.cut_crowds, keys=group, units_per_step=UNITS_PER_STEP)
+        ordered = cells.repartition(*group).sortWithinPartitions(*group)
+        return ordered.mapInArrow(sweep, "stroke bigint, pos int, x bigint, y bigint")
+
+    return plus_exceptions(paired.drop("is_cut"), crowded, swept)
+
+
 def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE) -> DataFrame:
     """The nodes ``x, y`` that a segment ``b_`` puts strictly inside a segment ``a_``.
 
@@ -146,26 +192,43 @@ def interior_contacts(segments: DataFrame, steps_per_metre: int = MM_PER_METRE)
     """
     differ = " OR ".join(f"{a} != {b}" for a, b in zip(A, B))
     contacts = segment_contacts(segments, segments, differ, grid.CELL_SIZE * steps_per_metre)
-    return _as_nodes(contacts.where(_INSIDE))
+    inside = " AND ".join(f"NOT (x = a_x{end} AND y = a_y{end})" for end in (1, 2))
+    return _as_nodes(contacts.where(inside))
 
 
 def _tile_of(x: str, y: str, size: int | str) -> tuple[str, str]:
-    return f"{y} DIV {size} AS band", f"{x} DIV {size} AS column"
+    return f"floor({y} / {size}) AS band", f"floor({x} / {size}) AS column"
+
+
+def _crowds(segments: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
+    """The crowded cells and the busy tiles, from one sample."""
+    side, cells = grid.Shapes(segments), grid.cover(sample_of(segments), cell_size)
+    tile = grid.cell_of("x1", "y1", _TILE_SIZE * cell_size / grid.CELL_SIZE)
+    samples = [cells, sample_of(segments).selectExpr(f"{tile} AS cell")]
+    capacities = [_PAIRED_CAPACITIES, _TILE_CAPACITIES]
+    found = find_crowds(samples, ["cell"], [side.extent, "0D"], capacities)
+    crowded = grid.divisions(found.where("load_0 > 1"), [side], cell_size)
+    busy = found.where("load_1 > 1").selectExpr(*grid.cell_indexes("cell"), "load_1")
+    busy = busy.toDF("column", "band", "load")
+    return stage_exceptions(crowded, stem_from=found), stage_exceptions(busy, stem_from=found)
 
 
 def _without_piles(
     paths: DataFrame, crowded: DataFrame, cell_size: float
 ) -> tuple[DataFrame, DataFrame]:
     """The paths, with those in crowded cells reduced to distinct segments, and their owners."""
-    keys = paths.drop("path").columns
+    keys = paths.drop("stroke", "path").columns
+    own = paths.selectExpr("*", *(f"double(NULL) AS {name}" for name in PARENT))
+    if are_none(crowded):
+        return own, no_rows(own.select(*PARENT, *keys))
     in_crowd = grid.cover(path_segments(paths), cell_size).join(crowded, "cell", "left_semi")
-    piled = stage_exceptions(in_crowd.select(*keys).distinct(), stem_from=crowded)
-    segments = ascending(path_segments(paths.join(piled, keys, "left_semi")))
-    owners = segments.selectExpr(*_SEGMENT.columns("parent_"), *keys)
-    owners = stage_exceptions(owners, stem_from=piled)
-    ends = f"array({geo.vertex(*_PARENT[:2])}, {geo.vertex(*_PARENT[2:])}) AS path"
-    stand_ins = owners.select(*_PARENT).distinct().selectExpr("*", ends)
-    others = paths.join(piled, keys, "left_anti")
+    piled = stage(in_crowd.select("stroke").distinct())
+    segments = ascending(path_segments(paths.join(piled, "stroke", "left_semi")))
+    owners = stage(segments.selectExpr(*_SEGMENT.columns("parent_"), *keys))
+    ends = f"array({geo.vertex(*PARENT[:2])}, {geo.vertex(*PARENT[2:])}) AS path"
+    numbered = "~monotonically_increasing_id() AS stroke"
+    stand_ins = stage(owners.select(*PARENT).distinct().selectExpr("*", ends, numbered))
+    others = own.join(piled, "stroke", "left_anti")
     return others.unionByName(stand_ins, allowMissingColumns=True), owners
 
 
@@ -189,31 +252,6 @@ def _as_nodes(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(paths: DataFrame, keys: Sequence[str], cell_size: float, crowded: DataFrame) -> DataFrame:
-    """For each path ``a_`` that anything meets between its ends, the set of those ``cuts``.
-
-    A cut is a node ``x, y`` at the start of the segment ``pos`` or inside it. The other
-    segment is known only by a ``token``, which is enough to recognise the one before.
-    """
-
-    def token(prefix: str, pos: str) -> str:
-        return f"xxhash64({', '.join(prefix + key for key in keys)}, {pos})"
-
-    segments = path_segments(paths).drop("z1", "z2")
-    contacts = segment_contacts(
-        segments.selectExpr("*", "IF(x1 = x2, y1 < y2, x1 < x2) AS ascends"),
-        segments.selectExpr(*_SEGMENT, f"{token('', 'pos')} AS token"),
-        f"b_token != {token('a_', 'a_pos')}",
-        cell_size,
-        crowded=crowded,
-    )
-    at_start = f"{_AT_LESSER_END} = a_ascends AND a_pos > 0"
-    merely_follows = f"b_token = {token('a_', 'a_pos - 1')} AND NOT runs_along"
-    nodes = _as_nodes(contacts.where(f"({_INSIDE}) OR ({at_start} AND NOT ({merely_follows}))"))
-    cuts = "collect_set(struct(a_pos AS pos, x, y)) AS cuts"
-    return summarise(nodes, [f"a_{key}" for key in keys], cuts)
-
-
 def _chains(paths: DataFrame) -> DataFrame:
     """Divide each ``path`` at its ``cuts``, and often enough besides to keep the rows small.
 
@@ -234,8 +272,7 @@ def _chains(paths: DataFrame) -> DataFrame:
     beyond = " + ".join(f"abs(c.{a} - {in_node_units(f'path[c.pos].{a}')})" for a in "xy")
     stops = f"""sort_array(concat(
         transform({regular}, n -> struct(n AS pos, 0L AS beyond, {node("path[n]")})),
-        transform(coalesce(cuts, array()),
-            c -> struct(c.pos AS pos, {beyond} AS beyond, c.x AS x, c.y AS y))))"""
+        transform(cuts, c -> struct(c.pos AS pos, {beyond} AS beyond, c.x AS x, c.y AS y))))"""
     start, last = "stops[n]", "(stop.pos - int(stop.beyond = 0))"
     points = f"""concat(
         array(struct({start}.x AS x, {start}.y AS y)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mapseam.frames import all_but, identifier, summarise, union_all, with_prefix
 from mapseam.functions.text import quoted
 from mapseam.model import GROUND_LEVEL
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import Buckets, stage
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _SERIAL_BITS = 33
@@ -89,19 +89,34 @@ def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     return matching(rows, changes, keys, "left_anti").unionByName(kept)
 
 
-def with_row_id(rows: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
+def with_row_id(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    name: str = "id",
+    stands_for: str | None = None,
+    buckets: Buckets | None = None,
+) -> DataFrame:
     """Number the rows 1..n in the given order, without a single-partition window.
 
     Sorted ranges are staged, and each is shifted by the sizes of those before it. One
-    count per shuffle partition is collected.
+    count per shuffle partition is collected. A row that ``stands_for`` several, or none, takes
+    up as many numbers, and gets the next free one. If the result is to be in ``buckets``,
+    the order must have no ties, so that a repeated task numbers its rows as before.
     """
-    ranges = stage(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .selectExpr("*", "monotonically_increasing_id() AS _serial")
-    )
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranges = ordered.selectExpr("*", "monotonically_increasing_id() AS _serial")
+    if stands_for:
+        # Count each row once more for every number that it takes up, and subtract the rows.
+        taken = f"_counted - (_serial & {2**_SERIAL_BITS - 1}) AS _serial"
+        ranges = (
+            ranges.selectExpr("*", f"explode(sequence(0, {stands_for})) AS _copy")
+            .selectExpr("*", "monotonically_increasing_id() AS _counted")
+            .where("_copy = 0")
+            .selectExpr(all_but("_serial", "_copy", "_counted"), taken)
+        )
+    ranges = buckets.stage(buckets.deal(ranges)) if buckets else stage(ranges)
     which = f"CAST(shiftright(_serial, {_SERIAL_BITS}) AS int)"
-    sizes = dict(ranges.groupBy(F.expr(which)).count().collect())
+    sizes = dict(ranges.groupBy(F.expr(which)).agg(F.expr(f"sum({stands_for or 1})")).collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     first = f"array({', '.join(f'{n}L' for n in firsts)})[{which}]"
     number = f"{first} + (_serial & {2**_SERIAL_BITS - 1})"

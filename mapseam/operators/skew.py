@@ -68,6 +68,27 @@ def balanced_join(
     return plus_exceptions(quiet_left.join(quiet_right.hint("merge"), keys), crowded, salted)
 
 
+def paired_blocks(rows: DataFrame, keys: Sequence[str], capacities: float) -> DataFrame:
+    """The rows in groups of bounded size, such that any two with equal keys share a group.
+
+    A group is known by the keys and ``_pairing``. The rows of a key that fills more than so
+    many ``capacities`` are dealt into blocks, and every two blocks make a group.
+    """
+    crowded = find_crowds([sample_of(rows)], keys, capacities=[capacities])
+    blocks = "coalesce(int(load_0) + 1, 1)"
+    own = f"pmod(xxhash64({', '.join(map(identifier, rows.columns))}), {blocks}) AS _own"
+    dealt = rows.join(crowded, list(keys), "left").selectExpr(
+        *rows.columns, own, f"explode(sequence(0, {blocks} - 1)) AS _other"
+    )
+    pairing = "shiftleft(least(_own, _other), 32) + greatest(_own, _other) AS _pairing"
+    return dealt.selectExpr(*rows.columns, pairing)
+
+
+def may_fill(rows: int, capacities: float) -> bool:
+    """Whether so many rows in all are enough for one key to fill more than some ``capacities``."""
+    return rows > KEY_CAPACITY * capacities
+
+
 def sample_of(rows: DataFrame) -> DataFrame:
     """The share of a table in which ``find_crowds`` looks."""
     return rows.sample(SAMPLE_RATE, seed=0)
@@ -77,9 +98,9 @@ def find_crowds(
     samples: Sequence[DataFrame],
     keys: Sequence[str],
     extents: Sequence[str] | None = None,
-    capacities: int = 1,
+    capacities: Sequence[float] | None = None,
 ) -> DataFrame:
-    """A staged table of all keys that fill more than so many ``capacities`` on some side.
+    """A staged table of all keys that fill more than one side's ``capacities``, by default 1.
 
     Side n gives ``load_n``, how many times it fills them, and ``extent_n``, the mean of
     its ``extents`` entry. Spark knows the table's size, and broadcasts it only if it is small.
@@ -89,11 +110,11 @@ def find_crowds(
         rows.selectExpr(*keys, f"{n} AS _side", f"{extent} AS _extent")
         for n, rows, extent in zip(sides, samples, extents or ["0D"] * len(samples))
     )
-    full = SAMPLE_RATE * KEY_CAPACITY * capacities
+    full = [SAMPLE_RATE * KEY_CAPACITY * n for n in capacities or [1] * len(samples)]
     loads = summarise(
         sample,
         keys,
-        *(f"count_if(_side = {n}) / {full}D AS load_{n}" for n in sides),
+        *(f"count_if(_side = {n}) / {full[n]}D AS load_{n}" for n in sides),
         *(f"avg(IF(_side = {n}, _extent, NULL)) AS extent_{n}" for n in sides),
     )
     return stage_exceptions(loads.where(" OR ".join(f"load_{n} > 1" for n in sides)))

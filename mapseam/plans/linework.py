@@ -80,8 +80,9 @@ def build_road_faces(
     db = Database(spark, data_dir, output_dir)
     with scratch_scope(spark):
         faces = polygonize(node_lines(road_linework(db)))
-        numbered = with_row_id(faces.measures(), ["xmin", "ymin", "area"])
-        layer = numbered.join(faces.polygons().hint("merge"), "face_id").selectExpr(
+        polygons, order = faces.polygons(), ["xmin", "ymin", "area", "face_id"]
+        numbers = with_row_id(polygons.select(*order), order, buckets=faces.buckets)
+        layer = polygons.join(numbers.select("id", "face_id").hint("merge"), "face_id").selectExpr(
             "id AS face_id",
             "area",
             "perimeter",

@@ -27,7 +27,7 @@ def unlinked_edge_reasons(
     or with 'no_road' at all.
     """
     layers = Database(spark, data_dir, output_dir).read_all(*ROAD_LINEWORK)
-    faces = road_faces(**layers)
+    faces = road_faces(**layers, outlines=False)
     with_roads = summarise(
         faces.borders.where("layer != 'road_edges'"),
         ["face_id"],
@@ -77,7 +77,7 @@ def unused_connectors(
 ) -> DataFrame:
     """List the connector strokes that border no face and so need redrawing."""
     lines = merge_linework(Database(spark, data_dir, output_dir).read_all(*ROAD_LINEWORK))
-    used = polygonize(node_lines(lines)).borders("layer", "feature_id", "part")
+    used = polygonize(node_lines(lines), outlines=False).borders("layer", "feature_id", "part")
     return (
         explode_paths(lines.where("layer = 'connectors'"))
         .join(used.where("layer = 'connectors'"), ["feature_id", "part"], "left_anti")

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from mapseam.functions import edit_rules
-from mapseam.model import EDIT_COLUMNS
+from mapseam.model import EDIT_COLUMNS, ROAD_LEVEL, ROAD_TYPE
 from mapseam.operators.relational import latest
 from mapseam.sources import files
 from mapseam.sources.database import Database, Merge, Outputs
@@ -16,6 +16,8 @@ from mapseam.sources.scratch import scratch_scope, stage
 
 EDIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EDIT_COLUMNS.items())
 FILES_PER_BATCH = 10_000
+# The columns of a road that an edit sets.
+EDITED_COLUMNS = (ROAD_LEVEL, ROAD_TYPE, "geometria", "lot_id")
 
 
 def read_edits(db: Database, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

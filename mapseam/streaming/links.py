@@ -5,7 +5,8 @@ lines within the boxes of those faces, and links them twice, without and with th
 Faces that come out wrong, because some of their lines were left out, are far from the
 edits and the same both times. The difference is therefore exact, and is added to the
 stored counts. Only an edit that borders the outside can enclose or open a part of it;
-then the lines on the rim of the network are taken as well.
+then the lines on the rim of the network are taken as well. All lines are stored by area, so a
+batch opens only the files that hold those it takes.
 """
 
 from __future__ import annotations
@@ -20,17 +21,21 @@ from mapseam.operators import grid
 from mapseam.operators.linking import PAIR, RoadFaces, faces_of_linework, tag_linework
 from mapseam.operators.noding import UNITS_PER_STEP, grid_segments
 from mapseam.operators.relational import apply_changes
-from mapseam.sources.database import Database, Merge, Outputs
+from mapseam.sources.area_index import by_area, changes_by_area, fetch_features, scan_region
+from mapseam.sources.database import Database, Outputs
 from mapseam.sources.scratch import stage
 from mapseam.streaming.inbox import FILES_PER_BATCH, drain_winners, read_edits
+from mapseam.streaming.stores import EDITED_ROWS_PER_FILE
 from mapseam.streaming.totals import accumulate
 
 _LINKS = "current_road_links"
-# What is kept between batches: the edited roads, the faces' boxes and the lines on the rim.
-_ROADS, _SPANS, _RIM = "linked_roads", "linked_face_spans", "linked_rim_lines"
+# What is kept between batches: the edited linework, the faces' boxes and the lines on the rim.
+_LINES, _SPANS, _RIM = "linked_lines", "linked_face_spans", "linked_rim_lines"
 _ROAD_COLUMNS = ("identificador", ROAD_TYPE, "geometria")
 _SPAN = ("xmin", "ymin", "xmax", "ymax")
 _LINE = ["feature_id", "layer"]
+# A road keeps its key when an edit of its type moves it to another layer.
+_KEY = "concat_ws(' ', replace(layer, 'other_'), feature_id) AS line"
 _TILE_SIZE_MM = 128 * MM_PER_METRE
 
 
@@ -39,6 +44,7 @@ def stream_relink_edited_roads(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rows_per_file: int = EDITED_ROWS_PER_FILE,
 ) -> DataFrame:
     """Keep the links between centrelines and edges current while road edits come in.
 
@@ -48,28 +54,32 @@ def stream_relink_edited_roads(
     db = Database(spark, data_dir, output_dir)
     roads, edges, connectors = Database(spark, data_dir).read_all(*ROAD_LINEWORK).values()
 
+    def fetch(lines: DataFrame) -> DataFrame:
+        return fetch_features(spark, *db.folders(_LINES), lines.selectExpr(_KEY)).drop("line")
+
     def relink(winners: DataFrame) -> Outputs:
         changes = winners.select(*_ROAD_COLUMNS, "deleted")
-        if _ROADS not in db.published:
+        if _LINES not in db.published:
             edited = apply_changes(roads.select(*_ROAD_COLUMNS), changes, ["identificador"])
-            edited = stage(edited)
-            faces = faces_of_linework(tag_linework(edited, road_edges=edges, connectors=connectors))
-            return {_ROADS: edited, _RIM: faces.faces.rim(*_LINE), **_updates(db, faces)}
-        lines = tag_linework(db.read(_ROADS), road_edges=edges, connectors=connectors)
-        old = stage(tag_linework(db.read(_ROADS).join(changes, "identificador", "left_semi")))
-        new = tag_linework(changes.where("NOT deleted"))
-        rim, near = db.read(_RIM), _surroundings(db, lines, old.union(new))
+            lines = tag_linework(stage(edited), road_edges=edges, connectors=connectors)
+            faces, keyed = faces_of_linework(lines), lines.selectExpr("*", _KEY)
+            stored = by_area(keyed, key="line", rows_per_file=rows_per_file, updatable=True)
+            return {_LINES: stored, _RIM: faces.faces.rim(*_LINE), **_updates(db, faces)}
+        old = stage(fetch(tag_linework(changes)))
+        new, gone = (tag_linework(changes.where(test)) for test in ("NOT deleted", "deleted"))
+        rim, near = db.read(_RIM), _surroundings(db, old.union(new))
 
         def link_twice(before: DataFrame) -> list[RoadFaces]:
             after = stage(before.join(old, _LINE, "left_anti").unionByName(new))
             return side_by_side(spark, [partial(faces_of_linework, x) for x in (after, before)])
 
-        outputs = {_ROADS: Merge(changes, ["identificador"])}
+        moves = new.selectExpr("*", "false AS deleted").union(gone.selectExpr("*", "true"))
+        outputs = {_LINES: changes_by_area(moves.selectExpr("*", _KEY))}
         if old.join(rim, _LINE, "left_semi").isEmpty():
             after, before = link_twice(near)
             if new.join(after.faces.rim(*_LINE), _LINE, "left_semi").isEmpty():
                 return outputs | _updates(db, after, before)
-        far_rim = lines.join(rim.join(near, _LINE, "left_anti"), _LINE, "left_semi")
+        far_rim = fetch(rim.join(near, _LINE, "left_anti"))
         after, before = link_twice(stage(near.unionByName(far_rim)))
         return outputs | _updates(db, after, before) | {_RIM: after.faces.rim(*_LINE)}
 
@@ -77,14 +87,15 @@ def stream_relink_edited_roads(
     return db.read(_LINKS).selectExpr(*PAIR, "int(face_count) AS face_count")
 
 
-def _surroundings(db: Database, lines: DataFrame, edited: DataFrame) -> DataFrame:
+def _surroundings(db: Database, edited: DataFrame) -> DataFrame:
     """The lines at the edited lines, or in the box of a face that these may touch."""
     touched = stage(grid.cover(grid_segments(edited), _TILE_SIZE_MM).select("cell").distinct())
     spans = _tiles_of(db.read(_SPANS)).join(touched, "cell", "left_semi").select(*_SPAN).distinct()
     region = stage(_tiles_of(spans).select("cell").union(touched).distinct())
     cells = round(_TILE_SIZE_MM / MM_PER_METRE / grid.CELL_SIZE)
     corner = (f"{index} * {cells}" for index in grid.cell_indexes("cell"))
-    near = stage(grid.Region.of_cells(region, *corner).features(lines))
+    blocks = grid.Region.of_cells(region, *corner)
+    near = stage(blocks.features(scan_region(db.spark, *db.folders(_LINES), blocks).drop("line")))
     in_region = grid.cover(grid_segments(near), _TILE_SIZE_MM).join(region, "cell", "left_semi")
     return stage(near.join(in_region.select(*_LINE).distinct(), _LINE, "left_semi"))
 
@@ -104,7 +115,7 @@ def _updates(db: Database, added: RoadFaces, removed: RoadFaces | None = None) -
     links = union_all(faces.links().selectExpr("*", f"{n} AS face_count") for faces, n in signed)
     span = [f"floor({name} / {tile}) AS {name}" for name in _SPAN]
     spans = union_all(
-        faces.faces.shells().selectExpr(*span, f"{n} AS faces") for faces, n in signed
+        faces.faces.extents().selectExpr(*span, f"{n} AS faces") for faces, n in signed
     )
     return {
         **accumulate(db, _LINKS, links, PAIR, {"face_count": "sum"}, drop_when="face_count = 0"),

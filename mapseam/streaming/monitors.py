@@ -15,6 +15,7 @@ from mapseam.plans.heights import HEIGHT_TOLERANCE
 from mapseam.sources.database import Database, Merge, Outputs
 from mapseam.sources.scratch import stage
 from mapseam.streaming.inbox import FILES_PER_BATCH, drain, once_each, read_edits, winning_edits
+from mapseam.streaming.stores import regional_reader
 from mapseam.streaming.totals import accumulate
 
 _TILE = ["tile_x", "tile_y"]
@@ -104,10 +105,11 @@ def stream_daily_height_errors(
     """Count, per UTC day and lot, the incoming lines that disagree with the contours in height."""
     db = Database(spark, data_dir, output_dir)
     day = ["edit_day", "lot_id"]
+    incoming, contours_in = read_edits(db, files_per_batch), regional_reader(db, "contours")
 
     def measure(edits: DataFrame) -> Outputs:
         edited = Region.around(plain_segments(edits))
-        errors = height_errors(edits, db.read("contours"), ["edit_id"], day, within=edited)
+        errors = height_errors(edits, contours_in(edited), ["edit_id"], day, within=edited)
         crossed = summarise(
             errors,
             ["edit_id", *day],
@@ -121,8 +123,7 @@ def stream_daily_height_errors(
 
     utc_day = "date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400))) AS edit_day"
     lines = (
-        read_edits(db, files_per_batch)
-        .where(edit_rules.DRAWS_GROUND_LINE)
+        incoming.where(edit_rules.DRAWS_GROUND_LINE)
         .where(f"edited_at IS NOT NULL AND {geo.height('geometria')} IS NOT NULL")
         .selectExpr("edit_id", utc_day, "lot_id", "geometria")
     )

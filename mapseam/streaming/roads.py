@@ -14,9 +14,15 @@ from mapseam.operators.shapes import explode_vertices, plain_segments, point_lay
 from mapseam.operators.snapping import snap_to_points
 from mapseam.sources.database import Append, Database, Merge, Outputs
 from mapseam.sources.scratch import stage
-from mapseam.streaming.inbox import FILES_PER_BATCH, drain, drain_winners, once_each, read_edits
-
-_EDITED_COLUMNS = (ROAD_LEVEL, ROAD_TYPE, "geometria", "lot_id")
+from mapseam.streaming.inbox import (
+    EDITED_COLUMNS,
+    FILES_PER_BATCH,
+    drain,
+    drain_winners,
+    once_each,
+    read_edits,
+)
+from mapseam.streaming.stores import regional_reader
 
 
 def stream_road_upserts(
@@ -42,7 +48,7 @@ def stream_road_upserts(
         changes = winners.join(unedited, "identificador", "left").selectExpr(*columns, "deleted")
         return {"roads": Merge(changes, ["identificador"])}
 
-    drain_winners(db, "upserts", edits, _EDITED_COLUMNS, upsert)
+    drain_winners(db, "upserts", edits, EDITED_COLUMNS, upsert)
     return db.read("roads").selectExpr(
         "identificador", "edit_id", ROAD_LEVEL, ROAD_TYPE, *geo.size_columns("geometria")
     )
@@ -82,10 +88,12 @@ def stream_snap_edited_roads(
     The contours are not edited; the vertices they lack go to ``pending_contour_points``.
     """
     db = Database(spark, data_dir, output_dir)
-    contours = db.read("contours")
+    lines = read_edits(db, files_per_batch).where(edit_rules.DRAWS_GROUND_LINE)
+    contours_in = regional_reader(db, "contours")
 
     def snap(edits: DataFrame) -> Outputs:
         edited = Region.around(plain_segments(edits))
+        contours = contours_in(edited)
         crossings = stage(crossing_points(edits, contours, ["edit_id"], within=edited))
         crossed = contours.selectExpr("identificador AS cdn_identificador", "geometria").join(
             crossings.select("cdn_identificador").distinct(), "cdn_identificador", "left_semi"
@@ -97,6 +105,5 @@ def stream_snap_edited_roads(
             "pending_contour_points": Append(point_layer(lacking.drop("computed"))),
         }
 
-    lines = read_edits(db, files_per_batch).where(edit_rules.DRAWS_GROUND_LINE)
     drain(db, "snapping", once_each(lines), snap)
     return explode_vertices(db.read("snapped_edits").select("edit_id", "geometria")).drop("ring")

@@ -1,9 +1,7 @@
 """Streams give the same result however the edits are batched, repeated or interrupted."""
 
 import random
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,25 +18,12 @@ from tests.bruteforce.world import World
 from tests.compare import assert_job_is_right
 from tests.faults import stop_after_commit, stop_before_commit
 from tests.scene import SCENE
-from tests.tables import COLUMNS, arrow_table, edit, feature, line, path, road
+from tests.tables import COLUMNS, Inbox, edit, feature, line, path, road
 
+STREAMS = sorted(name for name, job in all_jobs().items() if ".streaming." in job.__module__)
 
-class Inbox:
-    """A database whose ``road_edits`` is a folder to which files can be added."""
 
-    def __init__(self, folder, tables):
-        self.data_dir = str(folder)
-        self.folder = Path(folder, "road_edits.parquet")
-        self.folder.mkdir(parents=True)
-        for name in COLUMNS.keys() - {"road_edits"}:
-            pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
-
-    def deliver(self, *edits):
-        file = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table("road_edits", edits), file)
-
-
-@pytest.mark.parametrize("name", sorted(n for n in all_jobs() if n.startswith("stream_")))
+@pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_stops_change_nothing(spark, tangle, tmp_path, output, name):
     inbox = Inbox(tmp_path / "data", {table: tangle.rows(table) for table in COLUMNS})
     edits = random.Random(8).sample(tangle.rows("road_edits"), len(tangle.rows("road_edits")))
