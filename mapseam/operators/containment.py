@@ -44,15 +44,32 @@ def points_in_rings(
     they bound. Points and polygons are paired only where they agree in ``on``. A point
     for which ``computed`` holds is on a ring if it misses only by its own rounding.
     """
-    polygon = [name for name in rings.columns if name not in _EDGE]
     blocks, shifts = stage_measured(ring_blocks(rings, cell_size), "collect_set(_shift)")
+    return points_in_blocks(points, blocks, shifts, on, computed, cell_size)
+
+
+def points_on_grids(points: DataFrame, shifts: Sequence[int], cell_size: float) -> DataFrame:
+    """Each point with the ``cell`` in which it meets the ``ring_blocks`` of each ``_shift``."""
     placed = points.selectExpr(
         "*",
         f"floor(y / {cell_size}D) AS _row",
         f"explode(array({', '.join(map(str, shifts or [0]))})) AS _shift",
     )
     block = grid.cell_key(f"floor(x / {cell_size}D)", "shiftright(_row, _shift)")
-    placed = placed.selectExpr("*", f"{block} AS cell")
+    return placed.selectExpr("*", f"{block} AS cell")
+
+
+def points_in_blocks(
+    points: DataFrame,
+    blocks: DataFrame,
+    shifts: Sequence[int],
+    on: Sequence[str] = (),
+    computed: str = "false",
+    cell_size: float = POLYGON_CELL_SIZE,
+) -> DataFrame:
+    """``points_in_rings`` for a caller who has the ``ring_blocks`` and their distinct shifts."""
+    polygon = blocks.drop(*_EDGE, "cell", "_shift", "_first", "_last", "_upper").columns
+    placed = points_on_grids(points, shifts, cell_size)
     pairs = balanced_join(placed, blocks, ["cell", "_shift", *on])
     pairs = pairs.where("_row BETWEEN _first AND _last")
     sided = with_cross_products(pairs, _side=(_EDGE, Segment("x1", "y1", "x", "y")))

@@ -91,7 +91,6 @@ def crossing_places(
     contours: DataFrame,
     keys: Sequence[str] = ("identificador",),
     cell_size: float = CELL_SIZE,
-    within: Region | None = None,
 ) -> DataFrame:
     """The ``crossing_points`` of each feature and of each contour, without saying which met which.
 
@@ -99,8 +98,15 @@ def crossing_places(
     contour has only the first key. Copies are never paired with copies: in crowded cells
     one segment stands for all that are equal to it, and hands its contacts to each.
     """
-    segments = _segments_within(features, contours, keys, within)
-    sides = [join_side(*side)._replace(within=within) for side in zip(segments, ("a_", "b_"))]
+    segments = plain_segments(features, *keys), contour_segments(contours)
+    return meeting_places(*segments, keys, cell_size)
+
+
+def meeting_places(
+    segments: DataFrame, contour_parts: DataFrame, keys: Sequence[str], cell_size: float = CELL_SIZE
+) -> DataFrame:
+    """``crossing_places`` among some segments of features and some ``contour_segments``."""
+    sides = [join_side(segments, "a_"), join_side(contour_parts, "b_")]
     crowded = grid.crowded_cells(sides, cell_size)
     lines, levels = grid.part_covers(sides, crowded, cell_size)
     feature, meet = [f"a_{key}" for key in keys], planar.boxes_meet(A, B)
@@ -127,8 +133,7 @@ def crossing_places(
     quiet = owned(contact_points(grid.quiet_pairs(lines, levels, meet)), by_feature, by_contour)
     contacts = plus_exceptions(quiet, crowded, among_copies)
     totals = ("min(b_height) AS z", "bool_and(crosses) AS computed")
-    places = summarise(contacts, [*keys, "is_contour", "x", "y"], *totals)
-    return within.points(places) if within else places
+    return summarise(contacts, [*keys, "is_contour", "x", "y"], *totals)
 
 
 def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -164,13 +169,12 @@ def height_errors(
     )
 
 
-def every_height_error(
+def weighted_height_errors(
     lines: DataFrame, contours: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """``keys, carry, error`` of all ``height_errors``, worked out once for copies of a contour."""
+    """The ``height_errors``, with one row for all ``copies`` of a contour."""
     distinct = DistinctContours.of(contours)
-    errors = distinct.weighted(height_errors(lines, distinct.rows, keys, carry))
-    return errors.selectExpr(*keys, *carry, "explode(array_repeat(error, int(copies))) AS error")
+    return distinct.weighted(height_errors(lines, distinct.rows, keys, carry))
 
 
 def path_profiles(lines: DataFrame, contours: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -215,8 +219,9 @@ def with_nearest_vertices(
 ) -> DataFrame:
     """Add ``feature_gap`` and ``contour_gap``: how far each crossing is from a vertex of each.
 
-    A gap is null if no vertex, or none at the crossing's height, is within reach.
-    Crossings and features are keyed by ``layer`` and ``identificador``.
+    A gap is null if no vertex, or none at the crossing's height, is within reach. A crossing
+    ``lacks_vertex`` if one of the two has none at any height. Crossings and features are keyed
+    by ``layer`` and ``identificador``.
     """
     shapes = features.selectExpr("layer AS owner", "identificador AS owner_id", "geometria")
     shapes = shapes.union(contours.selectExpr("'contours'", "identificador", "geometria"))
@@ -228,13 +233,15 @@ def with_nearest_vertices(
     near = plain_cell_join(
         Shapes(crossings.selectExpr("*", owners), Segment.point()),
         Shapes(vertices, Segment.point("vertex_"), reach),
-        f"{gap} <= {reach}D" + (" AND z = vertex_z" if same_height else ""),
+        f"{gap} <= {reach}D",
         ["owner", "owner_id"],
         how="left",
     )
+    counted = f"IF(z = vertex_z, {gap}, NULL)" if same_height else gap
     return summarise(
-        near.selectExpr(all_but("vertex_z"), f"{gap} AS gap"),
+        near.selectExpr(all_but("vertex_z"), f"{counted} AS gap"),
         crossings.columns,
+        "bool_or(vertex_x IS NULL) AS lacks_vertex",
         "min(IF(owner = 'contours', NULL, gap)) AS feature_gap",
         "min(IF(owner = 'contours', gap, NULL)) AS contour_gap",
     )

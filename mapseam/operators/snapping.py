@@ -112,17 +112,41 @@ def plan_edits(
     keys: Sequence[str],
     tolerance: float = SNAP_TOLERANCE,
     cell_size: float = CELL_SIZE,
-    negligible: float = 0.0,
 ) -> DataFrame:
     """What the rules make of targets that are distinct in ``keys, x, y``.
 
     Returns ``keys, part, ring, pos, change, along, x, y, z``. The vertex at ``pos`` is
     'moved' or changes in 'height_only', or a new one is 'inserted' after it. A target
-    that is out of reach gives no edit, nor does one that is a vertex already or only a
-    ``negligible`` distance from one, unless it changes the height.
+    that is out of reach gives no edit, nor does one that is a vertex already, unless it
+    changes the height.
+    """
+    segments = editable_segments(layer.select(*keys, "geometria"))
+    edits = segment_edits(segments, targets, keys, tolerance, cell_size=cell_size)
+    return edits.drop("shift", "beside")
+
+
+def editable_segments(layer: DataFrame) -> DataFrame:
+    """``explode_segments``, with the position of the vertex ``closing`` each path, or -1."""
+    closing = f"IF({geo.is_closed('path')}, size(path) - 1, -1) AS closing"
+    return path_segments(explode_paths(layer).selectExpr("*", closing))
+
+
+def segment_edits(
+    segments: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    tolerance: float = SNAP_TOLERANCE,
+    negligible: float = 0.0,
+    cell_size: float = CELL_SIZE,
+) -> DataFrame:
+    """``plan_edits`` on the ``editable_segments`` that are within two tolerances of the targets.
+
+    A target counts as being at a vertex that is only a ``negligible`` distance away. Each edit
+    also has the ``shift`` by which it takes the line from where it was, and the segments
+    ``beside`` it, which the edited line follows to within the tolerance.
     """
     target = [*keys, "x", "y", "z"]
-    ends = _segment_ends_near(layer, targets.select(*target), keys, tolerance, cell_size)
+    ends = _segment_ends_near(segments, targets.select(*target), keys, tolerance, cell_size)
     moved = _move_ends(ends, keys, tolerance).selectExpr(
         "*", f"{planar.distance_to_segment('x', 'y', _SEGMENT)} AS distance"
     )
@@ -140,12 +164,15 @@ def plan_edits(
         f"min(IF(wins, {move}, NULL)) AS first_move",
         f"max(IF(wins, {move}, NULL)) AS last_move",
         f"min_by({insert}, IF({may_insert}, {nearness}, NULL)) AS slot",
+        f"coalesce(min(IF(wins, gap, NULL)), min(IF({may_insert}, distance, NULL))) AS shift",
+        f"collect_list(IF(pos = segment, struct({', '.join(_SEGMENT)}), NULL)) AS beside",
     )
     # A target wins one vertex, or both ends of a closed path, or is left to be inserted.
     edits = f"""CASE WHEN first_move.pos = last_move.pos THEN array(first_move)
         WHEN first_move.pos < last_move.pos THEN array(first_move, last_move)
         WHEN gap > {negligible}D THEN array(slot) END"""
-    return outcomes.selectExpr(*keys, f"inline({edits})", "x", "y", "z").where("change IS NOT NULL")
+    planned = outcomes.selectExpr(*keys, f"inline({edits})", "x", "y", "z", "shift", "beside")
+    return planned.where("change IS NOT NULL")
 
 
 def apply_edits(
@@ -156,20 +183,17 @@ def apply_edits(
 
 
 def _segment_ends_near(
-    layer: DataFrame, targets: DataFrame, keys: Sequence[str], tolerance: float, cell_size: float
+    segments: DataFrame, targets: DataFrame, keys: Sequence[str], tolerance: float, cell_size: float
 ) -> DataFrame:
     """Both ends of every segment that may be within the tolerance of a target after the moves.
 
     An end is the vertex ``old`` at ``pos``, a ``gap`` away from the target. ``joint`` is its
     ``pos`` too, except that a closed path's last vertex counts as its first.
     """
-    paths = explode_paths(layer.select(*keys, "geometria")).selectExpr(
-        "*", f"IF({geo.is_closed('path')}, size(path) - 1, -1) AS closing"
-    )
     reach = 2 * tolerance
     near = grid.plain_cell_join(
         Shapes(targets, Segment.point()),
-        Shapes(path_segments(paths).withColumnRenamed("pos", "segment"), _SEGMENT, reach),
+        Shapes(segments.withColumnRenamed("pos", "segment"), _SEGMENT, reach),
         f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {reach}D",
         keys,
         cell_size=cell_size,

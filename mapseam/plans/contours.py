@@ -9,9 +9,9 @@ from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.model import SRID
 from mapseam.operators.contacts import segment_contacts
-from mapseam.operators.containment import points_in_rings
 from mapseam.operators.crossings import contour_heights
 from mapseam.operators.graphs import nearest_sinks, place_key
+from mapseam.operators.nesting import innermost_rings
 from mapseam.operators.proximity import neighbouring_points
 from mapseam.operators.sewing import sew_paths
 from mapseam.operators.shapes import explode_paths, path_ends, path_segments, plain_segments
@@ -159,13 +159,10 @@ def contour_nesting(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
     )
     # Among copies of a loop only the lowest key can be a parent, and all have the same one.
-    shapes = summarise(loops, ["path"], "min(struct(size, identificador, height)) AS parent")
-    rings = path_segments(shapes).select("parent", *Segment.named())
+    shapes = summarise(loops, ["path"], "min(struct(size, identificador, height)) AS ring")
+    rings = path_segments(shapes).select("ring", *Segment.named())
     start = ["x", "y", "size"]
-    around = points_in_rings(loops.select(*start).distinct(), rings)
-    parents = summarise(
-        around.where("NOT on_boundary AND parent.size > size"), start, "min(parent) AS parent"
-    )
+    parents = innermost_rings(loops, rings).withColumnRenamed("ring", "parent")
     tree = stage(
         lookup_join(loops, parents, start, "left").selectExpr(
             "identificador",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import all_but, summarise
 from mapseam.functions import geometry as geo
-from mapseam.operators.crossings import every_height_error, height_errors, path_profiles
+from mapseam.operators.crossings import height_errors, path_profiles, weighted_height_errors
+from mapseam.operators.quantiles import quantile, quantile_summaries
 from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import explode_paths, in_millimetres, path_ends
 from mapseam.plans.eligibility import FEATURE, GROUND_LINES, eligible_stack
@@ -41,12 +42,13 @@ def approx_height_error_quantiles(
     db = Database(spark, data_dir, output_dir)
     db.require("lot_id", *GROUND_LINES)
     lines = eligible_stack(db, GROUND_LINES, "lot_id")
-    return summarise(
-        every_height_error(lines, db.read("contours"), FEATURE, carry=["lot_id"]),
-        ["layer", "lot_id"],
-        "count(*) AS crossings",
-        "percentile_approx(abs(error), array(0.5, 0.9, 0.99)) AS q",
-    ).selectExpr(all_but("q"), "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    errors = weighted_height_errors(lines, db.read("contours"), FEATURE, carry=["lot_id"])
+    return quantile_summaries(errors, ["layer", "lot_id"], "abs(error)", "copies").selectExpr(
+        "layer",
+        "lot_id",
+        "total AS crossings",
+        *(f"{quantile(percent / 100)} AS p{percent}" for percent in (50, 90, 99)),
+    )
 
 
 def junction_height_mismatch(

@@ -23,8 +23,9 @@ from mapseam.functions import planar
 from mapseam.functions.text import quoted
 from mapseam.model import ROAD_LEVEL
 from mapseam.operators.contacts import A, B
-from mapseam.operators.crossings import every_height_error
+from mapseam.operators.crossings import weighted_height_errors
 from mapseam.operators.proximity import neighbouring_segments
+from mapseam.operators.quantiles import quantile, quantile_summaries
 from mapseam.operators.shapes import explode_segments
 from mapseam.operators.skew import lookup_join
 from mapseam.plans.stored_links import LINK_REACH
@@ -139,13 +140,13 @@ def _weighted(known: DataFrame) -> DataFrame:
 
 def _describe_roads(roads: DataFrame, contours: DataFrame) -> DataFrame:
     """Each road's ``target`` class, ``held_out`` and features."""
-    errors = summarise(
-        every_height_error(roads, contours, ["identificador"]),
-        ["identificador"],
-        "count(*) AS crossings",
-        "percentile_approx(error, 0.5, 100) AS median_error",
-        "min(error) AS least_error",
-        "max(error) AS greatest_error",
+    crossings = weighted_height_errors(roads, contours, ["identificador"])
+    errors = quantile_summaries(crossings, ["identificador"], "error", "copies", 0.04).selectExpr(
+        "identificador",
+        "total AS crossings",
+        f"{quantile(0.5)} AS median_error",
+        "lowest AS least_error",
+        "highest AS greatest_error",
     )
     classes = " ".join(
         f"WHEN {ROAD_LEVEL} IN ({quoted(codes)}) THEN {n}"

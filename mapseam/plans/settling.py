@@ -1,22 +1,30 @@
-"""Snapping all layers repeatedly, until the vertices it moves create no new crossings."""
+"""Snapping all layers repeatedly, until the vertices it moves create no new crossings.
+
+The first pass takes all segments. Most of its edits only add a vertex where a line runs anyway, so
+the second takes just the corridors in which a line has shifted, or has been bent ever so slightly
+beside one that it touches. Each later pass takes the corridors of all edits before it, and the
+shapes that it changes wait in a small overlay. At the end, an audit of all crossings finds the
+height conflicts. Should it find a crossing without a vertex, the passes go on from there.
+"""
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.errors import SettlingError
 from mapseam.frames import side_by_side, summarise, union_all
+from mapseam.functions import geometry as geo
+from mapseam.functions.planar import Segment
 from mapseam.model import EDITABLE_LAYERS, SAME_PLACE, SNAP_TOLERANCE, SNAPPED_LAYERS
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import DistinctContours, crossing_places
-from mapseam.operators.grid import Region
+from mapseam.operators.crossings import DistinctContours, meeting_places
+from mapseam.operators.grid import Corridor, Region
 from mapseam.operators.ground import culverts
 from mapseam.operators.relational import replace_geometry, stack_layers
-from mapseam.operators.shapes import plain_segments, point_layer
-from mapseam.operators.snapping import CHANGES, apply_edits, plan_edits
+from mapseam.operators.shapes import point_layer
+from mapseam.operators.snapping import CHANGES, apply_edits, editable_segments, segment_edits
 from mapseam.plans import eligibility
 from mapseam.plans.crossing_reports import audited_crossings
 from mapseam.plans.eligibility import FEATURE
@@ -24,10 +32,20 @@ from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
-from mapseam.sources.scratch import stage, stage_measured
+from mapseam.sources.scratch import (
+    no_rows,
+    plus_exceptions,
+    stage,
+    stage_exceptions,
+    stage_measured,
+)
 
 _REPORT, _CONFLICTS = "snapping_passes", "height_conflicts"
-_STATE = "bit_xor(xxhash64(identificador, layer, geometria))"
+_HASH = "xxhash64(identificador, layer, geometria)"
+_SEGMENT = Segment.named()
+# An edited line is within one tolerance of the segments beside the edit, and a target that
+# competes with one of its crossings for a vertex within two more.
+_TOLERANCES_AROUND = 3
 
 
 def snap_until_stable(
@@ -48,58 +66,124 @@ def snap_until_stable(
     crossings are counted as the last pass's ``height_conflicts``, and published under that name.
     """
     db = Database(spark, data_dir, output_dir)
-    check_geometries(db.read_all(*eligibility.snapping_inputs(SNAPPED_LAYERS)))
     stages = {
         "backup": partial(backup_copies, db, EDITABLE_LAYERS, replace_backups),
         "settle": partial(_settled, db, tolerance),
     }
-    run_stages(db, "snap until stable", stages)
+    with db.decoding_once():
+        check_geometries(db.read_all(*eligibility.snapping_inputs(SNAPPED_LAYERS)))
+        run_stages(db, "snap until stable", stages)
     return db.read(_REPORT)
 
 
 def _settled(db: Database, tolerance: float) -> Outputs:
-    shapes = eligibility.eligible_stack(db, SNAPPED_LAYERS)
-    shapes = shapes.unionByName(stack_layers(db.read_all("contours")))
-    disturbed, events, states = None, [], set()
-    for number in count(1):
-        targets = stage(_targets(db, shapes, disturbed))
-        reached = shapes.join(targets, list(FEATURE), "left_semi")
-        edits, edit_count = stage_measured(
-            plan_edits(reached, targets, FEATURE, tolerance, negligible=SAME_PLACE)
-        )
-        events.append(targets.selectExpr(str(number), "layer", "'crossings'", "1L"))
-        events.append(edits.selectExpr(str(number), "layer", "change", "1L"))
-        if not edit_count:
+    passes = _Passes(db, tolerance)
+    passes.settle_everywhere()
+    conflicts, lacking = stage_measured(_unshared(db, passes.shapes()), "count_if(lacks_vertex)")
+    while lacking:
+        spots = conflicts.where("lacks_vertex").selectExpr(*Segment.point().columns())
+        if not (changed := passes.settle_along(spots)):
             break
-        shapes, state = stage_measured(apply_edits(shapes, edits, FEATURE), _STATE)
-        if state in states:
-            raise SettlingError(f"pass {number} undoes earlier ones; try another tolerance")
-        states.add(state)
-        disturbed = _around(shapes, edits, tolerance)
-    conflicts = stage(_unshared(db, shapes))
-    events.append(conflicts.selectExpr(str(number), "layer", f"'{_CONFLICTS}'", "copies"))
+        region = Region.around(union_all(changed), _TOLERANCES_AROUND * tolerance)
+        again = region.points(_unshared(db, stage(region.features(passes.shapes()))))
+        renewed = conflicts.exceptAll(region.points(conflicts)).unionByName(again)
+        conflicts, lacking = stage_measured(renewed, "count_if(lacks_vertex)")
+    events = [
+        *passes.events,
+        conflicts.selectExpr(str(passes.number), "layer", f"'{_CONFLICTS}'", "copies"),
+    ]
     report = summarise(
         union_all(rows.toDF("pass_number", "layer", "event", "n") for rows in events),
         ["pass_number", "layer"],
         *(f"sum(IF(event = '{e}', n, 0)) AS {e}" for e in ("crossings", *CHANGES, _CONFLICTS)),
     )
     layers = {
-        name: replace_geometry(layer, shapes.where(f"layer = '{name}'"))
+        name: replace_geometry(layer, passes.shapes().where(f"layer = '{name}'"))
         for name, layer in db.read_all(*EDITABLE_LAYERS).items()
     }
-    return {**layers, _REPORT: report, _CONFLICTS: point_layer(conflicts)}
+    return {**layers, _REPORT: report, _CONFLICTS: point_layer(conflicts.drop("lacks_vertex"))}
+
+
+class _Passes:
+    """The shapes as the passes so far have left them, and what each pass found."""
+
+    def __init__(self, db: Database, tolerance: float) -> None:
+        self._masks, self._tolerance = culverts(db.read("structures")), tolerance
+        features = eligibility.eligible_stack(db, SNAPPED_LAYERS)
+        self._base = features.unionByName(stack_layers(db.read_all("contours")))
+        self._overlay, self._states = no_rows(self._base), [0]
+        self.number, self.events = 0, []
+
+    def shapes(self) -> DataFrame:
+        return self._base.join(self._overlay, list(FEATURE), "left_anti").unionByName(self._overlay)
+
+    def settle_everywhere(self) -> None:
+        """Snap all crossings, and then settle where that may have made new ones."""
+        targets = stage(_targets(_segments(self._base), self._masks))
+        crossed = self._base.join(targets, list(FEATURE), "left_semi")
+        edits, count = self._plan(_segments(crossed), targets)
+        if count:
+            self._base = stage(apply_edits(self._base, edits, FEATURE))
+            beside = edits.selectExpr(*FEATURE, "change", "shift", "inline(beside)")
+            touches = targets.where("NOT computed").selectExpr(*FEATURE, "x AS x1", "y AS y1")
+            bent = beside.where("change = 'inserted'").join(touches, touches.columns, "left_semi")
+            self.settle_along(beside.where(f"shift > {SAME_PLACE}D").unionByName(bent))
+
+    def settle_along(self, disturbed: DataFrame) -> list[DataFrame]:
+        """Snap along some segments, and then along the edits, until there are none.
+
+        Returns the segments beside the edits of each pass that made any.
+        """
+        changed = []
+        while True:
+            corridor = Corridor.along(disturbed, _TOLERANCES_AROUND * self._tolerance)
+            shapes, masks = map(corridor.region.features, (self.shapes(), self._masks))
+            segments = stage(corridor.segments(_segments(shapes), 2 * self._tolerance))
+            edits, count = self._plan(segments, stage(_targets(segments, masks, corridor)))
+            if not count:
+                return changed
+            self._apply(edits)
+            changed.append(disturbed := edits.selectExpr("inline(beside)"))
+
+    def _plan(self, segments: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
+        edits, count = stage_measured(
+            segment_edits(segments.drop("height"), targets, FEATURE, self._tolerance, SAME_PLACE)
+        )
+        self.number += 1
+        self.events.append(targets.selectExpr(str(self.number), "layer", "'crossings'", "1L"))
+        self.events.append(edits.selectExpr(str(self.number), "layer", "change", "1L"))
+        return edits, count
 
+    def _apply(self, edits: DataFrame) -> None:
+        before = self.shapes().join(edits, list(FEATURE), "left_semi")
+        edited = apply_edits(before.selectExpr("*", f"{_HASH} AS before"), edits, FEATURE)
+        earlier = self._overlay.join(edits, list(FEATURE), "left_anti")
+        overlay = earlier.unionByName(edited, allowMissingColumns=True)
+        overlay, difference = stage_measured(overlay, f"bit_xor(before ^ {_HASH})")
+        self._overlay, state = overlay.drop("before"), self._states[-1] ^ difference
+        if state in self._states:
+            raise SettlingError(f"pass {self.number} undoes earlier ones; try another tolerance")
+        self._states.append(state)
 
-def _targets(db: Database, shapes: DataFrame, within: Region | None) -> DataFrame:
-    """The crossings as targets of their feature and of their contour."""
-    contours, is_bank = shapes.where("layer = 'contours'"), "layer = 'water_areas'"
-    searches = [
-        lambda rows=rows: stage(crossing_places(rows, contours, FEATURE, within=within))
-        for rows in (shapes.where(is_bank), shapes.where(f"layer != 'contours' AND NOT {is_bank}"))
-    ]
-    at_banks, others = side_by_side(db.spark, searches)
-    places = others.unionByName(mask_points(at_banks, culverts(db.read("structures"))))
-    return summarise(places.fillna({"layer": "contours"}), [*FEATURE, "x", "y"], "min(z) AS z")
+
+def _segments(shapes: DataFrame) -> DataFrame:
+    return editable_segments(shapes.selectExpr("*", f"{geo.height('geometria')} AS height"))
+
+
+def _targets(segments: DataFrame, masks: DataFrame, within: Corridor | None = None) -> DataFrame:
+    """The crossings among some segments, as targets of their feature and of their contour."""
+    levels = segments.where("layer = 'contours' AND height IS NOT NULL")
+    levels = levels.select("identificador", "height", *_SEGMENT)
+
+    def crossings(which: str) -> DataFrame:
+        places = meeting_places(segments.where(which).select(*FEATURE, *_SEGMENT), levels, FEATURE)
+        return stage_exceptions(within.points(places) if within else places)
+
+    tests = "layer = 'water_areas'", "layer NOT IN ('water_areas', 'contours')"
+    at_banks, others = side_by_side(segments.sparkSession, [partial(crossings, t) for t in tests])
+    places = plus_exceptions(others, at_banks, lambda: mask_points(at_banks, masks))
+    totals = "min(z) AS z", "bool_and(computed) AS computed"
+    return summarise(places.fillna({"layer": "contours"}), [*FEATURE, "x", "y"], *totals)
 
 
 def _unshared(db: Database, shapes: DataFrame) -> DataFrame:
@@ -108,9 +192,3 @@ def _unshared(db: Database, shapes: DataFrame) -> DataFrame:
     audited = audited_crossings(db, shapes.where("layer != 'contours'"), contours.rows)
     unshared = audited.where("feature_gap IS NULL OR contour_gap IS NULL")
     return contours.weighted(unshared.drop("feature_gap", "contour_gap"))
-
-
-def _around(shapes: DataFrame, edits: DataFrame, tolerance: float) -> Region:
-    """Where the next pass can find something new: along the shapes that were just edited."""
-    edited = shapes.join(edits, list(FEATURE), "left_semi")
-    return Region.around(plain_segments(edited), reach=2 * tolerance)

@@ -167,3 +167,25 @@ def test_settling_that_goes_in_circles_publishes_no_layer(spark, scene, output,
     with pytest.raises(SettlingError, match="pass 2"):
         snap_until_stable(spark, scene, output)
     assert not set(Database(spark, scene, output).published) & set(EDITABLE_LAYERS)
+
+
+def test_later_passes_look_only_where_a_line_has_shifted(spark, tmp_path, output):
+    data = write_database(
+        tmp_path / "data",
+        breaklines=[feature(n, line([(0, 3 * n), (9, 3 * n)])) for n in range(40)]
+        + [feature(40, line("0 -9, 4.005 -9, 9 -7"))],
+        contours=[feature(1, line([(4, y - 0.5) for y in range(-10, 120)], z=10))],
+    )
+    report = snap_until_stable(spark, data, output).where("layer = 'breaklines'")
+    assert sorted(report.select("pass_number", "crossings").collect()) == [(1, 41), (2, 1)]
+
+
+def test_the_audit_catches_what_a_pass_has_missed(spark, tmp_path, output, monkeypatch):
+    data = write_database(
+        tmp_path / "data",
+        breaklines=[feature(1, line("0 0, 9 0")), feature(2, line("900 -9, 900 9"))],
+        contours=[feature(n, line("4 -1, 4 1", "899 0, 901 0", z=10.0 * n)) for n in (1, 2)],
+    )
+    monkeypatch.setattr(settling._Passes, "settle_everywhere", lambda passes: None)
+    report = snap_until_stable(spark, data, output)
+    assert report.selectExpr("sum(inserted)", "sum(height_conflicts)").first() == (6, 2)
