@@ -1,4 +1,8 @@
-"""Snapping layers that are held as named tables, in place."""
+"""Snapping and linking layers that are held as named tables, with the results under names too.
+
+Geometry may be the library's struct or extended well-known binary, and is written in the form
+in which it was found. A named table is always whole: it has its old rows or its new ones.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,27 @@ from mapseam.errors import BackupError, LayerError
 from mapseam.frames import identifier
 from mapseam.functions import geometry as geo
 from mapseam.functions.text import quoted
-from mapseam.model import SNAP_TOLERANCE, TABLES
+from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SRID, TABLES
 from mapseam.operators.ground import SNAPPERS
-from mapseam.operators.relational import stack_layers
+from mapseam.operators.linking import road_faces
+from mapseam.operators.relational import stack_layers, without_links
 from mapseam.plans.eligibility import HELPER_TABLES, snapping_inputs
 from mapseam.sources.backups import backup_name
-from mapseam.sources.checks import check_columns, check_geometries
-from mapseam.sources.scratch import scratch_scope, stage
+from mapseam.sources.binary_layers import (
+    Measure,
+    binary_form,
+    checked_layer,
+    encode_layer,
+    in_form_of,
+)
+from mapseam.sources.checks import check_geometries
+from mapseam.sources.named_tables import (
+    check_replaceable,
+    create_schema,
+    open_table,
+    replace_tables,
+)
+from mapseam.sources.scratch import scratch_scope, stage_measured
 
 # What a topographic database usually calls the table of each layer.
 TABLE_NAMES = {
@@ -28,6 +46,8 @@ TABLE_NAMES = {
     "water_axes": "curso_de_agua_eixo",
     "water_areas": "curso_de_agua_area",
     "structures": "obra_arte",
+    "connectors": "connection_road",
+    "unlinked_edges": "limites_nao_ligados",
 }
 # While a run is unfinished, this property of the contour table says what it was doing.
 _NOTE = "mapseam.snapping"
@@ -56,43 +76,77 @@ def snap_tables_in_place(
     tables = TABLE_NAMES | dict(tables)
     live = {name: f"{schema}.{tables[name]}" for name in snapping_inputs([layer])}
     backups = {name: f"{backup_schema}.{backup_name(tables[name])}" for name in (layer, "contours")}
-    inputs = {name: _checked_table(spark, name, table) for name, table in live.items()}
-    check_geometries(inputs)
-
     copying, editing = (f"{step} {layer}, backups in {backup_schema}" for step in ("copy", "edit"))
-    stopped_at = dict(spark.sql(f"SHOW TBLPROPERTIES {live['contours']}").collect()).get(_NOTE)
-    if stopped_at not in (None, copying, editing):
-        raise BackupError(f"a stopped run ({stopped_at}) must be finished first")
-    if stopped_at != editing:
-        taken = [table for table in backups.values() if spark.catalog.tableExists(table)]
-        if taken and not replace_backups and not stopped_at:
-            raise BackupError(f"backups exist and are not to be replaced: {', '.join(taken)}")
-        _note(spark, live["contours"], copying)
-        place = f" LOCATION {quoted([backup_location])}" if backup_location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {backup_schema}{place}")
-        for name, table in backups.items():
-            inputs[name].write.saveAsTable(table, mode="overwrite")
-        _note(spark, live["contours"], editing)
-
-    originals = [spark.table(table) for table in backups.values()]
-    helpers = [inputs[name] for name in HELPER_TABLES.get(layer, ())]
     with scratch_scope(spark):
-        result = SNAPPERS[layer](*originals, *helpers, tolerance)
-        # Both are worked out before either is replaced, to keep the time between them short.
-        snapped = {layer: stage(result.features), "contours": stage(result.contours)}
-        for name, rows in snapped.items():
-            in_order = rows.selectExpr(*map(identifier, inputs[name].columns))
-            in_order.write.insertInto(live[name], overwrite=True)
+        inputs = _checked_layers(spark, live)
+        check_geometries(inputs, tables=live)
+        check_replaceable(spark, *(live[name] for name in backups), *backups.values())
+        stopped_at = dict(spark.sql(f"SHOW TBLPROPERTIES {live['contours']}").collect()).get(_NOTE)
+        if stopped_at not in (None, copying, editing):
+            raise BackupError(f"a stopped run ({stopped_at}) must be finished first")
+        if stopped_at == editing:
+            for name, original in _checked_layers(spark, backups).items():
+                inputs[name] = original.selectExpr(*map(identifier, inputs[name].columns))
+        else:
+            taken = [table for table in backups.values() if spark.catalog.tableExists(table)]
+            if taken and not replace_backups and not stopped_at:
+                raise BackupError(f"backups exist and are not to be replaced: {', '.join(taken)}")
+            _note(spark, live["contours"], copying)
+            create_schema(spark, backup_schema, backup_location)
+            replace_tables(spark, {backups[name]: spark.table(live[name]) for name in backups})
+            _note(spark, live["contours"], editing)
+
+        used = (inputs[name] for name in (*backups, *HELPER_TABLES.get(layer, ())))
+        result = SNAPPERS[layer](*used, tolerance)
+        snapped = {live[layer]: result.features, live["contours"]: result.contours}
+        for table, rows in snapped.items():
+            snapped[table] = in_form_of(spark.table(table), rows, "geometria")
+        replace_tables(spark, snapped)
     _note(spark, live["contours"], None)
-    updated = stack_layers({name: spark.table(live[name]) for name in backups})
+    updated = stack_layers(_checked_layers(spark, {name: live[name] for name in backups}, None))
     return updated.selectExpr("layer", "identificador", *geo.size_columns("geometria"))
 
 
-def _checked_table(spark: SparkSession, layer: str, table: str) -> DataFrame:
-    if not spark.catalog.tableExists(table):
-        raise LayerError(f"there is no table {table}")
-    spark.catalog.refreshTable(table)
-    return check_columns(table, spark.table(table), TABLES[layer].required)
+def link_named_tables(
+    spark: SparkSession,
+    schema: str,
+    result_schema: str = "linking",
+    result_location: str | None = None,
+    tables: Mapping[str, str] = TABLE_NAMES,
+) -> DataFrame:
+    """Link the roads and edges of a catalog schema, and leave both results as named tables.
+
+    The links, each with its face as ``geom``, replace the table for 'road_links' in
+    ``result_schema``, and the original rows of the edges without a link replace that for
+    'unlinked_edges'. That schema is created if need be, at ``result_location`` or in the
+    warehouse. ``tables`` names the table of each layer or result where it is not the usual
+    one. The input tables stay as they are. Returns the links without their faces.
+    """
+    tables = TABLE_NAMES | dict(tables)
+    live = {name: f"{schema}.{tables[name]}" for name in ROAD_LINEWORK}
+    links, unlinked = (f"{result_schema}.{tables[n]}" for n in ("road_links", "unlinked_edges"))
+    if len({table.lower() for table in (*live.values(), links, unlinked)}) < len(live) + 2:
+        raise LayerError(f"{links} and {unlinked} must differ from each other and from the inputs")
+    with scratch_scope(spark):
+        layers = _checked_layers(spark, live)
+        check_geometries(layers, SRID, live)
+        check_replaceable(spark, links, unlinked)
+        faces, stored_edges = road_faces(**layers), spark.table(live["road_edges"])
+        linked, form = faces.link_table(), binary_form(stored_edges)
+        left_over = without_links(stored_edges, faces.linked_edges())
+        create_schema(spark, result_schema, result_location)
+        linked = encode_layer(linked, "geom", form) if form else linked
+        replace_tables(spark, {links: linked, unlinked: left_over})
+    return spark.table(links).drop("geom")
+
+
+def _checked_layers(
+    spark: SparkSession, tables: Mapping[str, str], measure: Measure | None = stage_measured
+) -> dict[str, DataFrame]:
+    return {
+        layer: checked_layer(table, open_table(spark, table), TABLES[layer], measure=measure)
+        for layer, table in tables.items()
+    }
 
 
 def _note(spark: SparkSession, table: str, step: str | None) -> None:

@@ -4,14 +4,18 @@ from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import PySparkException
 
 from mapseam.errors import BackupError, LayerError
 from mapseam.plans import catalog
-from mapseam.plans.catalog import snap_tables_in_place
+from mapseam.plans.catalog import link_named_tables, snap_tables_in_place
 from mapseam.plans.stored_links import road_edge_levels
+from mapseam.sources import named_tables
+from mapseam.sources.binary_layers import decode_layer, encode_layer
 from mapseam.sources.database import Database
+from mapseam.sources.named_tables import open_table, replace_tables
 from tests.faults import Stopped, scratch_folders
-from tests.tables import geometries, line
+from tests.tables import geometries, line, polygon
 
 NAMES = {"roads": "roads", "contours": "contours"}
 
@@ -80,3 +84,70 @@ def test_backups_are_replaced_only_when_asked(spark, schema, snap):
     assert sorted(spark.table(f"{schema}_bk.contours_bk").collect()) != once
     snap(replace_backups=True)
     assert sorted(spark.table(f"{schema}_bk.contours_bk").collect()) == once
+
+
+def test_a_failed_write_changes_no_table_and_leaves_nothing_behind(spark, schema, tmp_path):
+    roads, contours = f"{schema}.roads", f"{schema}.contours"
+    before = [spark.table(name).collect() for name in (roads, contours)]
+    stored, names = set(tmp_path.rglob("*")), spark.catalog.listTables(schema)
+    failing = spark.table(contours).where("identificador < 3 OR boolean(raise_error('disk full'))")
+    with pytest.raises(PySparkException, match="disk full"):
+        replace_tables(spark, {roads: spark.table(roads).limit(1), contours: failing})
+    assert [open_table(spark, name).collect() for name in (roads, contours)] == before
+    assert (set(tmp_path.rglob("*")), spark.catalog.listTables(schema)) == (stored, names)
+
+
+def test_a_stop_between_the_two_tables_leaves_both_whole(spark, schema, snap):
+    contours, go_live = spark.table(f"{schema}.contours").collect(), named_tables._Draft.go_live
+
+    def only_the_first(draft):
+        if draft.live == f"{schema}.contours":
+            raise Stopped
+        go_live(draft)
+
+    with patch.object(named_tables._Draft, "go_live", only_the_first), pytest.raises(Stopped):
+        snap()
+    assert geometries(spark.table(f"{schema}.roads"))[0] == line("0 0, 20 0 10, 40 0")
+    assert spark.table(f"{schema}.contours").collect() == contours
+    snap()
+    assert geometries(spark.table(f"{schema}.contours"))[0] == line("20 -20, 20 0, 20 80", z=10)
+    assert geometries(spark.table(f"{schema}_bk.roads_bk"))[0] == line("0 0, 40 0")
+    assert len(spark.catalog.listTables(schema)) == 4
+
+
+def test_a_partitioned_table_trades_names_even_across_a_stop(spark, schema):
+    name, sql = f"{schema}.lots", spark.sql
+    rows = spark.range(6).selectExpr("id", "id % 2 AS lot")
+    rows.write.partitionBy("lot").saveAsTable(name)
+
+    def stop_at_the_second_name(statement):
+        if statement.endswith(f"RENAME TO {name}"):
+            raise Stopped
+        return sql(statement)
+
+    with patch.object(spark, "sql", stop_at_the_second_name), pytest.raises(Stopped):
+        replace_tables(spark, {name: rows.where("id > 3").select("lot", "id")})
+    assert sorted(open_table(spark, name).collect()) == [(4, 0), (5, 1)]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
+
+
+def test_links_replace_stale_tables_in_the_form_of_the_edges(spark, scene, schema, tmp_path):
+    db, home = Database(spark, scene), f"{schema}_links"
+    tables = {"roads": "roads", "road_edges": "kerbs", "road_links": "a", "unlinked_edges": "b"}
+    encode_layer(db.read("road_edges")).write.saveAsTable(f"{schema}.kerbs")
+    with pytest.raises(LayerError, match=f"no table {schema}.connection_road"):
+        link_named_tables(spark, schema, home, tables=tables)
+    with pytest.raises(LayerError, match="must differ"):
+        link_named_tables(spark, schema, schema, tables=tables | {"unlinked_edges": "KERBS"})
+    assert not spark.catalog.databaseExists(home)
+
+    db.read("connectors").write.saveAsTable(f"{schema}.connection_road")
+    named_tables.create_schema(spark, home, str(tmp_path / "results"))
+    db.read("road_links").write.saveAsTable(f"{home}.a")
+    links = link_named_tables(spark, schema, home, tables=tables)
+    expected = [(1, 1, 1), (2, 1, 2), (3, 2, 2), (4, 2, 3)]
+    assert sorted(row[:3] for row in links.collect()) == expected
+    faces = spark.table(f"{home}.a").selectExpr("id AS identificador", "geom AS geometria")
+    assert geometries(decode_layer(faces))[0] == polygon("0 0, 40 0, 40 4, 0 4, 0 0", z=None)
+    unlinked = spark.table(f"{schema}.kerbs").where("identificador > 3")
+    assert sorted(spark.table(f"{home}.b").collect()) == unlinked.collect()
