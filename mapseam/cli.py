@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from mapseam.catalogue import all_jobs
 from mapseam.errors import MapseamError
-from mapseam.plans.catalog import snap_tables_in_place
+from mapseam.plans.catalog import link_named_tables, snap_tables_in_place
+from mapseam.plans.exchange import load_connector_files
 
 _POSITIONAL = {
     "data_dir": "the folder with the delivered <table>.parquet, or catalog:<schema>",
@@ -28,7 +29,8 @@ def build_parser() -> argparse.ArgumentParser:
         prog="mapseam", description="Quality control and repair of topographic vector layers."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    jobs = all_jobs() | {snap_tables_in_place.__name__: snap_tables_in_place}
+    without_data_folder = link_named_tables, load_connector_files, snap_tables_in_place
+    jobs = all_jobs() | {job.__name__: job for job in without_data_folder}
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import union_all
@@ -12,8 +14,9 @@ from mapseam.operators.relational import latest, replace_geometry
 from mapseam.sources.area_index import MapWindow, by_area, search_layer
 from mapseam.sources.database import Database
 from mapseam.sources.geojson import as_map_layer, read_features
-from mapseam.sources.imports import import_uploads
+from mapseam.sources.imports import import_layer, import_uploads
 from mapseam.sources.scratch import scratch_scope
+from mapseam.sources.vector_files import screen_files
 
 
 def import_connectors_wkt(
@@ -30,6 +33,23 @@ def import_connectors_geojson(
     return _import_connectors(Database(spark, data_dir, output_dir), "geojson")
 
 
+def load_connector_files(
+    spark: SparkSession, output_dir: str, connectors: Sequence[str] = (), geometry: str = "geom"
+) -> DataFrame:
+    """Load the sound ones of some connector files, and say why each other one is refused.
+
+    Their records replace the layer ``connectors`` in the output folder, each with a new ``gid``
+    and its ``source_file``. The verdicts are published with it as ``connector_files``, and
+    returned: ``file``, its ``status`` 'loaded', 'wrong_srid' or 'malformed', the ``reason`` for
+    a refusal, and the ``record_count`` of a loaded file.
+    """
+    db = Database(spark, output_dir, output_dir)
+    with scratch_scope(spark):
+        screened = screen_files(spark, connectors, geometry, file_column="source_file")
+        db.publish({"connectors": import_layer(screened.lines), "connector_files": screened.files})
+    return db.read("connector_files")
+
+
 def export_layers_geojson(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

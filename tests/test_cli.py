@@ -13,6 +13,9 @@ def test_options_follow_the_job():
     assert link.connectors == ["a.csv", "b.geojson"]
     named = parse(["snap_tables_in_place", "topo", "roads", "--tables", "contours=levels"])
     assert (named.schema, named.layer, named.tables) == ("topo", "roads", [["contours", "levels"]])
+    assert parse(["link_named_tables", "topo", "--result-schema", "qa"]).result_schema == "qa"
+    assert parse(["snap_export", "in", "out", "--plain-srid", "5016"]).plain_srid == 5016
+    assert parse(["load_connector_files", "out", "--connectors", "a.csv"]).connectors == ["a.csv"]
     assert parse(["restore_layers", "in", "out", "--layers", "roads"]).layers == ["roads"]
     search = parse(["write_and_search_by_area", "in", "out", "--window", "1", "2", "3", "4.5"])
     assert search.window == [1, 2, 3, 4.5]
