@@ -168,10 +168,11 @@ def sequence_packing(
     )
 
 
+@releasing_scratch
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, among all embeddings, of each one whose id is divisible by 100."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"))
-    return top_inner_products(approximation_file(vectors), vectors.where("vec_id % 100 = 0"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), approximation_file(vectors))
 
 
 @releasing_scratch

@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with vector-approximation files (Weber and others, 1998).
 
-A page of the file holds one byte per component: the cell in which it lies. The cells
-bound a vector's score from both sides. Exact vectors are then read from the most
-promising bound down, until no unread one can beat the k-th score found. Bounds cannot
-part copies of a vector, so a page also says which copies lose every tie, and those are skipped.
+A page of the file holds one byte per component: the cell in which it lies. The cells bound a
+vector's score from both sides, and a search scans nothing else. The k-th best lower bound over
+all pages rules out nearly every vector. The few others are then fetched from a table of exact
+vectors, the most promising first, until no unread one can beat the k-th score found. Bounds
+cannot part copies of a vector, so the file holds each distinct one once.
 """
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,19 +17,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mapseam.functions.kernels import run_starts
-from mapseam.llm.ragged import Batches, Ragged
-from mapseam.sources.scratch import releasing_scratch, stage, stage_measured
+from mapseam.frames import summarise, union_all
+from mapseam.llm.ragged import Batches
+from mapseam.sources.scratch import releasing_scratch, stage, stage_exceptions, stage_measured
 
 CELLS = 256
 PAGE_ROWS = 2048
 # At most about this many bytes of pages meet as many of queries in one task.
 BLOCK_BYTES = 32 << 20
-_HIT_BYTES = 24
-_QUERIES_AT_ONCE = 128
-_MAX_READS_AT_ONCE = 256
-_PAGES = "bytes long, width int, ids binary, twins binary, marks binary, cells binary, exact binary"
-_HITS = "query_id long, variant long, vec_id long, score long"
+_QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 128, 4096
+_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+_QUERY, _ENTRY = ["query_id", "variant"], ("address", "first_id", "last_id")
+_PAGES = "bytes long, width int, entries binary, marks binary, cells binary"
+_CANDIDATE = np.dtype([*((n, "i8") for n in ("query", *_ENTRY)), ("lower", "f8"), ("upper", "f8")])
+_CANDIDATES = (
+    "query_id long, variant long, address long, first_id long, last_id long,"
+    " lower double, upper double"
+)
+
+
+class ApproximationFile(NamedTuple):
+    """Three tables that can be saved, and searched many times."""
+
+    pages: DataFrame
+    # ``address, first_id, last_id, copies, vector`` for each distinct vector.
+    exact: DataFrame
+    # ``address, vec_id, repeats`` for the rows of the vectors that have copies.
+    members: DataFrame
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -40,32 +56,61 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return embeddings.where(usable).selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
-def approximation_file(vectors: DataFrame) -> DataFrame:
-    """The pages that hold all rows of ``quantise``. They can be saved, and searched many times."""
-    pages = vectors.select("vec_id", "vector").mapInArrow(_build_pages, _PAGES)
-    return stage(pages.selectExpr("monotonically_increasing_id() AS page", "*"))
+def approximation_file(vectors: DataFrame) -> ApproximationFile:
+    """Index all rows of ``quantise``. Components take the least width that holds them all."""
+    reach = "coalesce(max(greatest(array_max(vector), ~array_min(vector))), 0)"
+    rows, largest = stage_measured(vectors.select("vec_id", "vector"), reach)
+    kind = next(name for name, width in _WIDTHS.items() if largest < 1 << 8 * width - 1)
+    rows = rows.selectExpr("vec_id", f"CAST(vector AS array<{kind}>) AS vector")
+    ids = "min(vec_id) AS first_id", "max(vec_id) AS last_id", "count(*) AS copies"
+    distinct = summarise(rows, ["vector"], *ids)
+    exact = stage(distinct.selectExpr("monotonically_increasing_id() AS address", "*"))
+    piled = rows.join(stage_exceptions(exact.where("copies > 1")), "vector")
+    members = stage_exceptions(summarise(piled, ["address", "vec_id"], "count(*) AS repeats"))
+    pages = exact.select(*_ENTRY, "vector").mapInArrow(_build_pages, _PAGES)
+    pages = stage(pages.selectExpr("monotonically_increasing_id() AS page", "*"))
+    return ApproximationFile(pages, exact, members)
 
 
 @releasing_scratch
 def top_inner_products(
-    pages: DataFrame, queries: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES
+    queries: DataFrame, file: ApproximationFile, k: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 
-    The queries are as ``quantise`` returns them. A query never finds its own id, and ties
-    go to the smaller id. A shorter vector counts as padded with zeros. Repeated vectors
-    each take a rank. A repeated query is answered once, and different queries under one
-    id each get their own ranks. An empty table gives no rows. A score beyond 64 bits is an error.
-
-    Every block of queries meets every block of pages, and only the best ``k`` leave a task.
-    Blocks are measured in bytes, so longer vectors make more blocks and not larger ones.
+    The queries are as ``quantise`` returns them, and their other columns are ignored. A query
+    never finds its own id, and ties go to the smaller id. A shorter vector counts as padded with
+    zeros. Repeated vectors each take a rank. A repeated query is answered once, and different
+    queries under one id each get their own ranks. An empty table gives no rows. A score beyond
+    64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    asked = queries.selectExpr("vec_id", "xxhash64(vector)", "vector").toDF(*_QUERY, "query")
+    asked = stage(asked.distinct())
+    waiting, hits = stage(survivors(file.pages, asked, k, block_bytes)), []
+    rank = "row_number() OVER (PARTITION BY query_id, variant ORDER BY score DESC, vec_id) AS rank"
+    for turns in (k * 4**n for n in count()):
+        fetched = fetch_exact(waiting.where(f"turn <= {turns}"), file.exact)
+        scored = _scored(fetched.join(asked, _QUERY), file.members, k)
+        best = stage(union_all([*hits, scored]).selectExpr("*", rank).where(f"rank <= {k}"))
+        last = best.where(f"rank = {k}").selectExpr(*_QUERY, f"{_order('score', 'vec_id')} AS kth")
+        unread = waiting.where(f"turn > {turns}").join(last, _QUERY, "left")
+        waiting, left = stage_measured(unread.where("(promise > kth) IS NOT true").drop("kth"))
+        if not left:
+            return best.select("query_id", "rank", "vec_id", "score")
+        hits = [best.drop("rank")]
+
+
+def survivors(pages: DataFrame, asked: DataFrame, k: int, block_bytes: int) -> DataFrame:
+    """Each query's candidates by ``address``, with their bound's ``promise`` and their ``turn``.
+
+    Every block of queries meets every block of pages, and only about ``k`` candidates per query
+    leave a task. Blocks are measured in bytes, so longer vectors make more and not larger ones.
+    """
+    held = f"8L * size(query) + {2 * k * _CANDIDATE.itemsize}"
     (page_bytes,) = pages.selectExpr("coalesce(sum(bytes), 0)").first()
-    asked = queries.selectExpr("vec_id AS query_id", "xxhash64(vector) AS variant", "vector")
-    held = f"coalesce(sum(8L * size(vector) + {_HIT_BYTES * k}), 0)"
-    asked, query_bytes = stage_measured(asked.distinct(), held)
+    (query_bytes,) = asked.selectExpr(f"coalesce(sum({held}), 0)").first()
     down = query_bytes // block_bytes + 1
     cores = pages.sparkSession.sparkContext.defaultParallelism
     across = max(page_bytes // block_bytes + 1, cores // down)
@@ -78,134 +123,140 @@ def top_inner_products(
         f"pmod(xxhash64(query_id, variant), {down}) AS y",
     )
 
-    def search(own_pages: pa.Table, own_queries: pa.Table) -> pa.Table:
-        return _search_block(own_pages, own_queries, k)
+    def scan(own_pages: pa.Table, own_queries: pa.Table) -> pa.Table:
+        return _scan_block(own_pages, own_queries, k)
+
+    found = pages.groupBy("x", "y").cogroup(asked.groupBy("x", "y")).applyInArrow(scan, _CANDIDATES)
+    bounds = f"{_order('lower', 'last_id')} AS assured", f"{_order('upper', 'first_id')} AS promise"
+    per_query = "PARTITION BY query_id, variant ORDER BY"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    turn = f"row_number() OVER ({per_query} promise, address) AS turn"
+    return (
+        found.selectExpr(*_QUERY, "address", *bounds)
+        .selectExpr("*", f"nth_value(assured, {k}) OVER ({per_query} assured {whole}) AS kth")
+        .where("(promise > kth) IS NOT true")
+        .selectExpr(*_QUERY, "address", "promise", turn)
+    )
 
-    hits = pages.groupBy("x", "y").cogroup(asked.groupBy("x", "y")).applyInArrow(search, _HITS)
-    rank = "row_number() OVER (PARTITION BY query_id, variant ORDER BY score DESC, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+def fetch_exact(candidates: DataFrame, exact: DataFrame) -> DataFrame:
+    """The candidates with their exact vectors. Nothing else in a search reads one."""
+    return candidates.join(exact, "address")
 
 
 class Page(NamedTuple):
-    """Vectors with the centre and the radius of the cell that holds each component."""
+    """The entries of some vectors, with the centre and radius of the cell of each component."""
 
-    ids: np.ndarray
-    exact: np.ndarray
+    entries: np.ndarray
     centre: np.ndarray
     radius: np.ndarray
 
 
-class Leaders:
-    """The best ``k`` vectors so far for each of some queries, and how many were read for it."""
+class Shortlist:
+    """The ``candidates`` whose bounds still allow them among the best ``k`` of some queries."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
-        self._ids, self._vectors, self._k = ids, vectors, k
-        self._kth = np.full(len(ids), -np.inf)
-        self.query, self.vec_id, self.score = np.empty((3, 0), np.int64)
-        self.reads = 0
+        self._ids, self._vectors, self._k = ids, vectors.astype(float), k
+        self._kth_bound, self._kth_id = np.full(len(ids), -np.inf), np.zeros(len(ids), np.int64)
+        self.candidates = np.empty(0, _CANDIDATE)
 
     def scan(self, page: Page) -> None:
-        """Bound all scores of a page, then read the vectors that can still make the top."""
-        shared = slice(min(self._vectors.shape[1], page.exact.shape[1]))
-        vectors, exact = self._vectors[:, shared], page.exact[:, shared]
-        estimate = vectors.astype(float) @ page.centre[:, shared].T
-        doubt = np.abs(vectors.astype(float)) @ page.radius[:, shared].T
-        is_other = self._ids[:, None] != page.ids
-        floor = self._kth
-        if len(page.ids) >= self._k and np.isinf(floor).any():
-            least = np.where(is_other, estimate - doubt, -np.inf)
-            floor = np.maximum(floor, np.partition(least, -self._k)[:, -self._k])
-        query, row = np.nonzero(is_other & (estimate + doubt >= floor[:, None]))
-        if (np.abs(estimate[query, row]) + doubt[query, row] >= 2.0**63).any():
-            raise OverflowError("an inner product may not fit in 64 bits")
-        bound = estimate[query, row] + doubt[query, row]
-        order = np.lexsort((-bound, query))
-        query, row, bound, step = query[order], row[order], bound[order], self._k
-        while len(query):
-            now = _places(query) < step
-            scores = np.einsum("ij,ij->i", vectors[query[now]], exact[row[now]])
-            self._admit(query[now], page.ids[row[now]], scores)
-            later = ~now & (bound >= self._kth[query])
-            query, row, bound = query[later], row[later], bound[later]
-            step = min(2 * step, _MAX_READS_AT_ONCE)
-
-    def _admit(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
-        self.reads += len(query)
-        hits = np.hstack([[self.query, self.vec_id, self.score], [query, vec_id, score]])
-        hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-        places = _places(hits[0])
-        self.query, self.vec_id, self.score = hits[:, places < self._k]
-        full, _, kth = hits[:, places == self._k - 1]
-        self._kth[full] = kth
-
-
-def write_page(ids: np.ndarray, exact: np.ndarray) -> dict[str, object]:
-    """A row of the file. The marks divide each dimension into equally full cells.
-
-    Marks and exact components take the least ``width`` in bytes that holds them all.
-    """
+        """Bound all scores loosely by one product, and those that pass that tightly."""
+        shared = slice(min(self._vectors.shape[1], page.centre.shape[1]))
+        vectors, radius = self._vectors[:, shared], page.radius[:, shared]
+        estimate = vectors @ page.centre[:, shared].T
+        slack = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(radius, axis=1))
+        _, first, last = page.entries.T
+        own = np.flatnonzero((first == last) & np.isin(first, self._ids))
+        estimate[:, own] = np.where(self._ids[:, None] == first[own], -np.inf, estimate[:, own])
+        floor = self._kth_bound
+        if len(first) >= self._k and np.isinf(floor).any():
+            floor = np.maximum(floor, np.partition(estimate - slack, -self._k)[:, -self._k])
+        queries, rows = np.nonzero(estimate + slack >= np.nan_to_num(floor)[:, None])
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            query, row = (part[start : start + _PAIRS_AT_ONCE] for part in (queries, rows))
+            middle, doubt = estimate[query, row], (np.abs(vectors[query]) * radius[row]).sum(axis=1)
+            fields = query, *page.entries[row].T, np.ceil(middle - doubt), np.floor(middle + doubt)
+            self._admit(np.rec.fromarrays(fields, _CANDIDATE))
+
+    def _admit(self, new: np.ndarray) -> None:
+        held = np.concatenate([self.candidates, new], dtype=_CANDIDATE)
+        held = held[np.lexsort((held["last_id"], -held["lower"], held["query"]))]
+        query = held["query"]
+        kth = held[np.arange(len(held)) - np.searchsorted(query, query) == self._k - 1]
+        self._kth_bound[kth["query"]], self._kth_id[kth["query"]] = kth["lower"], kth["last_id"]
+        margin = held["upper"] - self._kth_bound[query]
+        wins_tie = held["first_id"] <= self._kth_id[query]
+        self.candidates = held[(margin > 0) | (margin == 0) & wins_tie]
+
+
+def write_page(entries: np.ndarray, exact: np.ndarray) -> dict[str, object]:
+    """A row of the pages. The marks divide each dimension into equally full cells."""
     kind = np.min_scalar_type(min(exact.min(initial=0), ~exact.max(initial=0)))
     exact = exact.astype(kind)
-    marks = np.sort(exact, axis=0)[np.linspace(0, len(ids) - 1, CELLS + 1).astype(int)]
+    marks = np.sort(exact, axis=0)[np.linspace(0, len(exact) - 1, CELLS + 1).astype(int)]
     cells = np.empty(exact.shape, np.uint8)
     for axis in range(exact.shape[1]):
         cells[:, axis] = np.searchsorted(marks[1:-1, axis], exact[:, axis])
-    twins = _smaller_twins(ids, exact)
-    arrays = {"ids": ids, "twins": twins, "marks": marks, "cells": cells, "exact": exact}
-    stored = {name: values.tobytes() for name, values in arrays.items()}
+    stored = {"entries": entries.tobytes(), "marks": marks.tobytes(), "cells": cells.tobytes()}
     return {"bytes": sum(map(len, stored.values())), "width": np.int32(kind.itemsize)} | stored
 
 
-def read_page(stored: dict[str, object], k: int) -> Page:
-    """Decode a row of the file, without the copies that cannot be among any query's best ``k``.
-
-    Radii are widened by far more than any rounding error.
-    """
-    ids, cells = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["cells"], np.uint8)
-    marks, exact = (np.frombuffer(stored[key], f"i{stored['width']}") for key in ("marks", "exact"))
-    # One of the smaller ids may be the query's own.
-    wanted = np.frombuffer(stored["twins"], np.uint16) <= k
-    shape = len(ids), len(exact) // len(ids)
-    cells, exact = cells.reshape(shape)[wanted], exact.reshape(shape)[wanted]
-    marks, axes = marks.reshape(CELLS + 1, shape[1]).astype(float), np.arange(shape[1])
-    low, high = marks[:-1], marks[1:]
+def read_page(stored: dict[str, object]) -> Page:
+    """Decode a row of the pages. Radii are widened by far more than any rounding error."""
+    entries = np.frombuffer(stored["entries"], np.int64).reshape(-1, len(_ENTRY))
+    axes = np.arange(len(stored["cells"]) // len(entries))
+    cells = np.frombuffer(stored["cells"], np.uint8).reshape(len(entries), len(axes))
+    marks = np.frombuffer(stored["marks"], f"i{stored['width']}").reshape(CELLS + 1, len(axes))
+    low, high = marks[:-1].astype(float), marks[1:].astype(float)
     centre, radius = (low + high) / 2, (high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high))
-    return Page(ids[wanted], exact, centre[cells, axes], radius[cells, axes])
+    return Page(entries, centre[cells, axes], radius[cells, axes])
 
 
-def _smaller_twins(ids: np.ndarray, exact: np.ndarray) -> np.ndarray:
-    """For each row, how many distinct smaller ids have the same vector."""
-    rows = Ragged(exact.ravel(), np.arange(len(ids) + 1) * exact.shape[1])
-    vector = rows.to_binary().dictionary_encode().indices.to_numpy()
-    order = np.lexsort((ids, vector))
-    vector, twins = vector[order], np.empty(len(ids), np.uint16)
-    distinct = np.cumsum(run_starts(vector, ids[order]))
-    twins[order] = distinct - distinct[np.searchsorted(vector, vector)]
-    return twins
+def _order(score: str, key: str) -> str:
+    """What sorts a better result first."""
+    return f"named_struct('loss', 0D - {score}, 'id', {key})"
+
+
+def _scored(fetched: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The score of each fetched vector, for each of its rows that can win a tie."""
+    terms = "zip_with(query, vector, (q, v) -> coalesce(q * v, 0L))"
+    product = f"aggregate({terms}, 0L, (sum, term) -> sum + term)"
+    place = "row_number() OVER (PARTITION BY address ORDER BY vec_id) AS place"
+    # One of the smaller ids may be the query's own.
+    firsts = members.selectExpr("*", place).where(f"place <= {k + 1}")
+    return (
+        fetched.selectExpr(*_QUERY, "address", "first_id", f"{product} AS score")
+        .join(firsts, "address", "left")
+        .selectExpr("*", f"explode(sequence(1, least(coalesce(repeats, 1), {k})))")
+        .selectExpr(*_QUERY, "coalesce(vec_id, first_id) AS vec_id", "score")
+        .where("vec_id != query_id")
+    )
 
 
 def _build_pages(batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), PAGE_ROWS):
             rows = batch.slice(start, PAGE_ROWS)
-            page = write_page(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-            yield pa.RecordBatch.from_pylist([page])
+            entries = np.column_stack([rows[name].to_numpy() for name in _ENTRY])
+            yield pa.RecordBatch.from_pylist([write_page(entries, _matrix(rows["vector"]))])
 
 
-def _search_block(pages: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    ids, vectors = queries["query_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
+def _scan_block(pages: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    ids, vectors = queries["query_id"].to_numpy(), _matrix(queries["query"].combine_chunks())
     groups = {
-        first: Leaders(*(x[first : first + _QUERIES_AT_ONCE] for x in (ids, vectors)), k)
+        first: Shortlist(*(x[first : first + _QUERIES_AT_ONCE] for x in (ids, vectors)), k)
         for first in range(0, len(ids), _QUERIES_AT_ONCE)
     }
     for n in range(len(pages)):
-        page = read_page(*pages.slice(n, 1).to_pylist(), k)
-        for leaders in groups.values():
-            leaders.scan(page)
-    found = [[first + best.query, best.vec_id, best.score] for first, best in groups.items()]
-    query, vec_id, score = np.hstack([np.empty((3, 0), np.int64), *found])
-    asked = {name: queries[name].take(query) for name in ("query_id", "variant")}
-    return pa.table(asked | {"vec_id": vec_id, "score": score})
+        page = read_page(*pages.slice(n, 1).to_pylist())
+        for shortlist in groups.values():
+            shortlist.scan(page)
+    for first, shortlist in groups.items():
+        shortlist.candidates["query"] += first
+    found = np.concatenate([np.empty(0, _CANDIDATE), *(g.candidates for g in groups.values())])
+    asked = {name: queries[name].take(found["query"]) for name in _QUERY}
+    return pa.table(asked | {name: found[name] for name in _CANDIDATE.names[1:]})
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -214,8 +265,3 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
-
-
-def _places(keys: np.ndarray) -> np.ndarray:
-    """Each row's number, from 0, among the sorted rows with its key."""
-    return np.arange(len(keys)) - np.searchsorted(keys, keys)

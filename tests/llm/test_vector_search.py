@@ -7,6 +7,7 @@ from operator import mul
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from mapseam.llm import vector_search
@@ -18,19 +19,19 @@ SCHEMA = "vec_id long, embedding array<double>, vector string"
 def search(spark, rows, **options):
     table = spark.createDataFrame([(*row, "extra") for row in rows], SCHEMA)
     vectors = vector_search.quantise(table)
-    pages = vector_search.approximation_file(vectors)
-    found = vector_search.top_inner_products(pages, vectors.where("vec_id % 5 = 0"), **options)
+    file = vector_search.approximation_file(vectors)
+    found = vector_search.top_inner_products(vectors.where("vec_id % 5 = 0"), file, **options)
     return Counter(map(tuple, found.collect()))
 
 
-def plain_search(rows, k):
+def plain_search(rows, k, every=5):
     usable = [
         (key, tuple(math.floor(1024 * x) for x in vector))
         for key, vector in rows
         if None not in (key, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     found = Counter()
-    for query_id, query in {row for row in usable if row[0] % 5 == 0}:
+    for query_id, query in {row for row in usable if row[0] % every == 0}:
         scored = [(-sum(map(mul, query, vector)), key) for key, vector in usable if key != query_id]
         found.update((query_id, n, key, -s) for n, (s, key) in enumerate(sorted(scored)[:k], 1))
     return found
@@ -53,39 +54,60 @@ def test_fewer_vectors_than_k_are_all_returned(spark):
     assert search(spark, rows) == {(0, 1, 2, 262144): 1, (0, 2, 1, -1048576): 1}
 
 
-def test_the_bounds_spare_most_exact_vectors():
+@pytest.fixture
+def reads(monkeypatch):
+    """How many exact vectors each round of a search has fetched."""
+    counts, fetch = [], vector_search.fetch_exact
+
+    def counting(*tables):
+        counts.append(fetch(*tables).count())
+        return fetch(*tables)
+
+    monkeypatch.setattr(vector_search, "fetch_exact", counting)
+    return counts
+
+
+def test_the_bounds_spare_most_exact_vectors(spark, reads):
     vectors = np.random.default_rng(1).normal(0, 128, (2000, 64)).astype(np.int64)
-    ids = np.arange(len(vectors))
-    page = vector_search.read_page(vector_search.write_page(ids, vectors), 10)
+    page = vector_search.read_page(vector_search.write_page(np.zeros((2000, 3), np.int64), vectors))
     assert (np.abs(vectors - page.centre) <= page.radius).all()
-    leaders = vector_search.Leaders(ids[:50], vectors[:50], 10)
-    leaders.scan(page)
-    assert leaders.reads < 0.02 * 50 * 2000
+    assert len(search(spark, enumerate((vectors / 1024).tolist()))) == 400 * 10
+    assert reads[0] == 400 * 10 < sum(reads) < 0.01 * 400 * 2000
 
 
-def test_only_the_first_eleven_of_a_pile_of_copies_are_read():
+def test_a_pile_of_copies_is_read_once_and_ties_read_no_more_than_k(spark, reads):
     vectors = np.random.default_rng(2).normal(0, 128, (1500, 64)).astype(np.int64)
     vectors[::3] = vectors[0]
-    ids = np.arange(len(vectors))[::-1].copy()
-    asked = np.array([2, 32, 1499])
-    leaders = vector_search.Leaders(asked, vectors[[0, 0, 0]], 10)
-    leaders.scan(vector_search.read_page(vector_search.write_page(ids, vectors), 10))
-    winners = [[key for key in range(2, 1500, 3) if key != own][:10] for own in asked]
-    assert leaders.vec_id.reshape(3, 10).tolist() == winners
-    assert leaders.reads == 10 + 10 + 11
+    rows = [(5 * n + 1, vector) for n, vector in enumerate((vectors / 1024).tolist())]
+    rows += [(0, rows[0][1]), (50, rows[0][1]), (55, [0.0] * 64)]
+    assert search(spark, rows) == plain_search(rows, 10)
+    assert reads == [3 * 10]
+
+
+def test_the_scan_for_bounds_reads_no_exact_vector(spark):
+    vectors = spark.range(50).selectExpr("id AS vec_id", "array(id, -id) AS vector")
+    file = vector_search.approximation_file(vectors)
+    asked = vectors.selectExpr("vec_id AS query_id", "0L AS variant", "vector AS query")
+    scanned = vector_search.survivors(file.pages, asked, 3, 1000).inputFiles()
+    assert set(scanned) == set(file.pages.inputFiles()) - set(file.exact.inputFiles())
+    assert file.pages.columns == ["page", "bytes", "width", "entries", "marks", "cells"]
 
 
 @pytest.mark.parametrize(
     "low, high, width", [(-128, 127, 1), (0, 128, 2), (-32769, 0, 4), (-(2**63), 2**63 - 1, 8)]
 )
-def test_components_are_stored_in_the_least_width(low, high, width):
-    stored = vector_search.write_page(np.arange(2), np.array([[low], [high]]))
-    assert len(stored["exact"]) == 2 * width
-    assert vector_search.read_page(stored, 1).exact.tolist() == [[low], [high]]
+def test_components_are_stored_in_the_least_width(spark, low, high, width):
+    vectors = spark.createDataFrame([(0, [low]), (1, [high])], "vec_id long, vector array<long>")
+    file = vector_search.approximation_file(vectors)
+    exact = file.exact.toArrow()["vector"]
+    assert exact.type.value_type.byte_width == file.pages.first().width == width
+    assert sorted(exact.to_pylist()) == [[low], [high]]
 
 
-def test_the_report_equals_its_sql(spark, corpus_dir):
+def test_the_report_equals_its_sql_and_a_plain_search(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/embeddings.parquet").create_view("embeddings")
-    expected = database.sql(EXACT_TOP_K_SQL).fetchall()
-    assert sorted(map(tuple, exact_top_k(spark, corpus_dir).collect())) == sorted(expected)
+    found = Counter(map(tuple, exact_top_k(spark, corpus_dir).collect()))
+    assert found == Counter(database.sql(EXACT_TOP_K_SQL).fetchall())
+    table = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
+    assert found == plain_search(zip(table["vec_id"], table["embedding"]), 10, every=100)
