@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from mapseam.frames import identifier
 
@@ -52,13 +53,17 @@ def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def with_new_text(rows: DataFrame) -> DataFrame:
-    """The fields of ``document``, with ``text`` in place of its own and ``n_chars`` to match."""
-    n_chars = "IF(text != document.text, length(text), document.n_chars)"
-    changed = {"text": "text", "n_chars": n_chars}
+    """The fields of ``document``, with ``text`` in place of its own and ``n_chars`` to match.
+
+    A column of that name which holds no whole numbers is left alone like any other.
+    """
+    fields, changed = rows.schema["document"].dataType, {"text": "text"}
+    if "n_chars" in fields.names and isinstance(fields["n_chars"].dataType, IntegralType):
+        changed["n_chars"] = "IF(text != document.text, length(text), document.n_chars)"
     return rows.selectExpr(
         *(
             f"{changed.get(name, f'document.{identifier(name)}')} AS {identifier(name)}"
-            for name in rows.schema["document"].dataType.names
+            for name in fields.names
         )
     )
 

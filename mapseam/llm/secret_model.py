@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -75,8 +76,9 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 200) -> DataFrame:
     """``value, is_secret`` for a corpus that comes without labelled strings.
 
     Ordinary samples are the words of the ``sample_documents`` texts with the least
-    hashes, alone and joined with program words in the usual identifier styles. Secret
-    samples are digests, written in the alphabets that keys use.
+    hashes, alone and joined with program words in the usual identifier styles. So are
+    the other runs of key characters that a scan meets: rules, borders, fillers, alphabets,
+    constants and paths. Secret samples are digests, written in the alphabets that keys use.
     """
     hashes = docs.selectExpr("xxhash64(text) AS draw").distinct()
     last = hashes.orderBy("draw").limit(sample_documents).selectExpr("max(draw)").first()[0]
@@ -112,6 +114,19 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 200) -> DataFrame:
         "concat_ws('-', term, number, right(number, 2), lower(word))",
         "term || '_' || number || '_' || lower(word) || '/' || right(number, 2) || '/' || term",
     )
+    in_order = f"'{string.digits}{string.ascii_uppercase}{string.ascii_lowercase}'"
+    character = f"substring({in_order}, int(number) % 62 + 1, 1)"
+    mark = "substring('-_/+', int(number) % 4 + 1, 1)"
+    layout = (
+        f"repeat({mark}, 16)",
+        f"repeat({character}, 8)",
+        f"repeat({mark} || repeat('-', length(term) % 4 + 1), 3)",
+        f"repeat({mark}, 2) || term || repeat({mark}, 2)",
+        f"substring({in_order}, int(number) % 55 + 1, 8)",
+        "upper(concat_ws('_', left(word, 2), left(term, 4) || '/' || left(word, 3), term))",
+        "upper(term || word)",
+        "concat_ws('/', left(term, 3), term || right(number, 1), initcap(word))",
+    )
     letters = "left(base64(digest), 24)"
     secret = (
         letters,
@@ -122,9 +137,9 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 200) -> DataFrame:
     )
     picks = (
         f"elt(int(pmod(style, {len(styles)})) + 1, {', '.join(styles)}), {label}"
-        for styles, label in ((ordinary, "false"), (secret, "true"))
+        for styles, label in ((ordinary, "false"), (layout, "false"), (secret, "true"))
     )
-    return drawn.selectExpr(f"stack(2, {', '.join(picks)}) AS (value, is_secret)")
+    return drawn.selectExpr(f"stack(3, {', '.join(picks)}) AS (value, is_secret)")
 
 
 def _transitions(counts: Mapping[str, int]) -> list[float]:
