@@ -30,7 +30,7 @@ PLAIN = "plain"
 FORMS = {PLAIN: (0, 1, 2), "psm": (0, 2, 1), "spm": (2, 0, 1)}
 _ORDERS = np.array(list(FORMS.values()))
 _TEXT, _MARKS = 0, 1
-_BUFFER, _START, _END = range(3)
+_START, _END = 1, 2
 _ARRANGED = (
     "doc_id long, n_units long, form string, prefix_chars long, middle_chars long,"
     " output string, output_sha256 string"

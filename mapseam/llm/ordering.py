@@ -15,8 +15,7 @@ from mapseam.llm.ragged import ROW_BYTES
 from mapseam.sources.scratch import scratch_scope, stage, stage_measured
 
 SHARD_BYTES = 8 << 20
-# Shards grow beyond their given size if there would be more than this. It bounds the
-# list of their borders, which every task receives, to 4 MB.
+# Every task receives the list of the shards' borders, which this many keep within 4 MB.
 MAX_SHARDS = 1 << 18
 
 
@@ -44,14 +43,18 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], **amounts: st
 
 
 def ordered_shards(
-    docs: DataFrame, order_by: str | None, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    order_by: str | None,
+    shard_bytes: int = SHARD_BYTES,
+    max_shards: int = MAX_SHARDS,
 ) -> DataFrame:
     """``shard, doc_id, doc_order, text``, with partition n holding shard n in order.
 
     ``order_by`` is an integer SQL expression. Nulls come last, and ties are ordered by a
     hash of id and text. ``None`` is a hash order in which every repeat of a row has a place
     of its own. Shards are cut by exact byte counts, so they are the same on every run,
-    however the input is partitioned. Finding the cuts shuffles no text.
+    however the input is partitioned. They hold ``shard_bytes`` of text, or as much more as it
+    takes to have at most ``max_shards``. Finding the cuts shuffles no text.
     """
     spark = docs.sparkSession
     placed = texts(docs, f"bigint({order_by or 'NULL'}) AS doc_order").selectExpr(
@@ -66,7 +69,7 @@ def ordered_shards(
     with scratch_scope(spark):
         weighed = placed.select("place", "bytes")
         weighed, total = stage_measured(weighed, "coalesce(sum(bytes), 0)")
-        size = max(shard_bytes, total // MAX_SHARDS + 1)
+        size = max(shard_bytes, total // max_shards + 1)
         summed = running_totals(weighed, ["place"], before="bytes")
         lasts = summed.where(f"(before + bytes) div {size} > before div {size}").select("place")
         borders = np.sort(np.array([bytes(row.place) for row in lasts.collect()], "S16"))

@@ -2,8 +2,8 @@
 
 The stream of token ids is cut into windows by dynamic programming. A cut costs the padding
 of the window that it closes, plus a penalty if it falls inside a document: a small one
-between sentences and a larger one elsewhere. Each run of about two megabytes of text is
-packed on its own, which costs at most one short sequence per run.
+between sentences and a larger one elsewhere. The stream is packed in runs of a given size,
+each on its own, which costs at most one short sequence per run.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mapseam.llm.encoding import Encoded, WordEncoder, once_per_worker
-from mapseam.llm.ordering import SHARD_BYTES, ordered_shards
-from mapseam.llm.ragged import Batches, Ragged, text_groups
+from mapseam.llm.ordering import MAX_SHARDS, SHARD_BYTES, ordered_shards
+from mapseam.llm.ragged import GROUP_BYTES, Batches, Ragged, text_groups
 
 _PIECES = (
     "doc_id long, doc_order long, start long, length long, doc_tokens long, "
@@ -44,6 +44,8 @@ def pack_sequences(
     penalties: Penalties = Penalties(),
     order_by: str | None = "doc_id",
     shard_bytes: int = SHARD_BYTES,
+    max_shards: int = MAX_SHARDS,
+    run_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """One row per piece of a document; every id of every row lies in exactly one piece.
 
@@ -56,12 +58,16 @@ def pack_sequences(
     order that scatters repeated rows. A null or empty text is the end id alone, and a long
     one fills many sequences. Repeated rows are each packed, other columns are ignored, and
     an empty table gives no rows.
+
+    A task packs one of the ``ordered_shards``, and holds ``run_bytes`` of its text at a time.
+    No sequence spans two runs or shards, so these three sizes are part of what fixes the result.
     """
     if length < 1 or min(penalties) < 0:
         raise ValueError("a sequence must hold at least one token, and no penalty be negative")
     encoder = once_per_worker(docs.sparkSession, WordEncoder, tokenizer_path)
     pack = partial(_pack_shard, encoder=encoder, end_id=end_id, length=length, penalties=penalties)
-    return ordered_shards(docs, order_by, shard_bytes).mapInArrow(pack, _PIECES)
+    shards = ordered_shards(docs, order_by, shard_bytes, max_shards)
+    return shards.mapInArrow(lambda batches: pack(text_groups(batches, run_bytes)), _PIECES)
 
 
 def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> list[int]:
@@ -102,14 +108,14 @@ def _possible_cuts(encoded: Encoded, length: int, penalties: Penalties) -> tuple
 
 
 def _pack_shard(
-    batches: Batches,
+    runs: Batches,
     encoder: Callable[[], WordEncoder],
     end_id: int,
     length: int,
     penalties: Penalties,
 ) -> Batches:
     sequences = 0
-    for batch in text_groups(batches):
+    for batch in runs:
         encoded = encoder().encode(batch["text"], end_id)
         documents = encoded.ids
         cuts = np.array(cheapest_cuts(*_possible_cuts(encoded, length, penalties), length))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mapseam.llm.documents import texts
-from mapseam.llm.ragged import Batches, Ragged, from_binary, offsets_of, ranges, text_groups
+from mapseam.llm.ragged import Batches, Ragged, from_binary, ranges, text_groups
 from mapseam.llm.words import Words, split_words
 
 MIN_WORDS = 12

@@ -118,7 +118,8 @@ def assess_quality(
     A row is kept if it passes the base test and ``p_good`` reaches the threshold. A null
     or empty text has no words: all rules abstain and it fails the base test. Repeated
     rows each count, and get the same verdict. Ids, null or not, and other columns play no
-    part in it, and an empty table gives no rows. The texts are read once and not shuffled.
+    part in it, and an empty table gives no rows. Texts of any length are read whole and
+    once, and are not shuffled.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be between 1 and {MAX_RULES} rules")
@@ -189,7 +190,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"aggregate({fresh}, 0, (total, more) -> total + more)",
         "n_lines": "size(lines)",
-        "n_finished_lines": f"size(filter(lines, line -> right(line, 16) RLIKE r'{ending}'))",
+        "n_finished_lines": f"size(filter(lines, line -> line RLIKE r'{ending}'))",
         "n_distinct_words": "size(array_distinct(words))",
         "n_letter_words": (
             r"size(filter(words, word -> ascii(word) BETWEEN 97 AND 122 OR word RLIKE r'\p{L}'))"

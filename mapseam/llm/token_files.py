@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mapseam.frames import summarise
 from mapseam.llm.encoding import WordEncoder, once_per_worker
-from mapseam.llm.ordering import SHARD_BYTES, ordered_shards
+from mapseam.llm.ordering import MAX_SHARDS, SHARD_BYTES, ordered_shards
 from mapseam.llm.ragged import Batches, Ragged, text_groups
 
 BLOCK_IDS = 1 << 16
@@ -50,17 +50,19 @@ def write_tokens(
     end_id: int,
     shard_bytes: int = SHARD_BYTES,
     block_ids: int = BLOCK_IDS,
+    max_shards: int = MAX_SHARDS,
 ) -> None:
     """Encode every row, append the end id, and write all ids to a new folder by ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come last. Rows with the same id
     are all written, in the order of a hash of their texts. A long text makes a long block.
     Other columns are ignored, and an empty table gives a folder that reads back as empty.
+    There is one file for each of the ``ordered_shards``; their sizes change nothing that is read.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, WordEncoder, tokenizer_path)
     pack = partial(_pack_shard, encoder=encoder, end_id=end_id, block_ids=block_ids)
-    shards = ordered_shards(docs, "doc_id", shard_bytes)
+    shards = ordered_shards(docs, "doc_id", shard_bytes, max_shards)
     blocks = shards.mapInArrow(pack, from_arrow_schema(_BLOCKS))
     blocks.write.options(**_FILE_OPTIONS).parquet(f"{folder}/blocks", compression="none")
     # The number of shards is bounded, so one task can add their sizes up.

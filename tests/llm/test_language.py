@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mapseam.llm.language import identify_languages, train_profiles
@@ -60,3 +62,10 @@ def test_held_out_accuracy(spark, corpus_dir, corpus):
     }
     right = [row.lang_pred == corpus[row.doc_id]["lang"] for row in rows if row.held_out]
     assert sum(right) / len(right) == pytest.approx(1, abs=0.02)
+
+
+def test_held_out_labels_change_no_prediction(spark, corpus_dir, corpus, tmp_path):
+    found = sorted(language_id(spark, corpus_dir).collect())
+    altered = [corpus[row.doc_id] | ({"lang": "other"} if row.held_out else {}) for row in found]
+    pq.write_table(pa.Table.from_pylist(altered), tmp_path / "documents.parquet")
+    assert sorted(language_id(spark, str(tmp_path)).collect()) == found

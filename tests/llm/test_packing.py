@@ -107,3 +107,19 @@ def test_the_report_covers_every_id_with_little_padding(spark, corpus_dir, corpu
 
 def test_an_empty_table_has_no_sequences(no_docs, path):
     assert pack_sequences(no_docs, path, 1).collect() == []
+
+
+def test_the_sizes_of_runs_and_shards_cost_at_most_a_sequence_each(spark, path):
+    rows = [Doc(n, prose(n, 30)) for n in range(120)]
+
+    def sequences(**sizes):
+        pieces = pack_sequences(to_frame(spark, rows), path, 1, 512, **sizes).collect()
+        firsts = (row for row in in_stream_order(pieces, 512) if row.start == 0)
+        assert [row.doc_id for row in firsts] == list(range(120))
+        return {row.sequence_id for row in pieces}
+
+    fewest, fifth = len(sequences()), sum(len(doc.text) + 16 for doc in rows) // 5 + 1
+    assert fewest < len(sequences(run_bytes=fifth)) < fewest + 5
+    bounded = sequences(shard_bytes=1, max_shards=3)
+    assert {number >> 32 for number in bounded} == {0, 1, 2}
+    assert fewest <= len(bounded) < fewest + 3

@@ -1,12 +1,13 @@
 """Text measures against plain counts, the label model on simulated votes, and the verdicts."""
 
+import math
 import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from mapseam.llm.quality import assess_quality, drop_low_quality, fit_label_model
+from mapseam.llm.quality import RULES, assess_quality, drop_low_quality, fit_label_model
 from mapseam.llm.reports import quality_rules
 from tests.llm.corpora import Doc, odd_rows, prose, to_docs, to_frame, words_of
 
@@ -31,7 +32,7 @@ def test_counts_of_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter((d.doc_id, *plain_counts(d.text)) for d in rows)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, corpus_dir, corpus):
+def test_verdicts_agree_with_labels_that_the_model_does_not_read(spark, corpus_dir, corpus):
     rows = {row.doc_id: row for row in quality_rules(spark, corpus_dir).collect()}
     assert {key: row[1:7] for key, row in rows.items()} == {
         key: plain_counts(row["text"]) for key, row in corpus.items()
@@ -79,3 +80,31 @@ def test_a_flood_of_one_kind_of_junk_does_not_hide_the_others(spark):
 
 def test_an_empty_table_has_no_verdicts(no_docs):
     assert to_docs(drop_low_quality(no_docs)) == []
+
+
+def test_no_number_of_blanks_or_closers_hides_the_end_of_a_line(spark):
+    rows = [Doc(n, "Done." + ending * n) for n in (0, 15, 16, 5000) for ending in (" ", '") ')]
+    assert {row.n_finished_lines for row in assess_quality(to_frame(spark, rows)).collect()} == {1}
+
+
+def test_votes_and_posterior_equal_plain_ones(spark, corpus_dir):
+    verdicts = assess_quality(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    values = f"array({', '.join(rule.measure for rule in RULES)}) AS values"
+    rows = verdicts.selectExpr("*", values).collect()
+    model = fit_label_model(Counter(tuple(row.votes) for row in rows), len(RULES))
+
+    def holds(value, test):
+        *words, bound = test.split()
+        if "BETWEEN" in words:
+            return (float(words[-2]) <= value <= float(bound)) != ("NOT" in words)
+        return "<=>"[(value >= float(bound)) + (value > float(bound))] in words[0]
+
+    for row in rows:
+        for vote, value, (*_, good, bad) in zip(row.votes, row["values"], RULES):
+            assert vote == (0 if value is None else holds(value, good) - holds(value, bad))
+        joint = [
+            share * math.prod({-1: p, 0: 1, 1: 1 - p}[vote] for vote, p in zip(row.votes, rates))
+            for share, rates in zip(model.shares, model.objections.clip(model.alarm))
+        ]
+        assert row.p_good == pytest.approx(joint[0] / sum(joint))
+        assert row.kept == (not row.base_failed and joint[0] >= sum(joint[1:]))
