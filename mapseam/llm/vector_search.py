@@ -9,6 +9,8 @@ cannot part copies of a vector, so the file holds each distinct one once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mapseam.frames import summarise, union_all
 from mapseam.llm.ragged import Batches
@@ -25,10 +28,12 @@ CELLS = 256
 PAGE_ROWS = 2048
 # At most about this many bytes of pages meet as many of queries in one task.
 BLOCK_BYTES = 32 << 20
-_QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 128, 4096
+_QUERIES_AT_ONCE = 128
+# Where bounds cannot part many similar vectors, a task passes its candidates on early.
+_HELD_PER_RANK = 16
 _WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
 _QUERY, _ENTRY = ["query_id", "variant"], ("address", "first_id", "last_id")
-_PAGES = "bytes long, width int, entries binary, marks binary, cells binary"
+_PAGES = "bytes long, entries binary, cells binary, lowest binary, step binary"
 _CANDIDATE = np.dtype([*((n, "i8") for n in ("query", *_ENTRY)), ("lower", "f8"), ("upper", "f8")])
 _CANDIDATES = (
     "query_id long, variant long, address long, first_id long, last_id long,"
@@ -105,8 +110,8 @@ def top_inner_products(
 def survivors(pages: DataFrame, asked: DataFrame, k: int, block_bytes: int) -> DataFrame:
     """Each query's candidates by ``address``, with their bound's ``promise`` and their ``turn``.
 
-    Every block of queries meets every block of pages, and only about ``k`` candidates per query
-    leave a task. Blocks are measured in bytes, so longer vectors make more and not larger ones.
+    Every block of queries meets every block of pages, and only what its bounds cannot rule out
+    leaves a task. Blocks are measured in bytes, so longer vectors make more and not larger ones.
     """
     held = f"8L * size(query) + {2 * k * _CANDIDATE.itemsize}"
     (page_bytes,) = pages.selectExpr("coalesce(sum(bytes), 0)").first()
@@ -122,11 +127,9 @@ def survivors(pages: DataFrame, asked: DataFrame, k: int, block_bytes: int) -> D
         f"explode(sequence(0L, {across - 1})) AS x",
         f"pmod(xxhash64(query_id, variant), {down}) AS y",
     )
-
-    def scan(own_pages: pa.Table, own_queries: pa.Table) -> pa.Table:
-        return _scan_block(own_pages, own_queries, k)
-
-    found = pages.groupBy("x", "y").cogroup(asked.groupBy("x", "y")).applyInArrow(scan, _CANDIDATES)
+    both = asked.unionByName(pages, allowMissingColumns=True)
+    blocks = both.repartitionById(across * down, F.expr(f"int(x * {down} + y)"))
+    found = blocks.sortWithinPartitions("page").mapInArrow(partial(_scan_block, k=k), _CANDIDATES)
     bounds = f"{_order('lower', 'last_id')} AS assured", f"{_order('upper', 'first_id')} AS promise"
     per_query = "PARTITION BY query_id, variant ORDER BY"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -145,72 +148,85 @@ def fetch_exact(candidates: DataFrame, exact: DataFrame) -> DataFrame:
 
 
 class Page(NamedTuple):
-    """The entries of some vectors, with the centre and radius of the cell of each component."""
+    """The entries of some vectors. A component lies in cell n if it is n steps above the lowest."""
 
     entries: np.ndarray
-    centre: np.ndarray
-    radius: np.ndarray
+    cells: np.ndarray
+    lowest: np.ndarray
+    step: np.ndarray
+
+    @classmethod
+    def of(cls, entries: np.ndarray, exact: np.ndarray) -> Page:
+        """Divide the range of each dimension into equal cells."""
+        lowest = exact.min(axis=0)
+        above = (exact - lowest).view(np.uint64)
+        step = above.max(axis=0) // CELLS + 1
+        return cls(entries, (above // step).astype(np.uint8), lowest, step.view(np.int64))
+
+    @classmethod
+    def read(cls, row: Mapping[str, bytes]) -> Page:
+        """Decode a row of the pages."""
+        entries, lowest, step = (np.frombuffer(row[n], "i8") for n in ("entries", "lowest", "step"))
+        entries, cells = entries.reshape(-1, len(_ENTRY)), np.frombuffer(row["cells"], np.uint8)
+        return cls(entries, cells.reshape(len(entries), len(step)).astype(np.float32), lowest, step)
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A term for each pair, and for each query what to add for a lower and an upper bound.
+
+        The terms take one product in single precision, for whose rounding the bounds allow.
+        """
+        shared = min(queries.shape[1], len(self.step))
+        queries, lowest, step = queries[:, :shared], self.lowest[:shared], self.step[:shared]
+        terms = (queries * step).astype(np.float32) @ self.cells[:, :shared].T
+        middle, largest = queries @ (lowest + (step - 1) / 2), np.abs(queries) @ step * CELLS
+        rounding = (largest >= 2**24) * largest * (shared + 2) * 2.0**-23
+        rounding += 1e-12 * (np.abs(queries) @ np.abs(lowest.astype(float)) + largest)
+        doubt = np.abs(queries) @ (step - 1) / 2 + rounding
+        if (doubt >= 2.0**63).any():
+            raise OverflowError("an inner product may not fit in 64 bits")
+        return terms, middle - doubt, middle + doubt
 
 
 class Shortlist:
-    """The ``candidates`` whose bounds still allow them among the best ``k`` of some queries."""
+    """The candidates whose bounds still allow them among the best ``k`` of some queries."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
-        self._ids, self._vectors, self._k = ids, vectors.astype(float), k
-        self._kth_bound, self._kth_id = np.full(len(ids), -np.inf), np.zeros(len(ids), np.int64)
-        self.candidates = np.empty(0, _CANDIDATE)
+    def __init__(self, queries: pa.RecordBatch, k: int) -> None:
+        self._keys, self._ids = queries.select(_QUERY), queries["query_id"].to_numpy()
+        self._vectors, self._k = _matrix(queries["query"]).astype(float), k
+        self._kth_bound, self._kth_id = np.full(len(queries), -np.inf), np.zeros_like(self._ids)
+        self.held = np.empty(0, _CANDIDATE)
 
     def scan(self, page: Page) -> None:
-        """Bound all scores loosely by one product, and those that pass that tightly."""
-        shared = slice(min(self._vectors.shape[1], page.centre.shape[1]))
-        vectors, radius = self._vectors[:, shared], page.radius[:, shared]
-        estimate = vectors @ page.centre[:, shared].T
-        slack = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(radius, axis=1))
+        """Bound all scores of a page, and hold on to the vectors that can still make the top."""
+        terms, low, high = page.bounds(self._vectors)
         _, first, last = page.entries.T
         own = np.flatnonzero((first == last) & np.isin(first, self._ids))
-        estimate[:, own] = np.where(self._ids[:, None] == first[own], -np.inf, estimate[:, own])
+        terms[:, own] = np.where(self._ids[:, None] == first[own], -np.inf, terms[:, own])
         floor = self._kth_bound
         if len(first) >= self._k and np.isinf(floor).any():
-            floor = np.maximum(floor, np.partition(estimate - slack, -self._k)[:, -self._k])
-        queries, rows = np.nonzero(estimate + slack >= np.nan_to_num(floor)[:, None])
-        for start in range(0, len(rows), _PAIRS_AT_ONCE):
-            query, row = (part[start : start + _PAIRS_AT_ONCE] for part in (queries, rows))
-            middle, doubt = estimate[query, row], (np.abs(vectors[query]) * radius[row]).sum(axis=1)
-            fields = query, *page.entries[row].T, np.ceil(middle - doubt), np.floor(middle + doubt)
-            self._admit(np.rec.fromarrays(fields, _CANDIDATE))
+            floor = np.maximum(floor, np.partition(terms, -self._k)[:, -self._k] + low)
+        least = np.nextafter((floor - high - 1).astype(np.float32), -np.inf)
+        query, row = np.divmod(np.flatnonzero(terms > least[:, None]), len(first))
+        lower, upper = (terms[query, row] + end[query] for end in (low, high))
+        fields = query, *page.entries[row].T, np.ceil(lower), np.floor(upper)
+        self._admit(np.rec.fromarrays(fields, _CANDIDATE))
+
+    def release(self) -> pa.RecordBatch:
+        """Hand over the candidates that are held."""
+        held, self.held = self.held, np.empty(0, _CANDIDATE)
+        asked = {name: self._keys[name].take(held["query"]) for name in _QUERY}
+        return pa.record_batch(asked | {name: held[name] for name in _CANDIDATE.names[1:]})
 
     def _admit(self, new: np.ndarray) -> None:
-        held = np.concatenate([self.candidates, new], dtype=_CANDIDATE)
+        held = np.concatenate([self.held, new], dtype=_CANDIDATE)
         held = held[np.lexsort((held["last_id"], -held["lower"], held["query"]))]
         query = held["query"]
         kth = held[np.arange(len(held)) - np.searchsorted(query, query) == self._k - 1]
+        kth = kth[kth["lower"] >= self._kth_bound[kth["query"]]]
         self._kth_bound[kth["query"]], self._kth_id[kth["query"]] = kth["lower"], kth["last_id"]
         margin = held["upper"] - self._kth_bound[query]
         wins_tie = held["first_id"] <= self._kth_id[query]
-        self.candidates = held[(margin > 0) | (margin == 0) & wins_tie]
-
-
-def write_page(entries: np.ndarray, exact: np.ndarray) -> dict[str, object]:
-    """A row of the pages. The marks divide each dimension into equally full cells."""
-    kind = np.min_scalar_type(min(exact.min(initial=0), ~exact.max(initial=0)))
-    exact = exact.astype(kind)
-    marks = np.sort(exact, axis=0)[np.linspace(0, len(exact) - 1, CELLS + 1).astype(int)]
-    cells = np.empty(exact.shape, np.uint8)
-    for axis in range(exact.shape[1]):
-        cells[:, axis] = np.searchsorted(marks[1:-1, axis], exact[:, axis])
-    stored = {"entries": entries.tobytes(), "marks": marks.tobytes(), "cells": cells.tobytes()}
-    return {"bytes": sum(map(len, stored.values())), "width": np.int32(kind.itemsize)} | stored
-
-
-def read_page(stored: dict[str, object]) -> Page:
-    """Decode a row of the pages. Radii are widened by far more than any rounding error."""
-    entries = np.frombuffer(stored["entries"], np.int64).reshape(-1, len(_ENTRY))
-    axes = np.arange(len(stored["cells"]) // len(entries))
-    cells = np.frombuffer(stored["cells"], np.uint8).reshape(len(entries), len(axes))
-    marks = np.frombuffer(stored["marks"], f"i{stored['width']}").reshape(CELLS + 1, len(axes))
-    low, high = marks[:-1].astype(float), marks[1:].astype(float)
-    centre, radius = (low + high) / 2, (high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high))
-    return Page(entries, centre[cells, axes], radius[cells, axes])
+        self.held = held[(margin > 0) | (margin == 0) & wins_tie]
 
 
 def _order(score: str, key: str) -> str:
@@ -239,24 +255,25 @@ def _build_pages(batches: Batches) -> Batches:
         for start in range(0, len(batch), PAGE_ROWS):
             rows = batch.slice(start, PAGE_ROWS)
             entries = np.column_stack([rows[name].to_numpy() for name in _ENTRY])
-            yield pa.RecordBatch.from_pylist([write_page(entries, _matrix(rows["vector"]))])
-
-
-def _scan_block(pages: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    ids, vectors = queries["query_id"].to_numpy(), _matrix(queries["query"].combine_chunks())
-    groups = {
-        first: Shortlist(*(x[first : first + _QUERIES_AT_ONCE] for x in (ids, vectors)), k)
-        for first in range(0, len(ids), _QUERIES_AT_ONCE)
-    }
-    for n in range(len(pages)):
-        page = read_page(*pages.slice(n, 1).to_pylist())
-        for shortlist in groups.values():
-            shortlist.scan(page)
-    for first, shortlist in groups.items():
-        shortlist.candidates["query"] += first
-    found = np.concatenate([np.empty(0, _CANDIDATE), *(g.candidates for g in groups.values())])
-    asked = {name: queries[name].take(found["query"]) for name in _QUERY}
-    return pa.table(asked | {name: found[name] for name in _CANDIDATE.names[1:]})
+            page = Page.of(entries, _matrix(rows["vector"]))
+            stored = {name: values.tobytes() for name, values in page._asdict().items()}
+            yield pa.RecordBatch.from_pylist([{"bytes": sum(map(len, stored.values())), **stored}])
+
+
+def _scan_block(batches: Batches, k: int) -> Batches:
+    """The queries come first and are held, while the pages pass through."""
+    shortlists = []
+    for batch in batches:
+        queries = batch[: batch["page"].null_count]
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            shortlists.append(Shortlist(queries.slice(first, _QUERIES_AT_ONCE), k))
+        for n in range(len(queries), len(batch)):
+            page = Page.read(*batch.slice(n, 1).to_pylist())
+            for shortlist in shortlists:
+                shortlist.scan(page)
+                if len(shortlist.held) > _HELD_PER_RANK * k * _QUERIES_AT_ONCE:
+                    yield shortlist.release()
+    yield from (shortlist.release() for shortlist in shortlists)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -69,8 +69,10 @@ def reads(monkeypatch):
 
 def test_the_bounds_spare_most_exact_vectors(spark, reads):
     vectors = np.random.default_rng(1).normal(0, 128, (2000, 64)).astype(np.int64)
-    page = vector_search.read_page(vector_search.write_page(np.zeros((2000, 3), np.int64), vectors))
-    assert (np.abs(vectors - page.centre) <= page.radius).all()
+    page = vector_search.Page.of(np.zeros((2000, 3), np.int64), vectors)
+    terms, low, high = page.bounds(vectors[:50].astype(float))
+    rest = (vectors[:50] @ vectors.T - terms).T
+    assert ((low <= rest) & (rest <= high)).all()
     assert len(search(spark, enumerate((vectors / 1024).tolist()))) == 400 * 10
     assert reads[0] == 400 * 10 < sum(reads) < 0.01 * 400 * 2000
 
@@ -90,7 +92,7 @@ def test_the_scan_for_bounds_reads_no_exact_vector(spark):
     asked = vectors.selectExpr("vec_id AS query_id", "0L AS variant", "vector AS query")
     scanned = vector_search.survivors(file.pages, asked, 3, 1000).inputFiles()
     assert set(scanned) == set(file.pages.inputFiles()) - set(file.exact.inputFiles())
-    assert file.pages.columns == ["page", "bytes", "width", "entries", "marks", "cells"]
+    assert file.pages.columns == ["page", "bytes", "entries", "cells", "lowest", "step"]
 
 
 @pytest.mark.parametrize(
@@ -100,7 +102,7 @@ def test_components_are_stored_in_the_least_width(spark, low, high, width):
     vectors = spark.createDataFrame([(0, [low]), (1, [high])], "vec_id long, vector array<long>")
     file = vector_search.approximation_file(vectors)
     exact = file.exact.toArrow()["vector"]
-    assert exact.type.value_type.byte_width == file.pages.first().width == width
+    assert exact.type.value_type.byte_width == width
     assert sorted(exact.to_pylist()) == [[low], [high]]
 
 
@@ -111,3 +113,10 @@ def test_the_report_equals_its_sql_and_a_plain_search(spark, corpus_dir):
     assert found == Counter(database.sql(EXACT_TOP_K_SQL).fetchall())
     table = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
     assert found == plain_search(zip(table["vec_id"], table["embedding"]), 10, every=100)
+
+
+def test_near_copies_that_no_bound_can_part_are_all_read(spark):
+    vectors = np.random.default_rng(3).integers(5000, 5004, (600, 8))
+    vectors[::50] *= -1
+    rows = list(enumerate((vectors / 1024).tolist()))
+    assert search(spark, rows, k=2) == plain_search(rows, 2)
