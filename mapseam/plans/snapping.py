@@ -106,20 +106,20 @@ def snap_export(
     data_dir: str,
     output_dir: str | None = None,
     replace_backups: bool = False,
-    layer: str = "water_areas",
+    layers: Sequence[str] = (),
     plain_srid: int = 0,
     tolerance: float = SNAP_TOLERANCE,
 ) -> DataFrame:
-    """Snap one layer of a spatial database's export, whose geometry is well-known binary.
+    """Snap the water areas, or other ``layers``, of an export with well-known binary geometry.
 
-    It may be bytes or hexadecimal text, and must be in srid 5016. Give ``plain_srid`` if it
+    That may be bytes or hexadecimal text, and must be in srid 5016. Give ``plain_srid`` if it
     does not say so itself. The backups hold the very same bytes. The edited layers are
     written as little-endian extended well-known binary, in columns of the same type.
     """
-    if layer not in SNAPPERS:
-        raise LayerError(f"the layer must be one of {', '.join(SNAPPERS)}, not {layer}")
+    if unknown := set(layers) - SNAPPERS.keys():
+        raise LayerError(f"a layer must be one of {', '.join(SNAPPERS)}, not {min(unknown)}")
     db = Database(spark, data_dir, output_dir, plain_srid)
-    return snap_layers(db, [layer], replace_backups, tolerance, SRID)
+    return snap_layers(db, layers or ["water_areas"], replace_backups, tolerance, SRID)
 
 
 def link_then_snap_road_edges(
