@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import reduce
+from functools import cache, reduce
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,17 @@ def with_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataF
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
 
 
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """An action that runs only for its first caller. Other threads wait for that result."""
+    lock, cached = Lock(), cache(action)
+
+    def shared() -> T:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     actions = list(actions)

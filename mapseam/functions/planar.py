@@ -120,6 +120,11 @@ def distance_between_segments(a: Segment, b: Segment) -> str:
     return f"IF({crossing}, 0D, least({from_ends}))"
 
 
+def whole_cross(u: Segment, v: Segment) -> str:
+    """The exact cross product of two segments' directions, if their ends are whole numbers."""
+    return f"(bigint{u.dx} * bigint{v.dy} - bigint{u.dy} * bigint{v.dx})"
+
+
 def rounding_slack(x: str, y: str) -> str:
     """How far a computed point may lie from its true place: half a last digit on each axis."""
     return f"(1.2e-16 * (abs({x}) + abs({y})) + 2e-11)"

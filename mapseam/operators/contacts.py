@@ -63,8 +63,11 @@ def join_side(segments: DataFrame, prefix: str, keys: Sequence[str] = ()) -> Sha
     return Shapes(with_prefix(ascending(segments), prefix, keys), AscendingSegment.named(prefix))
 
 
-def contact_points(pairs: DataFrame) -> DataFrame:
-    """Turn candidate pairs of ``a_`` and ``b_`` segments into their contacts."""
+def contact_points(pairs: DataFrame, on_grid: bool = False) -> DataFrame:
+    """Turn candidate pairs of ``a_`` and ``b_`` segments into their contacts.
+
+    Coordinates ``on_grid`` are whole numbers, whose cross products need no correction.
+    """
     starts, ends = Segment(A.x1, A.y1, B.x1, B.y1), Segment(A.x2, A.y2, B.x2, B.y2)
     # On which side of the other segment each end lies.
     sides = {"_b1": (A, starts), "_b2": (A, ends), "_a1": (starts, B), "_a2": (ends, B)}
@@ -72,7 +75,9 @@ def contact_points(pairs: DataFrame) -> DataFrame:
         f"greatest({A.low(axis)}, {B.low(axis)}) < least({A.high(axis)}, {B.high(axis)})"
         for axis in "xy"
     )
-    classified = with_cross_products(pairs, **sides).selectExpr(
+    whole = (f"double({planar.whole_cross(*pair)}) AS {name}" for name, pair in sides.items())
+    sided = pairs.selectExpr("*", *whole) if on_grid else with_cross_products(pairs, **sides)
+    classified = sided.selectExpr(
         "*",
         "_b1 * _b2 < 0 AND _a1 * _a2 < 0 AS _crosses",
         f"_b1 = 0 AND _b2 = 0 AND ({extends}) AS _runs_along",

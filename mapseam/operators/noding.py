@@ -138,15 +138,9 @@ def node_lines(lines: DataFrame, steps_per_metre: int = MM_PER_METRE) -> Network
     paths = stage(rounded_paths(lines, steps_per_metre).selectExpr(numbered, "*"))
     crowded, busy_tiles = _crowds(path_segments(paths), cell_size)
     paths, owners = _without_piles(paths, crowded, cell_size)
-    carried = paths.drop("stroke").columns
-    cuts = cut_points(paths, cell_size, crowded).selectExpr("stroke", "struct(pos, x, y) AS cut")
-    gathered = summarise(
-        paths.unionByName(cuts, allowMissingColumns=True).repartition("stroke"),
-        ["stroke"],
-        *(f"any_value({name}, true) AS {name}" for name in carried),
-        "collect_set(cut) AS cuts",
-    )
-    chains = _chains(gathered.drop("stroke"))
+    nodes = cut_points(paths, cell_size, crowded).repartition("stroke")
+    cuts = summarise(nodes, ["stroke"], "collect_set(struct(pos, x, y)) AS cuts")
+    chains = _chains(paths.join(cuts.hint("merge"), "stroke", "left").drop("stroke"))
     return Network(chains, owners, steps_per_metre * UNITS_PER_STEP, busy_tiles)
 
 
@@ -160,10 +154,11 @@ def cut_points(paths: DataFrame, cell_size: float, crowded: DataFrame) -> DataFr
     segments = ascending(segments.selectExpr("*", "IF(x1 = x2, y1 < y2, x1 < x2) AS ascends"))
     (cover,) = grid.part_covers([grid.Shapes(segments)], crowded, cell_size)
     in_order = "IF(a_stroke = b_stroke, a_pos < b_pos, a_stroke < b_stroke)"
-    pairs = grid.own_quiet_pairs(cover, f"{in_order} AND {planar.boxes_meet(A, B)}")
-    merely_follows = "a_stroke = b_stroke AND b_pos = a_pos + 1 AND NOT runs_along"
-    contacts = contact_points(pairs).where(
-        f"cell = {grid.cell_of('x', 'y', cell_size)} AND NOT ({merely_follows})"
+    follows = "a_stroke = b_stroke AND b_pos = a_pos + 1"
+    bends = f"{follows} AND {A.dx} * {B.dy} != {A.dy} * {B.dx}"
+    may_cut = f"{in_order} AND {planar.boxes_meet(A, B)} AND NOT ({bends})"
+    contacts = contact_points(grid.own_quiet_pairs(cover, may_cut), on_grid=True).where(
+        f"cell = {grid.cell_of('x', 'y', cell_size)} AND (runs_along OR NOT ({follows}))"
     )
 
     def is_cut(side: str) -> str:
@@ -235,17 +230,13 @@ def _without_piles(
 def _as_nodes(contacts: DataFrame) -> DataFrame:
     """Replace the ``x, y`` of contacts by their exact position, floored to node units."""
 
-    def cross(u: Segment, v: Segment) -> str:
-        return f"bigint{u.dx} * bigint{v.dy} - bigint{u.dy} * bigint{v.dx}"
-
     def node(axis: str, delta: str, share: str) -> str:
         factors = (f"CAST({n} AS decimal(19, 0))" for n in (in_node_units(f"abs{delta}"), share))
         crossing = f"{in_node_units(A.low(axis))} + {' * '.join(factors)} DIV whole"
         return f"IF(crosses, {crossing}, {in_node_units(axis)}) AS {axis}"
 
-    return contacts.selectExpr(
-        "*", f"{cross(A, B)} AS whole", f"{cross(Segment(A.x1, A.y1, B.x1, B.y1), B)} AS share"
-    ).selectExpr(
+    whole, share = (planar.whole_cross(u, B) for u in (A, Segment(A.x1, A.y1, B.x1, B.y1)))
+    return contacts.selectExpr("*", f"{whole} AS whole", f"{share} AS share").selectExpr(
         all_but("x", "y", "whole", "share", "crosses", "runs_along"),
         node("x", A.dx, "share"),
         node("y", A.dy, f"IF({A.dy} < 0, whole - share, share)"),
@@ -272,7 +263,8 @@ def _chains(paths: DataFrame) -> DataFrame:
     beyond = " + ".join(f"abs(c.{a} - {in_node_units(f'path[c.pos].{a}')})" for a in "xy")
     stops = f"""sort_array(concat(
         transform({regular}, n -> struct(n AS pos, 0L AS beyond, {node("path[n]")})),
-        transform(cuts, c -> struct(c.pos AS pos, {beyond} AS beyond, c.x AS x, c.y AS y))))"""
+        transform(coalesce(cuts, array()),
+            c -> struct(c.pos AS pos, {beyond} AS beyond, c.x AS x, c.y AS y))))"""
     start, last = "stops[n]", "(stop.pos - int(stop.beyond = 0))"
     points = f"""concat(
         array(struct({start}.x AS x, {start}.y AS y)),

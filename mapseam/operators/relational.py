@@ -51,10 +51,14 @@ def linked_attribute(links: DataFrame, roads: DataFrame, column: str) -> DataFra
 
 
 def without_links(
-    layer: DataFrame, links: DataFrame, link_key: str = "via_rodov_limite_id"
+    layer: DataFrame,
+    links: DataFrame,
+    link_key: str = "via_rodov_limite_id",
+    may_pile_up: bool = True,
 ) -> DataFrame:
-    """The rows of a layer that no link names."""
-    named = links.selectExpr(f"{link_key} AS _linked").distinct()
+    """The rows of a layer that no link names. Links that may pile up on a key are reduced first."""
+    named = links.selectExpr(f"{link_key} AS _linked")
+    named = named.distinct() if may_pile_up else named
     return layer.join(named, F.expr("identificador = _linked"), "left_anti")
 
 

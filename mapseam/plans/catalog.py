@@ -17,7 +17,7 @@ from mapseam.functions.text import quoted
 from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SRID, TABLES
 from mapseam.operators.ground import SNAPPERS
 from mapseam.operators.linking import road_faces
-from mapseam.operators.relational import stack_layers, without_links
+from mapseam.operators.relational import stack_layers
 from mapseam.plans.eligibility import HELPER_TABLES, snapping_inputs
 from mapseam.sources.backups import backup_name
 from mapseam.sources.binary_layers import (
@@ -133,7 +133,7 @@ def link_named_tables(
         check_replaceable(spark, links, unlinked)
         faces, stored_edges = road_faces(**layers), spark.table(live["road_edges"])
         linked, form = faces.link_table(), binary_form(stored_edges)
-        left_over = without_links(stored_edges, faces.linked_edges())
+        left_over = faces.unlinked(stored_edges)
         create_schema(spark, result_schema, result_location)
         linked = encode_layer(linked, "geom", form) if form else linked
         replace_tables(spark, {links: linked, unlinked: left_over})

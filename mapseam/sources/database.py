@@ -85,7 +85,8 @@ class Patch:
 
 
 Output = DataFrame | Replace | Append | Merge | Patch
-Outputs = Mapping[str, Output]
+# An output that is given as a function is worked out while the others are being written.
+Outputs = Mapping[str, Output | Callable[[], Output]]
 
 
 class Database:
@@ -251,11 +252,12 @@ class Database:
             changes = latest(changes, entry["key"], ["_merge"])
         return apply_changes(rows, changes.drop("_merge"), entry["key"])
 
-    def _write(self, name: str, output: Output) -> dict[str, Any]:
+    def _write(self, name: str, output: Output | Callable[[], Output]) -> dict[str, Any]:
         """Write one output to a new folder and return the table's entry for the commit."""
         folder = f"{name}/v{self._commit['number'] + 1}-{uuid4().hex[:12]}"
         location = f"{self.output_dir}/{folder}"
         entry = self._commit["tables"].get(name)
+        output = output() if callable(output) else output
         if isinstance(output, Patch):
             earlier = sorted(output.writer(*self.folders(name), location))
             shared, size = [f"{name}/{v}" for v in earlier], files.size_of(self.spark, location)

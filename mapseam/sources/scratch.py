@@ -182,7 +182,8 @@ def are_none(exceptions: DataFrame) -> bool:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("parquet.enable.dictionary", "false")
+    unneeded = "parquet.enable.dictionary", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return rows.write.options(**dict.fromkeys(unneeded, False))
 
 
 @cache
