@@ -122,12 +122,16 @@ class _Passes:
         targets = stage(_targets(_segments(self._base), self._masks))
         crossed = self._base.join(targets, list(FEATURE), "left_semi")
         edits, count = self._plan(_segments(crossed), targets)
+        if not count:
+            return
+        self._base = stage(apply_edits(self._base, edits, FEATURE))
+        beside = edits.selectExpr(*FEATURE, "change", "shift", "inline(beside)")
+        touches = targets.where("NOT computed").selectExpr(*FEATURE, "x AS x1", "y AS y1")
+        bent = beside.where("change = 'inserted'").join(touches, touches.columns, "left_semi")
+        shifted = beside.where(f"shift > {SAME_PLACE}D")
+        disturbed, count = stage_measured(shifted.unionByName(bent).select(*_SEGMENT))
         if count:
-            self._base = stage(apply_edits(self._base, edits, FEATURE))
-            beside = edits.selectExpr(*FEATURE, "change", "shift", "inline(beside)")
-            touches = targets.where("NOT computed").selectExpr(*FEATURE, "x AS x1", "y AS y1")
-            bent = beside.where("change = 'inserted'").join(touches, touches.columns, "left_semi")
-            self.settle_along(beside.where(f"shift > {SAME_PLACE}D").unionByName(bent))
+            self.settle_along(disturbed)
 
     def settle_along(self, disturbed: DataFrame) -> list[DataFrame]:
         """Snap along some segments, and then along the edits, until there are none.
