@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -93,18 +92,19 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     asked = queries.selectExpr("vec_id", "xxhash64(vector)", "vector").toDF(*_QUERY, "query")
     asked = stage(asked.distinct())
-    waiting, hits = stage(survivors(file.pages, asked, k, block_bytes)), []
+    waiting = stage(survivors(file.pages, asked, k, block_bytes))
     rank = "row_number() OVER (PARTITION BY query_id, variant ORDER BY score DESC, vec_id) AS rank"
-    for turns in (k * 4**n for n in count()):
-        fetched = fetch_exact(waiting.where(f"turn <= {turns}"), file.exact)
-        scored = _scored(fetched.join(asked, _QUERY), file.members, k)
-        best = stage(union_all([*hits, scored]).selectExpr("*", rank).where(f"rank <= {k}"))
-        last = best.where(f"rank = {k}").selectExpr(*_QUERY, f"{_order('score', 'vec_id')} AS kth")
-        unread = waiting.where(f"turn > {turns}").join(last, _QUERY, "left")
-        waiting, left = stage_measured(unread.where("(promise > kth) IS NOT true").drop("kth"))
-        if not left:
-            return best.select("query_id", "rank", "vec_id", "score")
-        hits = [best.drop("rank")]
+
+    def best_of(candidates: DataFrame, *earlier: DataFrame) -> DataFrame:
+        scored = _scored(fetch_exact(candidates, file.exact).join(asked, _QUERY), file.members, k)
+        return union_all([scored, *earlier]).selectExpr("*", rank).where(f"rank <= {k}")
+
+    # After the first k, whatever can still beat the k-th is read at once, which settles the result.
+    best = stage(best_of(waiting.where(f"turn <= {k}")))
+    last = best.where(f"rank = {k}").selectExpr(*_QUERY, f"{_order('score', 'vec_id')} AS kth")
+    unread = waiting.where(f"turn > {k}").join(last, _QUERY, "left")
+    certain = best_of(unread.where("(promise > kth) IS NOT true"), best.drop("rank"))
+    return certain.select("query_id", "rank", "vec_id", "score")
 
 
 def survivors(pages: DataFrame, asked: DataFrame, k: int, block_bytes: int) -> DataFrame:
