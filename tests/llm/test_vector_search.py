@@ -83,7 +83,7 @@ def test_a_pile_of_copies_is_read_once_and_ties_read_no_more_than_k(spark, reads
     rows = [(5 * n + 1, vector) for n, vector in enumerate((vectors / 1024).tolist())]
     rows += [(0, rows[0][1]), (50, rows[0][1]), (55, [0.0] * 64)]
     assert search(spark, rows) == plain_search(rows, 10)
-    assert reads == [3 * 10]
+    assert reads == [3 * 10, 0]
 
 
 def test_the_scan_for_bounds_reads_no_exact_vector(spark):
