@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mapseam.frames import summarise
 from mapseam.llm.documents import CONTENT, texts, total_order
 from mapseam.llm.ragged import ROW_BYTES
+from mapseam.llm.scattering import numbered_repeats
 from mapseam.sources.scratch import scratch_scope, stage, stage_measured
 
 SHARD_BYTES = 8 << 20
@@ -54,20 +55,25 @@ def ordered_shards(
     hash of id and text. ``None`` is a hash order in which every repeat of a row has a place
     of its own. Shards are cut by exact byte counts, so they are the same on every run,
     however the input is partitioned. They hold ``shard_bytes`` of text, or as much more as it
-    takes to have at most ``max_shards``. Finding the cuts shuffles no text.
+    takes to have at most ``max_shards``. Finding the cuts shuffles no text, and telling
+    repeats apart shuffles only the texts that have some.
     """
     spark = docs.sparkSession
     placed = texts(docs, f"bigint({order_by or 'NULL'}) AS doc_order").selectExpr(
         "*", f"{CONTENT} AS content", f"octet_length(text) + {ROW_BYTES}L AS bytes"
     )
+    outline = placed
     if order_by is None:
-        repeat = "row_number() OVER (PARTITION BY content ORDER BY doc_id)"
-        placed = placed.withColumn("doc_order", F.expr(f"xxhash64(content, {repeat})"))
+        placed, outline = (
+            rows.withColumn("doc_order", F.xxhash64("content", "repeat")).drop("repeat")
+            for rows in numbered_repeats(placed, "bytes")
+        )
     signed, tie = total_order("doc_order", "content")
     digits = " || ".join(f"lpad(hex({n}), 16, '0')" for n in (f"{signed} ^ {-(2**63)}", tie))
-    placed = placed.selectExpr("*", f"unhex({digits}) AS place").drop("content")
+    place = f"unhex({digits}) AS place"
+    placed = placed.selectExpr("*", place).drop("content")
     with scratch_scope(spark):
-        weighed = placed.select("place", "bytes")
+        weighed = outline.selectExpr(place, "bytes")
         weighed, total = stage_measured(weighed, "coalesce(sum(bytes), 0)")
         size = max(shard_bytes, total // max_shards + 1)
         summed = running_totals(weighed, ["place"], before="bytes")
