@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from mapseam.functions import geometry as geo
 
 _WKT_HEAD = r"(?is)\A\s*(multi)?linestring\s*(z)?\s*\((.*)\)\s*\z"
-_WKT_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+WKT_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 
 # How many arrays enclose a position in the coordinates of each GeoJSON type.
 _GEOJSON_DEPTH = {
@@ -34,9 +34,9 @@ def line_from_wkt(text: str, srid: str) -> str:
     head = f"named_struct('multi', {multi} != '', 'has_z', {has_z} != '', 'body', {body})"
     inner = r"regexp_extract(_wkt.body, r'(?s)\A\s*\((.*)\)\s*\z', 1)"
     paths = rf"IF(_wkt.multi, split({inner}, r'\)\s*,\s*\('), array(_wkt.body))"
-    xy = rf"\A\s*{_WKT_NUMBER}\s+{_WKT_NUMBER}"
+    xy = rf"\A\s*{WKT_NUMBER}\s+{WKT_NUMBER}"
     well_formed = (
-        rf"IF(_wkt.has_z, _item RLIKE r'{xy}\s+{_WKT_NUMBER}\s*\z', _item RLIKE r'{xy}\s*\z')"
+        rf"IF(_wkt.has_z, _item RLIKE r'{xy}\s+{WKT_NUMBER}\s*\z', _item RLIKE r'{xy}\s*\z')"
     )
     numbers = rf"IF({well_formed}, regexp_extract_all(_item, r'\S+', 0), NULL)"
     point = geo.let("_numbers", f"CAST({numbers} AS array<double>)", _position("_numbers"))

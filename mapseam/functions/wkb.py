@@ -24,7 +24,7 @@ KINDS = (
     "MultiPolygon",
     "GeometryCollection",
 )
-_SUPPORTED = quoted([*LINE_KINDS, *POLYGON_KINDS])
+SUPPORTED_KINDS = quoted([*LINE_KINDS, *POLYGON_KINDS])
 # The extended form sets these bits of the code. The plain form adds 1000 for heights.
 _Z_FLAG, _SRID_FLAG, _PLAIN_Z = 0x80000000, 0x20000000, 1000
 _FRACTION_BITS, _EXPONENT_BIAS, _NAN_BITS = 52, 1023, 0x7FF8000000000000
@@ -64,7 +64,7 @@ def decoding_steps(data: str, plain_srid: int | None = None) -> dict[str, str]:
     }
     # Spark copies a binary column each time that it is used, but not a lambda's variable.
     bound = {name: geo.let("_wkb", "_wkb_bytes", read) for name, read in reads.items()}
-    sound = _if_sound(geo.let("_outer", "_wkb_outer", shape))
+    sound = if_sound(geo.let("_outer", "_wkb_outer", shape))
     return {"_wkb_bytes": data, **bound, "_wkb_shape": sound}
 
 
@@ -116,7 +116,7 @@ def to_ewkb_hex(geometry: str, big_endian: str = "false") -> str:
         'multi', {kind} LIKE 'Multi%' OR size({parts}) > 1,
         'member', replace({kind}, 'Multi'))"""
     return f"""CASE WHEN {geometry} IS NULL THEN NULL
-        WHEN {kind} IN ({_SUPPORTED}) THEN {geo.let("_form", form, text)}
+        WHEN {kind} IN ({SUPPORTED_KINDS}) THEN {geo.let("_form", form, text)}
         ELSE raise_error('only lines and polygons can be written as well-known binary') END"""
 
 
@@ -188,12 +188,14 @@ def _path(at: str) -> str:
     return f"IF({_bytes(at, 4)} = X'00000000', array(), {geo.let('_numbers', numbers, vertices)})"
 
 
-def _if_sound(shape: str) -> str:
+def if_sound(shape: str) -> str:
+    """The shape if its paths have enough finite vertices and its rings are closed; else null."""
     enough = f"size(_p) >= 4 AND {geo.is_closed('_p')}"
     enough = f"IF(_shape.kind LIKE '%Polygon', {enough}, size(_p) >= 2)"
     finite = f"forall(_p, _v -> {geo.is_finite('_v')})"
     sound = f"forall(flatten(_shape.parts), _p -> {enough} AND {finite})"
-    return geo.let("_shape", shape, f"IF(_shape.kind IN ({_SUPPORTED}) AND {sound}, _shape, NULL)")
+    known = f"_shape.kind IN ({SUPPORTED_KINDS})"
+    return geo.let("_shape", shape, f"IF({known} AND {sound}, _shape, NULL)")
 
 
 def _starts(positions: str) -> str:

@@ -22,10 +22,10 @@ from mapseam.plans.eligibility import HELPER_TABLES, snapping_inputs
 from mapseam.sources.backups import backup_name
 from mapseam.sources.binary_layers import (
     Measure,
-    binary_form,
     checked_layer,
     encode_layer,
     in_form_of,
+    stored_form,
 )
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.named_tables import (
@@ -132,7 +132,7 @@ def link_named_tables(
         check_geometries(layers, SRID, live)
         check_replaceable(spark, links, unlinked)
         faces, stored_edges = road_faces(**layers), spark.table(live["road_edges"])
-        linked, form = faces.link_table(), binary_form(stored_edges)
+        linked, form = faces.link_table(), stored_form(stored_edges)
         left_over = faces.unlinked(stored_edges)
         create_schema(spark, result_schema, result_location)
         linked = encode_layer(linked, "geom", form) if form else linked

@@ -110,11 +110,11 @@ def snap_export(
     plain_srid: int = 0,
     tolerance: float = SNAP_TOLERANCE,
 ) -> DataFrame:
-    """Snap the water areas, or other ``layers``, of an export with well-known binary geometry.
+    """Snap the water areas, or other ``layers``, of an export in well-known binary or text.
 
-    That may be bytes or hexadecimal text, and must be in srid 5016. Give ``plain_srid`` if it
-    does not say so itself. The backups hold the very same bytes. The edited layers are
-    written as little-endian extended well-known binary, in columns of the same type.
+    Binary may be bytes or hexadecimal. Every geometry must be in srid 5016; give ``plain_srid``
+    if it does not say so itself. The backups hold the very same bytes. The edited layers are
+    written in the extended form of what they were, little-endian, in columns of the same type.
     """
     if unknown := set(layers) - SNAPPERS.keys():
         raise LayerError(f"a layer must be one of {', '.join(SNAPPERS)}, not {min(unknown)}")

@@ -1,4 +1,4 @@
-"""Layers whose geometry is well-known binary, held as bytes or as hexadecimal text."""
+"""Layers whose geometry is well-known binary, as bytes or in hexadecimal, or well-known text."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from mapseam.errors import LayerError
 from mapseam.frames import identifier
 from mapseam.functions.text import quoted
 from mapseam.functions.wkb import decoding_steps, from_hex, to_ewkb_hex, wkb_kind
+from mapseam.functions.wkt import is_wkt, parsing_steps, to_ewkt, wkt_kind
 from mapseam.model import TableSpec
 from mapseam.sources.checks import check_columns
 from mapseam.sources.scratch import measured
@@ -28,11 +29,26 @@ def binary_form(layer: DataFrame, geometry: str | None = "geometria") -> str | N
     return kind if kind in ("binary", "string") else None
 
 
+def stored_form(layer: DataFrame, geometry: str | None = "geometria") -> str | None:
+    """The ``binary_form``, or 'wkt' if the first value of a text column is well-known text."""
+    form = binary_form(layer, geometry)
+    if form != "string":
+        return form
+    first = layer.selectExpr(f"{is_wkt(identifier(geometry))} AS is_wkt").dropna().first()
+    return "wkt" if first and first.is_wkt else form
+
+
 def decode_layer(
     layer: DataFrame, geometry: str = "geometria", plain_srid: int | None = None
 ) -> DataFrame:
-    """The layer with its geometry as a struct, which is null where it cannot be read."""
+    """The layer with its geometry as a struct, which is null where it cannot be read.
+
+    A text column may mix hexadecimal binary and well-known text.
+    """
     steps = decoding_steps(_bytes(layer, geometry), plain_srid)
+    if binary_form(layer, geometry) == "string":
+        parsing = parsing_steps(identifier(geometry), plain_srid)
+        steps |= parsing | {"_either_shape": f"coalesce({[*steps][-1]}, {[*parsing][-1]})"}
     for name, value in steps.items():
         # A generator keeps Spark from working the value out again for each use.
         layer = layer.selectExpr("*", f"inline(array(struct({value}))) AS {name}")
@@ -42,7 +58,9 @@ def decode_layer(
 def encode_layer(
     layer: DataFrame, geometry: str = "geometria", form: str = "binary", big_endian: str = "false"
 ) -> DataFrame:
-    """The layer with its geometry as extended well-known binary, in a ``binary_form``."""
+    """The layer with its geometry as extended well-known binary or text, in a ``stored_form``."""
+    if form == "wkt":
+        return layer.withColumn(geometry, F.expr(to_ewkt(identifier(geometry))))
     text = to_ewkb_hex(identifier(geometry), big_endian)
     return layer.withColumn(geometry, F.expr(f"unhex({text})" if form == "binary" else text))
 
@@ -65,11 +83,12 @@ def checked_layer(
     check_columns(name, both, spec.required)
     if not measure:
         return both.drop(_STORED)
-    kind = f"coalesce({spec.geometry}.kind, {wkb_kind(_bytes(both, _STORED))})"
+    text = _STORED if binary_form(both, _STORED) == "string" else "string(NULL)"
+    kind = f"coalesce({spec.geometry}.kind, {wkb_kind(_bytes(both, _STORED))}, {wkt_kind(text)})"
     fault = f"""CASE WHEN {kind} NOT IN ({quoted(spec.kinds)})
             THEN 'a geometry of kind ' || {kind} || ', not {" or ".join(spec.kinds)},'
         WHEN {spec.geometry} IS NULL AND {_STORED} IS NOT NULL
-            THEN 'malformed binary geometry' END"""
+            THEN 'malformed ' || IF({is_wkt(text)}, 'text', 'binary') || ' geometry' END"""
     first = f"min(IF({_STORED} IS NULL, NULL, array(string({spec.key}), {_STORED})))"
     layer, found = measure(both.withColumn(_STORED, F.expr(fault)), first)
     if found:
@@ -79,9 +98,9 @@ def checked_layer(
 
 def in_form_of(stored: DataFrame, layer: DataFrame, geometry: str | None) -> DataFrame:
     """The layer with its geometry encoded, if that of the stored table is."""
-    form = binary_form(stored, geometry)
     is_plain = geometry in layer.columns and not binary_form(layer, geometry)
-    return encode_layer(layer, geometry, form) if form and is_plain else layer
+    form = is_plain and stored_form(stored, geometry)
+    return encode_layer(layer, geometry, form) if form else layer
 
 
 def _bytes(layer: DataFrame, column: str) -> str:

@@ -6,7 +6,7 @@ names the current folders of all tables. Until that file appears, readers see no
 the new data; afterwards they see all of it. Delivered tables and superseded versions
 are never changed or removed.
 
-A layer whose geometry is well-known binary is decoded when it is read, and published in
+A layer whose geometry is well-known binary or text is decoded when it is read, and published in
 that form again, so that jobs need not know of it.
 """
 
@@ -94,7 +94,7 @@ class Database:
 
     A ``data_dir`` of ``catalog:<schema>`` reads the tables or views ``<schema>.<name>``
     instead. Without an ``output_dir``, results go to a fresh folder in the cluster's
-    shared one. One job at a time may publish to an output folder. Binary geometries that
+    shared one. One job at a time may publish to an output folder. Encoded geometries that
     state no srid are taken to be in ``plain_srid``.
     """
 
