@@ -31,6 +31,8 @@ ROWS_PER_FILE = 1_000_000
 _INDEX = "_files.json"
 _HOME = "mapseam_file"
 _ROW_GROUP_BYTES = 4 << 20
+# A merged file is at most this full, so that the halves of a divided one are not joined again.
+_MERGED_FILL = 0.75
 
 
 class StoredFile(NamedTuple):
@@ -112,18 +114,42 @@ class SortedFiles:
         if overflowing := [home for home, size in sizes.items() if size > limit]:
             rows = rewritten(overflowing).repartitionByRange(PLACE)
             written += following._write_files(rows, limit // 2 + 1, "divided")
-        way_back = posixpath.relpath(self.folder, folder)
-        kept = (
-            file._replace(path=posixpath.normpath(f"{way_back}/{file.path}"))
-            for home, file in enumerate(self.files)
-            if home not in touched
-        )
-        return following._indexed([*kept, *written])
+        kept = (file for home, file in enumerate(self.files) if home not in touched)
+        return following._indexed([*self._seen_from(folder, kept), *written])
+
+    def compact(self, folder: str) -> SortedFiles:
+        """The same rows in a new folder, with each run of ``small_neighbours`` as one file.
+
+        A run is rewritten by one task, and no other file is opened.
+        """
+        runs, following, written = self.small_neighbours(), replace(self, folder=folder), []
+        merged = {file.path: file for run in runs for file in run}
+        if runs:
+            by_run = replace(self, files=[run[0] for run in runs])
+            rows = by_run._with_home(self.read(merged.values())).repartition(_HOME)
+            written = following._write_files(rows, self.rows_per_file, "merged")
+        kept = (file for file in self.files if file.path not in merged)
+        return following._indexed([*self._seen_from(folder, kept), *written])
+
+    def small_neighbours(self) -> list[list[StoredFile]]:
+        """Runs of two or more files that fit in one, and still leave it room to grow."""
+        runs, room = [], 0.0
+        for file in self.files:
+            if file.rows > room:
+                runs.append([])
+                room = _MERGED_FILL * self.rows_per_file
+            runs[-1].append(file)
+            room -= file.rows
+        return [run for run in runs if len(run) > 1]
 
     def earlier_folders(self) -> set[str]:
         """The names of the sibling folders that hold files of this version."""
         return {file.path.split("/")[1] for file in self.files if file.path.startswith("../")}
 
+    def _seen_from(self, folder: str, kept: Iterable[StoredFile]) -> list[StoredFile]:
+        way_back = posixpath.relpath(self.folder, folder)
+        return [file._replace(path=posixpath.normpath(f"{way_back}/{file.path}")) for file in kept]
+
     def _with_home(self, rows: DataFrame) -> DataFrame:
         borders = self.spark.sparkContext.broadcast([file.first for file in self.files[1:]])
 

@@ -14,10 +14,13 @@ from mapseam.sources.area_index import (
     MapWindow,
     by_area,
     changes_by_area,
+    compact_layer,
+    describe_files,
+    is_compact,
     scan_region,
     search_layer,
 )
-from mapseam.sources.database import Database, Outputs, Replace
+from mapseam.sources.database import Database, Outputs, Patch, Replace
 from mapseam.sources.scratch import stage
 from mapseam.sources.sorted_files import PLACE, SortedFiles, in_ranges, placed_by_key
 from mapseam.streaming.inbox import EDITED_COLUMNS, FILES_PER_BATCH, drain_winners, read_edits
@@ -44,23 +47,7 @@ def maintain_area_store(
     ``xmin, ymin, xmax, ymax``.
     """
     db = Database(spark, data_dir, output_dir)
-    edits = read_edits(db, files_per_batch)
-    if ROAD_STORE not in db.published:
-        roads = db.read("roads").drop("edit_id")
-        # What edits do not carry, such as the name, outlasts a delete that a later edit undoes.
-        unedited = in_ranges(placed_by_key(roads.drop(*EDITED_COLUMNS), "identificador"))
-        stored = roads.selectExpr("*", "bigint(NULL) AS edit_id")
-        by_place = by_area(stored, rows_per_file=rows_per_file, updatable=True)
-        by_key = Replace(unedited, partial(SortedFiles.write, rows_per_file=rows_per_file))
-        db.publish({ROAD_STORE: by_place, _UNEDITED: by_key})
-    delivered = SortedFiles.open(spark, *db.folders(_UNEDITED))
-
-    def apply(winners: DataFrame) -> Outputs:
-        known = delivered.lookup(placed_by_key(winners, "identificador")).drop(PLACE)
-        carried = winners.select("identificador", "edit_id", "deleted", *EDITED_COLUMNS)
-        return {ROAD_STORE: changes_by_area(stage(carried.join(known, "identificador", "left")))}
-
-    drain_winners(db, "area_store", edits, EDITED_COLUMNS, apply)
+    _apply_edits(db, files_per_batch, rows_per_file)
     found = search_layer(spark, *db.folders(ROAD_STORE), MapWindow(*window))
     return (
         db.read(ROAD_STORE)
@@ -70,6 +57,27 @@ def maintain_area_store(
     )
 
 
+def compact_area_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rows_per_file: int = EDITED_ROWS_PER_FILE,
+) -> DataFrame:
+    """Bring the roads stored by area up to date, and merge the files that have become small.
+
+    Deletes and moves thin files out, until a search opens many for a few rows. Neighbours
+    that fit in one file are merged, and all others stay as they are. The new version becomes
+    visible as a whole, and none is made if there is nothing to merge. Returns each file's
+    ``first_place`` in the store's order, its ``row_count``, ``shapeless_count`` and box.
+    """
+    db = Database(spark, data_dir, output_dir)
+    _apply_edits(db, files_per_batch, rows_per_file)
+    if not is_compact(spark, *db.folders(ROAD_STORE)):
+        db.publish({ROAD_STORE: Patch(partial(compact_layer, spark))})
+    return describe_files(spark, *db.folders(ROAD_STORE))
+
+
 def regional_reader(db: Database, name: str) -> Callable[[Region], DataFrame]:
     """A function that reads a layer only from the files near a region.
 
@@ -80,3 +88,24 @@ def regional_reader(db: Database, name: str) -> Callable[[Region], DataFrame]:
     if not sources or db.progress.get(note) != digest:
         db.publish({copy: by_area(db.read(name))}, {note: digest})
     return partial(scan_region, db.spark, *db.folders(copy))
+
+
+def _apply_edits(db: Database, files_per_batch: int, rows_per_file: int) -> None:
+    """Store the roads unless that is done, and apply the edits that have arrived since."""
+    edits = read_edits(db, files_per_batch)
+    if ROAD_STORE not in db.published:
+        roads = db.read("roads").drop("edit_id")
+        # What edits do not carry, such as the name, outlasts a delete that a later edit undoes.
+        unedited = in_ranges(placed_by_key(roads.drop(*EDITED_COLUMNS), "identificador"))
+        stored = roads.selectExpr("*", "bigint(NULL) AS edit_id")
+        by_place = by_area(stored, rows_per_file=rows_per_file, updatable=True)
+        by_key = Replace(unedited, partial(SortedFiles.write, rows_per_file=rows_per_file))
+        db.publish({ROAD_STORE: by_place, _UNEDITED: by_key})
+    delivered = SortedFiles.open(db.spark, *db.folders(_UNEDITED))
+
+    def apply(winners: DataFrame) -> Outputs:
+        known = delivered.lookup(placed_by_key(winners, "identificador")).drop(PLACE)
+        carried = winners.select("identificador", "edit_id", "deleted", *EDITED_COLUMNS)
+        return {ROAD_STORE: changes_by_area(stage(carried.join(known, "identificador", "left")))}
+
+    drain_winners(db, "area_store", edits, EDITED_COLUMNS, apply)
