@@ -36,13 +36,14 @@ def numbered_repeats(
     size changes the result.
     """
     tallies = summarise(rows, ["content", *narrow], "count(*) AS copies")
-    tallies, recurring = stage_measured(tallies, "count_if(copies > 1)")
+    extent = "array(count_if(copies > 1), coalesce(max(copies), 0))"
+    tallies, (recurring, most) = stage_measured(tallies, extent)
     words = min(recurring // _HASHES_PER_WORD + 1, filter_words)
     may_recur = _bit_filter(tallies.where("copies > 1"), words)
     single = rows.where(~may_recur).selectExpr("*", "1L AS repeat")
     several = summarise(rows.where(may_recur), rows.columns, "count(*) AS copies")
-    numbered = single.unionByName(_multiplied(several, block_repeats))
-    return numbered, _multiplied(tallies, block_repeats)
+    numbered = single.unionByName(_multiplied(several, block_repeats, most))
+    return numbered, _multiplied(tallies, block_repeats, most)
 
 
 def _bit_filter(members: DataFrame, words: int) -> Column:
@@ -60,12 +61,14 @@ def _bit_filter(members: DataFrame, words: int) -> Column:
     return F.arrow_udf(is_set, "boolean")("content")
 
 
-def _multiplied(tallies: DataFrame, block: int) -> DataFrame:
-    """One row for each of the ``copies``. All blocks but a row's first go to other tasks."""
-    later = tallies.where(f"copies > {block}")
-    later = later.selectExpr("*", f"explode(sequence({block + 1}L, copies, {block}L)) AS lowest")
-    # A stated number of tasks keeps Spark from merging blocks that are small only until they open.
-    tasks = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = tallies.selectExpr("*", "1L AS lowest").union(later.repartition(tasks))
+def _multiplied(tallies: DataFrame, block: int, most: int) -> DataFrame:
+    """One row for each of up to ``most`` ``copies``. Blocks after the first go to other tasks."""
+    blocks = tallies.selectExpr("*", "1L AS lowest")
+    if most > block:
+        starts = f"explode(sequence({block + 1}L, copies, {block}L)) AS lowest"
+        later = tallies.where(f"copies > {block}").selectExpr("*", starts)
+        # A stated number of tasks keeps Spark from merging blocks, which are small until they open.
+        tasks = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.union(later.repartition(tasks))
     repeat = f"explode(sequence(lowest, least(copies, lowest + {block - 1}))) AS repeat"
     return blocks.selectExpr("*", repeat).drop("copies", "lowest")
