@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,18 +63,14 @@ def ordered_shards(
     placed = texts(docs, f"bigint({order_by or 'NULL'}) AS doc_order").selectExpr(
         "*", f"{CONTENT} AS content", f"octet_length(text) + {ROW_BYTES}L AS bytes"
     )
-    outline = placed
+    order, rows_with, outline = "doc_order", partial(placed.select, "*"), placed
     if order_by is None:
-        placed, outline = (
-            rows.withColumn("doc_order", F.xxhash64("content", "repeat")).drop("repeat")
-            for rows in numbered_repeats(placed, "bytes")
-        )
-    signed, tie = total_order("doc_order", "content")
+        order, (rows_with, outline) = "xxhash64(content, repeat)", numbered_repeats(placed, "bytes")
+    signed, tie = total_order(order, "content")
     digits = " || ".join(f"lpad(hex({n}), 16, '0')" for n in (f"{signed} ^ {-(2**63)}", tie))
-    place = f"unhex({digits}) AS place"
-    placed = placed.selectExpr("*", place).drop("content")
+    place = f"unhex({digits})"
     with scratch_scope(spark):
-        weighed = outline.selectExpr(place, "bytes")
+        weighed = outline.selectExpr(f"{place} AS place", "bytes")
         weighed, total = stage_measured(weighed, "coalesce(sum(bytes), 0)")
         size = max(shard_bytes, total // max_shards + 1)
         summed = running_totals(weighed, ["place"], before="bytes")
@@ -84,8 +81,9 @@ def ordered_shards(
         return pa.array(np.searchsorted(borders, np.array(places.to_pylist(), "S16")), pa.int32())
 
     return (
-        placed.withColumn("shard", F.arrow_udf(shard_of, "int")("place"))
+        rows_with(F.arrow_udf(shard_of, "int")(F.expr(place)).alias("shard"))
+        .selectExpr("doc_id", "text", f"{order} AS doc_order", "shard", f"{place} AS place")
         .repartitionById(len(borders) + 1, "shard")
         .sortWithinPartitions("place")
-        .drop("place", "bytes")
+        .drop("place")
     )

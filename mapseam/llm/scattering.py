@@ -8,6 +8,8 @@ and multiplied out again. A false hit only sends a single row the longer way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,21 +30,31 @@ def numbered_repeats(
     *narrow: str,
     filter_words: int = MAX_FILTER_WORDS,
     block_repeats: int = BLOCK_REPEATS,
-) -> tuple[DataFrame, DataFrame]:
-    """All rows with ``repeat``, which counts equal ones from 1, and an outline of that table.
+) -> tuple[Callable[..., DataFrame], DataFrame]:
+    """A function for all rows with ``repeat``, which counts equal ones from 1, and their outline.
 
     The column ``content`` must be a 64-bit hash of the row. The outline has only ``content``,
     the ``narrow`` columns and ``repeat``, and is made without reading the rows again. Neither
     size changes the result.
+
+    The function adds any named columns that it is given. Those from Arrow functions share one
+    Python worker with the filter. Added afterwards, they would start a second worker in every
+    task, and Spark would keep both for later steps to load their models into.
     """
     tallies = summarise(rows, ["content", *narrow], "count(*) AS copies")
     extent = "array(count_if(copies > 1), coalesce(max(copies), 0))"
     tallies, (recurring, most) = stage_measured(tallies, extent)
     words = min(recurring // _HASHES_PER_WORD + 1, filter_words)
     may_recur = _bit_filter(tallies.where("copies > 1"), words)
-    single = rows.where(~may_recur).selectExpr("*", "1L AS repeat")
     several = summarise(rows.where(may_recur), rows.columns, "count(*) AS copies")
-    numbered = single.unionByName(_multiplied(several, block_repeats, most))
+
+    def numbered(*more: Column) -> DataFrame:
+        # A generator keeps Spark from testing the filter in a step of its own.
+        together = F.inline(F.array(F.struct(may_recur.alias("may_recur"), *more)))
+        single = rows.selectExpr("*", "1L AS repeat").select("*", together).where("NOT may_recur")
+        repeated = _multiplied(several, block_repeats, most).select("*", *more)
+        return single.drop("may_recur").unionByName(repeated)
+
     return numbered, _multiplied(tallies, block_repeats, most)
 
 

@@ -1,10 +1,13 @@
 """Numbering repeated rows, with filters and blocks of every size."""
 
+import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from mapseam.llm.documents import CONTENT
+from mapseam.llm.ordering import ordered_shards
 from mapseam.llm.scattering import numbered_repeats
 
 COPIES = {(n, f"text {n}"): 1 for n in range(200)} | {
@@ -24,16 +27,25 @@ def hashed(spark, copies):
 def test_equal_rows_are_counted_from_one(spark, sizes):
     numbered, outline = numbered_repeats(hashed(spark, COPIES), "doc_id", **sizes)
     expected = [(*row, n + 1) for row, copies in COPIES.items() for n in range(copies)]
-    assert Counter(map(tuple, numbered.drop("content").collect())) == Counter(expected)
-    assert Counter(outline.collect()) == Counter(numbered.select(outline.columns).collect())
+    assert Counter(map(tuple, numbered().drop("content").collect())) == Counter(expected)
+    assert Counter(outline.collect()) == Counter(numbered().select(outline.columns).collect())
 
 
 def test_the_repeats_of_one_row_are_made_by_several_tasks(spark, many_partitions):
     numbered, _ = numbered_repeats(hashed(spark, {(1, "hot"): 600}), block_repeats=10)
-    tasks = Counter(numbered.selectExpr("spark_partition_id()").collect())
+    tasks = Counter(numbered().selectExpr("spark_partition_id()").collect())
     assert tasks.total() == 600
     assert max(tasks.values()) < 300
 
 
 def test_an_empty_table_has_no_repeats(spark):
-    assert all(rows.isEmpty() for rows in numbered_repeats(hashed(spark, {})))
+    numbered, outline = numbered_repeats(hashed(spark, {}))
+    assert numbered().isEmpty() and outline.isEmpty()
+
+
+def test_no_task_of_a_hash_order_starts_two_python_workers(spark):
+    shards = ordered_shards(hashed(spark, COPIES), None, shard_bytes=1000)
+    plan = shards._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"ArrowEvalPython|Exchange|Scan", plan)
+    assert "ArrowEvalPython" in steps
+    assert ("ArrowEvalPython", "ArrowEvalPython") not in pairwise(steps)
