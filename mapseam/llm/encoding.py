@@ -11,6 +11,7 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,9 +19,10 @@ from mapseam.llm.ragged import Ragged, distinct_pieces, from_binary
 
 T = TypeVar("T")
 
-# Memory that a worker may spend on remembered words, and the overhead of one of them.
-_MEMORY_BYTES = 128 << 20
-_WORD_BYTES = 130
+# Memory that a worker may spend on remembered words. In flat arrays, it holds nearly a million.
+_MEMORY_BYTES = 32 << 20
+_REMEMBERED = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+_MAX_CHUNKS = 256
 _BETWEEN, _BEFORE = 1, 2
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x530
@@ -80,8 +82,7 @@ class WordEncoder:
         self._spellings = self._letter_spellings(added)
         letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
         self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
-        self._known: dict[str, bytes] = {}
-        self._spent = 0
+        self._known, self._spent = _REMEMBERED.empty_table(), 0
         self.cuts_words = True
         probes = [*_PROBES, *(f"a  {token}\n {token} b{token}." for token in added)]
         ids = self.encode(pa.array(probes), 0).ids.to_binary().to_pylist()
@@ -94,11 +95,11 @@ class WordEncoder:
         is_cut = allowed == _BETWEEN
         is_cut[:-1] |= allowed[1:] == _BEFORE
         words, indexes, starts = distinct_pieces(text, is_cut & self.cuts_words)
-        table = self._word_ids(words.to_numpy(zero_copy_only=False).tolist())
-        table.append(end_id.to_bytes(4, "little"))
+        end = pa.array([end_id.to_bytes(4, "little")], pa.large_binary())
+        table = pa.concat_arrays([self._word_ids(words), end])
         text_ends = indexes.offsets[1:]
         chosen = np.insert(indexes.values, text_ends, len(words))
-        ids = from_binary(pa.array(table, pa.large_binary()).take(chosen), "<u4")
+        ids = from_binary(table.take(chosen), "<u4")
         first, previous = text.values[starts], text.values[starts - 1]
         opens_sentence = (first == ord("\n")) | (first == ord(" ")) & np.isin(previous, [*b".!?"])
         return Encoded(
@@ -106,19 +107,29 @@ class WordEncoder:
             ids.offsets[:-1][np.insert(opens_sentence, text_ends, False)],
         )
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """Frequent words come early, so the first are remembered, until so many others
         have passed that the corpus may have changed."""
         if self._spent > 8 * _MEMORY_BYTES:
-            self._known, self._spent = {}, 0
-        found = list(map(self._known.get, words))
-        for n in [n for n, ids in enumerate(found) if ids is None]:
-            word = words[n]
-            found[n] = self._plain_ids(word) if self._is_plain(word) else self._text_ids(word)
-            self._spent += _WORD_BYTES + len(word) + len(found[n])
-            if self._spent < _MEMORY_BYTES:
-                self._known[word] = found[n]
-        return found
+            self._known, self._spent = _REMEMBERED.empty_table(), 0
+        places = pc.index_in(self._known["word"], words)
+        recalled, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        ids = [
+            self._plain_ids(word) if self._is_plain(word) else self._text_ids(word)
+            for word in words.take(new).to_numpy(zero_copy_only=False)
+        ]
+        learned = pa.table([words.take(new), ids], schema=_REMEMBERED)
+        self._remember(learned)
+        found = pa.chunked_array([*recalled.chunks, *learned["ids"].chunks], pa.large_binary())
+        return found.combine_chunks().take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, learned: pa.Table) -> None:
+        self._spent += learned.nbytes
+        if self._spent < _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
 
     def _text_ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

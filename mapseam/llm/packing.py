@@ -135,3 +135,5 @@ def _pack_shard(
             }
         )
         sequences += len(cuts) - 1
+    # The worker now waits for other tasks, and would keep what Arrow has set aside.
+    pa.default_memory_pool().release_unused()

@@ -12,10 +12,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
-from mapseam.llm import reports, token_files
+from mapseam.llm import encoding, reports, token_files
 from mapseam.llm.encoding import WordEncoder, tokenizer_file
 from mapseam.llm.token_counts import PieceCounter, count_tokens
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import odd_rows, prose
 
 SCRAPS = [
     *"    \n\n\t\r\x0b\x00\x1c\x85  　▁﻿�,.!?;:'<|>_-=́éÉΣß漢😀07aAs",
@@ -118,3 +118,15 @@ def test_an_empty_table_has_no_tokens(spark, no_docs, output):
     token_files.write_tokens(no_docs, output, tokenizer_file(reports.STORAGE_TOKENIZER), 1)
     assert token_files.read_documents(spark, output).collect() == []
     assert count_tokens(no_docs, tokenizer_file(reports.COUNTING_MODEL)).collect() == []
+
+
+@pytest.mark.parametrize("memory_bytes", [0, 5000, 10**6])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, memory_bytes):
+    monkeypatch.setattr(encoding, "_MEMORY_BYTES", memory_bytes)
+    monkeypatch.setattr(encoding, "_MAX_CHUNKS", 3)
+    path = tokenizer_file(reports.PACKING_TOKENIZER)
+    encoder, library = WordEncoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+    for text in ["", *(prose(seed % 40, 80) for seed in range(60)), ""]:
+        found = encoder.encode(pa.array([text]), 1).ids.values.tolist()
+        assert found == [*library.encode(text, add_special_tokens=False).ids, 1]
+        assert encoder._known.nbytes <= memory_bytes
