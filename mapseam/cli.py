@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from mapseam.catalogue import all_jobs
 from mapseam.errors import MapseamError
 from mapseam.plans.catalog import link_named_tables, snap_tables_in_place
+from mapseam.plans.dumps import link_dump, script_updates, snap_dump
 from mapseam.plans.exchange import load_connector_files
 
 _POSITIONAL = {
-    "data_dir": "the folder with the delivered <table>.parquet, or catalog:<schema>",
+    "data_dir": "the folder with the delivered <table>.parquet, catalog:<schema> or dump:<file>",
+    "dump": "a plain SQL dump of the database, as <file> or <file>#<schema>",
     "output_dir": "the folder in which jobs publish their tables",
     "schema": "the catalog schema that holds the layers",
     "layer": "the layer to snap, such as road_edges",
@@ -30,7 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     without_data_folder = link_named_tables, load_connector_files, snap_tables_in_place
-    jobs = all_jobs() | {job.__name__: job for job in without_data_folder}
+    on_dumps = link_dump, script_updates, snap_dump
+    jobs = all_jobs() | {job.__name__: job for job in (*without_data_folder, *on_dumps)}
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)

@@ -14,7 +14,7 @@ from mapseam.errors import BackupError, LayerError
 from mapseam.frames import identifier
 from mapseam.functions import geometry as geo
 from mapseam.functions.text import quoted
-from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SRID, TABLES
+from mapseam.model import ROAD_LINEWORK, SNAP_TOLERANCE, SRID, TABLE_NAMES, TABLES
 from mapseam.operators.ground import SNAPPERS
 from mapseam.operators.linking import road_faces
 from mapseam.operators.relational import stack_layers
@@ -36,19 +36,6 @@ from mapseam.sources.named_tables import (
 )
 from mapseam.sources.scratch import scratch_scope, stage_measured
 
-# What a topographic database usually calls the table of each layer.
-TABLE_NAMES = {
-    "contours": "curva_de_nivel",
-    "roads": "seg_via_rodov",
-    "road_edges": "via_rodov_limite",
-    "road_links": "lig_segviarodov_viarodovlimite",
-    "breaklines": "linha_de_quebra",
-    "water_axes": "curso_de_agua_eixo",
-    "water_areas": "curso_de_agua_area",
-    "structures": "obra_arte",
-    "connectors": "connection_road",
-    "unlinked_edges": "limites_nao_ligados",
-}
 # While a run is unfinished, this property of the contour table says what it was doing.
 _NOTE = "mapseam.snapping"
 

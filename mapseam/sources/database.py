@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mapseam.errors import LayerError
-from mapseam.frames import identifier, side_by_side, union_all
-from mapseam.model import BACKUP_SUFFIX, DESCRIPTIVE_COLUMNS, TABLES
+from mapseam.frames import identifier, once, side_by_side, union_all
+from mapseam.model import BACKUP_SUFFIX, DESCRIPTIVE_COLUMNS, TABLE_NAMES, TABLES
 from mapseam.operators.relational import apply_changes, latest
 from mapseam.sources import files
 from mapseam.sources.binary_layers import Measure, checked_layer, in_form_of
 from mapseam.sources.checks import check_columns
+from mapseam.sources.dumps import Dump, sql_name
 from mapseam.sources.scratch import fresh_folder, measured, scratch_scope, stage_measured
 from mapseam.sources.sorted_files import SortedFiles
 
@@ -44,6 +45,8 @@ MAX_PENDING_MERGES = 16
 APPENDS_PER_FOLDER = 8
 # A data location that starts with this names a schema of the session's catalog.
 CATALOG = "catalog:"
+# One that starts with this names a plain SQL dump.
+DUMP = "dump:"
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -89,13 +92,28 @@ Output = DataFrame | Replace | Append | Merge | Patch
 Outputs = Mapping[str, Output | Callable[[], Output]]
 
 
+class _DumpedTables:
+    """The tables of a dump, each staged on first use and kept for the scope that is current now."""
+
+    def __init__(self, spark: SparkSession, address: str) -> None:
+        self._scope, self.read = copy_context(), cache(self._read)
+        self._dump = once(lambda: self._scope.copy().run(Dump, spark, *address.rsplit("#", 1)))
+
+    def full_name(self, name: str) -> str:
+        return sql_name(*self._dump().find(TABLE_NAMES.get(name, name), name))
+
+    def _read(self, name: str) -> DataFrame:
+        return self._scope.copy().run(self._dump().read, TABLE_NAMES.get(name, name), name)
+
+
 class Database:
     """Reads ``<data_dir>/<name>.parquet`` unless a newer version is in ``output_dir``.
 
     A ``data_dir`` of ``catalog:<schema>`` reads the tables or views ``<schema>.<name>``
-    instead. Without an ``output_dir``, results go to a fresh folder in the cluster's
-    shared one. One job at a time may publish to an output folder. Encoded geometries that
-    state no srid are taken to be in ``plain_srid``.
+    instead, and ``dump:<location>[#<schema>]`` the tables of a plain SQL dump, under their
+    ``TABLE_NAMES`` or else their own. Without an ``output_dir``, results go to a fresh folder
+    in the cluster's shared one. One job at a time may publish to an output folder. Encoded
+    geometries that state no srid are taken to be in ``plain_srid``.
     """
 
     def __init__(
@@ -109,6 +127,8 @@ class Database:
         self.data_dir = str(data_dir).rstrip("/")
         self.output_dir = str(output_dir or fresh_folder(spark, "output")).rstrip("/")
         self._plain_srid = plain_srid
+        is_dump, address = self.data_dir.startswith(DUMP), self.data_dir.removeprefix(DUMP)
+        self._dumped = _DumpedTables(spark, address) if is_dump else None
         self._measure: Measure | None = None
         self._stored: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
@@ -133,8 +153,15 @@ class Database:
         """Whether the delivered tables are named tables and not files."""
         return self.data_dir.startswith(CATALOG)
 
+    @property
+    def in_dump(self) -> bool:
+        """Whether the delivered tables are those of a plain SQL dump."""
+        return self._dumped is not None
+
     def delivered(self, name: str) -> str:
-        """Where the delivered form of a table is: its path, or its name in the catalog."""
+        """Where the delivered form of a table is: its path, or its name in the catalog or dump."""
+        if self._dumped:
+            return self._dumped.full_name(name)
         if self.in_catalog:
             return ".".join(filter(None, [self.data_dir.removeprefix(CATALOG), name]))
         return f"{self.data_dir}/{name}.parquet"
@@ -157,6 +184,8 @@ class Database:
 
     def read_delivered(self, name: str) -> DataFrame:
         """A table as it was delivered, unchecked, whatever has been published over it."""
+        if self._dumped:
+            return self._dumped.read(name)
         source = self.delivered(name)
         if self.in_catalog and self.spark.catalog.tableExists(source):
             return self.spark.table(source)

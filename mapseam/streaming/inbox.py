@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from mapseam.errors import LayerError
 from mapseam.functions import edit_rules
 from mapseam.model import EDIT_COLUMNS, ROAD_LEVEL, ROAD_TYPE
 from mapseam.operators.relational import latest
@@ -26,6 +27,8 @@ def read_edits(db: Database, files_per_batch: int = FILES_PER_BATCH) -> DataFram
     Its columns are checked first, unless it is a folder with no file yet.
     """
     reader = db.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if db.in_dump:
+        raise LayerError("a dump receives no edits; give a folder or a catalog schema")
     location = db.delivered("road_edits")
     try:
         db.read("road_edits")

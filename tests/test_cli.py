@@ -17,6 +17,7 @@ def test_options_follow_the_job():
     assert parse(["snap_export", "in", "out", "--plain-srid", "5016"]).plain_srid == 5016
     assert parse(["load_connector_files", "out", "--connectors", "a.csv"]).connectors == ["a.csv"]
     assert parse(["restore_layers", "in", "out", "--layers", "roads"]).layers == ["roads"]
+    assert parse(["snap_dump", "topo.sql", "out", "--layers", "roads"]).dump == "topo.sql"
     search = parse(["write_and_search_by_area", "in", "out", "--window", "1", "2", "3", "4.5"])
     assert search.window == [1, 2, 3, 4.5]
 
