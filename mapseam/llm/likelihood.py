@@ -10,17 +10,20 @@ A smoothed model of whole words, from the same counts, is scored alongside as a
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from functools import partial
+from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mapseam.frames import summarise
 from mapseam.llm.documents import texts
@@ -28,11 +31,13 @@ from mapseam.llm.encoding import once_per_worker
 from mapseam.llm.lattice import Vocabulary, expected_uses, log_marginals
 from mapseam.llm.ragged import Batches, from_binary, offsets_of, text_groups
 from mapseam.llm.words import lower_case, split_words
+from mapseam.sources import files
 from mapseam.sources.scratch import stage
 
 SMOOTHING = 0.1
 # Every task gets the counts of at most this many common words, of at most this length.
 COMMON_WORDS, _COMMON_BYTES = 1 << 18, 64
+_COUNTS = "word binary, count long"
 _PARTS = (
     "doc_id long, n_tokens long, score double, known long, log_counts double,"
     " rare array<binary>, repeats array<long>"
@@ -52,7 +57,9 @@ class LanguageModel(NamedTuple):
     spectrum: dict[int, int]
 
 
-def train_language_model(docs: DataFrame, vocabulary_path: str, passes: int = 2) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, vocabulary_path: str, passes: int = 2, earlier: LanguageModel | None = None
+) -> LanguageModel:
     """Count all words of all texts, and fit the weights of a SentencePiece vocabulary to them.
 
     With no ``passes``, or an empty table, the weights are the vocabulary's own. Those also
@@ -60,8 +67,11 @@ def train_language_model(docs: DataFrame, vocabulary_path: str, passes: int = 2)
     text is the end mark alone, a long one is read whole, and repeated rows each count. Ids
     and other columns are ignored. Words are counted per batch before they are shuffled, and
     only one number per piece is collected.
+
+    The counts of an ``earlier`` model are added, which equals training on its texts as well.
     """
-    counted = texts(docs).select("text").mapInArrow(_count_words, "word binary, count long")
+    counted = texts(docs).select("text").mapInArrow(_count_words, _COUNTS)
+    counted = counted.unionByName(earlier.counts) if earlier else counted
     counts = stage(summarise(counted, ["word"], "sum(count) AS count"))
     classes = counts.selectExpr("length(bin(count)) AS digits", "count")
     classes = summarise(classes, ["digits"], "count(*) AS words", "sum(count) AS tokens").collect()
@@ -118,6 +128,37 @@ def score_texts(
     )
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Keep a model beyond this application, in a folder that holds none yet.
+
+    Its description is written last, so a stopped save is never taken for a model.
+    """
+    model.counts.write.parquet(f"{folder}/counts")
+    description = {
+        "vocabulary_sha256": _digest(model.vocabulary_path),
+        "tokens": model.tokens,
+        "spectrum": sorted(model.spectrum.items()),
+        "weights": model.weights.tolist(),
+    }
+    files.create_text(model.counts.sparkSession, f"{folder}/model.json", json.dumps(description))
+
+
+def load_language_model(spark: SparkSession, folder: str, vocabulary_path: str) -> LanguageModel:
+    """A saved model. The vocabulary may have moved, but must be the one that it was fitted to."""
+    if not files.exists(spark, f"{folder}/model.json"):
+        raise ValueError(f"there is no whole language model in {folder}")
+    saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    if saved["vocabulary_sha256"] != _digest(vocabulary_path):
+        raise ValueError(f"the model in {folder} was fitted to another vocabulary")
+    counts = spark.read.schema(_COUNTS).parquet(files.literally(f"{folder}/counts"))
+    weights, spectrum = np.array(saved["weights"]), dict(saved["spectrum"])
+    return LanguageModel(vocabulary_path, weights, counts, saved["tokens"], spectrum)
+
+
+def _digest(path: str) -> str:
+    return sha256(Path(path).read_bytes()).hexdigest()
+
+
 def _commonest(model: LanguageModel, limit: int) -> pa.Table:
     """The end mark, and the words above the lowest power of two that leaves at most ``limit``."""
     classes = sorted(model.spectrum, reverse=True)

@@ -14,7 +14,12 @@ import pytest
 from mapseam.llm import reports
 from mapseam.llm.encoding import tokenizer_file
 from mapseam.llm.lattice import Vocabulary, expected_uses, log_marginals
-from mapseam.llm.likelihood import score_texts, train_language_model
+from mapseam.llm.likelihood import (
+    load_language_model,
+    save_language_model,
+    score_texts,
+    train_language_model,
+)
 from mapseam.llm.ragged import from_binary
 from tests.compare import assert_same_rows
 from tests.llm.corpora import Doc, odd_rows, prose, to_frame
@@ -104,6 +109,23 @@ def test_an_empty_table_leaves_the_vocabulary_its_own_weights(spark, no_docs, pa
     assert (row.n_tokens, row.n_known, row.base_score) == (2, 0, pytest.approx(0))
 
 
+def test_a_saved_model_learns_further_as_if_from_all_texts(spark, odd_docs, path, output):
+    with pytest.raises(ValueError, match="no whole language model"):
+        load_language_model(spark, output, path)
+    first = train_language_model(to_frame(spark, odd_rows()[:8]), path, 1)
+    save_language_model(first, output)
+    with pytest.raises(ValueError, match="another vocabulary"):
+        load_language_model(spark, output, tokenizer_file(reports.PACKING_TOKENIZER))
+    loaded = load_language_model(spark, output, path)
+    assert (loaded.weights.tolist(), *loaded[3:]) == (first.weights.tolist(), *first[3:])
+    further = train_language_model(to_frame(spark, odd_rows()[8:]), path, 1, earlier=loaded)
+    at_once = train_language_model(odd_docs, path, 1)
+    counts = Counter(token for doc in odd_rows() for token in tokens_of(doc.text))
+    assert dict(further.counts.collect()) == counts
+    assert further[3:] == at_once[3:]
+    assert np.allclose(further.weights, at_once.weights, rtol=1e-9)
+
+
 def test_a_word_of_megabytes_costs_the_same_for_each_further_byte(spark, no_docs, path):
     docs = to_frame(spark, [Doc(n, "ab" * n) for n in (1000, 2000, 1_100_000)])
     model = train_language_model(no_docs, path, passes=0)
