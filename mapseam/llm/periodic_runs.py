@@ -16,9 +16,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapseam.llm.documents import texts
+from mapseam.llm.documents import texts, with_new_text
 from mapseam.llm.ragged import Batches, Ragged, from_binary, ranges, text_groups
 from mapseam.llm.words import Words, split_words
 
@@ -51,6 +53,24 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return texts(docs).mapInArrow(partial(_find_in_batches, min_words=min_words), _FOUND)
 
 
+def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """All rows and columns, with the ``collapsed`` text of ``find_periodic_runs`` as their text.
+
+    An integer ``n_chars`` is brought up to date. Null and empty texts stay as they are, long
+    ones are read whole, repeated rows are each kept, and an empty table gives no rows. Ids
+    and other columns, of any name, play no part and never leave Spark. Nothing is shuffled.
+    """
+
+    def collapsed(text: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"doc_id": pa.nulls(len(text)), "text": text.fill_null("")})
+        groups = [found["collapsed"] for found in _find_in_batches([batch], min_words)]
+        whole = pa.chunked_array(groups, pa.string()).combine_chunks()
+        return pc.if_else(text.is_valid(), whole, None)
+
+    text = F.arrow_udf(collapsed, "string")("text").alias("text")
+    return with_new_text(docs.select(F.expr("struct(*) AS document"), text))
+
+
 def maximal_runs(symbols: np.ndarray, min_length: int = MIN_WORDS) -> np.ndarray:
     """The ``start``, ``end`` and smallest ``period`` of all runs, as three rows."""
     levels = _phrase_names(symbols)

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from mapseam.llm import periodic_runs
-from mapseam.llm.periodic_runs import find_periodic_runs, maximal_runs
+from mapseam.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs, maximal_runs
 from mapseam.llm.reports import summarise_runs
-from tests.llm.corpora import Doc, odd_rows, to_frame, words_of
+from tests.llm.corpora import Doc, odd_rows, to_docs, to_frame, words_of
 
 
 def plain_runs(words, min_words=12):
@@ -123,6 +123,13 @@ def test_collapsing_keeps_the_layout_and_no_run_spans_two_texts(spark):
     ]
 
 
+def test_documents_keep_their_columns_when_loops_are_removed(spark, no_docs):
+    looping = Doc(20, "So:\n" + "ha  hé\n" * 7 + "end")
+    found = to_docs(collapse_periodic_runs(to_frame(spark, [*odd_rows(), looping, looping])))
+    assert Counter(found) == Counter([*odd_rows(), *[Doc(20, "So:\nha  hé\nend")] * 2])
+    assert collapse_periodic_runs(no_docs).isEmpty()
+
+
 def test_a_run_may_be_larger_than_a_batch(spark):
     unit = " ".join(f"w{n}" for n in range(150_000))
     (row,) = find_periodic_runs(to_frame(spark, [Doc(1, f"x {unit} {unit} {unit} y")])).collect()
