@@ -29,6 +29,12 @@ PLAIN = "plain"
 # The order of prefix (0), middle (1) and suffix (2) in each form. Each follows its sentinel.
 FORMS = {PLAIN: (0, 1, 2), "psm": (0, 2, 1), "spm": (2, 0, 1)}
 _ORDERS = np.array(list(FORMS.values()))
+# The bytes at which each kind of unit ends, apart from the end of a text.
+_UNIT_ENDS = {
+    "word": lambda text: split_words(text).ends,
+    "line": lambda text: np.flatnonzero(text.values == ord("\n")) + 1,
+    "character": lambda text: np.flatnonzero(text.values & 0xC0 != 0x80),
+}
 _TEXT, _MARKS = 0, 1
 _START, _END = 1, 2
 _ARRANGED = (
@@ -43,6 +49,7 @@ def arrange_for_infilling(
     percent: int = 50,
     spm_percent: int = 80,
     sentinels: Sequence[str] = SENTINELS,
+    unit: str = "word",
 ) -> DataFrame:
     """``doc_id, n_units, form, prefix_chars, middle_chars, output, output_sha256`` for every row.
 
@@ -52,10 +59,15 @@ def arrange_for_infilling(
     'psm'. The rest are 'plain': their output is the text, and they have no lengths. So are
     empty and null texts, and those that contain a sentinel.
 
+    The ``unit`` may also be a 'line' with its line feed, which suits program text, or a
+    'character', which teaches a model to go on from within a word.
+
     All draws come from a digest of the seed and the id, or of the text where there is no id,
     so repeated rows and reruns agree. Texts of any length are cut whole. Other columns are
     ignored, an empty table gives no rows, and nothing is shuffled.
     """
+    if unit not in _UNIT_ENDS:
+        raise ValueError(f"the unit must be one of {', '.join(_UNIT_ENDS)}")
     digest = f"sha2('{seed}:' || coalesce(string(doc_id), text), 256) AS digest"
     draw = [f"bigint(conv(substring(digest, {8 * n + 1}, 8), 16, 10))" for n in range(4)]
     plain, psm, spm = range(len(FORMS))
@@ -63,7 +75,7 @@ def arrange_for_infilling(
         WHEN {draw[3]} % 100 < {spm_percent} THEN {spm} ELSE {psm} END AS form"""
     drawn = texts(docs).selectExpr("*", digest)
     drawn = drawn.selectExpr("doc_id", "text", f"array({draw[0]}, {draw[1]}) AS cuts", form)
-    return drawn.mapInArrow(partial(_arrange, marks=_checked(sentinels)), _ARRANGED)
+    return drawn.mapInArrow(partial(_arrange, marks=_checked(sentinels), unit=unit), _ARRANGED)
 
 
 def restore_texts(arranged: DataFrame, sentinels: Sequence[str] = SENTINELS) -> DataFrame:
@@ -143,18 +155,18 @@ def _find(rows: pa.Array, marks: Sequence[bytes]) -> np.ndarray:
     return np.array([[text.find(m) for m in marks] for text in rows.cast(pa.binary()).to_pylist()])
 
 
-def _unit_ends(text: Ragged) -> Ragged:
+def _unit_ends(text: Ragged, unit: str) -> Ragged:
     """Where each unit ends, after a leading zero: a text starts where the unit before it ends."""
     is_end = np.zeros(len(text.values) + 1, bool)
-    is_end[split_words(text).ends] = is_end[text.offsets] = True
+    is_end[_UNIT_ENDS[unit](text)] = is_end[text.offsets] = True
     ends = np.flatnonzero(is_end)
     return Ragged(ends, np.searchsorted(ends, text.offsets))
 
 
-def _arrange(batches: Batches, marks: Sequence[bytes]) -> Batches:
+def _arrange(batches: Batches, marks: Sequence[bytes], unit: str) -> Batches:
     for batch in text_groups(batches):
         text = from_binary(batch["text"])
-        ends = _unit_ends(text)
+        ends = _unit_ends(text, unit)
         units = np.diff(ends.offsets)
         draws = batch["cuts"].flatten().to_numpy().reshape(-1, 2)
         cuts = ends.values[ends.offsets[:-1, None] + np.sort(draws % (units[:, None] + 1))]
