@@ -4,6 +4,8 @@ Both the plain form and the extended one, which carries the srid, are read in ei
 order. First the counts are followed to find where each part and path starts. Only if they
 account for every byte are the coordinates decoded. Doubles are put together from their bits,
 and taken apart again, with exact arithmetic.
+
+A GeoPackage stores the plain form behind a header with the srid and an optional bounding box.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ KINDS = (
 SUPPORTED_KINDS = quoted([*LINE_KINDS, *POLYGON_KINDS])
 # The extended form sets these bits of the code. The plain form adds 1000 for heights.
 _Z_FLAG, _SRID_FLAG, _PLAIN_Z = 0x80000000, 0x20000000, 1000
+# A GeoPackage header opens with "GP" and version 0. Its flags give the byte order, then which of
+# these sizes the box has, and then whether the geometry is empty.
+_PACKAGE_MARK, _BOX_BYTES, _XY_BOX_FLAG, _EMPTY_FLAG = "475000", (0, 32, 48, 48, 64), 2, 16
 _FRACTION_BITS, _EXPONENT_BIAS, _NAN_BITS = 52, 1023, 0x7FF8000000000000
 _LOW_NIBBLES = 0x0F0F0F0F0F0F0F0F
 # Positions are gathered in blocks, because appending to an array copies it.
@@ -52,7 +57,7 @@ def decoding_steps(data: str, plain_srid: int | None = None) -> dict[str, str]:
     part = f"transform({_starts('_paths')}, _at -> {_path('_at')})"
     shape = geo.build(
         "_outer.kind",
-        f"coalesce(_outer.srid, {plain_srid or 'NULL'})",
+        f"coalesce(_outer.srid, _wkb_stored.srid, {plain_srid or 'NULL'})",
         "filter(_wkb_parts, _part -> exists(_part, _path -> size(_path) > 0))",
     )
     reads = {
@@ -63,14 +68,19 @@ def decoding_steps(data: str, plain_srid: int | None = None) -> dict[str, str]:
         "_wkb_parts": f"zip_with(_wkb_heads, _wkb_paths, (_head, _paths) -> {part})",
     }
     # Spark copies a binary column each time that it is used, but not a lambda's variable.
-    bound = {name: geo.let("_wkb", "_wkb_bytes", read) for name, read in reads.items()}
+    bound = {name: geo.let("_wkb", "_wkb_stored.bytes", read) for name, read in reads.items()}
     sound = if_sound(geo.let("_outer", "_wkb_outer", shape))
-    return {"_wkb_bytes": data, **bound, "_wkb_shape": sound}
+    return {"_wkb_stored": _unwrapped(data), **bound, "_wkb_shape": sound}
 
 
 def wkb_kind(data: str) -> str:
     """The kind of geometry that some bytes claim to hold, or null if they name none."""
-    return geo.let("_wkb", data, f"{_header('1L')}.kind")
+    return geo.let("_wkb", f"{_unwrapped(data)}.bytes", f"{_header('1L')}.kind")
+
+
+def is_packaged(data: str) -> str:
+    """Whether some bytes open with a GeoPackage header."""
+    return f"(substring({data}, 1, 3) = X'{_PACKAGE_MARK}')"
 
 
 def from_hex(text: str) -> str:
@@ -85,12 +95,21 @@ def to_ewkb_hex(geometry: str, big_endian: str = "false") -> str:
     Only the outermost geometry states the srid. Heights are written if any vertex has one,
     the missing ones as NaN. An empty geometry keeps its kind, and null stays null.
     """
+    return _to_hex(geometry, big_endian, packaged=False)
+
 
+def to_package_hex(geometry: str, big_endian: str = "false") -> str:
+    """Like ``to_ewkb_hex``, but as a GeoPackage stores it. A shape with vertices has its box."""
+    return _to_hex(geometry, big_endian, packaged=True)
+
+
+def _to_hex(geometry: str, big_endian: str, packaged: bool) -> str:
     def integers(*values: str) -> str:
         return _digits(f"array({', '.join(f'bigint({value})' for value in values)})", 4)
 
     def header(kind: str, flags: str = "0") -> str:
-        code = f"array_position(array({quoted(KINDS)}), {kind}) + IF(_form.has_z, {_Z_FLAG}, 0)"
+        heights = f"IF(_form.has_z, {_PLAIN_Z if packaged else _Z_FLAG}, 0)"
+        code = f"array_position(array({quoted(KINDS)}), {kind}) + {heights}"
         return f"IF(_form.big, '00', '01') || {integers(f'{code} + {flags}')}"
 
     def joined(items: str, name: str, each: str) -> str:
@@ -104,9 +123,19 @@ def to_ewkb_hex(geometry: str, big_endian: str = "false") -> str:
     own_header = f"IF(_form.multi, {header('_form.member')}, '')"
     member = f"{own_header} || {rings} || {joined('_part', '_path', path)}"
     outer_kind = "IF(_form.multi, 'Multi', '') || _form.member"
+    if packaged:
+        points = geo.vertices(geometry)
+        sides = (f"array_{end}({points}.{axis})" for axis in "xy" for end in ("min", "max"))
+        box = _digits(f"transform(array({', '.join(sides)}), _n -> {_bits_of('_n')})", 8)
+        flags = f"int(NOT _form.big) + IF(size({parts}) = 0, {_EMPTY_FLAG}, {_XY_BOX_FLAG})"
+        opening = f"""'{_PACKAGE_MARK}', lpad(hex({flags}), 2, '0'),
+            {integers(f"coalesce({srid}, -1) & {2**32 - 1}")},
+            IF(size({parts}) = 0, '', {box}), {header(outer_kind)}"""
+    else:
+        opening = f"""{header(outer_kind, f"IF({srid} IS NULL, 0, {_SRID_FLAG})")},
+            {integers(f"{srid} & {2**32 - 1}")}"""
     text = f"""concat(
-        {header(outer_kind, f"IF({srid} IS NULL, 0, {_SRID_FLAG})")},
-        {integers(f"{srid} & {2**32 - 1}")},
+        {opening},
         IF(_form.multi OR size({parts}) = 0, {integers(f"size({parts})")}, ''),
         {joined(parts, "_part", member)})"""
     # A single kind cannot hold several parts, so such a shape goes out as its multi kind.
@@ -120,6 +149,16 @@ def to_ewkb_hex(geometry: str, big_endian: str = "false") -> str:
         ELSE raise_error('only lines and polygons can be written as well-known binary') END"""
 
 
+def _unwrapped(data: str) -> str:
+    """The ``bytes`` after any GeoPackage header, and its ``srid`` unless that is undefined."""
+    flags = f"int(conv(hex({_bytes('4L', 1)}), 16, 10))"
+    box = f"get(array{_BOX_BYTES}, shiftright({flags} & {~_EMPTY_FLAG}, 1))"
+    srid = f"nullif(try_cast({_count('5L', f'{flags} % 2 = 1')} AS int), 0)"
+    packaged = f"named_struct('bytes', substring(_wkb, 9 + {box}), 'srid', {srid})"
+    bare = "named_struct('bytes', _wkb, 'srid', int(NULL))"
+    return geo.let("_wkb", data, f"IF({is_packaged('_wkb')}, {packaged}, {bare})")
+
+
 def _header(at: str) -> str:
     """The byte order, kind, dimensions and srid at a position, and where the ``body`` starts.
 

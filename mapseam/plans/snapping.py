@@ -115,6 +115,7 @@ def snap_export(
     Binary may be bytes or hexadecimal. Every geometry must be in srid 5016; give ``plain_srid``
     if it does not say so itself. The backups hold the very same bytes. The edited layers are
     written in the extended form of what they were, little-endian, in columns of the same type.
+    Geometry with a GeoPackage header gets such a header again.
     """
     db = Database(spark, data_dir, output_dir, plain_srid)
     return snap_layers(db, layers or ["water_areas"], replace_backups, tolerance, SRID)

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from mapseam.errors import LayerError
 from mapseam.frames import identifier
 from mapseam.functions.text import quoted
-from mapseam.functions.wkb import decoding_steps, from_hex, to_ewkb_hex, wkb_kind
+from mapseam.functions.wkb import (
+    decoding_steps,
+    from_hex,
+    is_packaged,
+    to_ewkb_hex,
+    to_package_hex,
+    wkb_kind,
+)
 from mapseam.functions.wkt import is_wkt, parsing_steps, to_ewkt, wkt_kind
 from mapseam.model import TableSpec
 from mapseam.sources.checks import check_columns
@@ -20,6 +27,8 @@ from mapseam.sources.scratch import measured
 # Runs over some rows once, and returns them or a copy of them together with an aggregate.
 Measure = Callable[[DataFrame, str], tuple[DataFrame, Any]]
 
+# What the name of a form starts with if the geometry is stored as in a GeoPackage.
+PACKAGED = "packaged "
 _STORED = "_mapseam_stored"
 
 
@@ -30,12 +39,14 @@ def binary_form(layer: DataFrame, geometry: str | None = "geometria") -> str | N
 
 
 def stored_form(layer: DataFrame, geometry: str | None = "geometria") -> str | None:
-    """The ``binary_form``, or 'wkt' if the first value of a text column is well-known text."""
-    form = binary_form(layer, geometry)
-    if form != "string":
-        return form
-    first = layer.selectExpr(f"{is_wkt(identifier(geometry))} AS is_wkt").dropna().first()
-    return "wkt" if first and first.is_wkt else form
+    """The ``binary_form``, or by the first value its ``PACKAGED`` variant or 'wkt' for text."""
+    if not (form := binary_form(layer, geometry)):
+        return None
+    column = identifier(geometry)
+    found = f"""CASE WHEN {is_packaged(_bytes(layer, geometry))} THEN '{PACKAGED}{form}'
+        WHEN {is_wkt(column) if form == "string" else "false"} THEN 'wkt' ELSE '{form}' END"""
+    first = layer.where(f"{column} IS NOT NULL").selectExpr(found).first()
+    return first[0] if first else form
 
 
 def decode_layer(
@@ -58,11 +69,12 @@ def decode_layer(
 def encode_layer(
     layer: DataFrame, geometry: str = "geometria", form: str = "binary", big_endian: str = "false"
 ) -> DataFrame:
-    """The layer with its geometry as extended well-known binary or text, in a ``stored_form``."""
+    """The layer with its geometry as well-known binary or text, in a ``stored_form``."""
     if form == "wkt":
         return layer.withColumn(geometry, F.expr(to_ewkt(identifier(geometry))))
-    text = to_ewkb_hex(identifier(geometry), big_endian)
-    return layer.withColumn(geometry, F.expr(f"unhex({text})" if form == "binary" else text))
+    to_hex = to_package_hex if form.startswith(PACKAGED) else to_ewkb_hex
+    text = to_hex(identifier(geometry), big_endian)
+    return layer.withColumn(geometry, F.expr(f"unhex({text})" if form.endswith("binary") else text))
 
 
 def checked_layer(

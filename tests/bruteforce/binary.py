@@ -34,3 +34,15 @@ def pack(shape, big=False, plain=False, flip_members=False):
     inner = big ^ flip_members
     members = b"".join(header(inner, member) + body(inner, paths) for paths in parts)
     return header(big, f"Multi{member}", shape["srid"]) + numbers(big, "I", len(parts)) + members
+
+
+def package(shape, big=False, box="xy"):
+    """A geometry as a GeoPackage stores it, with a box over the given axes unless it is empty."""
+    if shape is None:
+        return None
+    points = [v for part in shape["parts"] for path in part for v in path]
+    box = box if points else ""
+    sides = [end(v.get(axis) or 0 for v in points) for axis in box for end in (min, max)]
+    flags = (not big) | ["", "xy", "xyz", "xym", "xyzm"].index(box) << 1 | (not points) << 4
+    header = struct.pack("<>"[big] + f"2sBBi{len(sides)}d", b"GP", 0, flags, shape["srid"], *sides)
+    return header + pack(shape, big, plain=True)

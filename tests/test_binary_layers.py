@@ -15,9 +15,9 @@ from mapseam.model import SRID
 from mapseam.plans.recovery import restore_layers
 from mapseam.plans.snapping import snap_export
 from mapseam.plans.validation import validate_layers
-from mapseam.sources.binary_layers import decode_layer, encode_layer
+from mapseam.sources.binary_layers import decode_layer, encode_layer, in_form_of
 from mapseam.sources.database import Database
-from tests.bruteforce.binary import pack
+from tests.bruteforce.binary import pack, package
 from tests.bruteforce.world import World
 from tests.compare import assert_job_is_right
 from tests.faults import Stopped, scratch_folders, stop_before_commit
@@ -74,6 +74,23 @@ def test_both_byte_orders_are_written_as_another_program_reads_them(layer):
     assert text.startswith("LINESTRING (300000.0001 3400000, 300009 3400000,")
 
 
+def test_packaged_geometry_is_read_behind_any_box_unless_it_is_damaged(spark):
+    styles = [(False, ""), (True, "xy"), (False, "xyz"), (True, "xym"), (False, "xyzm")]
+    values, whole = [package(s, *style) for style in styles for s in SHAPES], package(SHAPES[0])
+    # Corrupted on purpose: cut short, of another version, with an unknown box, and an extension.
+    damaged = [whole[:end] for end in range(len(whole))]
+    damaged += [b"GP" + marks + whole[4:] for marks in (b"\1\3", b"\0\x0b", b"\0\x23")]
+    defined = [s | {"srid": 3763} if s and s["srid"] == -1 else s for s in SHAPES]
+    assert decoded(spark, values + damaged, plain_srid=3763) == 5 * defined + [None] * len(damaged)
+
+
+def test_packaged_geometry_is_written_back_as_it_was_found(spark, layer):
+    expected = list(map(package, SHAPES))
+    for values in (expected, [value and value.hex().upper() for value in expected]):
+        stored = spark.createDataFrame(pa.table({"geometria": values[::-1]}))
+        assert geometries(in_form_of(stored, layer(*SHAPES), "geometria")) == values
+
+
 def test_every_double_keeps_its_bits(spark, layer):
     rng = random.Random(5)
     drawn = struct.unpack("4000d", rng.randbytes(32_000))
