@@ -76,6 +76,9 @@ def nearest_sinks(
     win, then the lowest value. Each pass spreads routes within ranges of the node
     order, hands them across the ranges, and doubles the reach of steps into nodes that
     have a single way on. Cycles are allowed.
+
+    The joins are sort-merge joins, since a broadcast would take a table of the whole network
+    through the driver in every pass.
     """
     state = _shortest(
         steps.selectExpr("node", "via", "bigint(hops) AS hops"),
@@ -83,11 +86,14 @@ def nearest_sinks(
     )
     columns = ", ".join(f"{name} {kind}" for name, kind in state.dtypes)
     spread = partial(kernels.spread_routes, chunk_rows=chunk_rows)
+    state, rows = stage_measured(state)
+    # The driver is sent a sample for each range, so there are no more ranges than chunks.
+    chunks = [rows // chunk_rows + 1] if rows > chunk_rows else []
     while True:
-        ranges = state.repartitionByRange("node", "via").sortWithinPartitions("node", "via")
-        state = stage(ranges.mapInArrow(spread, columns))
+        ranges = state.repartitionByRange(*chunks, "node", "via")
+        state = stage(ranges.sortWithinPartitions("node", "via").mapInArrow(spread, columns))
         steps, found = state.where("via IS NOT NULL").drop("value"), state.where("via IS NULL")
-        routes = summarise(found, ["node"], "min(struct(hops, value)) AS route")
+        routes = summarise(found, ["node"], "min(struct(hops, value)) AS route").hint("merge")
         offers = lookup_join(steps, routes.toDF("via", "route"), ["via"]).selectExpr(
             "node", "hops + route.hops AS hops", "route.value"
         )
@@ -105,7 +111,7 @@ def nearest_sinks(
 def _skip_ahead(steps: DataFrame) -> DataFrame:
     onward = summarise(steps, ["node"], "count(*) AS ways", "min(via)", "min(hops)")
     only_way = onward.where("ways = 1").drop("ways").toDF("via", "beyond", "more")
-    return lookup_join(steps, only_way, ["via"], "left").selectExpr(
+    return lookup_join(steps, only_way.hint("merge"), ["via"], "left").selectExpr(
         "node", "coalesce(beyond, via) AS via", "hops + coalesce(more, 0) AS hops"
     )
 

@@ -116,7 +116,7 @@ def water_axis_outlets(
         f"{junction(geo.first_vertex('geometria'))} AS node",
         f"{junction(geo.last_vertex('geometria'))} AS via",
     )
-    leaving = summarise(reaches, ["node"], "count(*)").toDF("via", "leaving")
+    leaving = summarise(reaches, ["node"], "count(*)").toDF("via", "leaving").hint("merge")
     axes = stage(
         lookup_join(reaches, leaving, ["via"], "left").selectExpr(
             *reaches.columns, "coalesce(leaving, 0) = int(node = via) AS is_outlet"

@@ -3,10 +3,12 @@
 import random
 from itertools import pairwise
 
+from mapseam.operators import graphs
 from mapseam.operators.graphs import connected_components, nearest_sinks
 from mapseam.operators.sewing import sew_paths
 from mapseam.operators.shapes import explode_paths
 from mapseam.plans.contours import fill_contour_heights
+from mapseam.sources.scratch import stage
 from tests.bruteforce import plane
 from tests.compare import assert_same_rows
 from tests.tables import EAST, NORTH, feature, line, write_database
@@ -63,3 +65,17 @@ def test_sewn_lines_run_through_their_pieces_in_order(layer):
     assert sewn[20] in (chain, chain[::-1])
     assert sewn[3][0] == sewn[3][-1]
     assert sorted(map(sorted, pairwise(sewn[3]))) == sorted(map(sorted, pairwise(loop)))
+
+
+def test_no_pass_broadcasts_the_network(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(graphs, "stage", watched)
+    steps = spark.range(1, 20).selectExpr("id AS node", "id - 1 AS via", "1 AS hops")
+    routes = nearest_sinks(steps, spark.sql("SELECT 0L AS node, 7 AS value"), chunk_rows=8)
+    assert_same_rows(routes.collect(), [(n, n, 7) for n in range(20)])
+    assert len(plans) > 1 and "Broadcast" not in "".join(plans)
