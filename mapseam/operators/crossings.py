@@ -7,16 +7,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import all_but, summarise
+from mapseam.frames import all_but, summarise, union_all
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
-from mapseam.operators import grid
+from mapseam.operators import grid, tiles
 from mapseam.operators.contacts import A, B, contact_points, join_side, segment_contacts
 from mapseam.operators.grid import CELL_SIZE, Region, Shapes, plain_cell_join
-from mapseam.operators.shapes import explode_segments, explode_vertices, plain_segments
+from mapseam.operators.shapes import (
+    ascending,
+    explode_paths,
+    explode_segments,
+    explode_vertices,
+    plain_segments,
+)
 from mapseam.operators.skew import lookup_join
-from mapseam.sources.scratch import plus_exceptions, stage, stage_exceptions
+from mapseam.sources.scratch import measured, plus_exceptions, stage, stage_exceptions
 
 _SEGMENT = Segment.named()
 
@@ -98,8 +104,46 @@ def crossing_places(
     contour has only the first key. Copies are never paired with copies: in crowded cells
     one segment stands for all that are equal to it, and hands its contacts to each.
     """
-    segments = plain_segments(features, *keys), contour_segments(contours)
-    return meeting_places(*segments, keys, cell_size)
+    vertices = count_vertices(features, contours)
+    return distinct_places(line_contacts(features, contours, vertices, keys, cell_size))
+
+
+def count_vertices(*layers: DataFrame) -> int:
+    """How many vertices some layers have in all."""
+    counts = (layer.selectExpr(f"{geo.vertex_count('geometria')} AS n") for layer in layers)
+    return measured(union_all(counts), "coalesce(sum(n), 0)")[1]
+
+
+def line_contacts(
+    features: DataFrame,
+    contours: DataFrame,
+    vertices: int,
+    keys: Sequence[str] = ("identificador",),
+    cell_size: float = CELL_SIZE,
+) -> DataFrame:
+    """The rows of ``crossing_places``, some repeated, for layers of about so many ``vertices``."""
+    segments, levels = _segments_within(features, contours, keys, None)
+    sides = [join_side(segments, "a_"), join_side(levels, "b_")]
+    crowded = grid.crowded_cells(sides, cell_size)
+    feature, contour = [f"a_{key}" for key in keys], ["b_identificador", "b_height"]
+    lines = features.select(*keys, "geometria").toDF(*feature, "geometria")
+    both = lines.unionByName(
+        contour_heights(contours).toDF(*contour, "geometria"), allowMissingColumns=True
+    )
+    cells = ascending(tiles.cell_segments(explode_paths(both), vertices, crowded, cell_size))
+    level = f"IF(b_height IS NULL, NULL, struct({', '.join([*contour, *_SEGMENT.columns('b_')])}))"
+    pairs = (
+        cells.selectExpr("*", f"collect_list({level}) {tiles.PER_CELL} AS levels")
+        .where("b_height IS NULL")
+        .selectExpr(*feature, *_SEGMENT.columns("a_"), "inline(levels)")
+        .where(planar.boxes_meet(A, B))
+    )
+
+    def beside_crowds() -> DataFrame:
+        covers = grid.part_covers(sides, crowded, cell_size)
+        return _contacts(*(tiles.left_out(cover, crowded) for cover in covers), crowded, keys)
+
+    return plus_exceptions(_owned(contact_points(pairs), keys), crowded, beside_crowds)
 
 
 def meeting_places(
@@ -108,32 +152,13 @@ def meeting_places(
     """``crossing_places`` among some segments of features and some ``contour_segments``."""
     sides = [join_side(segments, "a_"), join_side(contour_parts, "b_")]
     crowded = grid.crowded_cells(sides, cell_size)
-    lines, levels = grid.part_covers(sides, crowded, cell_size)
-    feature, meet = [f"a_{key}" for key in keys], planar.boxes_meet(A, B)
-    by_feature = ", ".join([*feature, "false"])
-    by_contour = ", ".join(["b_identificador", *["NULL"] * (len(keys) - 1), "true"])
+    return distinct_places(_contacts(*grid.part_covers(sides, crowded, cell_size), crowded, keys))
 
-    def owned(contacts: DataFrame, *owners: str) -> DataFrame:
-        each = f"stack({len(owners)}, {', '.join(owners)}) AS ({', '.join(keys)}, is_contour)"
-        return contacts.selectExpr(each, "x", "y", "b_height", "crosses")
 
-    def among_copies() -> DataFrame:
-        where = levels.crowded.drop("b_identificador", "b_height").columns
-        stand_ins = (
-            lines._replace(crowded=lines.crowded.drop(*feature).distinct()),
-            levels._replace(crowded=summarise(levels.crowded, where, "min(b_height) AS b_height")),
-        )
-        shared = stage(contact_points(grid.crowded_pairs(*stand_ins, meet)))
-        piled_lines = lines.crowded.select(*A, *feature).distinct()
-        piled_levels = levels.crowded.select(*B, "b_identificador", "b_height").distinct()
-        to_lines = shared.join(piled_lines.hint("merge"), list(A))
-        to_levels = shared.drop("b_height").join(piled_levels.hint("merge"), list(B))
-        return owned(to_lines, by_feature).unionByName(owned(to_levels, by_contour))
-
-    quiet = owned(contact_points(grid.quiet_pairs(lines, levels, meet)), by_feature, by_contour)
-    contacts = plus_exceptions(quiet, crowded, among_copies)
-    totals = ("min(b_height) AS z", "bool_and(crosses) AS computed")
-    return summarise(contacts, [*keys, "is_contour", "x", "y"], *totals)
+def distinct_places(contacts: DataFrame) -> DataFrame:
+    """One row for each line and place among some ``line_contacts``."""
+    place = contacts.drop("z", "computed").columns
+    return summarise(contacts, place, "min(z) AS z", "bool_and(computed) AS computed")
 
 
 def on_own_segments(points: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -253,3 +278,37 @@ def _segments_within(
     if region:
         features, contours = region.features(features), region.features(contours)
     return plain_segments(features, *keys), contour_segments(contours)
+
+
+def _contacts(
+    lines: grid.Cover, levels: grid.Cover, crowded: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The ``line_contacts`` of two covers, joined cell by cell."""
+    feature, meet = [f"a_{key}" for key in keys], planar.boxes_meet(A, B)
+
+    def among_copies() -> DataFrame:
+        where = levels.crowded.drop("b_identificador", "b_height").columns
+        stand_ins = (
+            lines._replace(crowded=lines.crowded.drop(*feature).distinct()),
+            levels._replace(crowded=summarise(levels.crowded, where, "min(b_height) AS b_height")),
+        )
+        shared = stage(contact_points(grid.crowded_pairs(*stand_ins, meet)))
+        piled_lines = lines.crowded.select(*A, *feature).distinct()
+        piled_levels = levels.crowded.select(*B, "b_identificador", "b_height").distinct()
+        to_lines = shared.join(piled_lines.hint("merge"), list(A))
+        to_levels = shared.drop("b_height").join(piled_levels.hint("merge"), list(B))
+        return _owned(to_lines, keys, [False]).unionByName(_owned(to_levels, keys, [True]))
+
+    quiet = _owned(contact_points(grid.quiet_pairs(lines, levels, meet)), keys)
+    return plus_exceptions(quiet, crowded, among_copies)
+
+
+def _owned(
+    contacts: DataFrame, keys: Sequence[str], is_contour: Sequence[bool] = (False, True)
+) -> DataFrame:
+    """Each contact as a row of its feature, of its contour, or of both."""
+    by_feature = ", ".join([*(f"a_{key}" for key in keys), "false"])
+    by_contour = ", ".join(["b_identificador", *["NULL"] * (len(keys) - 1), "true"])
+    owners = ", ".join(by_contour if side else by_feature for side in is_contour)
+    each = f"stack({len(is_contour)}, {owners}) AS ({', '.join(keys)}, is_contour)"
+    return contacts.selectExpr(each, "x", "y", "b_height AS z", "crosses AS computed")

@@ -239,9 +239,9 @@ def crowded_squares(side: Cover) -> DataFrame:
     return _divided(side, *corner, f"{size} AS size")
 
 
-def cover(segments: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
-    """One row for each ``cell`` that each segment passes through."""
-    return _cover(Shapes(segments), cell_size).drop("_column", "_row")
+def cover(segments: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) -> DataFrame:
+    """One row for each ``cell`` that each segment passes through, or has within reach."""
+    return _cover(Shapes(segments, reach=reach), cell_size).drop("_column", "_row")
 
 
 def cell_key(column: str, row: str) -> str:

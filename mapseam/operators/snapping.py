@@ -10,27 +10,36 @@ The rules do not depend on the order of the targets:
    tolerance (ties: the earliest), in order along it.
 
 Only segments next to a target take part in these decisions. The outcome is a short
-list of edits, which is spliced into the stored rows.
+list of edits, which is spliced into the stored rows. A layer and its targets are staged in
+buckets by feature, so that none of these steps needs a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mapseam.frames import identifier, summarise
+from mapseam.frames import identifier, side_by_side, summarise
 from mapseam.functions import geometry as geo
 from mapseam.functions import planar
 from mapseam.functions.planar import Segment
 from mapseam.model import SNAP_TOLERANCE
 from mapseam.operators import grid
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import crossing_places, crossing_points
+from mapseam.operators.crossings import (
+    count_vertices,
+    crossing_places,
+    crossing_points,
+    distinct_places,
+    line_contacts,
+)
 from mapseam.operators.grid import CELL_SIZE, Shapes
 from mapseam.operators.shapes import explode_paths, path_segments
-from mapseam.sources.scratch import stage
+from mapseam.operators.tiles import ROWS_PER_VERTEX
+from mapseam.sources.scratch import Buckets, stage
 
 # What an edit can do to a path.
 CHANGES = ("inserted", "moved", "height_only")
@@ -38,6 +47,8 @@ CHANGES = ("inserted", "moved", "height_only")
 _SAME_DISTANCE = 2.0**-40
 _SEGMENT = Segment.named()
 _EITHER_SIDE = ["identificador", "is_contour"]
+# A list of up to this many targets is searched from end to end for each segment.
+_SHORT_LIST = 256
 
 
 @dataclass(frozen=True)
@@ -64,18 +75,26 @@ def snap_to_contours(
     not at points in or on the polygons of ``masks``.
     """
     eligible = features if eligible is None else eligible
-    edits = contour_edits(eligible, contours, masks, tolerance, cell_size)
-    patches = stage(_gather_edits(edits, _EITHER_SIDE))
+    spark, vertices = features.sparkSession, count_vertices(features, contours)
+    buckets = Buckets.sized(spark, "identificador", ROWS_PER_VERTEX * vertices)
+
+    def find_targets() -> DataFrame:
+        contacts = line_contacts(eligible, contours, vertices, cell_size=cell_size)
+        crossings = buckets.stage(distinct_places(buckets.deal(contacts)))
+        return crossings if masks is None else buckets.scatter(mask_points(crossings, masks))
+
+    steps = find_targets, partial(buckets.scatter, features), partial(buckets.scatter, contours)
+    targets, lines, levels = side_by_side(spark, steps)
+
+    def snapped(layer: DataFrame, side: str) -> DataFrame:
+        edits = plan_edits(layer, targets.where(side), ["identificador"], tolerance, cell_size)
+        return apply_edits(layer, edits, ["identificador"])
 
     def points() -> DataFrame:
         found = crossing_points(eligible, contours, cell_size=cell_size)
         return found if masks is None else mask_points(stage(found), masks)
 
-    return SnapResult(
-        _splice(features, patches.where("NOT is_contour"), ["identificador"]),
-        _splice(contours, patches.where("is_contour"), ["identificador"]),
-        points,
-    )
+    return SnapResult(snapped(lines, "NOT is_contour"), snapped(levels, "is_contour"), points)
 
 
 def snap_to_points(
@@ -102,8 +121,7 @@ def contour_edits(
     shapes = features.selectExpr("false AS is_contour", "identificador", "geometria").unionByName(
         contours.selectExpr("true AS is_contour", "identificador", "geometria")
     )
-    crossed = shapes.join(crossings, _EITHER_SIDE, "left_semi")
-    return plan_edits(crossed, targets, _EITHER_SIDE, tolerance, cell_size)
+    return plan_edits(shapes, targets, _EITHER_SIDE, tolerance, cell_size)
 
 
 def plan_edits(
@@ -120,9 +138,20 @@ def plan_edits(
     that is out of reach gives no edit, nor does one that is a vertex already, unless it
     changes the height.
     """
-    segments = editable_segments(layer.select(*keys, "geometria"))
-    edits = segment_edits(segments, targets, keys, tolerance, cell_size=cell_size)
-    return edits.drop("shift", "beside")
+    return shape_edits(layer, targets, keys, tolerance, cell_size=cell_size).drop("shift", "beside")
+
+
+def shape_edits(
+    layer: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    tolerance: float = SNAP_TOLERANCE,
+    negligible: float = 0.0,
+    cell_size: float = CELL_SIZE,
+) -> DataFrame:
+    """``segment_edits`` on whole shapes. Tables in buckets by the ``keys`` are not shuffled."""
+    near = _segments_near(layer, targets, keys, 2 * tolerance, cell_size)
+    return _edits(near, keys, tolerance, negligible)
 
 
 def editable_segments(layer: DataFrame) -> DataFrame:
@@ -145,9 +174,28 @@ def segment_edits(
     also has the ``shift`` by which it takes the line from where it was, and the segments
     ``beside`` it, which the edited line follows to within the tolerance.
     """
+    reach = 2 * tolerance
+    near = grid.plain_cell_join(
+        Shapes(targets.select(*keys, "x", "y", "z"), Segment.point()),
+        Shapes(segments, _SEGMENT, reach),
+        f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {reach}D",
+        keys,
+        cell_size=cell_size,
+    )
+    return _edits(near, keys, tolerance, negligible)
+
+
+def apply_edits(
+    layer: DataFrame, edits: DataFrame, keys: Sequence[str], geometry: str = "geometria"
+) -> DataFrame:
+    """The layer with edits as ``plan_edits`` gives them. All else stays as it is."""
+    return _splice(layer, _gather_edits(edits, keys).hint("merge"), keys, geometry)
+
+
+def _edits(near: DataFrame, keys: Sequence[str], tolerance: float, negligible: float) -> DataFrame:
+    """Apply the rules to each target's rows, one for every segment within two tolerances of it."""
     target = [*keys, "x", "y", "z"]
-    ends = _segment_ends_near(segments, targets.select(*target), keys, tolerance, cell_size)
-    moved = _move_ends(ends, keys, tolerance).selectExpr(
+    moved = _move_ends(_both_ends(near), keys, tolerance).selectExpr(
         "*", f"{planar.distance_to_segment('x', 'y', _SEGMENT)} AS distance"
     )
     change = f"""CASE WHEN gap > {negligible}D THEN 'moved'
@@ -175,29 +223,42 @@ def segment_edits(
     return planned.where("change IS NOT NULL")
 
 
-def apply_edits(
-    layer: DataFrame, edits: DataFrame, keys: Sequence[str], geometry: str = "geometria"
+def _segments_near(
+    layer: DataFrame, targets: DataFrame, keys: Sequence[str], reach: float, cell_size: float
 ) -> DataFrame:
-    """The layer with edits as ``plan_edits`` gives them. All else stays as it is."""
-    return _splice(layer, _gather_edits(edits, keys), keys, geometry)
+    """Each target and its ``cell`` with the ``editable_segments`` of its feature within reach.
 
+    The targets are put before the shape as a part of paths without length. They are then taken
+    apart together with it, and meet its segments in a window by feature and cell.
+    """
+    listed = summarise(targets, keys, "collect_list(struct(x, y, z)) AS _targets")
+    spots = "array(transform(_targets, _t -> array(_t, _t)))"
+    cells = f"transform(_targets, _t -> {grid.cell_of('_t.x', '_t.y', cell_size)})"
+    shapes = layer.join(listed.hint("merge"), list(keys)).selectExpr(
+        *keys,
+        f"IF(size(_targets) <= {_SHORT_LIST}, {cells}, NULL) AS _cells",
+        f"explode(array(struct(concat({spots}, geometria.parts) AS parts))) AS geometria",
+    )
+    covered = grid.cover(editable_segments(shapes), cell_size, reach)
+    is_target = f"part = 0 AND cell = {grid.cell_of('x1', 'y1', cell_size)}"
+    in_cell = f"""collect_set(IF({is_target}, {geo.vertex("x1", "y1", "z1")}, NULL))
+        OVER (PARTITION BY cell, {", ".join(keys)})"""
+    return (
+        covered.where("_cells IS NULL OR array_contains(_cells, cell)")
+        .selectExpr("* EXCEPT (_cells)", f"{in_cell} AS _targets")
+        .where("part > 0")
+        .selectExpr("* EXCEPT (part, _targets)", "part - 1 AS part", "inline(_targets)")
+        .where(f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {reach}D")
+    )
 
-def _segment_ends_near(
-    segments: DataFrame, targets: DataFrame, keys: Sequence[str], tolerance: float, cell_size: float
-) -> DataFrame:
+
+def _both_ends(near: DataFrame) -> DataFrame:
     """Both ends of every segment that may be within the tolerance of a target after the moves.
 
     An end is the vertex ``old`` at ``pos``, a ``gap`` away from the target. ``joint`` is its
     ``pos`` too, except that a closed path's last vertex counts as its first.
     """
-    reach = 2 * tolerance
-    near = grid.plain_cell_join(
-        Shapes(targets, Segment.point()),
-        Shapes(segments.withColumnRenamed("pos", "segment"), _SEGMENT, reach),
-        f"{planar.distance_to_segment('x', 'y', _SEGMENT)} <= {reach}D",
-        keys,
-        cell_size=cell_size,
-    )
+    near = near.withColumnRenamed("pos", "segment")
     start, end = geo.vertex("x1", "y1", "z1"), geo.vertex("x2", "y2", "z2")
     ends = near.selectExpr("*", f"stack(2, segment, {start}, segment + 1, {end}) AS (pos, old)")
     return ends.selectExpr(
@@ -211,7 +272,7 @@ def _move_ends(ends: DataFrame, keys: Sequence[str], tolerance: float) -> DataFr
     """Let targets pick vertices, and say for each end whether its row's target ``wins`` it.
 
     On the row of a segment's first end, ``x1, y1, x2, y2`` is the segment after all moves.
-    The windows are by target and by vertex, so a long feature's decisions span many tasks.
+    The windows are by target and by vertex, so they stay small however long a feature is.
     """
     feature = ", ".join(keys)
     per_target = f"PARTITION BY cell, {feature}, x, y, z"
@@ -240,7 +301,7 @@ def _gather_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     edit = """struct(IF(change = 'inserted', pos + 1, pos) AS until, pos + 1 AS resume,
         along, struct(x, y, z) AS vertex)"""
     in_order = f"sort_array(collect_list({edit})) AS edits"
-    paths = summarise(edits.repartition(*keys), [*keys, "part", "ring"], in_order)
+    paths = summarise(edits, [*keys, "part", "ring"], in_order)
     entry = f"struct({_path_key('part', 'ring')}, edits)"
     return summarise(paths, keys, f"map_from_entries(collect_list({entry})) AS _patch")
 

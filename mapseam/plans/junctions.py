@@ -87,6 +87,7 @@ def close_line_end_gaps(
                 *(f"{axis}_mm / {MM_PER_METRE} AS {axis}" for axis in "xy"),
                 "z",
             )
+            edits = edits.repartition(spec.key)
             outputs[f"repaired_{name}"] = apply_edits(layer, edits, [spec.key], spec.geometry)
         db.publish(outputs)
     return db.read("moved_line_ends")

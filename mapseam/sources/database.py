@@ -33,7 +33,13 @@ from mapseam.sources import files
 from mapseam.sources.binary_layers import Measure, checked_layer, in_form_of
 from mapseam.sources.checks import check_columns
 from mapseam.sources.dumps import Dump, sql_name
-from mapseam.sources.scratch import fresh_folder, measured, scratch_scope, stage_measured
+from mapseam.sources.scratch import (
+    COMPRESSION,
+    fresh_folder,
+    measured,
+    scratch_scope,
+    stage_measured,
+)
 from mapseam.sources.sorted_files import SortedFiles
 
 log = logging.getLogger(__name__)
@@ -51,7 +57,7 @@ DUMP = "dump:"
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Write plain Parquet to a folder that does not exist yet."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,9 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 # Rows that are worth a task of their own, rows that one task should not exceed, and the most
 # buckets that Spark allows.
 _FEW_ROWS, _MANY_ROWS, _MAX_BUCKETS = 20_000, 4_000_000, 100_000
+_TASKS_PER_CORE = 4
+# Coordinates take far less room with this codec than with Spark's default.
+COMPRESSION = "zstd"
 
 
 class Buckets(NamedTuple):
@@ -34,18 +37,30 @@ class Buckets(NamedTuple):
     another shuffle or sort. A key that may hold a large share of all rows must be kept out.
     """
 
-    key: str
+    key: str | tuple[str, ...]
     count: int
 
     @classmethod
-    def sized(cls, spark: SparkSession, key: str, rows: int) -> Buckets:
+    def sized(cls, spark: SparkSession, key: str | tuple[str, ...], rows: int) -> Buckets:
         """As many buckets as suit tables of about so many rows."""
         worthwhile = min(rows // _FEW_ROWS, spark.sparkContext.defaultParallelism)
         return cls(key, min(max(worthwhile, rows // _MANY_ROWS, 2), _MAX_BUCKETS))
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.key,) if isinstance(self.key, str) else self.key
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows with one bucket in each partition."""
-        return rows.repartition(self.count, self.key)
+        return rows.repartition(self.count, *self.columns)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """``stage`` rows that are not dealt, so that they reach the disk once and not twice.
+
+        Each task writes a file to every bucket, which is why there are only a few per core.
+        """
+        tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        return self.stage(rows.coalesce(tasks))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """``stage`` what was made of dealt rows, as one sorted file per bucket.
@@ -58,7 +73,7 @@ class Buckets(NamedTuple):
         name = f"{schema}.mapseam_staged_{uuid4().hex}"
         # Without this, a scan does not report that the files are sorted.
         spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
-        writer = _writer(rows).bucketBy(self.count, self.key).sortBy(self.key)
+        writer = _writer(rows).bucketBy(self.count, *self.columns).sortBy(*self.columns)
         writer.saveAsTable(name, "parquet", path=scratch_folder(spark))
         try:
             return spark.table(name)
@@ -183,7 +198,7 @@ def are_none(exceptions: DataFrame) -> bool:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     unneeded = "parquet.enable.dictionary", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.options(**dict.fromkeys(unneeded, False))
+    return rows.write.options(compression=COMPRESSION, **dict.fromkeys(unneeded, False))
 
 
 @cache

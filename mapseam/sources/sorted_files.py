@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from mapseam.frames import identifier, summarise
 from mapseam.operators.relational import apply_changes
 from mapseam.sources import files
-from mapseam.sources.scratch import stage
+from mapseam.sources.scratch import COMPRESSION, stage
 
 PLACE = "_mapseam_place"
 ROWS_PER_FILE = 1_000_000
@@ -165,7 +165,7 @@ class SortedFiles:
         if subfolder:
             writer = rows.sortWithinPartitions(_HOME, PLACE).write.partitionBy(_HOME)
         options = {"parquet.block.size": _ROW_GROUP_BYTES, "maxRecordsPerFile": limit}
-        writer.options(**options).parquet(target)
+        writer.options(**options).parquet(target, compression=COMPRESSION)
         path = f"substring_index(_metadata.file_path, '/', {-3 if subfolder else -1}) AS {_HOME}"
         written = self.spark.read.schema(self.schema).parquet(target, recursiveFileLookup=True)
         aggregates = "count(*)", f"min({PLACE})", *self.summaries
