@@ -80,15 +80,7 @@ def crossing_points(
     """
     segments, levels = _segments_within(features, contours, keys, within)
     contacts = segment_contacts(segments, levels, cell_size=cell_size, within=within)
-    named = contacts.selectExpr(
-        *(f"a_{key} AS {key}" for key in keys),
-        "b_identificador AS cdn_identificador",
-        "x",
-        "y",
-        "b_height AS z",
-        "crosses",
-    )
-    points = summarise(named, named.columns[:-1], "bool_and(crosses) AS computed")
+    points = _distinct_points(contacts, keys)
     return within.points(points) if within else points
 
 
@@ -125,19 +117,7 @@ def line_contacts(
     segments, levels = _segments_within(features, contours, keys, None)
     sides = [join_side(segments, "a_"), join_side(levels, "b_")]
     crowded = grid.crowded_cells(sides, cell_size)
-    feature, contour = [f"a_{key}" for key in keys], ["b_identificador", "b_height"]
-    lines = features.select(*keys, "geometria").toDF(*feature, "geometria")
-    both = lines.unionByName(
-        contour_heights(contours).toDF(*contour, "geometria"), allowMissingColumns=True
-    )
-    cells = ascending(tiles.cell_segments(explode_paths(both), vertices, crowded, cell_size))
-    level = f"IF(b_height IS NULL, NULL, struct({', '.join([*contour, *_SEGMENT.columns('b_')])}))"
-    pairs = (
-        cells.selectExpr("*", f"collect_list({level}) {tiles.PER_CELL} AS levels")
-        .where("b_height IS NULL")
-        .selectExpr(*feature, *_SEGMENT.columns("a_"), "inline(levels)")
-        .where(planar.boxes_meet(A, B))
-    )
+    pairs = _pairs_in_tiles(features, contours, vertices, keys, crowded, cell_size)
 
     def beside_crowds() -> DataFrame:
         covers = grid.part_covers(sides, crowded, cell_size)
@@ -146,6 +126,26 @@ def line_contacts(
     return plus_exceptions(_owned(contact_points(pairs), keys), crowded, beside_crowds)
 
 
+def doubtful_crossings(
+    features: DataFrame, contours: DataFrame, keys: Sequence[str] = ("identificador",)
+) -> DataFrame:
+    """Some ``crossing_points``, among them all that are not a 3D vertex of both their lines."""
+    segments, levels = _segments_within(features, contours, keys, None)
+    sides = [join_side(segments, "a_"), join_side(levels, "b_")]
+    crowded, vertices = grid.crowded_cells(sides), count_vertices(features, contours)
+    pairs = _pairs_in_tiles(features, contours, vertices, keys, crowded, CELL_SIZE, with_ends=True)
+    point = geo.vertex("x", "y", "b_height")
+    is_shared = " AND ".join(f"array_contains({side}_ends, {point})" for side in "ab")
+
+    def beside_crowds() -> DataFrame:
+        covers = (tiles.left_out(n, crowded) for n in grid.part_covers(sides, crowded, CELL_SIZE))
+        join = *covers, planar.boxes_meet(A, B)
+        return contact_points(grid.quiet_pairs(*join).unionByName(grid.crowded_pairs(*join)))
+
+    usual = contact_points(pairs).where(f"NOT ({is_shared})").drop("a_ends", "b_ends")
+    return _distinct_points(plus_exceptions(usual, crowded, beside_crowds), keys)
+
+
 def meeting_places(
     segments: DataFrame, contour_parts: DataFrame, keys: Sequence[str], cell_size: float = CELL_SIZE
 ) -> DataFrame:
@@ -312,3 +312,40 @@ def _owned(
     owners = ", ".join(by_contour if side else by_feature for side in is_contour)
     each = f"stack({len(is_contour)}, {owners}) AS ({', '.join(keys)}, is_contour)"
     return contacts.selectExpr(each, "x", "y", "b_height AS z", "crosses AS computed")
+
+
+def _distinct_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    named = contacts.selectExpr(
+        *(f"a_{key} AS {key}" for key in keys),
+        "b_identificador AS cdn_identificador",
+        "x",
+        "y",
+        "b_height AS z",
+        "crosses",
+    )
+    return summarise(named, named.columns[:-1], "bool_and(crosses) AS computed")
+
+
+def _pairs_in_tiles(
+    features: DataFrame,
+    contours: DataFrame,
+    vertices: int,
+    keys: Sequence[str],
+    crowded: DataFrame,
+    cell_size: float,
+    with_ends: bool = False,
+) -> DataFrame:
+    """The segments ``a_`` of features and ``b_`` of contours that may meet in uncrowded tiles."""
+    feature, contour = [f"a_{key}" for key in keys], ["b_identificador", "b_height"]
+    lines = features.select(*keys, "geometria").toDF(*feature, "geometria")
+    levels = contour_heights(contours).toDF(*contour, "geometria")
+    paths = explode_paths(lines.unionByName(levels, allowMissingColumns=True))
+    cells = ascending(tiles.cell_segments(paths, vertices, crowded, cell_size, with_ends))
+    a, b = ([f"{n} AS {side}_{n}" for n in (*_SEGMENT, *["ends"] * with_ends)] for side in "ab")
+    level = f"IF(b_height IS NULL, NULL, struct({', '.join([*contour, *b])}))"
+    return (
+        cells.selectExpr("*", f"collect_list({level}) {tiles.PER_CELL} AS levels")
+        .where("b_height IS NULL")
+        .selectExpr(*feature, *a, "inline(levels)")
+        .where(planar.boxes_meet(A, B))
+    )

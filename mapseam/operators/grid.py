@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mapseam.frames import all_but, with_prefix
 from mapseam.functions import geometry as geo
-from mapseam.functions.planar import Segment
+from mapseam.functions.planar import Segment, boxes_meet
 from mapseam.operators.skew import balanced_join, find_crowds, sample_of
 from mapseam.sources.scratch import plus_exceptions, stage
 
@@ -27,6 +27,7 @@ _BLOCK_BITS = 3
 # A cell of a corridor is 2 ** 6 times smaller.
 _FINE_BITS = 6
 _FINE_SIZE = CELL_SIZE / 2**_FINE_BITS
+_SPINE = Segment.named("spine_")
 # Whole features are matched to a region on grids of 2 ** 4, 2 ** 6, ... cells.
 _ZONE_BITS = range(4, 34, 2)
 # No cell is divided more finely than this; what is still crowded then is salted.
@@ -103,31 +104,44 @@ class Region(NamedTuple):
 
 
 class Corridor(NamedTuple):
-    """The fine cells along some segments, as a staged table, and the region around them."""
+    """The fine cells within reach of some segments, and the region around them.
 
+    Fine cells are too many to list. What is staged is the ``spine``, those segments with each
+    ordinary ``cell`` that they reach, and the distinct ``cells``, which are broadcast if few.
+    """
+
+    spine: DataFrame
     cells: DataFrame
+    reach: float
     region: Region
 
     @classmethod
     def along(cls, segments: DataFrame, reach: float) -> Corridor:
         """A corridor that holds everything within reach of the segments."""
-        cells = stage(_cover(Shapes(segments, reach=reach), _FINE_SIZE).select("cell").distinct())
-        coarse = (f"shiftright({index}, {_FINE_BITS})" for index in cell_indexes("cell"))
-        return cls(cells, Region.of_cells(cells, *coarse))
+        named = cover(segments, reach=reach).selectExpr("cell", *Segment.named().columns("spine_"))
+        spine = stage(named.distinct())
+        cells = stage(spine.select("cell").distinct())
+        return cls(spine.hint("merge"), cells, reach, Region.of_cells(cells, *cell_indexes("cell")))
 
     def segments(self, segments: DataFrame, reach: float) -> DataFrame:
-        """The distinct segments within reach of the corridor. A short one is broadcast."""
-        coarse = cell_key(*(f"shiftright({index}, {_FINE_BITS})" for index in cell_indexes("cell")))
-        for size, cell in ((CELL_SIZE, coarse), (_FINE_SIZE, "cell")):
-            covered = _cover(Shapes(segments, reach=reach), size)
-            near = covered.join(self.cells.selectExpr(f"{cell} AS cell"), "cell", "left_semi")
-            segments = near.select(*segments.columns)
-        return segments.distinct()
+        """The distinct segments within reach of the corridor, and some more that are near it."""
+        near = boxes_meet(Segment.named(), _SPINE, self.reach + reach + 2 * _FINE_SIZE)
+        covered = cover(segments, reach=reach).join(self.cells, "cell", "left_semi")
+        return self._beside_spine(covered, near).distinct()
 
     def points(self, points: DataFrame) -> DataFrame:
         """The points in the corridor."""
-        placed = points.selectExpr("*", f"{cell_of('x', 'y', _FINE_SIZE)} AS cell")
-        return placed.join(self.cells, "cell", "left_semi").drop("cell")
+        size = f"{_FINE_SIZE}D"
+        column, row = (f"floor({axis} / {size})" for axis in "xy")
+        columns = " AND ".join(column_range(_SPINE, size, self.reach))
+        rows = " AND ".join(row_range(_SPINE, column, size, self.reach))
+        placed = points.selectExpr("*", f"{cell_of('x', 'y')} AS cell")
+        return self._beside_spine(placed, f"{column} BETWEEN {columns} AND {row} BETWEEN {rows}")
+
+    def _beside_spine(self, rows: DataFrame, condition: str) -> DataFrame:
+        spine = self.spine.withColumnRenamed("cell", "spine_cell")
+        kept = rows.join(spine, F.expr(f"cell = spine_cell AND {condition}"), "left_semi")
+        return kept.drop("cell")
 
 
 class Shapes(NamedTuple):

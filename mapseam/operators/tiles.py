@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mapseam.frames import all_but
+from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.operators import grid
 from mapseam.sources.scratch import Buckets
@@ -26,17 +27,21 @@ _SEGMENT = Segment.named()
 
 
 def cell_segments(
-    paths: DataFrame, vertices: int, crowded: DataFrame, cell_size: float
+    paths: DataFrame, vertices: int, crowded: DataFrame, cell_size: float, with_ends: bool = False
 ) -> DataFrame:
     """Each segment ``pos, x1, y1, x2, y2`` of each ``path``, with every ``tile, cell`` it passes.
 
     Tiles that have one of the ``crowded`` cells are left out. The paths' number of ``vertices``
-    only decides how many tasks there are.
+    only decides how many tasks there are. ``with_ends`` adds the two ``ends`` as 3D vertices.
     """
     own = paths.drop("path").columns
-    runs = _runs_by_tile(paths, cell_size * 2**_TILE_BITS).join(_busy(crowded), "tile", "left_anti")
+    runs = _runs_by_tile(paths, cell_size * 2**_TILE_BITS, "xyz" if with_ends else "xy")
+    runs = runs.join(_busy(crowded), "tile", "left_anti")
     dealt = Buckets.sized(paths.sparkSession, "tile", ROWS_PER_VERTEX * vertices).deal(runs)
     ends = Segment(*(f"coalesce(_{a}[_n + {end}], double('NaN'))" for end in (0, 1) for a in "xy"))
+    if with_ends:
+        start, stop = geo.vertex(*ends[:2], "_z[_n]"), geo.vertex(*ends[2:], "_z[_n + 1]")
+        own.append(f"array({start}, {stop}) AS ends")
 
     def within(index: str, low: str, high: str) -> str:
         low = f"greatest({low}, shiftleft({index}, {_TILE_BITS}))"
@@ -67,7 +72,7 @@ def _busy(crowded: DataFrame) -> DataFrame:
     return crowded.selectExpr(f"{_tile_of('cell')} AS tile")
 
 
-def _runs_by_tile(paths: DataFrame, tile_size: float) -> DataFrame:
+def _runs_by_tile(paths: DataFrame, tile_size: float, axes: str) -> DataFrame:
     """The coordinates ``_x, _y`` from the vertex ``_first`` on, for each ``tile`` they may reach.
 
     A run that is wider than a tile goes as single segments, at the cost of its length.
@@ -76,11 +81,11 @@ def _runs_by_tile(paths: DataFrame, tile_size: float) -> DataFrame:
     box = Segment(*(f"array_{end}(_{axis})" for end in ("min", "max") for axis in "xy"))
     single = Segment(*(f"_{axis}[{end}]" for end in (0, 1) for axis in "xy"))
     runs = paths.where("size(path) > 1").selectExpr(
-        *own, "0 AS _first", "path.x AS _x", "path.y AS _y"
+        *own, "0 AS _first", *(f"path.{axis} AS _{axis}" for axis in axes)
     )
     is_wide = f"greatest({box.dx}, {box.dy}) > {size}"
     for step in (_SEGMENTS_PER_RUN, f"IF({is_wide}, 1, {_SEGMENTS_PER_RUN})"):
-        slices = (f"slice(_{axis}, _n + 1, _step + 1) AS _{axis}" for axis in "xy")
+        slices = (f"slice(_{axis}, _n + 1, _step + 1) AS _{axis}" for axis in axes)
         runs = (
             runs.selectExpr("*", f"{step} AS _step")
             .selectExpr("*", "explode(sequence(0, size(_x) - 2, _step)) AS _n")

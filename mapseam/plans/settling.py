@@ -5,6 +5,8 @@ the second takes just the corridors in which a line has shifted, or has been ben
 beside one that it touches. Each later pass takes the corridors of all edits before it, and the
 shapes that it changes wait in a small overlay. At the end, an audit of all crossings finds the
 height conflicts. Should it find a crossing without a vertex, the passes go on from there.
+
+The shapes are staged in buckets by feature, and stay there while they are edited and put back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapseam.errors import SettlingError
 from mapseam.frames import side_by_side, summarise, union_all
@@ -19,20 +22,36 @@ from mapseam.functions import geometry as geo
 from mapseam.functions.planar import Segment
 from mapseam.model import EDITABLE_LAYERS, SAME_PLACE, SNAP_TOLERANCE, SNAPPED_LAYERS
 from mapseam.operators.containment import mask_points
-from mapseam.operators.crossings import DistinctContours, meeting_places
+from mapseam.operators.crossings import (
+    DistinctContours,
+    count_vertices,
+    distinct_places,
+    doubtful_crossings,
+    line_contacts,
+    meeting_places,
+    with_nearest_vertices,
+)
 from mapseam.operators.grid import Corridor, Region
 from mapseam.operators.ground import culverts
-from mapseam.operators.relational import replace_geometry, stack_layers
+from mapseam.operators.relational import stack_layers
 from mapseam.operators.shapes import point_layer
-from mapseam.operators.snapping import CHANGES, apply_edits, editable_segments, segment_edits
+from mapseam.operators.snapping import (
+    CHANGES,
+    apply_edits,
+    editable_segments,
+    segment_edits,
+    shape_edits,
+)
+from mapseam.operators.tiles import ROWS_PER_VERTEX
 from mapseam.plans import eligibility
-from mapseam.plans.crossing_reports import audited_crossings
 from mapseam.plans.eligibility import FEATURE
 from mapseam.plans.stages import run_stages
 from mapseam.sources.backups import backup_copies
 from mapseam.sources.checks import check_geometries
 from mapseam.sources.database import Database, Outputs
 from mapseam.sources.scratch import (
+    Buckets,
+    measured,
     no_rows,
     plus_exceptions,
     stage,
@@ -42,6 +61,7 @@ from mapseam.sources.scratch import (
 
 _REPORT, _CONFLICTS = "snapping_passes", "height_conflicts"
 _HASH = "xxhash64(identificador, layer, geometria)"
+_IS_BANK, _IS_LINE = "layer = 'water_areas'", "layer NOT IN ('water_areas', 'contours')"
 _SEGMENT = Segment.named()
 # An edited line is within one tolerance of the segments beside the edit, and a target that
 # competes with one of its crossings for a vertex within two more.
@@ -98,7 +118,7 @@ def _settled(db: Database, tolerance: float) -> Outputs:
         *(f"sum(IF(event = '{e}', n, 0)) AS {e}" for e in ("crossings", *CHANGES, _CONFLICTS)),
     )
     layers = {
-        name: replace_geometry(layer, passes.shapes().where(f"layer = '{name}'"))
+        name: partial(passes.put_back, name, layer)
         for name, layer in db.read_all(*EDITABLE_LAYERS).items()
     }
     return {**layers, _REPORT: report, _CONFLICTS: point_layer(conflicts.drop("lacks_vertex"))}
@@ -110,24 +130,41 @@ class _Passes:
     def __init__(self, db: Database, tolerance: float) -> None:
         self._masks, self._tolerance = culverts(db.read("structures")), tolerance
         features = eligibility.eligible_stack(db, SNAPPED_LAYERS)
-        self._base = features.unionByName(stack_layers(db.read_all("contours")))
+        shapes = features.unionByName(stack_layers(db.read_all("contours")))
+        self._vertices = count_vertices(shapes)
+        self._buckets = Buckets.sized(db.spark, FEATURE, ROWS_PER_VERTEX * self._vertices)
+        self._base = self._buckets.scatter(shapes)
         self._overlay, self._states = no_rows(self._base), [0]
         self.number, self.events = 0, []
 
     def shapes(self) -> DataFrame:
         return self._base.join(self._overlay, list(FEATURE), "left_anti").unionByName(self._overlay)
 
+    def put_back(self, name: str, layer: DataFrame) -> DataFrame:
+        """All rows and columns of a layer, with the shapes as the passes have left them."""
+        key = layer["identificador"].cast(self._base.schema["identificador"].dataType)
+        rows = layer.select(key, F.lit(name), F.struct("*")).toDF(*FEATURE, "stored")
+        rows = self._buckets.scatter(rows)
+        shape = F.expr("IF(newer IS NULL, stored.geometria, newer.geometria)")
+        stored = F.col("stored").withField("geometria", shape).alias("stored")
+        for shapes in (self._base, self._overlay):
+            own = shapes.where(f"layer = '{name}'").selectExpr(*FEATURE, "struct(geometria) newer")
+            rows = rows.join(own.hint("merge"), list(FEATURE), "left").select(*FEATURE, stored)
+        return rows.select("stored.*")
+
     def settle_everywhere(self) -> None:
         """Snap all crossings, and then settle where that may have made new ones."""
-        targets = stage(_targets(_segments(self._base), self._masks))
-        crossed = self._base.join(targets, list(FEATURE), "left_semi")
-        edits, count = self._plan(_segments(crossed), targets)
-        if not count:
+        base, buckets = self._base, self._buckets
+        targets = buckets.stage(distinct_places(buckets.deal(self._all_contacts())))
+        edits = buckets.stage(shape_edits(base, targets, FEATURE, self._tolerance, SAME_PLACE))
+        self._record(targets, edits)
+        if not measured(edits.select("change"), "count(*)")[1]:
             return
-        self._base = stage(apply_edits(self._base, edits, FEATURE))
+        self._base = buckets.stage(apply_edits(base, edits, FEATURE))
         beside = edits.selectExpr(*FEATURE, "change", "shift", "inline(beside)")
         touches = targets.where("NOT computed").selectExpr(*FEATURE, "x AS x1", "y AS y1")
-        bent = beside.where("change = 'inserted'").join(touches, touches.columns, "left_semi")
+        touching = beside.join(touches.hint("merge"), list(FEATURE), "left_semi")
+        bent = touching.where("change = 'inserted'").join(touches, touches.columns, "left_semi")
         shifted = beside.where(f"shift > {SAME_PLACE}D")
         disturbed, count = stage_measured(shifted.unionByName(bent).select(*_SEGMENT))
         if count:
@@ -143,20 +180,32 @@ class _Passes:
             corridor = Corridor.along(disturbed, _TOLERANCES_AROUND * self._tolerance)
             shapes, masks = map(corridor.region.features, (self.shapes(), self._masks))
             segments = stage(corridor.segments(_segments(shapes), 2 * self._tolerance))
-            edits, count = self._plan(segments, stage(_targets(segments, masks, corridor)))
+            targets = stage(_targets(segments, masks, corridor))
+            planned = segment_edits(
+                segments.drop("height"), targets, FEATURE, self._tolerance, SAME_PLACE
+            )
+            edits, count = stage_measured(planned)
+            self._record(targets, edits)
             if not count:
                 return changed
             self._apply(edits)
             changed.append(disturbed := edits.selectExpr("inline(beside)"))
 
-    def _plan(self, segments: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
-        edits, count = stage_measured(
-            segment_edits(segments.drop("height"), targets, FEATURE, self._tolerance, SAME_PLACE)
+    def _all_contacts(self) -> DataFrame:
+        """The crossings of all shapes, some repeated, for their feature and for their contour."""
+        contours = self._base.where("layer = 'contours'")
+        at_banks, others = (
+            line_contacts(self._base.where(test), contours, self._vertices, FEATURE)
+            for test in (_IS_BANK, _IS_LINE)
         )
+        at_banks = stage_exceptions(distinct_places(at_banks))
+        contacts = plus_exceptions(others, at_banks, lambda: mask_points(at_banks, self._masks))
+        return contacts.drop("is_contour").fillna({"layer": "contours"})
+
+    def _record(self, targets: DataFrame, edits: DataFrame) -> None:
         self.number += 1
         self.events.append(targets.selectExpr(str(self.number), "layer", "'crossings'", "1L"))
         self.events.append(edits.selectExpr(str(self.number), "layer", "change", "1L"))
-        return edits, count
 
     def _apply(self, edits: DataFrame) -> None:
         before = self.shapes().join(edits, list(FEATURE), "left_semi")
@@ -174,16 +223,16 @@ def _segments(shapes: DataFrame) -> DataFrame:
     return editable_segments(shapes.selectExpr("*", f"{geo.height('geometria')} AS height"))
 
 
-def _targets(segments: DataFrame, masks: DataFrame, within: Corridor | None = None) -> DataFrame:
+def _targets(segments: DataFrame, masks: DataFrame, within: Corridor) -> DataFrame:
     """The crossings among some segments, as targets of their feature and of their contour."""
     levels = segments.where("layer = 'contours' AND height IS NOT NULL")
     levels = levels.select("identificador", "height", *_SEGMENT)
 
     def crossings(which: str) -> DataFrame:
         places = meeting_places(segments.where(which).select(*FEATURE, *_SEGMENT), levels, FEATURE)
-        return stage_exceptions(within.points(places) if within else places)
+        return stage_exceptions(within.points(places))
 
-    tests = "layer = 'water_areas'", "layer NOT IN ('water_areas', 'contours')"
+    tests = _IS_BANK, _IS_LINE
     at_banks, others = side_by_side(segments.sparkSession, [partial(crossings, t) for t in tests])
     places = plus_exceptions(others, at_banks, lambda: mask_points(at_banks, masks))
     totals = "min(z) AS z", "bool_and(computed) AS computed"
@@ -193,6 +242,12 @@ def _targets(segments: DataFrame, masks: DataFrame, within: Corridor | None = No
 def _unshared(db: Database, shapes: DataFrame) -> DataFrame:
     """The crossings that still lack a shared 3D vertex, once for all ``copies`` of a contour."""
     contours = DistinctContours.of(shapes.where("layer = 'contours'"))
-    audited = audited_crossings(db, shapes.where("layer != 'contours'"), contours.rows)
+    features = shapes.where("layer != 'contours'")
+    points = eligibility.clear_of_culverts(db, doubtful_crossings(features, contours.rows, FEATURE))
+    points = stage(points.select("layer", *points.drop("layer").columns))
+    crossed = points.selectExpr("cdn_identificador AS identificador", "'contours' AS layer")
+    features = features.join(points, list(FEATURE), "left_semi")
+    levels = shapes.join(crossed, list(FEATURE), "left_semi")
+    audited = with_nearest_vertices(points, features, levels, SAME_PLACE, same_height=True)
     unshared = audited.where("feature_gap IS NULL OR contour_gap IS NULL")
     return contours.weighted(unshared.drop("feature_gap", "contour_gap"))
