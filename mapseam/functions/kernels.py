@@ -10,6 +10,7 @@ The module is sent to the workers by value, so it imports nothing from this pack
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -22,6 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Rows that a task gathers before it works on them.
 CHUNK_ROWS = 200_000
+# Rows that hold lists of points may be of any size, and working on them takes several copies.
+CHUNK_BYTES = 8 << 20
 
 
 def label_components(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
@@ -74,7 +77,7 @@ def label_trails(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
     Every other is the whole shell of a face. Backward halves are returned only if they are
     loose or have a probe.
     """
-    for chunk in whole_groups(batches, ("x", "y"), chunk_rows):
+    for chunk in whole_groups(batches, ("x", "y"), chunk_rows, CHUNK_BYTES):
         columns = arrays(chunk, "x", "y", "angle", "serial", "x1", "y1", "angle1", "backward")
         is_new = run_starts(*columns[:3])
         x, y, angle, serial, *chain, backward = (column[is_new] for column in columns)
@@ -195,17 +198,19 @@ def _polygons(face: np.ndarray, ring: np.ndarray, chains: pa.Array, unit: int) -
     )
 
 
-def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
-    """Regroup sorted batches into tables of about ``rows`` rows that split no key."""
-    held, count = [], 0
+def whole_groups(
+    batches: Batches, keys: Sequence[str], rows: int, max_bytes: float = math.inf
+) -> Iterator[pa.Table]:
+    """Regroup sorted batches into tables that split no key, of about so many rows or bytes."""
+    held, count, size = [], 0, 0
     for batch in batches:
-        if count + batch.num_rows >= rows and batch.num_rows:
+        if batch.num_rows and (count + batch.num_rows >= rows or size + batch.nbytes >= max_bytes):
             cut = np.flatnonzero(run_starts(*arrays(batch, *keys)))[-1]
             if cut:
                 yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-                held, count, batch = [], 0, batch.slice(cut)
+                held, count, size, batch = [], 0, 0, batch.slice(cut)
         held.append(batch)
-        count += batch.num_rows
+        count, size = count + batch.num_rows, size + batch.nbytes
     if count:
         yield pa.Table.from_batches(held)
 
