@@ -134,7 +134,7 @@ def close_rings(batches: Batches, units_per_metre: int) -> Batches:
     arrival separates rings that touch there. It also turns a dangling edge back on
     itself, by which it is recognised and left out.
     """
-    for chunk in whole_groups(batches, ("face_id",), CHUNK_ROWS):
+    for chunk in whole_groups(batches, ("face_id",), CHUNK_ROWS, CHUNK_BYTES):
         names = ("face_id", "x", "y", "angle", "to_x", "to_y", "to_angle")
         face, x, y, angle, to_x, to_y, to_angle = arrays(chunk, *names)
         count = len(face)

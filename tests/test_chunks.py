@@ -51,3 +51,14 @@ def test_trails_of_long_chains_are_named_in_small_chunks():
     assert held < LIMIT
     assert not any(traced["loose"].to_pylist())
     assert len({*traced["on_left"].to_pylist(), *traced["on_right"].to_pylist()}) == 2 * LOOPS
+
+
+def test_rings_of_long_chains_are_closed_in_small_chunks():
+    def sides(first):
+        x, points = loops(first)
+        ends = {"x": x, "y": 0 * x, "angle": 0.0 * x, "to_x": x, "to_y": 0 * x}
+        return pa.record_batch(ends | {"to_angle": 0 * x + 0.5, "face_id": x, "points": points})
+
+    faces, held = run(kernels.close_rings, map(sides, range(0, LOOPS, PER_BATCH)), 1)
+    assert held < LIMIT
+    assert faces["area"].to_pylist() == [(CORNERS - 3) * 9 / 2] * LOOPS
