@@ -9,3 +9,10 @@ def test_only_runs_and_cuts_are_shuffled(layer, many_partitions):
     chains = node_lines(layer(line("0 0, 9 0"), line("4 -1, 4 1"))).chains
     assert sorted(exchanges(chains)) == [["stroke"], ["tile"]]
     assert chains.count() == 4
+
+
+def test_a_chain_carries_only_its_inner_vertices(layer):
+    (chain,) = node_lines(layer(line("9 0, 6 1, 3 2, 0 0"))).chains.collect()
+    assert "points" not in chain
+    assert chain.bend_x == [300_003_000, 300_006_000]
+    assert chain.bend_y == [3_400_002_000, 3_400_001_000]
