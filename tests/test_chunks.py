@@ -62,3 +62,10 @@ def test_rings_of_long_chains_are_closed_in_small_chunks():
     faces, held = run(kernels.close_rings, map(sides, range(0, LOOPS, PER_BATCH)), 1)
     assert held < LIMIT
     assert faces["area"].to_pylist() == [(CORNERS - 3) * 9 / 2] * LOOPS
+
+
+def test_copies_of_a_stroke_stay_together_in_small_chunks():
+    traced, held = run(kernels.label_trails, half_edges(copies=2))
+    assert held < LIMIT
+    backward, is_copy = kernels.arrays(traced, "backward", "is_copy")
+    assert list(is_copy[~backward]) == [False, True] * (LOOPS // 2)
