@@ -69,3 +69,10 @@ def test_copies_of_a_stroke_stay_together_in_small_chunks():
     assert held < LIMIT
     backward, is_copy = kernels.arrays(traced, "backward", "is_copy")
     assert list(is_copy[~backward]) == [False, True] * (LOOPS // 2)
+
+
+def test_long_dangles_have_one_trail_on_both_sides_in_small_chunks():
+    traced, held = run(kernels.label_trails, half_edges(closed=False))
+    assert held < LIMIT
+    left, right, loose = kernels.arrays(traced, "on_left", "on_right", "loose")
+    assert all(left == right) and loose.sum() < LOOPS / 100
