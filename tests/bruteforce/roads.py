@@ -271,6 +271,22 @@ def _final_roads(world):
     return {key: row for key, row in rows.items() if row.get("edit_kind") != "delete"}
 
 
+def compact_area_store(world):
+    """The one file in which a small database's roads fit."""
+    places, boxes = [], []
+    for key, row in _final_roads(world).items():
+        order = "none"
+        if vertices := plane.points(plane.paths(row["geometria"])):
+            boxes.append(box := plane.box(vertices))
+            across = max(box[2] - box[0], box[3] - box[1])
+            magnitude = next(n for n in range(16) if across <= 4096 * 16**n)
+            bits = (floor(box[n % 2] / 128) >> (n // 2) & 1 for n in range(36))
+            order = f"{(magnitude << 36) + sum(bit << n for n, bit in enumerate(bits)):012X}"
+        places.append(f"{order}:{key}")
+    box = plane.box([corner for box in boxes for corner in (box[:2], box[2:])])
+    return [(min(places), len(places), len(places) - len(boxes), *box)]
+
+
 def stream_road_upserts(world):
     return [
         (key, row.get("edit_id"), row[LEVEL], row[TYPE], *_size(plane.paths(row["geometria"])))
