@@ -20,10 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from mapseam.functions.kernels import CHUNK_ROWS, Batches, arrays, run_starts
+from mapseam.functions.kernels import CHUNK_BYTES, CHUNK_ROWS, Batches, arrays, run_starts
 
 # Two different fractions that occur in a sweep differ within this many binary places.
 _EXACT_BITS = 128
+# Searching the segments of some chains takes many times the room of their points.
+_PIECE_BYTES = CHUNK_BYTES // 4
 
 
 def cut_crowds(batches: Batches, keys: Sequence[str], units_per_step: int) -> Batches:
@@ -143,7 +145,7 @@ def shoot_rays(batches: Batches, chunk_rows: int = CHUNK_ROWS) -> Batches:
                 rays = rays or _Rays(*np.hstack(probes), wall, south, north)
                 rays.meet(_Edges.of(piece[count:], wall, south))
         found.append((rays or _Rays(*np.hstack(probes), wall, south, north)).outcome())
-        if len(found) > 64:
+        if len(found) > 64 or sum(map(len, found)) >= chunk_rows:
             yield pa.concat_batches(found)
             found = []
     yield from found
@@ -251,24 +253,34 @@ class _Rays:
 def _groups(
     batches: Batches, keys: Sequence[str], rows: int
 ) -> Iterator[tuple[tuple, Iterator[pa.Table]]]:
-    """Each key of sorted rows, with its rows in tables of up to about so many."""
+    """Each key of sorted rows, with its rows in tables of up to about so many, or a few MB."""
 
     def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in filter(len, batches):
             columns = arrays(batch, *keys)
             for start, end in pairwise([*np.flatnonzero(run_starts(*columns)), len(batch)]):
-                yield tuple(column[start].item() for column in columns), batch[start:end]
+                key = tuple(column[start].item() for column in columns)
+                yield from ((key, part) for part in _small_parts(batch[start:end]))
 
     def gathered(group: Iterable[tuple[tuple, pa.RecordBatch]]) -> Iterator[pa.Table]:
-        held = []
+        held, count, size = [], 0, 0
         for _, batch in group:
-            if sum(map(len, held)) >= rows:
+            if held and (count >= rows or size + batch.nbytes > _PIECE_BYTES):
                 yield pa.Table.from_batches(held)
-                held = []
+                held, count, size = [], 0, 0
             held.append(batch)
+            count, size = count + len(batch), size + batch.nbytes
         yield pa.Table.from_batches(held)
 
     return ((key, gathered(group)) for key, group in groupby(slices(), lambda pair: pair[0]))
 
 
+def _small_parts(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The rows in order, halved until each part is a single row or fits in a piece."""
+    if len(rows) == 1 or rows.nbytes <= _PIECE_BYTES:
+        return [rows]
+    middle = len(rows) // 2
+    return _small_parts(rows[:middle]) + _small_parts(rows[middle:])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

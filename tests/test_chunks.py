@@ -1,9 +1,12 @@
 """A worker holds a bounded number of bytes, however long the chains in its rows are."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from mapseam.functions import kernels
+from mapseam.functions import kernels, sweeps
 
 LOOPS, CORNERS, PER_BATCH = 2000, 1000, 50
 LIMIT = 10 << 20
@@ -76,3 +79,36 @@ def test_long_dangles_have_one_trail_on_both_sides_in_small_chunks():
     assert held < LIMIT
     left, right, loose = kernels.arrays(traced, "on_left", "on_right", "loose")
     assert all(left == right) and loose.sum() < LOOPS / 100
+
+
+def in_strip(wall, x, **columns):
+    """Rows of the strip behind a wall. Columns that are not given are null."""
+    corners = {"wall": 0 * x + wall, "south": 0 * x - 1, "north": 0 * x + 10, "x": x}
+    nulls = dict.fromkeys(("y", "trail", "on_left", "on_right"), pa.nulls(len(x), pa.int64()))
+    no_points = {"points": pa.nulls(len(x), loops(0)[1].type)}
+    return pa.record_batch(corners | nulls | no_points | columns)
+
+
+@pytest.mark.parametrize("in_one_batch", [False, True])
+def test_rays_meet_the_long_chains_of_a_strip_in_small_pieces(in_one_batch):
+    west = 2 * CORNERS * np.arange(LOOPS)
+    batches = [in_strip(-1, west + CORNERS, y=0 * west + 4, trail=~west)]
+    for x, points in map(loops, range(0, LOOPS, PER_BATCH)):
+        batches.append(in_strip(-1, x, on_left=x + 1, on_right=x, points=points))
+    batches = [pa.concat_batches(batches)] if in_one_batch else batches
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(sweeps.shoot_rays(iter(batches)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(zip(*kernels.arrays(found, "hit", "probe"))) == list(zip(west, ~west))
+    assert peak < 2 * LIMIT
+
+
+def test_hits_of_full_strips_do_not_pile_up():
+    x = np.arange(100)
+    strips = (in_strip(wall, wall + x, y=0 * x, trail=wall + x) for wall in range(0, 5000, 100))
+    found = list(sweeps.shoot_rays(strips, chunk_rows=200))
+    assert pa.Table.from_batches(found)["probe"].sort().to_pylist() == list(range(5000))
+    assert max(map(len, found)) == 200
